@@ -4,7 +4,176 @@ Each constant is written against the landed tables registered as views under the
 names. They share no code with the Spark plans: JSON is read with DuckDB's own functions.
 """
 
-ORACLES: dict[str, str] = {}
+# Usable landed pages: 2xx status and a body that is a JSON object.
+_USABLE = "status_code BETWEEN 200 AND 299 AND json_valid(body) AND json_type(body) = 'OBJECT'"
+
+# One row per object element of a usable run-list body, with its load's workspace.
+RUN_RECORDS_SQL = f"""
+WITH p AS (
+  SELECT load_id, fetched_at, request_no, json_extract(body, '$.runs') AS arr
+  FROM run_pages WHERE {_USABLE}
+), e AS (
+  SELECT load_id, fetched_at, request_no, i AS pos, json_extract(arr, '$[' || i || ']') AS record
+  FROM p, range(CAST(CASE WHEN json_type(arr) = 'ARRAY' THEN json_array_length(arr) ELSE 0 END AS BIGINT)) t(i)
+)
+SELECT e.load_id, e.fetched_at, CAST(e.request_no AS INTEGER) AS request_no, CAST(e.pos AS INTEGER) AS pos,
+       CAST(e.record AS VARCHAR) AS record,
+       coalesce(l.workspace_name, 'undefined') AS workspace_name,
+       regexp_replace(l.host, '/+$', '') AS workspace_url
+FROM e LEFT JOIN export_loads l USING (load_id)
+WHERE json_type(e.record) = 'OBJECT'
+"""
+
+_INT_FIELDS = ["job_id", "run_id", "start_time", "setup_duration", "cleanup_duration", "end_time", "run_duration"]
+_TEXT_FIELDS = ["creator_user_name", "trigger", "run_name", "run_page_url", "attempt_number"]
+
+
+def _int(f: str) -> str:
+    return f"CASE WHEN json_type(record, '$.{f}') IN ('BIGINT', 'UBIGINT') THEN CAST(json_extract(record, '$.{f}') AS BIGINT) END AS {f}"
+
+
+def _bad(f: str) -> str:
+    return f"(json_type(record, '$.{f}') IS NOT NULL AND json_type(record, '$.{f}') NOT IN ('BIGINT', 'UBIGINT', 'NULL'))"
+
+
+# Accepted run records projected onto the job-runs columns, with their origin.
+TYPED_RUNS_SQL = f"""
+WITH r AS ({RUN_RECORDS_SQL})
+SELECT {_int('job_id')}, {_int('run_id')},
+       json_extract_string(record, '$.creator_user_name') AS creator_user_name,
+       {_int('start_time')}, {_int('setup_duration')}, {_int('cleanup_duration')}, {_int('end_time')},
+       {_int('run_duration')},
+       json_extract_string(record, '$.trigger') AS trigger,
+       json_extract_string(record, '$.run_name') AS run_name,
+       json_extract_string(record, '$.run_page_url') AS run_page_url,
+       json_extract_string(record, '$.attempt_number') AS attempt_number,
+       record AS _raw_data, workspace_name AS _workspace_name, workspace_url AS _workspace_url,
+       load_id, fetched_at, request_no, pos
+FROM r
+WHERE NOT ({' OR '.join(_bad(f) for f in _INT_FIELDS)})
+"""
+
+# Records rejected for a non-integer value in an integer field, naming the first such field.
+REJECTED_RUN_RECORDS_SQL = f"""
+WITH r AS ({RUN_RECORDS_SQL})
+SELECT load_id, request_no, pos,
+       CASE {' '.join(f"WHEN {_bad(f)} THEN '{f}'" for f in _INT_FIELDS)} END AS field,
+       record
+FROM r
+WHERE {' OR '.join(_bad(f) for f in _INT_FIELDS)}
+"""
+
+_RUN_COLUMNS = ("job_id, run_id, creator_user_name, start_time, setup_duration, cleanup_duration, end_time, "
+                "run_duration, trigger, run_name, run_page_url, attempt_number, _raw_data, _workspace_name, "
+                "_workspace_url")
+
+# The job-runs table after every landed load: last arrival per key replaces the prior rows.
+EXPORT_ALL_JOB_RUNS_SQL = f"""
+WITH t AS ({TYPED_RUNS_SQL}),
+latest AS (
+  SELECT * FROM t
+  QUALIFY row_number() OVER (PARTITION BY job_id, run_id, _workspace_url
+                             ORDER BY fetched_at DESC, request_no DESC, pos DESC) = 1
+)
+SELECT {_RUN_COLUMNS} FROM prior_runs p
+WHERE NOT EXISTS (SELECT 1 FROM latest l WHERE l.job_id IS NOT DISTINCT FROM p.job_id
+                  AND l.run_id IS NOT DISTINCT FROM p.run_id AND l._workspace_url IS NOT DISTINCT FROM p._workspace_url)
+UNION ALL
+SELECT {_RUN_COLUMNS} FROM latest
+"""
+
+# Per cluster-events load and requested id: lookup status, source, existence and eligibility.
+ELIGIBLE_CLUSTERS_SQL = """
+WITH req AS (
+  SELECT DISTINCT load_id, coalesce(jobs_only, true) AS jobs_only, unnest(cluster_ids) AS cluster_id
+  FROM export_loads WHERE kind = 'cluster_events'
+), lk AS (
+  SELECT load_id, cluster_id, status_code,
+         CASE WHEN status_code = 200 THEN json_extract_string(body, '$.cluster_source') END AS cluster_source
+  FROM cluster_lookups
+  QUALIFY row_number() OVER (PARTITION BY load_id, cluster_id ORDER BY request_no DESC) = 1
+)
+SELECT r.load_id, r.cluster_id, lk.status_code, lk.cluster_source,
+       (lk.status_code IS NOT NULL AND NOT lk.status_code BETWEEN 400 AND 420) AS "exists",
+       (lk.status_code IS NOT NULL AND NOT lk.status_code BETWEEN 400 AND 420)
+         AND (NOT r.jobs_only OR coalesce(lk.cluster_source IN ('JOB', 'SQL', 'MODELS', 'PIPELINE',
+                                                                 'PIPELINE_MAINTAINANCE'), false)) AS eligible
+FROM req r LEFT JOIN lk USING (load_id, cluster_id)
+WHERE r.cluster_id IS NOT NULL
+"""
+
+# The events table after every cluster-events load, gated per load by eligibility.
+EXPORT_ALL_CLUSTER_EVENTS_SQL = f"""
+WITH p AS (
+  SELECT load_id, cluster_id AS requested_id, fetched_at, request_no, json_extract(body, '$.events') AS arr
+  FROM event_pages WHERE {_USABLE}
+), e AS (
+  SELECT load_id, requested_id, fetched_at, request_no, i AS pos, json_extract(arr, '$[' || i || ']') AS ev
+  FROM p, range(CAST(CASE WHEN json_type(arr) = 'ARRAY' THEN json_array_length(arr) ELSE 0 END AS BIGINT)) t(i)
+), ok AS (
+  SELECT load_id, cluster_id AS requested_id FROM ({ELIGIBLE_CLUSTERS_SQL}) WHERE eligible
+), typed AS (
+  SELECT CASE WHEN json_type(ev, '$.timestamp') IN ('BIGINT', 'UBIGINT') THEN CAST(json_extract(ev, '$.timestamp') AS BIGINT) END
+           AS "timestamp",
+         json_extract_string(ev, '$.type') AS type, json_extract_string(ev, '$.cluster_id') AS cluster_id,
+         CAST(ev AS VARCHAR) AS _raw_data, coalesce(l.workspace_name, 'undefined') AS _workspace_name,
+         regexp_replace(l.host, '/+$', '') AS _workspace_url, fetched_at, request_no, pos
+  FROM e JOIN ok USING (load_id, requested_id) LEFT JOIN export_loads l USING (load_id)
+  WHERE json_type(ev) = 'OBJECT'
+    AND (json_type(ev, '$.timestamp') IS NULL OR json_type(ev, '$.timestamp') IN ('BIGINT', 'UBIGINT', 'NULL'))
+)
+SELECT "timestamp", type, cluster_id, _raw_data, _workspace_name, _workspace_url FROM typed
+QUALIFY row_number() OVER (PARTITION BY "timestamp", type, cluster_id, _workspace_url
+                           ORDER BY fetched_at DESC, request_no DESC, pos DESC) = 1
+"""
+
+# Distinct task- and run-level cluster ids of prior runs started in the 7 days before 2026-03-01.
+RECENT_JOB_CLUSTERS_SQL = """
+WITH kept AS (SELECT _raw_data FROM prior_runs WHERE start_time > 1772323200000 - 7 * 86400000),
+ids AS (
+  SELECT unnest(json_extract_string(_raw_data, '$.tasks[*].cluster_instance.cluster_id')) AS id FROM kept
+  UNION ALL
+  SELECT json_extract_string(_raw_data, '$.cluster_instance.cluster_id') FROM kept
+)
+SELECT DISTINCT id AS distinct_cluster_id FROM ids WHERE id IS NOT NULL
+"""
+
+# Lookups per load and status.
+LOOKUP_STATUS_SUMMARY_SQL = """
+SELECT load_id, status_code, count(*) AS n_requests, count(DISTINCT cluster_id) AS n_ids
+FROM cluster_lookups GROUP BY ALL
+"""
+
+# Landing lateness per page table and fetch day.
+LANDING_LAG_SQL = """
+WITH u AS (
+  SELECT 'run_pages' AS source, fetched_at, landed_at FROM run_pages
+  UNION ALL SELECT 'event_pages', fetched_at, landed_at FROM event_pages
+), l AS (
+  SELECT source, CAST(to_timestamp(floor(epoch_ms(fetched_at) / 86400000) * 86400) AS DATE) AS day,
+         epoch_ms(landed_at) - epoch_ms(fetched_at) AS lag_ms FROM u
+)
+SELECT source, day, count(*) AS n_pages, count(*) FILTER (WHERE lag_ms > 3600000) AS n_late, max(lag_ms) AS max_lag_ms
+FROM l GROUP BY ALL
+"""
+
+# Keys of the prior job-runs table stored more than once.
+REPEATED_KEY_ROWS_SQL = """
+SELECT job_id, run_id, _workspace_url, count(*) AS n_rows FROM prior_runs GROUP BY ALL HAVING count(*) > 1
+"""
+
+ORACLES: dict[str, str] = {
+    "run_records": RUN_RECORDS_SQL,
+    "typed_runs": TYPED_RUNS_SQL,
+    "rejected_run_records": REJECTED_RUN_RECORDS_SQL,
+    "export_all_job_runs": EXPORT_ALL_JOB_RUNS_SQL,
+    "eligible_clusters": ELIGIBLE_CLUSTERS_SQL,
+    "export_all_cluster_events": EXPORT_ALL_CLUSTER_EVENTS_SQL,
+    "recent_job_clusters": RECENT_JOB_CLUSTERS_SQL,
+    "lookup_status_summary": LOOKUP_STATUS_SUMMARY_SQL,
+    "landing_lag": LANDING_LAG_SQL,
+    "repeated_key_rows": REPEATED_KEY_ROWS_SQL,
+}
 
 
 def oracle_sql() -> dict[str, str]:
