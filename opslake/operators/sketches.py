@@ -9,14 +9,21 @@ of rows, so a threshold on ``est`` separates frequent keys from rare ones with a
 
 from __future__ import annotations
 
+import sys
+
 import math
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark.cloudpickle import register_pickle_by_value
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+# Functions of this module run inside tasks; ship them by value so executors need not
+# have the package installed.
+register_pickle_by_value(sys.modules[__name__])
+
 SUMMARY = StructType([StructField("key", StringType()), StructField("cnt", LongType()), StructField("rows", LongType())])
 
 
