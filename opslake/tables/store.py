@@ -140,16 +140,19 @@ class KeyedTable:
 
     def upsert(self, records: DataFrame) -> UpsertResult:
         """Merge records (spec columns plus fetched_at, request_no, pos) by key, last writer wins."""
+        from pyspark.sql import Observation
+
         keys = list(self.spec.keys)
-        received = records.count()
-        if received == 0:
-            return UpsertResult()
-        batch = latest_per_key(records, keys).select(
+        seen = Observation("received")
+        batch = latest_per_key(records.observe(seen, F.count(F.lit(1)).alias("n")), keys).select(
             *self.spec.columns,
             F.col("fetched_at").alias(ARRIVAL[0]),
             F.col("request_no").cast("int").alias(ARRIVAL[1]),
             F.col("pos").cast("int").alias(ARRIVAL[2]),
         ).withColumn("__own_part", self.spec.period()).checkpoint()
+        received = int(seen.get.get("n", 0) or 0)
+        if received == 0:
+            return UpsertResult()
         n_keys = batch.count()
         small = n_keys <= BROADCAST_KEYS
 
@@ -170,17 +173,19 @@ class KeyedTable:
             .withColumn(PART, F.coalesce(F.col("__s_part"), F.col("__own_part")))
             .checkpoint()
         )
-        counts = assigned.agg(
+        # One pass gives the counts and the partitions to rewrite; the partition list is bounded
+        # by the number of periods, not by the data.
+        per_part = assigned.groupBy(PART).agg(
             F.count(F.when(F.col("__wins") & F.col("__new"), 1)).alias("ins"),
             F.count(F.when(F.col("__wins") & ~F.col("__new"), 1)).alias("upd"),
             F.count(F.when(~F.col("__wins"), 1)).alias("same"),
-        ).first()
-        winners = assigned.where("__wins")
-        # The set of partitions is bounded by the number of periods, not by the data.
-        touched = [r[0] for r in winners.select(PART).distinct().collect()]
-        result = UpsertResult(received, n_keys, counts["ins"], counts["upd"], counts["same"], len(touched))
+        ).collect()
+        touched = [r[PART] for r in per_part if r["ins"] + r["upd"] > 0]
+        result = UpsertResult(received, n_keys, sum(r["ins"] for r in per_part), sum(r["upd"] for r in per_part),
+                              sum(r["same"] for r in per_part), len(touched))
         if not touched:
             return result
+        winners = assigned.where("__wins")
         wkeys = key_frame(winners, keys)
         wkeys = F.broadcast(wkeys) if small else wkeys
         kept = stored.where(F.col(PART).isin(touched)).join(wkeys, nullsafe_on(keys), "left_anti")
