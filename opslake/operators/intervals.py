@@ -37,13 +37,16 @@ def concurrent_peak(runs: DataFrame, as_of_ms: int) -> DataFrame:
     net = pts.groupBy(WS_URL, "t").agg(F.sum("d").alias("d")).withColumn("day", F.floor(F.col("t") / F.lit(DAY_MS)))
     w = Window.partitionBy(WS_URL, "day").orderBy("t").rowsBetween(Window.unboundedPreceding, 0)
     within = net.withColumn("run", F.sum("d").over(w)).groupBy(WS_URL, "day").agg(
-        F.sum("d").alias("delta"), F.max("run").alias("max_run"))
+        F.sum("d").alias("delta"), F.max("run").alias("max_run"), F.min("t").alias("first_t"))
     # Every day from a workspace's first point to its last carries the count at its start.
     span = net.groupBy(WS_URL).agg(F.min("day").alias("lo"), F.max("day").alias("hi"))
     days = span.select(WS_URL, F.explode(F.sequence("lo", "hi")).alias("day"))
     x = days.join(within, [WS_URL, "day"], "left")
     wd = Window.partitionBy(WS_URL).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
     x = x.withColumn("at_start", F.coalesce(F.sum("delta").over(wd), F.lit(0)))
-    peak = F.greatest(F.col("at_start"), F.col("at_start") + F.coalesce(F.col("max_run"), F.lit(0)))
+    # The count at midnight itself already includes any boundary point exactly at midnight.
+    midnight_point = F.col("first_t") == F.col("day") * F.lit(DAY_MS)
+    at_midnight = F.when(F.coalesce(midnight_point, F.lit(False)), F.lit(None)).otherwise(F.col("at_start"))
+    peak = F.greatest(at_midnight, F.col("at_start") + F.col("max_run"))
     return x.select(WS_URL, F.date_from_unix_date(F.col("day").cast("int")).alias("day"), peak.cast("int").alias("peak")) \
         .where(F.col("peak") >= 1)
