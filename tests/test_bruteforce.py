@@ -195,3 +195,46 @@ def test_task_dependency_depth(spark, sf001, runs):
         exp[(*k, len(tasks), max(depth.values()) if len(depth) == len(keys) else None)] += 1
     cols = ["job_id", "run_id", "_workspace_url", "n_tasks", "depth"]
     assert _rows(queries.task_dependency_depth(spark, sf001), cols) == exp
+
+
+COLS14 = ["job_id", "run_id", "creator_user_name", "start_time", "setup_duration", "cleanup_duration", "end_time",
+          "run_duration", "trigger", "run_name", "run_page_url", "attempt_number", "_workspace_name", "_workspace_url"]
+
+
+def _apply_loads_in_order(spark, sf001):
+    """Apply each job_runs load in started_at order to a list of rows, as one exporter run does."""
+    from opslake.sources.landed import LandedTables
+    t = LandedTables(spark, sf001)
+    table = [r.asDict() for r in t.prior_runs.collect()]
+    acc = [r.asDict() for r in queries.typed_runs(spark, sf001).collect()]
+    recs = Counter(r["load_id"] for r in queries.run_records(spark, sf001).collect())
+    rej = Counter(r["load_id"] for r in queries.rejected_run_records(spark, sf001).collect())
+    loads = sorted((r["started_at"], r["load_id"]) for r in t.loads.where("kind = 'job_runs'").collect())
+    audit, feed = Counter(), Counter()
+    for _, lid in loads:
+        latest = {}
+        for a in sorted((a for a in acc if a["load_id"] == lid),
+                        key=lambda a: (a["fetched_at"], a["request_no"], a["pos"])):
+            latest[(a["job_id"], a["run_id"], a["_workspace_url"])] = a
+        ins = upd = 0
+        for k, a in latest.items():
+            old = [r for r in table if (r["job_id"], r["run_id"], r["_workspace_url"]) == k]
+            if old:
+                upd += 1
+                diff = sorted(c for c in COLS14 if old[0][c] != a[c])
+                feed[(lid, *k, "update" if diff else "same", tuple(diff))] += 1
+            else:
+                ins += 1
+                feed[(lid, *k, "insert", ())] += 1
+            table = [r for r in table if (r["job_id"], r["run_id"], r["_workspace_url"]) != k] + [a]
+        audit[(lid, "UPSERT", recs[lid], rej[lid], len(latest), ins, upd, len(table))] += 1
+    return audit, feed
+
+
+def test_load_audit_and_change_feed(spark, sf001):
+    audit, feed = _apply_loads_in_order(spark, sf001)
+    cols = ["load_id", "operation", "received", "rejected", "distinct_keys", "inserted", "updated", "rows_after"]
+    assert _rows(queries.load_audit(spark, sf001), cols) == audit
+    got = Counter((r["load_id"], r["job_id"], r["run_id"], r["_workspace_url"], r["change"],
+                   tuple(r["changed_columns"])) for r in queries.run_change_feed(spark, sf001).collect())
+    assert got == feed
