@@ -53,6 +53,11 @@ class RecordSpec:
             + list(self.extra)
         )
 
+    @property
+    def partition_follows_key(self) -> bool:
+        """True when the time column is part of the key, so a key can never change partition."""
+        return self.time_column in self.keys
+
     @property
     def columns(self) -> list[str]:
         return [f.name for f in self.schema.fields]

@@ -10,7 +10,8 @@ Upsert of a batch of records:
 1. Keep the last arrival per key in the batch and materialise it with ``checkpoint()``.
 2. Look its keys up in the stored table (a column-pruned scan of key, arrival and partition
    columns, semi-joined to the batch keys). A key that exists keeps the partition it was first
-   written to, so a changed time never leaves a second copy behind.
+   written to, so a changed time never leaves a second copy behind. When the time column is
+   part of the key (events), a key cannot move, and only the batch's own partitions are read.
 3. A batch row wins when its key is new or its arrival is later than the stored one. Replaying
    a batch therefore changes nothing, and the final table does not depend on batch order.
 4. Only partitions that receive a winner are rewritten: their stored rows minus the winning
@@ -150,17 +151,23 @@ class KeyedTable:
             F.col("request_no").cast("int").alias(ARRIVAL[1]),
             F.col("pos").cast("int").alias(ARRIVAL[2]),
         ).withColumn("__own_part", self.spec.period()).checkpoint()
-        received = int(seen.get.get("n", 0) or 0)
-        if received == 0:
-            return UpsertResult()
         n_keys = batch.count()
+        if n_keys == 0:
+            return UpsertResult()
+        received = int(seen.get.get("n", 0) or 0)
         small = n_keys <= BROADCAST_KEYS
 
         stored = self.read_stored()
+        lookup = stored
+        if self.spec.partition_follows_key:
+            # A key fixes its partition, so only the batch's own partitions can hold it; the
+            # list is bounded by the number of periods and prunes the scan to those folders.
+            own = [r[0] for r in batch.select("__own_part").distinct().collect()]
+            lookup = stored.where(F.col(PART).isin(own))
         bkeys = key_frame(batch, keys)
         bkeys = F.broadcast(bkeys) if small else bkeys
         matched = (
-            stored.select(*keys, *ARRIVAL, PART)
+            lookup.select(*keys, *ARRIVAL, PART)
             .join(bkeys, nullsafe_on(keys), "left_semi")
             .groupBy(*keys)
             .agg(F.min(PART).alias("__s_part"), F.max(arrival_key()).alias("__s_arr"))
