@@ -162,6 +162,208 @@ REPEATED_KEY_ROWS_SQL = """
 SELECT job_id, run_id, _workspace_url, count(*) AS n_rows FROM prior_runs GROUP BY ALL HAVING count(*) > 1
 """
 
+# Stored runs with _raw_data usable as a JSON object (NULL otherwise), for nested fields.
+_RUNS = f"""
+SELECT *, CASE WHEN json_valid(_raw_data) AND json_type(_raw_data) = 'OBJECT' THEN CAST(_raw_data AS JSON) END AS j
+FROM ({EXPORT_ALL_JOB_RUNS_SQL})
+"""
+
+# Stored events with _raw_data usable as a JSON object.
+_EVENTS = f"""
+SELECT *, CASE WHEN json_valid(_raw_data) AND json_type(_raw_data) = 'OBJECT' THEN CAST(_raw_data AS JSON) END AS j
+FROM ({EXPORT_ALL_CLUSTER_EVENTS_SQL})
+"""
+
+# Row count of the job-runs table after every load.
+RUNS_TABLE_COUNT_SQL = f"SELECT count(*) AS row_count FROM ({EXPORT_ALL_JOB_RUNS_SQL})"
+
+# Runs started, finished, failed and finished run time per workspace and UTC start day.
+DAILY_RUNS_BY_WORKSPACE_SQL = f"""
+WITH x AS (
+  SELECT _workspace_url, CAST(epoch_ms(start_time) AS DATE) AS day, end_time > 0 AS fin,
+         end_time - start_time AS d, json_extract_string(j, '$.state.result_state') AS rs
+  FROM ({_RUNS}) WHERE start_time IS NOT NULL
+)
+SELECT _workspace_url, day, count(*) AS started, count(*) FILTER (WHERE fin) AS finished,
+       count(*) FILTER (WHERE fin AND rs = 'FAILED') AS failed,
+       coalesce(sum(d) FILTER (WHERE fin), 0) AS total_duration_ms
+FROM x GROUP BY ALL
+"""
+
+# Per job: rows, finished rows and min, max, mean finished duration.
+JOB_DURATION_STATS_SQL = f"""
+WITH x AS (
+  SELECT _workspace_url, job_id, CASE WHEN end_time > 0 AND start_time IS NOT NULL THEN end_time - start_time END AS d
+  FROM ({EXPORT_ALL_JOB_RUNS_SQL}) WHERE job_id IS NOT NULL
+)
+SELECT _workspace_url, job_id, count(*) AS n_runs, count(d) AS n_finished, min(d) AS min_ms, max(d) AS max_ms,
+       avg(d) AS mean_ms
+FROM x GROUP BY ALL
+"""
+
+# Per job and result state (NULL its own group): number of rows.
+JOB_RESULT_COUNTS_SQL = f"""
+SELECT _workspace_url, job_id, json_extract_string(j, '$.state.result_state') AS result_state, count(*) AS n_runs
+FROM ({_RUNS}) WHERE job_id IS NOT NULL GROUP BY ALL
+"""
+
+# Runs per workspace, ISO week (Monday, UTC) and trigger.
+TRIGGER_MIX_WEEKLY_SQL = f"""
+SELECT _workspace_url, CAST(date_trunc('week', CAST(epoch_ms(start_time) AS DATE)) AS DATE) AS week, trigger,
+       count(*) AS n_runs
+FROM ({EXPORT_ALL_JOB_RUNS_SQL}) WHERE start_time IS NOT NULL GROUP BY ALL
+"""
+
+# Per creator: distinct runs, jobs and workspaces, and the span of their start times.
+CREATOR_ACTIVITY_SQL = f"""
+SELECT creator_user_name, count(DISTINCT (job_id, run_id, _workspace_url)) AS n_runs,
+       count(DISTINCT CASE WHEN job_id IS NOT NULL THEN (_workspace_url, job_id) END) AS n_jobs,
+       count(DISTINCT _workspace_url) AS n_workspaces, min(start_time) AS first_start, max(start_time) AS last_start
+FROM ({EXPORT_ALL_JOB_RUNS_SQL}) WHERE creator_user_name IS NOT NULL GROUP BY ALL
+"""
+
+# Per job over distinct finished runs: run time, run- plus task-level setup time, their ratio.
+SETUP_OVERHEAD_BY_JOB_SQL = f"""
+WITH x AS (
+  SELECT DISTINCT job_id, run_id, _workspace_url, end_time - start_time AS d,
+         coalesce(setup_duration, 0) + coalesce(list_sum(list_transform(
+           json_extract_string(j, '$.tasks[*].setup_duration'), lambda v: coalesce(TRY_CAST(v AS BIGINT), 0))), 0) AS s
+  FROM ({_RUNS}) WHERE job_id IS NOT NULL AND end_time > 0 AND start_time IS NOT NULL
+)
+SELECT _workspace_url, job_id, count(*) AS n_finished, CAST(sum(d) AS BIGINT) AS total_run_ms,
+       CAST(sum(s) AS BIGINT) AS total_setup_ms, CASE WHEN sum(d) <> 0 THEN sum(s) / sum(d) END AS share
+FROM x GROUP BY ALL
+"""
+
+# Distinct unfinished runs started at least 7 days before 2026-06-01, with their age in days.
+STALE_UNFINISHED_RUNS_SQL = f"""
+SELECT DISTINCT job_id, run_id, _workspace_url, start_time, run_name,
+       CAST(floor((1780272000000 - start_time) / 86400000) AS BIGINT) AS age_days
+FROM ({EXPORT_ALL_JOB_RUNS_SQL})
+WHERE coalesce(end_time, 0) = 0 AND start_time <= 1780272000000 - 7 * 86400000
+"""
+
+# Distinct task- and run-level cluster ids of stored runs started in the 7 days before 2026-06-01.
+RECENT_JOB_CLUSTERS_CURRENT_SQL = f"""
+WITH kept AS (SELECT j FROM ({_RUNS}) WHERE start_time > 1780272000000 - 7 * 86400000),
+ids AS (
+  SELECT unnest(json_extract_string(j, '$.tasks[*].cluster_instance.cluster_id')) AS id FROM kept
+  UNION ALL
+  SELECT json_extract_string(j, '$.cluster_instance.cluster_id') FROM kept
+)
+SELECT DISTINCT id AS distinct_cluster_id FROM ids WHERE id IS NOT NULL
+"""
+
+# One row per distinct run key and cluster, with the run's tasks on that cluster.
+RUN_CLUSTER_PAIRS_SQL = f"""
+WITH b AS (SELECT DISTINCT job_id, run_id, _workspace_url, j FROM ({_RUNS})),
+t AS (
+  SELECT job_id, run_id, _workspace_url, unnest(json_extract_string(j, '$.tasks[*].cluster_instance.cluster_id'))
+         AS cluster_id
+  FROM b
+), u AS (
+  SELECT job_id, run_id, _workspace_url, cluster_id, count(*) AS n FROM t WHERE cluster_id IS NOT NULL GROUP BY ALL
+  UNION ALL
+  SELECT job_id, run_id, _workspace_url, json_extract_string(j, '$.cluster_instance.cluster_id'), 0 FROM b
+)
+SELECT job_id, run_id, _workspace_url, cluster_id, CAST(max(n) AS INTEGER) AS n_tasks
+FROM u WHERE cluster_id IS NOT NULL GROUP BY ALL
+"""
+
+# Clusters used by at least two jobs: distinct jobs, distinct runs and the sorted job ids.
+JOB_CLUSTER_REUSE_SQL = f"""
+SELECT _workspace_url, cluster_id, count(DISTINCT job_id) AS n_jobs, count(DISTINCT (job_id, run_id)) AS n_runs,
+       list_sort(list(DISTINCT job_id)) AS job_ids
+FROM ({RUN_CLUSTER_PAIRS_SQL}) WHERE job_id IS NOT NULL GROUP BY ALL HAVING count(DISTINCT job_id) >= 2
+"""
+
+# Events per cluster, UTC day and type.
+EVENT_TYPE_COUNTS_DAILY_SQL = f"""
+SELECT _workspace_url, cluster_id, CAST(epoch_ms("timestamp") AS DATE) AS day, type, count(*) AS n_events
+FROM ({EXPORT_ALL_CLUSTER_EVENTS_SQL}) WHERE "timestamp" IS NOT NULL GROUP BY ALL
+"""
+
+# Terminations per workspace, UTC day, reason code and reason type, with distinct clusters.
+TERMINATION_REASONS_SQL = f"""
+SELECT _workspace_url, CAST(epoch_ms("timestamp") AS DATE) AS day,
+       json_extract_string(j, '$.details.reason.code') AS reason,
+       json_extract_string(j, '$.details.reason.type') AS reason_type,
+       count(*) AS n_terminations, count(DISTINCT cluster_id) AS n_clusters
+FROM ({_EVENTS}) WHERE type = 'TERMINATED' AND "timestamp" IS NOT NULL GROUP BY ALL
+"""
+
+# The ten clusters with most stored events, ties by cluster id then workspace url.
+TOP_CLUSTERS_BY_EVENTS_SQL = f"""
+WITH c AS (SELECT _workspace_url, cluster_id, count(*) AS n_events FROM ({EXPORT_ALL_CLUSTER_EVENTS_SQL}) GROUP BY ALL)
+SELECT CAST(row_number() OVER (ORDER BY n_events DESC, cluster_id ASC NULLS FIRST, _workspace_url ASC NULLS FIRST)
+            AS INTEGER) AS rank, _workspace_url, cluster_id, n_events
+FROM c ORDER BY rank LIMIT 10
+"""
+
+
+def _body_text(f: str) -> str:
+    return (f"CASE WHEN status_code = 200 AND json_valid(body) AND json_type(body) = 'OBJECT' "
+            f"THEN json_extract_string(body, '$.{f}') END AS {f}")
+
+
+# Latest non-throttled lookup of every cluster per workspace url.
+CLUSTER_DIMENSION_SQL = f"""
+WITH x AS (
+  SELECT regexp_replace(l.host, '/+$', '') AS workspace_url, k.cluster_id, k.status_code, k.body, k.fetched_at,
+         k.request_no
+  FROM cluster_lookups k LEFT JOIN export_loads l USING (load_id) WHERE k.status_code <> 429
+  QUALIFY row_number() OVER (PARTITION BY workspace_url, k.cluster_id ORDER BY k.fetched_at DESC, k.request_no DESC) = 1
+)
+SELECT workspace_url, cluster_id, status_code, {_body_text('cluster_source')}, {_body_text('state')},
+       {_body_text('spark_version')}, {_body_text('node_type_id')}, fetched_at
+FROM x
+"""
+
+# Known clusters per workspace, source and runtime version, and how many are running.
+CLUSTER_INVENTORY_SQL = f"""
+SELECT workspace_url, cluster_source, spark_version, count(*) AS n_clusters,
+       count(*) FILTER (WHERE state = 'RUNNING') AS n_running
+FROM ({CLUSTER_DIMENSION_SQL}) WHERE status_code = 200 GROUP BY ALL
+"""
+
+# Per load: requests, error responses, usable pages, records of distinct usable pages, fetch span.
+PAGE_FETCH_STATS_SQL = f"""
+WITH p AS (
+  SELECT r.load_id, r.request_no, r.status_code, r.fetched_at, r.body, 'runs' AS arr_name
+  FROM run_pages r JOIN export_loads l ON l.load_id = r.load_id AND l.kind = 'job_runs'
+  UNION ALL
+  SELECT e.load_id, e.request_no, e.status_code, e.fetched_at, e.body, 'events'
+  FROM event_pages e JOIN export_loads l ON l.load_id = e.load_id AND l.kind = 'cluster_events'
+), u AS (
+  SELECT DISTINCT ON (load_id, request_no) load_id, request_no, json_extract(body, '$.' || arr_name) AS arr
+  FROM p WHERE {_USABLE}
+), n AS (
+  SELECT load_id, sum(CASE WHEN json_type(arr) = 'ARRAY'
+                           THEN len(list_filter(json_extract(arr, '$[*]'), lambda x: json_type(x) = 'OBJECT')) ELSE 0 END)
+           AS records
+  FROM u GROUP BY load_id
+), s AS (
+  SELECT load_id, count(DISTINCT request_no) AS requests,
+         count(DISTINCT request_no) FILTER (WHERE NOT status_code BETWEEN 200 AND 299) AS errors,
+         count(DISTINCT request_no) FILTER (WHERE {_USABLE}) AS usable,
+         min(fetched_at) AS first_fetch, max(fetched_at) AS last_fetch
+  FROM p GROUP BY load_id
+)
+SELECT l.load_id, l.kind, coalesce(s.requests, 0) AS requests, coalesce(s.errors, 0) AS errors,
+       coalesce(s.usable, 0) AS usable, CAST(coalesce(n.records, 0) AS BIGINT) AS records, s.first_fetch, s.last_fetch
+FROM export_loads l LEFT JOIN s USING (load_id) LEFT JOIN n USING (load_id)
+"""
+
+# Configured host spellings per workspace url, with the number of loads naming it.
+WORKSPACE_URL_VARIANTS_SQL = """
+WITH h AS (SELECT host FROM workspaces UNION SELECT host FROM export_loads),
+g AS (
+  SELECT regexp_replace(host, '/+$', '') AS workspace_url, list_sort(list(DISTINCT host)) AS hosts
+  FROM h WHERE host IS NOT NULL GROUP BY 1
+), n AS (SELECT regexp_replace(host, '/+$', '') AS workspace_url, count(*) AS n_loads FROM export_loads GROUP BY 1)
+SELECT g.workspace_url, g.hosts, coalesce(n.n_loads, 0) AS n_loads FROM g LEFT JOIN n USING (workspace_url)
+"""
+
 ORACLES: dict[str, str] = {
     "run_records": RUN_RECORDS_SQL,
     "typed_runs": TYPED_RUNS_SQL,
@@ -173,6 +375,24 @@ ORACLES: dict[str, str] = {
     "lookup_status_summary": LOOKUP_STATUS_SUMMARY_SQL,
     "landing_lag": LANDING_LAG_SQL,
     "repeated_key_rows": REPEATED_KEY_ROWS_SQL,
+    "runs_table_count": RUNS_TABLE_COUNT_SQL,
+    "daily_runs_by_workspace": DAILY_RUNS_BY_WORKSPACE_SQL,
+    "job_duration_stats": JOB_DURATION_STATS_SQL,
+    "job_result_counts": JOB_RESULT_COUNTS_SQL,
+    "trigger_mix_weekly": TRIGGER_MIX_WEEKLY_SQL,
+    "creator_activity": CREATOR_ACTIVITY_SQL,
+    "setup_overhead_by_job": SETUP_OVERHEAD_BY_JOB_SQL,
+    "stale_unfinished_runs": STALE_UNFINISHED_RUNS_SQL,
+    "recent_job_clusters_current": RECENT_JOB_CLUSTERS_CURRENT_SQL,
+    "run_cluster_pairs": RUN_CLUSTER_PAIRS_SQL,
+    "job_cluster_reuse": JOB_CLUSTER_REUSE_SQL,
+    "event_type_counts_daily": EVENT_TYPE_COUNTS_DAILY_SQL,
+    "termination_reasons": TERMINATION_REASONS_SQL,
+    "top_clusters_by_events": TOP_CLUSTERS_BY_EVENTS_SQL,
+    "cluster_dimension": CLUSTER_DIMENSION_SQL,
+    "cluster_inventory": CLUSTER_INVENTORY_SQL,
+    "page_fetch_stats": PAGE_FETCH_STATS_SQL,
+    "workspace_url_variants": WORKSPACE_URL_VARIANTS_SQL,
 }
 
 

@@ -74,7 +74,7 @@ def job_cluster_reuse(pairs: DataFrame) -> DataFrame:
         p.groupBy(WS_URL, "cluster_id")
         .agg(
             F.countDistinct("job_id").alias("n_jobs"),
-            F.countDistinct("job_id", "run_id").alias("n_runs"),
+            F.count_distinct(F.struct("job_id", "run_id")).alias("n_runs"),
             F.array_sort(F.collect_set("job_id")).alias("job_ids"),
         )
         .where(F.col("n_jobs") >= 2)
