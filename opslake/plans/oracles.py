@@ -67,19 +67,50 @@ _RUN_COLUMNS = ("job_id, run_id, creator_user_name, start_time, setup_duration,
                 "run_duration, trigger, run_name, run_page_url, attempt_number, _raw_data, _workspace_name, "
                 "_workspace_url")
 
-# The job-runs table after every landed load: last arrival per key replaces the prior rows.
-EXPORT_ALL_JOB_RUNS_SQL = f"""
-WITH t AS ({TYPED_RUNS_SQL}),
+_FIRST_RUNS_LOAD = "(SELECT load_id FROM export_loads WHERE kind = 'job_runs' ORDER BY started_at, load_id LIMIT 1)"
+
+
+def _runs_after(records_where: str = "TRUE", widen: tuple[str, ...] = ()) -> str:
+    """The job-runs table after applying the typed records that satisfy ``records_where``."""
+    prior_extra = "".join(f", CAST(NULL AS VARCHAR) AS {c}" for c in widen)
+    latest_extra = "".join(f", json_extract_string(_raw_data, '$.{c}') AS {c}" for c in widen)
+    return f"""
+WITH t AS (SELECT * FROM ({TYPED_RUNS_SQL}) WHERE {records_where}),
 latest AS (
   SELECT * FROM t
   QUALIFY row_number() OVER (PARTITION BY job_id, run_id, _workspace_url
                              ORDER BY fetched_at DESC, request_no DESC, pos DESC) = 1
 )
-SELECT {_RUN_COLUMNS} FROM prior_runs p
+SELECT {_RUN_COLUMNS}{prior_extra} FROM prior_runs p
 WHERE NOT EXISTS (SELECT 1 FROM latest l WHERE l.job_id IS NOT DISTINCT FROM p.job_id
                   AND l.run_id IS NOT DISTINCT FROM p.run_id AND l._workspace_url IS NOT DISTINCT FROM p._workspace_url)
 UNION ALL
-SELECT {_RUN_COLUMNS} FROM latest
+SELECT {_RUN_COLUMNS}{latest_extra} FROM latest
+"""
+
+
+# The job-runs table after every landed load: last arrival per key replaces the prior rows.
+EXPORT_ALL_JOB_RUNS_SQL = _runs_after()
+
+# The job-runs table after the earliest job-runs load only.
+EXPORT_JOB_RUNS_SQL = _runs_after(f"load_id = {_FIRST_RUNS_LOAD}")
+
+# The job-runs table after the loads that started before 2026-04-15T00:00:00Z.
+RUNS_TABLE_AS_OF_SQL = _runs_after(
+    "load_id IN (SELECT load_id FROM export_loads WHERE kind = 'job_runs' "
+    "AND started_at < TIMESTAMPTZ '2026-04-15 00:00:00+00')")
+
+# export_all_job_runs widened by two undeclared run fields, NULL in rows kept from before.
+WIDEN_RUNS_SCHEMA_SQL = _runs_after(widen=("run_type", "format"))
+
+# The stored table read back after compaction: the prior rows unchanged.
+COMPACT_RUNS_TABLE_SQL = f"SELECT {_RUN_COLUMNS} FROM prior_runs"
+
+# Last-arriving typed record of every run key, with its load (the greater among equal copies) and fetch time.
+LATEST_RUN_VERSIONS_SQL = f"""
+SELECT {_RUN_COLUMNS}, load_id, fetched_at FROM ({TYPED_RUNS_SQL})
+QUALIFY row_number() OVER (PARTITION BY job_id, run_id, _workspace_url
+                           ORDER BY fetched_at DESC, request_no DESC, pos DESC, load_id DESC) = 1
 """
 
 # Per cluster-events load and requested id: lookup status, source, existence and eligibility.
@@ -102,31 +133,59 @@ FROM req r LEFT JOIN lk USING (load_id, cluster_id)
 WHERE r.cluster_id IS NOT NULL
 """
 
-# The events table after every cluster-events load, gated per load by eligibility.
-EXPORT_ALL_CLUSTER_EVENTS_SQL = f"""
+# One row per object element of a usable cluster-events body, with its request and workspace.
+EVENT_RECORDS_SQL = f"""
 WITH p AS (
   SELECT load_id, cluster_id AS requested_id, fetched_at, request_no, json_extract(body, '$.events') AS arr
   FROM event_pages WHERE {_USABLE}
 ), e AS (
-  SELECT load_id, requested_id, fetched_at, request_no, i AS pos, json_extract(arr, '$[' || i || ']') AS ev
+  SELECT load_id, requested_id, fetched_at, request_no, i AS pos, json_extract(arr, '$[' || i || ']') AS record
   FROM p, range(CAST(CASE WHEN json_type(arr) = 'ARRAY' THEN json_array_length(arr) ELSE 0 END AS BIGINT)) t(i)
-), ok AS (
-  SELECT load_id, cluster_id AS requested_id FROM ({ELIGIBLE_CLUSTERS_SQL}) WHERE eligible
-), typed AS (
-  SELECT CASE WHEN json_type(ev, '$.timestamp') IN ('BIGINT', 'UBIGINT') THEN CAST(json_extract(ev, '$.timestamp') AS BIGINT) END
-           AS "timestamp",
-         json_extract_string(ev, '$.type') AS type, json_extract_string(ev, '$.cluster_id') AS cluster_id,
-         CAST(ev AS VARCHAR) AS _raw_data, coalesce(l.workspace_name, 'undefined') AS _workspace_name,
-         regexp_replace(l.host, '/+$', '') AS _workspace_url, fetched_at, request_no, pos
-  FROM e JOIN ok USING (load_id, requested_id) LEFT JOIN export_loads l USING (load_id)
-  WHERE json_type(ev) = 'OBJECT'
-    AND (json_type(ev, '$.timestamp') IS NULL OR json_type(ev, '$.timestamp') IN ('BIGINT', 'UBIGINT', 'NULL'))
 )
-SELECT "timestamp", type, cluster_id, _raw_data, _workspace_name, _workspace_url FROM typed
+SELECT e.load_id, e.fetched_at, CAST(e.request_no AS INTEGER) AS request_no, CAST(e.pos AS INTEGER) AS pos,
+       e.requested_id, CAST(e.record AS VARCHAR) AS record,
+       coalesce(l.workspace_name, 'undefined') AS workspace_name,
+       regexp_replace(l.host, '/+$', '') AS workspace_url
+FROM e LEFT JOIN export_loads l USING (load_id)
+WHERE json_type(e.record) = 'OBJECT'
+"""
+
+# Event records projected onto the events columns; a non-integer timestamp drops the record.
+TYPED_EVENTS_SQL = f"""
+SELECT CASE WHEN json_type(record, '$.timestamp') IN ('BIGINT', 'UBIGINT')
+            THEN CAST(json_extract(record, '$.timestamp') AS BIGINT) END AS "timestamp",
+       json_extract_string(record, '$.type') AS type, json_extract_string(record, '$.cluster_id') AS cluster_id,
+       record AS _raw_data, workspace_name AS _workspace_name, workspace_url AS _workspace_url,
+       load_id, fetched_at, request_no, pos, requested_id
+FROM ({EVENT_RECORDS_SQL})
+WHERE json_type(record, '$.timestamp') IS NULL OR json_type(record, '$.timestamp') IN ('BIGINT', 'UBIGINT', 'NULL')
+"""
+
+# Typed events whose requested id is eligible for the load that fetched them.
+ADMITTED_EVENTS_SQL = f"""
+SELECT t.* FROM ({TYPED_EVENTS_SQL}) t
+WHERE EXISTS (SELECT 1 FROM ({ELIGIBLE_CLUSTERS_SQL}) k
+              WHERE k.eligible AND k.load_id = t.load_id AND k.cluster_id = t.requested_id)
+"""
+
+
+def _events_after(records_where: str = "TRUE") -> str:
+    """The events table, starting empty, after the admitted events that satisfy ``records_where``."""
+    return f"""
+SELECT "timestamp", type, cluster_id, _raw_data, _workspace_name, _workspace_url
+FROM ({ADMITTED_EVENTS_SQL}) WHERE {records_where}
 QUALIFY row_number() OVER (PARTITION BY "timestamp", type, cluster_id, _workspace_url
                            ORDER BY fetched_at DESC, request_no DESC, pos DESC) = 1
 """
 
+
+# The events table after every cluster-events load, gated per load by eligibility.
+EXPORT_ALL_CLUSTER_EVENTS_SQL = _events_after()
+
+# The events table after the earliest cluster-events load only.
+EXPORT_CLUSTER_EVENTS_SQL = _events_after(
+    "load_id = (SELECT load_id FROM export_loads WHERE kind = 'cluster_events' ORDER BY started_at, load_id LIMIT 1)")
+
 # Distinct task- and run-level cluster ids of prior runs started in the 7 days before 2026-03-01.
 RECENT_JOB_CLUSTERS_SQL = """
 WITH kept AS (SELECT _raw_data FROM prior_runs WHERE start_time > 1772323200000 - 7 * 86400000),
@@ -364,6 +423,183 @@ g AS (
 SELECT g.workspace_url, g.hosts, coalesce(n.n_loads, 0) AS n_loads FROM g LEFT JOIN n USING (workspace_url)
 """
 
+# Unusable landed pages of both page tables, once per request, with why.
+REJECTED_PAGES_SQL = f"""
+SELECT DISTINCT 'run_pages' AS source, load_id, CAST(request_no AS INTEGER) AS request_no, status_code,
+       CASE WHEN NOT status_code BETWEEN 200 AND 299 THEN 'status' ELSE 'invalid_json' END AS reason
+FROM run_pages WHERE NOT ({_USABLE})
+UNION ALL
+SELECT DISTINCT 'event_pages', load_id, CAST(request_no AS INTEGER), status_code,
+       CASE WHEN NOT status_code BETWEEN 200 AND 299 THEN 'status' ELSE 'invalid_json' END
+FROM event_pages WHERE NOT ({_USABLE})
+"""
+
+# Markers for requested ids that do not exist, once per id and workspace, named by the latest load.
+MISSING_CLUSTER_MARKERS_SQL = f"""
+SELECT CAST(-1 AS BIGINT) AS "timestamp", 'MISSING_DATA' AS type, e.cluster_id,
+       coalesce(l.workspace_name, 'undefined') AS _workspace_name, regexp_replace(l.host, '/+$', '') AS _workspace_url
+FROM ({ELIGIBLE_CLUSTERS_SQL}) e JOIN export_loads l USING (load_id)
+WHERE NOT e."exists"
+QUALIFY row_number() OVER (PARTITION BY e.cluster_id, _workspace_url ORDER BY l.started_at DESC, l.load_id DESC) = 1
+"""
+
+# Latest run of every job by start time, then run id, with its states.
+JOB_LAST_RUN_STATUS_SQL = f"""
+SELECT _workspace_url, job_id, run_id, start_time, json_extract_string(j, '$.state.life_cycle_state') AS life_cycle_state,
+       json_extract_string(j, '$.state.result_state') AS result_state
+FROM ({_RUNS}) WHERE job_id IS NOT NULL AND start_time IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY _workspace_url, job_id ORDER BY start_time DESC, run_id DESC NULLS LAST) = 1
+"""
+
+# The ten longest distinct finished runs per workspace.
+LONGEST_RUNS_PER_WORKSPACE_SQL = f"""
+WITH r AS (
+  SELECT DISTINCT _workspace_url, job_id, run_id, run_name, end_time - start_time AS duration_ms
+  FROM ({EXPORT_ALL_JOB_RUNS_SQL}) WHERE end_time > 0 AND start_time IS NOT NULL
+)
+SELECT _workspace_url, CAST(rank AS INTEGER) AS rank, job_id, run_id, run_name, duration_ms FROM (
+  SELECT *, row_number() OVER (PARTITION BY _workspace_url
+                               ORDER BY duration_ms DESC, run_id ASC NULLS FIRST, job_id ASC NULLS FIRST) AS rank
+  FROM r) WHERE rank <= 10
+"""
+
+# Retried runs grouped by their original attempt, with how the chain ended.
+RETRY_CHAINS_SQL = f"""
+WITH r AS (
+  SELECT DISTINCT job_id, run_id, _workspace_url, start_time, end_time,
+         coalesce(TRY_CAST(json_extract_string(j, '$.original_attempt_run_id') AS BIGINT), run_id) AS origin,
+         json_extract_string(j, '$.state.result_state') AS result_state
+  FROM ({_RUNS})
+), o AS (
+  SELECT *, row_number() OVER (PARTITION BY _workspace_url, origin
+                               ORDER BY start_time DESC NULLS LAST, run_id DESC NULLS LAST) AS k
+  FROM r
+)
+SELECT _workspace_url, origin, CAST(count(*) AS INTEGER) AS n_attempts, min(start_time) AS first_start,
+       max(end_time) FILTER (WHERE end_time > 0) AS last_end, max(result_state) FILTER (WHERE k = 1) AS final_result_state
+FROM o GROUP BY ALL HAVING count(*) >= 2
+"""
+
+# One row per task of every distinct run, fields read from the task object.
+TASK_RUNS_SQL = f"""
+WITH b AS (SELECT DISTINCT job_id, run_id, _workspace_url, json_extract(j, '$.tasks') AS tasks FROM ({_RUNS})),
+t AS (
+  SELECT job_id, run_id, _workspace_url, i AS task_index, json_extract(tasks, '$[' || i || ']') AS t
+  FROM b, range(CAST(CASE WHEN json_type(tasks) = 'ARRAY' THEN json_array_length(tasks) ELSE 0 END AS BIGINT)) r(i)
+)
+SELECT job_id, run_id, _workspace_url, CAST(task_index AS INTEGER) AS task_index,
+       TRY_CAST(json_extract_string(t, '$.run_id') AS BIGINT) AS task_run_id,
+       json_extract_string(t, '$.task_key') AS task_key,
+       json_extract_string(t, '$.cluster_instance.cluster_id') AS cluster_id,
+       TRY_CAST(json_extract_string(t, '$.start_time') AS BIGINT) AS start_time,
+       TRY_CAST(json_extract_string(t, '$.end_time') AS BIGINT) AS end_time,
+       TRY_CAST(json_extract_string(t, '$.setup_duration') AS BIGINT) AS setup_duration,
+       TRY_CAST(json_extract_string(t, '$.execution_duration') AS BIGINT) AS execution_duration,
+       json_extract_string(t, '$.state.life_cycle_state') AS life_cycle_state,
+       json_extract_string(t, '$.state.result_state') AS result_state
+FROM t
+"""
+
+# Distinct finished runs slower than their job's mean plus three population standard deviations.
+RUN_DURATION_ANOMALIES_SQL = f"""
+WITH r AS (
+  SELECT DISTINCT job_id, run_id, _workspace_url, end_time - start_time AS duration_ms
+  FROM ({EXPORT_ALL_JOB_RUNS_SQL}) WHERE job_id IS NOT NULL AND end_time > 0 AND start_time IS NOT NULL
+), s AS (
+  SELECT _workspace_url, job_id, count(*) AS n, avg(duration_ms) AS job_mean_ms, stddev_pop(duration_ms) AS job_std_ms
+  FROM r GROUP BY ALL
+)
+SELECT r.job_id, r.run_id, r._workspace_url, r.duration_ms, s.job_mean_ms, s.job_std_ms,
+       (r.duration_ms - s.job_mean_ms) / s.job_std_ms AS z
+FROM r JOIN s USING (_workspace_url, job_id)
+WHERE s.n >= 10 AND s.job_std_ms > 0 AND r.duration_ms > s.job_mean_ms + 3 * s.job_std_ms
+"""
+
+
+def _details_int(f: str) -> str:
+    return (f"CASE WHEN json_type(j, '$.details.{f}') IN ('BIGINT', 'UBIGINT') "
+            f"THEN TRY_CAST(json_extract(j, '$.details.{f}') AS INTEGER) END")
+
+
+# Autoscaling events with current and target worker counts.
+AUTOSCALE_CHANGES_SQL = f"""
+SELECT "timestamp", type, _workspace_url, cluster_id, {_details_int('current_num_workers')} AS current_workers,
+       {_details_int('target_num_workers')} AS target_workers,
+       {_details_int('target_num_workers')} - {_details_int('current_num_workers')} AS delta
+FROM ({_EVENTS}) WHERE type IN ('RESIZING', 'UPSIZE_COMPLETED')
+"""
+
+# Eligible requested clusters of a load that landed no event record, with their usable pages.
+CLUSTERS_WITHOUT_EVENTS_SQL = f"""
+WITH el AS (SELECT load_id, cluster_id FROM ({ELIGIBLE_CLUSTERS_SQL}) WHERE eligible),
+got AS (SELECT DISTINCT load_id, requested_id AS cluster_id FROM ({EVENT_RECORDS_SQL})),
+pg AS (SELECT load_id, cluster_id, count(DISTINCT request_no) AS usable_pages FROM event_pages WHERE {_USABLE} GROUP BY ALL)
+SELECT el.load_id, el.cluster_id, coalesce(pg.usable_pages, 0) AS usable_pages
+FROM el LEFT JOIN pg USING (load_id, cluster_id)
+WHERE NOT EXISTS (SELECT 1 FROM got WHERE got.load_id = el.load_id AND got.cluster_id = el.cluster_id)
+"""
+
+# Events of eligible clusters that runs of the 7 days before 2026-06-01 used, matched by workspace.
+RECENT_CLUSTER_EVENTS_SQL = f"""
+WITH kept AS (SELECT j, _workspace_url FROM ({_RUNS}) WHERE start_time > 1780272000000 - 7 * 86400000),
+pairs AS (
+  SELECT DISTINCT id AS cluster_id, _workspace_url FROM (
+    SELECT unnest(json_extract_string(j, '$.tasks[*].cluster_instance.cluster_id')) AS id, _workspace_url FROM kept
+    UNION ALL
+    SELECT json_extract_string(j, '$.cluster_instance.cluster_id'), _workspace_url FROM kept
+  ) WHERE id IS NOT NULL
+), lk AS (
+  SELECT regexp_replace(l.host, '/+$', '') AS _workspace_url, k.cluster_id, k.status_code,
+         {_body_text('cluster_source').replace(' AS cluster_source', '')} AS cluster_source
+  FROM cluster_lookups k JOIN export_loads l USING (load_id)
+  QUALIFY row_number() OVER (PARTITION BY _workspace_url, k.cluster_id ORDER BY k.fetched_at DESC, k.request_no DESC) = 1
+), ok AS (
+  SELECT p.cluster_id, p._workspace_url FROM pairs p JOIN lk USING (cluster_id, _workspace_url)
+  WHERE NOT lk.status_code BETWEEN 400 AND 420
+    AND lk.cluster_source IN ('JOB', 'SQL', 'MODELS', 'PIPELINE', 'PIPELINE_MAINTAINANCE')
+)
+SELECT e.* FROM ({EXPORT_ALL_CLUSTER_EVENTS_SQL}) e
+WHERE EXISTS (SELECT 1 FROM ok WHERE ok.cluster_id = e.cluster_id AND ok._workspace_url = e._workspace_url)
+"""
+
+# Per run key, the first record seen finished: its lag after the run ended and whether it was seen running.
+FINISH_DETECTION_LAG_SQL = f"""
+WITH o AS (
+  SELECT job_id, run_id, _workspace_url, end_time, fetched_at,
+         sum(CASE WHEN end_time > 0 THEN 1 ELSE 0 END) OVER (w ROWS UNBOUNDED PRECEDING) AS n_fin,
+         sum(CASE WHEN coalesce(end_time > 0, false) THEN 0 ELSE 1 END)
+           OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS n_unf_before
+  FROM ({TYPED_RUNS_SQL})
+  WINDOW w AS (PARTITION BY job_id, run_id, _workspace_url ORDER BY fetched_at, request_no, pos)
+)
+SELECT job_id, run_id, _workspace_url, end_time, fetched_at AS first_seen, epoch_ms(fetched_at) - end_time AS lag_ms,
+       coalesce(n_unf_before, 0) > 0 AS seen_unfinished
+FROM o WHERE end_time > 0 AND n_fin = 1
+"""
+
+# Typed run records outside the look-back window their load asked for.
+OUT_OF_WINDOW_RECORDS_SQL = f"""
+WITH t AS (
+  SELECT t.load_id, t.request_no, t.pos, t.job_id, t.run_id, t.start_time, epoch_ms(l.started_at) AS started_ms,
+         l.last_n_days
+  FROM ({TYPED_RUNS_SQL}) t JOIN export_loads l USING (load_id) WHERE l.last_n_days > 0
+)
+SELECT load_id, request_no, pos, job_id, run_id, start_time,
+       CASE WHEN start_time IS NULL THEN 'no_start'
+            WHEN start_time < started_ms - CAST(last_n_days AS BIGINT) * 86400000 THEN 'before_window'
+            WHEN start_time > started_ms THEN 'after_load' END AS reason
+FROM t
+WHERE start_time IS NULL OR start_time < started_ms - CAST(last_n_days AS BIGINT) * 86400000 OR start_time > started_ms
+"""
+
+# Top-level run fields that the table does not promote, with the records per load carrying each.
+UNDECLARED_RUN_FIELDS_SQL = f"""
+WITH k AS (SELECT load_id, unnest(json_keys(record)) AS field FROM ({RUN_RECORDS_SQL}))
+SELECT load_id, field, count(*) AS records FROM k
+WHERE field NOT IN ({', '.join(repr(f) for f in _INT_FIELDS + _TEXT_FIELDS)})
+GROUP BY ALL
+"""
+
 ORACLES: dict[str, str] = {
     "run_records": RUN_RECORDS_SQL,
     "typed_runs": TYPED_RUNS_SQL,
@@ -393,6 +629,27 @@ ORACLES: dict[str, str] = {
     "cluster_inventory": CLUSTER_INVENTORY_SQL,
     "page_fetch_stats": PAGE_FETCH_STATS_SQL,
     "workspace_url_variants": WORKSPACE_URL_VARIANTS_SQL,
+    "export_job_runs": EXPORT_JOB_RUNS_SQL,
+    "runs_table_as_of": RUNS_TABLE_AS_OF_SQL,
+    "widen_runs_schema": WIDEN_RUNS_SCHEMA_SQL,
+    "compact_runs_table": COMPACT_RUNS_TABLE_SQL,
+    "latest_run_versions": LATEST_RUN_VERSIONS_SQL,
+    "event_records": EVENT_RECORDS_SQL,
+    "typed_events": TYPED_EVENTS_SQL,
+    "export_cluster_events": EXPORT_CLUSTER_EVENTS_SQL,
+    "rejected_pages": REJECTED_PAGES_SQL,
+    "missing_cluster_markers": MISSING_CLUSTER_MARKERS_SQL,
+    "job_last_run_status": JOB_LAST_RUN_STATUS_SQL,
+    "longest_runs_per_workspace": LONGEST_RUNS_PER_WORKSPACE_SQL,
+    "retry_chains": RETRY_CHAINS_SQL,
+    "task_runs": TASK_RUNS_SQL,
+    "run_duration_anomalies": RUN_DURATION_ANOMALIES_SQL,
+    "autoscale_changes": AUTOSCALE_CHANGES_SQL,
+    "clusters_without_events": CLUSTERS_WITHOUT_EVENTS_SQL,
+    "recent_cluster_events": RECENT_CLUSTER_EVENTS_SQL,
+    "finish_detection_lag": FINISH_DETECTION_LAG_SQL,
+    "out_of_window_records": OUT_OF_WINDOW_RECORDS_SQL,
+    "undeclared_run_fields": UNDECLARED_RUN_FIELDS_SQL,
 }
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from opslake.operators.clusters import eligible_clusters, gate_events
-from opslake.operators.keys import latest_per_key, replace_by_key
+from opslake.operators.keys import ARRIVAL_ORDER, latest_per_key, replace_by_key
 from opslake.operators.pages import event_records_v, run_records_v
 from opslake.operators.typing import typed_events, typed_runs
 from opslake.sources.landed import LandedTables
@@ -30,8 +30,13 @@ def accepted_runs(t: LandedTables, extra_text: tuple[str, ...] = ()) -> DataFram
 
 
 def latest_run_versions(t: LandedTables) -> DataFrame:
-    """Last-arriving version of each run key among all landed records."""
-    return latest_per_key(accepted_runs(t), JOB_RUNS.keys).select(*JOB_RUNS.columns, "load_id", "fetched_at")
+    """Last-arriving version of each run key among all landed records.
+
+    A page landed by two loads gives copies equal in arrival; the greater load_id is reported,
+    so the answer is the same on every run and on every task retry.
+    """
+    order = (*ARRIVAL_ORDER, "load_id")
+    return latest_per_key(accepted_runs(t), JOB_RUNS.keys, order).select(*JOB_RUNS.columns, "load_id", "fetched_at")
 
 
 def runs_after_loads(prior: DataFrame, accepted: DataFrame, extra_text: tuple[str, ...] = ()) -> DataFrame:

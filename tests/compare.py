@@ -20,7 +20,7 @@ def _norm(name, v):
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return v.isoformat()
     if isinstance(v, float):
-        return round(v, 6)
+        return float(f"{v:.10g}")
     if isinstance(v, list):
         return tuple(v)
     return v
