@@ -600,6 +600,127 @@ WHERE field NOT IN ({', '.join(repr(f) for f in _INT_FIELDS + _TEXT_FIELDS)})
 GROUP BY ALL
 """
 
+_TIMED_EVENTS = f"""
+SELECT _workspace_url, cluster_id, "timestamp" AS ts, type FROM ({EXPORT_ALL_CLUSTER_EVENTS_SQL})
+WHERE "timestamp" IS NOT NULL
+"""
+
+# Silences longer than a day between consecutive events of a cluster (ordered by time, then type).
+CLUSTER_EVENT_GAPS_SQL = f"""
+WITH p AS (
+  SELECT *, lag(ts) OVER w AS prev_ts, lag(type) OVER w AS prev_type FROM ({_TIMED_EVENTS})
+  WINDOW w AS (PARTITION BY _workspace_url, cluster_id ORDER BY ts, type NULLS FIRST)
+)
+SELECT _workspace_url, cluster_id, prev_ts, ts AS next_ts, prev_type, ts - prev_ts AS gap_ms
+FROM p WHERE ts - prev_ts > 86400000
+"""
+
+# Up-time sessions: a RUNNING event not preceded by RUNNING opens one, the next TERMINATED closes it.
+CLUSTER_SESSIONS_SQL = f"""
+WITH p AS (
+  SELECT *, lag(type) OVER (PARTITION BY _workspace_url, cluster_id ORDER BY ts, type) AS prev
+  FROM ({_TIMED_EVENTS}) WHERE type IN ('RUNNING', 'TERMINATED')
+), o AS (
+  SELECT _workspace_url, cluster_id, ts AS started,
+         row_number() OVER (PARTITION BY _workspace_url, cluster_id ORDER BY ts) AS session_no
+  FROM p WHERE type = 'RUNNING' AND (prev IS NULL OR prev = 'TERMINATED')
+), c AS (
+  SELECT _workspace_url, cluster_id, ts AS ended,
+         row_number() OVER (PARTITION BY _workspace_url, cluster_id ORDER BY ts) AS session_no
+  FROM p WHERE type = 'TERMINATED' AND prev = 'RUNNING'
+)
+SELECT o._workspace_url, o.cluster_id, CAST(o.session_no AS INTEGER) AS session_no, o.started, c.ended,
+       c.ended - o.started AS duration_ms
+FROM o LEFT JOIN c ON c._workspace_url IS NOT DISTINCT FROM o._workspace_url
+  AND c.cluster_id IS NOT DISTINCT FROM o.cluster_id AND c.session_no = o.session_no
+"""
+
+# Session time per cluster and UTC day; open sessions run until 2026-06-01.
+CLUSTER_UPTIME_DAILY_SQL = f"""
+WITH s AS (
+  SELECT _workspace_url, cluster_id, started, coalesce(ended, 1780272000000) AS fin FROM ({CLUSTER_SESSIONS_SQL})
+  WHERE coalesce(ended, 1780272000000) > started
+), d AS (
+  SELECT *, unnest(range(CAST(floor(started / 86400000) AS BIGINT), CAST(floor((fin - 1) / 86400000) AS BIGINT) + 1))
+         AS dn
+  FROM s
+)
+SELECT _workspace_url, cluster_id, CAST(epoch_ms(dn * 86400000) AS DATE) AS day,
+       CAST(sum(least(fin, (dn + 1) * 86400000) - greatest(started, dn * 86400000)) AS BIGINT) AS uptime_ms,
+       CAST(count(*) AS INTEGER) AS sessions
+FROM d GROUP BY ALL
+"""
+
+# Per job: gaps between consecutive distinct starts, with min, max and lower median.
+JOB_START_INTERVALS_SQL = f"""
+WITH r AS (
+  SELECT DISTINCT job_id, run_id, _workspace_url, start_time FROM ({EXPORT_ALL_JOB_RUNS_SQL})
+  WHERE job_id IS NOT NULL AND start_time IS NOT NULL
+), g AS (
+  SELECT _workspace_url, job_id,
+         start_time - lag(start_time) OVER (PARTITION BY _workspace_url, job_id ORDER BY start_time, run_id NULLS FIRST)
+           AS gap
+  FROM r
+)
+SELECT _workspace_url, job_id, count(gap) AS n_gaps, min(gap) AS min_gap_ms, max(gap) AS max_gap_ms,
+       list_sort(list(gap) FILTER (WHERE gap IS NOT NULL))[CAST(floor((count(gap) - 1) / 2) AS BIGINT) + 1]
+         AS median_gap_ms
+FROM g GROUP BY ALL HAVING count(gap) >= 1
+"""
+
+# Largest number of distinct runs active at one instant per workspace and UTC day, checked at
+# every start and every midnight a run spans.
+CONCURRENT_RUNS_PEAK_SQL = f"""
+WITH r AS (
+  SELECT DISTINCT job_id, run_id, _workspace_url, start_time, end_time FROM ({EXPORT_ALL_JOB_RUNS_SQL})
+  WHERE start_time IS NOT NULL
+), i AS (
+  SELECT _workspace_url AS w, start_time AS s,
+         CASE WHEN coalesce(end_time, 0) = 0 THEN 1780272000000 WHEN end_time > start_time THEN end_time END AS e
+  FROM r
+), iv AS (SELECT * FROM i WHERE e > s),
+pts AS (
+  SELECT w, s AS p FROM iv
+  UNION
+  SELECT w, unnest(range(CAST(floor(s / 86400000) AS BIGINT) + 1, CAST(floor((e - 1) / 86400000) AS BIGINT) + 1))
+         * 86400000 FROM iv
+), c AS (
+  SELECT pts.w, pts.p, count(*) AS n FROM pts JOIN iv ON iv.w = pts.w AND iv.s <= pts.p AND pts.p < iv.e GROUP BY ALL
+)
+SELECT w AS _workspace_url, CAST(epoch_ms(p) AS DATE) AS day, CAST(max(n) AS INTEGER) AS peak FROM c GROUP BY ALL
+"""
+
+_PAIR_RUNS = f"""
+SELECT p.job_id, p.run_id, p._workspace_url, p.cluster_id, r.start_time, r.end_time
+FROM ({RUN_CLUSTER_PAIRS_SQL}) p
+JOIN (SELECT DISTINCT job_id, run_id, _workspace_url, start_time, end_time FROM ({EXPORT_ALL_JOB_RUNS_SQL})) r
+  ON r.job_id IS NOT DISTINCT FROM p.job_id AND r.run_id IS NOT DISTINCT FROM p.run_id
+  AND r._workspace_url IS NOT DISTINCT FROM p._workspace_url
+"""
+
+# For every run and cluster: the cluster's last event at or before the run's start.
+CLUSTER_STATE_AT_RUN_START_SQL = f"""
+WITH q AS (SELECT * FROM ({_PAIR_RUNS}) WHERE start_time IS NOT NULL),
+b AS (
+  SELECT q.job_id, q.run_id, q._workspace_url, q.cluster_id, q.start_time, e.type AS last_type, e.ts AS last_ts,
+         row_number() OVER (PARTITION BY q.job_id, q.run_id, q._workspace_url, q.cluster_id, q.start_time
+                            ORDER BY e.ts DESC NULLS LAST, e.type DESC NULLS LAST) AS k
+  FROM q LEFT JOIN ({_TIMED_EVENTS}) e
+    ON e._workspace_url = q._workspace_url AND e.cluster_id = q.cluster_id AND e.ts <= q.start_time
+)
+SELECT job_id, run_id, _workspace_url, cluster_id, start_time, last_type, last_ts FROM b WHERE k = 1
+"""
+
+# For every finished run and cluster: the cluster's events between the run's start and end.
+EVENTS_DURING_RUNS_SQL = f"""
+WITH q AS (SELECT * FROM ({_PAIR_RUNS}) WHERE end_time > 0 AND start_time IS NOT NULL)
+SELECT q.job_id, q.run_id, q._workspace_url, q.cluster_id, count(e.ts) AS n_events,
+       count(e.ts) FILTER (WHERE e.type IN ('NODES_LOST', 'DRIVER_NOT_RESPONDING')) AS n_failures
+FROM q LEFT JOIN ({_TIMED_EVENTS}) e
+  ON e._workspace_url = q._workspace_url AND e.cluster_id = q.cluster_id AND e.ts BETWEEN q.start_time AND q.end_time
+GROUP BY q.job_id, q.run_id, q._workspace_url, q.cluster_id
+"""
+
 ORACLES: dict[str, str] = {
     "run_records": RUN_RECORDS_SQL,
     "typed_runs": TYPED_RUNS_SQL,
@@ -650,6 +771,13 @@ ORACLES: dict[str, str] = {
     "finish_detection_lag": FINISH_DETECTION_LAG_SQL,
     "out_of_window_records": OUT_OF_WINDOW_RECORDS_SQL,
     "undeclared_run_fields": UNDECLARED_RUN_FIELDS_SQL,
+    "cluster_event_gaps": CLUSTER_EVENT_GAPS_SQL,
+    "cluster_sessions": CLUSTER_SESSIONS_SQL,
+    "cluster_uptime_daily": CLUSTER_UPTIME_DAILY_SQL,
+    "job_start_intervals": JOB_START_INTERVALS_SQL,
+    "concurrent_runs_peak": CONCURRENT_RUNS_PEAK_SQL,
+    "cluster_state_at_run_start": CLUSTER_STATE_AT_RUN_START_SQL,
+    "events_during_runs": EVENTS_DURING_RUNS_SQL,
 }
 
 
