@@ -29,6 +29,24 @@ def remove_own(spark: SparkSession, p: str) -> None:
         fs.delete(path, True)
 
 
+def data_files(spark: SparkSession, root: str) -> list[tuple[str, int]]:
+    """(path, bytes) of every data file under ``root``; names starting with '.' or '_' are skipped.
+
+    This is a metadata listing (what a file index does before any scan), not a read of data.
+    """
+    path, fs = _path(spark, root)
+    if not fs.exists(path):
+        return []
+    out = []
+    it = fs.listFiles(path, True)
+    while it.hasNext():
+        st = it.next()
+        p = st.getPath()
+        if not p.getName().startswith((".", "_")):
+            out.append((p.toString(), int(st.getLen())))
+    return out
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder named by the session, made the context's checkpoint dir."""
     sc = spark.sparkContext

@@ -16,7 +16,9 @@ Upsert of a batch of records:
    a batch therefore changes nothing, and the final table does not depend on batch order.
 4. Only partitions that receive a winner are rewritten: their stored rows minus the winning
    keys, plus the winners, written with dynamic partition overwrite. Other partitions keep
-   their files.
+   their files. Writes use a rebalance on the partition column rather than a hash repartition,
+   so adaptive execution splits a hot period over several tasks (and files) and packs small
+   periods together instead of sending each period to exactly one task.
 
 The rewrite is not atomic across partitions and allows one writer at a time. Landed pages
 are kept, so a table can always be rebuilt by replaying them.
@@ -36,9 +38,13 @@ from opslake.specs import ARRIVAL, PART, RecordSpec
 from opslake.tables import fs
 
 # Batches up to this many keys are broadcast to the stored-table scan; larger ones shuffle.
-BROADCAST_KEYS = 2_000_000
-# Partitions holding more files than this are rewritten by compact().
+# A key is two longs and a workspace url (well under 100 bytes), so the broadcast stays below
+# about 50 MB.
+BROADCAST_KEYS = 500_000
+# compact() rewrites a partition holding at least this many files whose mean file size is below
+# half the advisory size, so a large partition already split into full-size files is left alone.
 COMPACT_MIN_FILES = 2
+DEFAULT_TARGET_FILE_BYTES = 64 * 1024 * 1024
 
 ARRIVAL_FIELDS = [
     StructField(ARRIVAL[0], TimestampType()),
@@ -118,7 +124,7 @@ class KeyedTable:
         src = initial if initial is not None else self.spark.createDataFrame([], self.spec.schema)
         (
             self._to_stored(src, with_arrival=False)
-            .repartition(F.col(PART))
+            .hint("rebalance", PART)
             .write.mode("errorifexists")
             .partitionBy(PART)
             .parquet(self.path)
@@ -132,7 +138,7 @@ class KeyedTable:
     # ----------------------------------------------------------------- upsert
     def _write_partitions(self, df: DataFrame) -> None:
         (
-            df.repartition(F.col(PART))
+            df.hint("rebalance", PART)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(PART)
@@ -201,27 +207,42 @@ class KeyedTable:
         return result
 
     # ----------------------------------------------------------------- compaction
-    def files_per_partition(self) -> dict[str, int]:
-        """Data files of each partition, from the scan's own file listing."""
-        out: dict[str, int] = {}
-        for f in self.read_stored().inputFiles():
+    def _file_sizes(self) -> dict[str, list[int]]:
+        """Sizes of the data files of each partition, from a metadata listing."""
+        from urllib.parse import unquote
+        out: dict[str, list[int]] = {}
+        for f, size in fs.data_files(self.spark, self.path):
             seg = [s for s in f.split("/") if s.startswith(PART + "=")]
-            key = seg[-1].split("=", 1)[1] if seg else ""
-            out[key] = out.get(key, 0) + 1
+            key = unquote(seg[-1].split("=", 1)[1]) if seg else ""
+            out.setdefault(key, []).append(size)
         return out
 
+    def files_per_partition(self) -> dict[str, int]:
+        """Data files of each partition."""
+        return {k: len(v) for k, v in self._file_sizes().items()}
+
+    def _target_file_bytes(self) -> int:
+        """The session's advisory partition size ("64MB", "67108864", ...) in bytes."""
+        v = (self.spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes", None) or "").strip().lower()
+        units = {"": 1, "b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20, "g": 1 << 30, "gb": 1 << 30}
+        num = v.rstrip("kmgb")
+        try:
+            return int(float(num) * units[v[len(num):]])
+        except (KeyError, ValueError):
+            return DEFAULT_TARGET_FILE_BYTES
+
     def compact(self, min_files: int = COMPACT_MIN_FILES) -> tuple[int, int]:
-        """Rewrite partitions holding ``min_files`` or more files; rows are unchanged.
+        """Rewrite fragmented partitions; rows are unchanged.
 
-        Returns the file counts before and after. Rows of a partition are rebalanced into
-        advisory-size output files, so a small partition becomes one file.
+        A partition is fragmented when it holds ``min_files`` or more files and their mean size
+        is below half the advisory size. Its rows are rebalanced into advisory-size files, so a
+        small partition becomes one file. Returns the file counts before and after.
         """
-        before = self.files_per_partition()
-        frag = [p for p, n in before.items() if n >= min_files]
+        sizes = self._file_sizes()
+        half = self._target_file_bytes() // 2
+        frag = [p for p, v in sizes.items() if len(v) >= min_files and sum(v) / len(v) < half]
         if frag:
-            from urllib.parse import unquote
-            parts = [unquote(p) for p in frag]
-            df = self.read_stored().where(F.col(PART).isin(parts))
+            df = self.read_stored().where(F.col(PART).isin(frag))
             (
                 df.hint("rebalance", PART)
                 .write.mode("overwrite")
@@ -230,4 +251,4 @@ class KeyedTable:
                 .parquet(self.path)
             )
         after = self.files_per_partition()
-        return sum(before.values()), sum(after.values())
+        return sum(len(v) for v in sizes.values()), sum(after.values())

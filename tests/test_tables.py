@@ -91,3 +91,33 @@ def test_compaction_keeps_every_row(spark, table):
     before = sorted(map(tuple, table.read().collect()))
     f0, f1 = table.compact()
     assert f1 <= f0 and sorted(map(tuple, table.read().collect())) == before
+
+
+def _append_files(table, df, n):
+    """Add ``n`` extra files to the partitions of ``df`` the way an unbalanced writer would."""
+    from opslake.specs import PART
+    stored = table._to_stored(df.select(*JOB_RUNS.columns), with_arrival=False)
+    stored.repartition(n).write.mode("append").partitionBy(PART).parquet(table.path)
+
+
+def test_compaction_rewrites_only_fragmented_partitions(spark, table):
+    table.upsert(_rows(spark, [(1, 10, "u", MAR, "m", 1, 0)]))
+    mar = sorted(f for f in table.read_stored().inputFiles() if "_part=2026-03" in f)
+    _append_files(table, _rows(spark, [(i, 200 + i, "u", JAN, "j", 1, 0) for i in range(8)]), 4)
+    before = sorted(map(tuple, table.read().collect()))
+    assert table.files_per_partition()["2026-01"] == 4
+    table.compact()
+    assert table.files_per_partition()["2026-01"] == 1
+    assert sorted(f for f in table.read_stored().inputFiles() if "_part=2026-03" in f) == mar
+    assert sorted(map(tuple, table.read().collect())) == before
+
+
+def test_compaction_leaves_partitions_of_full_size_files(spark, table):
+    _append_files(table, _rows(spark, [(i, 300 + i, "u", JAN, "j", 1, 0) for i in range(8)]), 3)
+    files = sorted(table.read_stored().inputFiles())
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    try:
+        f0, f1 = table.compact()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    assert f0 == f1 == 3 and sorted(table.read_stored().inputFiles()) == files
