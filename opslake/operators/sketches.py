@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from opslake.operators.scalars import with_totals
+
 # Functions of this module run inside tasks; ship them by value so executors need not
 # have the package installed.
 register_pickle_by_value(sys.modules[__name__])
@@ -56,7 +58,7 @@ def heavy_hitters(df: DataFrame, column: str, support: float = 0.01, error: floa
     merged = s.groupBy("key").agg(F.sum("cnt").alias("est"), F.sum("rows").alias("rows"))
     total = merged.agg(F.sum("rows").alias("n"))
     slack = 1.0 / (k + 1)
-    j = merged.where(F.col("key").isNotNull()).crossJoin(total)
+    j = with_totals(merged.where(F.col("key").isNotNull()), total)
     # Every estimate is low by at most n/(k+1); report on the lower edge, estimate at the middle.
     keep = F.col("est") >= (F.lit(support) - F.lit(slack)) * F.col("n")
     return j.where(keep & (F.col("est") > 0)).select(

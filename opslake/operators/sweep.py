@@ -34,6 +34,26 @@ def _nullsafe_join(left: DataFrame, right: DataFrame, cols: Sequence[str], how:
     return left.join(r, cond, how).drop(*["__j_" + c for c in cols])
 
 
+def row_numbers(df: DataFrame, group: Sequence[str], order: Sequence[str], bucket: Column,
+                name: str = "row_no") -> DataFrame:
+    """Add ``name``, the 1-based position of each row within its group in ``order``.
+
+    Rows are numbered per (group, bucket) and shifted by the row count of the group's earlier
+    buckets (a partial aggregate, then a running sum over the group's buckets). ``bucket``
+    must not decrease along ``order``.
+    """
+    g = list(group)
+    b = "__bucket"
+    x = df.withColumn(b, bucket)
+    w = Window.partitionBy(*g, b).orderBy(*order)
+    x = x.withColumn(name, F.row_number().over(w))
+    sizes = df.withColumn(b, bucket).groupBy(*g, b).agg(F.count(F.lit(1)).alias("__size"))
+    wb = Window.partitionBy(*g).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
+    sizes = sizes.withColumn("__before", F.coalesce(F.sum("__size").over(wb), F.lit(0))).drop("__size")
+    x = _nullsafe_join(x, sizes, g + [b], "left")
+    return x.withColumn(name, F.col(name) + F.col("__before")).drop(b, "__before")
+
+
 def with_previous(df: DataFrame, group: Sequence[str], order: Sequence[str], carry: Sequence[str],
                   bucket: Column, prefix: str = "prev_") -> DataFrame:
     """Add ``prefix + c`` for each carried column: its value on the previous row of the group.

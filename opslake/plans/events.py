@@ -17,7 +17,7 @@ from opslake.functions.hosts import workspace_url
 from opslake.functions.jsonv import parse_object
 from opslake.operators.clusters import body_text, exists_status
 from opslake.operators.keys import latest_per_key, nullsafe_on
-from opslake.operators.sweep import day_bucket, last_at_or_before, running_count_at, with_previous
+from opslake.operators.sweep import day_bucket, last_at_or_before, row_numbers, running_count_at, with_previous
 from opslake.specs import CLUSTER_EVENTS, JOB_CLUSTER_SOURCES, WS_URL
 
 CLUSTER = [WS_URL, "cluster_id"]
@@ -40,11 +40,13 @@ def cluster_sessions(events: DataFrame) -> DataFrame:
     p = with_previous(rt, CLUSTER, ["timestamp", "type"], ["type"], bucket=day_bucket("timestamp"))
     opens = p.where((F.col("type") == "RUNNING") & (F.col("prev_type").isNull() | (F.col("prev_type") == "TERMINATED")))
     closes = p.where((F.col("type") == "TERMINATED") & (F.col("prev_type") == "RUNNING"))
-    # Opens and closes alternate, so the k-th close ends the k-th session.
-    wo = Window.partitionBy(*CLUSTER).orderBy("timestamp")
-    o = opens.select(*CLUSTER, F.col("timestamp").alias("started"), F.row_number().over(wo).alias("session_no"))
-    c = closes.select(*[F.col(x).alias("__c_" + x) for x in CLUSTER], F.col("timestamp").alias("ended"),
-                      F.row_number().over(wo).alias("__c_no"))
+    # Opens and closes alternate, so the k-th close ends the k-th session. Both are numbered per
+    # (cluster, day) plus the counts of earlier days, so a busy cluster is not one task.
+    o = row_numbers(opens.select(*CLUSTER, F.col("timestamp").alias("started")), CLUSTER, ["started"],
+                    day_bucket("started"), "session_no")
+    c = row_numbers(closes.select(*CLUSTER, F.col("timestamp").alias("ended")), CLUSTER, ["ended"],
+                    day_bucket("ended"), "__c_no")
+    c = c.select(*[F.col(x).alias("__c_" + x) for x in CLUSTER], "ended", "__c_no")
     cond = F.col(WS_URL).eqNullSafe(F.col("__c_" + WS_URL)) & F.col("cluster_id").eqNullSafe(F.col("__c_cluster_id")) \
         & (F.col("session_no") == F.col("__c_no"))
     s = o.join(c, cond, "left")

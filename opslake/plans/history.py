@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from opslake.operators.keys import latest_per_key
+from opslake.operators.scalars import with_totals
 from opslake.operators.sweep import _nullsafe_join
 from opslake.plans.replay import runs_after_loads
 from opslake.specs import JOB_RUNS, RAW
@@ -51,7 +52,7 @@ def load_audit(loads: DataFrame, prior: DataFrame, records: DataFrame, rejected:
     )
     n_prior = prior.agg(F.count(F.lit(1)).alias("n_prior"))
     a = order.join(received, "load_id", "left").join(rej, "load_id", "left").join(per, "load_id", "left") \
-        .crossJoin(n_prior)
+        .transform(lambda d: with_totals(d, n_prior))
     a = a.select("load_id", "ord", "n_prior", *[_zero(c).alias(c) for c in ("received", "rejected", "distinct_keys",
                                                                          "inserted", "collapsed")])
     w = Window.orderBy("ord").rowsBetween(Window.unboundedPreceding, 0)

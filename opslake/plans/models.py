@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from opslake.operators.runjson import result_state, run_json
+from opslake.operators.scalars import with_totals
 from opslake.specs import JOB_RUNS, WS_URL
 
 KEY = list(JOB_RUNS.keys)
@@ -59,7 +60,7 @@ def predict_run_duration(runs: DataFrame, split_ms: int, min_support: int = 5) -
                                   F.count(F.lit(1)).alias(f"n{i}"))
         m = m.where(F.col(f"n{i}") >= (min_support if i < len(LEVELS) - 1 else 1))
         out = out.join(m, [c for c in lvl], "left")
-    out = out.crossJoin(glob)
+    out = with_totals(out, glob)
     pred = F.coalesce(*[F.col(f"m{i}") for i in range(len(LEVELS))], F.col("g"), F.lit(1))
     return out.select(*KEY, F.greatest(pred, F.lit(1)).cast("long").alias("predicted_ms"))
 
@@ -69,7 +70,8 @@ def predict_run_failure(runs: DataFrame, split_ms: int, strength: float = 10.0)
     glob = train.agg(F.avg("failed").alias("g"))
     job = train.groupBy(WS_URL, "job_id").agg(F.sum("failed").alias("jf"), F.count(F.lit(1)).alias("jn"))
     trig = train.groupBy(WS_URL, "job_id", "trigger").agg(F.sum("failed").alias("tf"), F.count(F.lit(1)).alias("tn"))
-    x = test.join(job, [WS_URL, "job_id"], "left").join(trig, [WS_URL, "job_id", "trigger"], "left").crossJoin(glob)
+    x = test.join(job, [WS_URL, "job_id"], "left").join(trig, [WS_URL, "job_id", "trigger"], "left")
+    x = with_totals(x, glob)
     a = F.lit(strength)
     p_job = (F.coalesce("jf", F.lit(0)) + a * F.col("g")) / (F.coalesce("jn", F.lit(0)) + a)
     p_trig = (F.coalesce("tf", F.lit(0)) + a * p_job) / (F.coalesce("tn", F.lit(0)) + a)
