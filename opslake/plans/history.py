@@ -15,7 +15,7 @@ from pyspark.sql.window import Window
 
 from opslake.operators.keys import latest_per_key
 from opslake.operators.scalars import with_totals
-from opslake.operators.sweep import _nullsafe_join
+from opslake.operators.sweep import _nullsafe_join, day_bucket, row_numbers, with_previous
 from opslake.plans.replay import runs_after_loads
 from opslake.specs import JOB_RUNS, RAW
 
@@ -109,17 +109,28 @@ def finish_detection_lag(accepted: DataFrame) -> DataFrame:
 
 
 def run_versions_history(prior: DataFrame, accepted: DataFrame) -> DataFrame:
-    """Each distinct (start_time, end_time, run_duration) version of a run with its validity interval."""
+    """Each distinct (start_time, end_time, run_duration) version of a run with its validity interval.
+
+    A stored row is the first version (when a key is stored several times with different
+    values, the least values in column order). Records follow in arrival order and open a new
+    version when a value differs, NULL equal to NULL. The comparison with the previous record
+    and the version numbers are computed per (key, UTC fetch day) with a small carry between
+    days, so a key holding very many records (for example a NULL key) is not one task.
+    """
     vals = ["start_time", "end_time", "run_duration"]
-    p = prior.select(*KEY, *vals).dropDuplicates(KEY).select(
-        *KEY, *vals, F.lit(None).cast("timestamp").alias("fetched_at"),
+    order = ["src", "fetched_at", "request_no", "pos"]
+    p = prior.groupBy(*KEY).agg(F.min(F.struct(*vals)).alias("__v")).select(
+        *KEY, *[F.col("__v")[c].alias(c) for c in vals], F.lit(None).cast("timestamp").alias("fetched_at"),
         F.lit(-1).alias("request_no"), F.lit(-1).alias("pos"), F.lit(0).alias("src"))
     a = accepted.select(*KEY, *vals, "fetched_at", "request_no", "pos", F.lit(1).alias("src"))
-    u = p.unionByName(a)
-    w = Window.partitionBy(*KEY).orderBy("src", "fetched_at", "request_no", "pos")
-    u = u.withColumn("changed", F.lag(F.struct(*vals)).over(w))
-    same = F.col("changed").isNotNull() & F.col("changed").eqNullSafe(F.struct(*vals))
-    v = u.where(~same)
-    wv = Window.partitionBy(*KEY).orderBy("src", "fetched_at", "request_no", "pos")
-    v = v.withColumn("version", F.row_number().over(wv)).withColumn("valid_to", F.lead("fetched_at").over(wv))
-    return v.select(*KEY, F.col("version").cast("int"), F.col("fetched_at").alias("valid_from"), "valid_to", *vals)
+    u = p.unionByName(a).withColumn("__present", F.lit(True))
+    bucket = F.when(F.col("src") == 0, F.lit(-1)).otherwise(day_bucket(F.unix_millis("fetched_at")))
+    x = with_previous(u, KEY, order, vals + ["__present"], bucket)
+    same = F.col("prev___present").isNotNull() & F.struct(*[F.col("prev_" + c) for c in vals]).eqNullSafe(
+        F.struct(*vals))
+    v = x.where(~same).select(*KEY, *vals, *order)
+    v = row_numbers(v, KEY, order, F.when(F.col("src") == 0, F.lit(-1)).otherwise(
+        day_bucket(F.unix_millis("fetched_at"))), "version")
+    nxt = v.select(*KEY, (F.col("version") - 1).alias("version"), F.col("fetched_at").alias("valid_to"))
+    out = _nullsafe_join(v, nxt, KEY + ["version"], "left")
+    return out.select(*KEY, F.col("version").cast("int"), F.col("fetched_at").alias("valid_from"), "valid_to", *vals)
\ No newline at end of file

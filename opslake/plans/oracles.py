@@ -721,6 +721,32 @@ FROM q LEFT JOIN ({_TIMED_EVENTS}) e
 GROUP BY q.job_id, q.run_id, q._workspace_url, q.cluster_id
 """
 
+# Versions of every run: the stored row (least values among differing copies), then each
+# record in arrival order whose start, end or run duration differ from the version before.
+RUN_VERSIONS_HISTORY_SQL = f"""
+WITH p AS (
+  SELECT job_id, run_id, _workspace_url, start_time, end_time, run_duration, CAST(NULL AS TIMESTAMPTZ) AS fetched_at,
+         -1 AS request_no, -1 AS pos, 0 AS src
+  FROM prior_runs
+  QUALIFY row_number() OVER (PARTITION BY job_id, run_id, _workspace_url
+                             ORDER BY start_time NULLS FIRST, end_time NULLS FIRST, run_duration NULLS FIRST) = 1
+), u AS (
+  SELECT * FROM p
+  UNION ALL
+  SELECT job_id, run_id, _workspace_url, start_time, end_time, run_duration, fetched_at, request_no, pos, 1
+  FROM ({TYPED_RUNS_SQL})
+), l AS (
+  SELECT *, row_number() OVER w AS i, lag((start_time, end_time, run_duration)) OVER w AS prev
+  FROM u WINDOW w AS (PARTITION BY job_id, run_id, _workspace_url ORDER BY src, fetched_at, request_no, pos)
+), v AS (
+  SELECT * FROM l WHERE i = 1 OR prev IS DISTINCT FROM (start_time, end_time, run_duration)
+)
+SELECT job_id, run_id, _workspace_url,
+       CAST(row_number() OVER w AS INTEGER) AS version, fetched_at AS valid_from, lead(fetched_at) OVER w AS valid_to,
+       start_time, end_time, run_duration
+FROM v WINDOW w AS (PARTITION BY job_id, run_id, _workspace_url ORDER BY src, fetched_at, request_no, pos)
+"""
+
 ORACLES: dict[str, str] = {
     "run_records": RUN_RECORDS_SQL,
     "typed_runs": TYPED_RUNS_SQL,
@@ -778,6 +804,7 @@ ORACLES: dict[str, str] = {
     "concurrent_runs_peak": CONCURRENT_RUNS_PEAK_SQL,
     "cluster_state_at_run_start": CLUSTER_STATE_AT_RUN_START_SQL,
     "events_during_runs": EVENTS_DURING_RUNS_SQL,
+    "run_versions_history": RUN_VERSIONS_HISTORY_SQL,
 }
 
 
