@@ -747,6 +747,52 @@ SELECT job_id, run_id, _workspace_url,
 FROM v WINDOW w AS (PARTITION BY job_id, run_id, _workspace_url ORDER BY src, fetched_at, request_no, pos)
 """
 
+# Per job over distinct finished runs in start order: longest and current run of FAILED results.
+CONSECUTIVE_FAILURE_STREAKS_SQL = f"""
+WITH r AS (
+  SELECT DISTINCT job_id, run_id, _workspace_url, start_time, json_extract_string(j, '$.state.result_state') AS rs
+  FROM ({_RUNS}) WHERE job_id IS NOT NULL AND end_time > 0 AND start_time IS NOT NULL
+), o AS (
+  SELECT *, row_number() OVER w AS i,
+         sum(CASE WHEN rs = 'FAILED' THEN 0 ELSE 1 END) OVER (w ROWS UNBOUNDED PRECEDING) AS grp
+  FROM r WINDOW w AS (PARTITION BY _workspace_url, job_id ORDER BY start_time, run_id NULLS FIRST)
+), isl AS (
+  SELECT _workspace_url, job_id, grp, count(*) AS len, max(i) AS last_i FROM o WHERE rs = 'FAILED' GROUP BY ALL
+), n AS (SELECT _workspace_url, job_id, count(*) AS n_finished FROM r GROUP BY ALL)
+SELECT n._workspace_url, n.job_id, n.n_finished, CAST(coalesce(max(isl.len), 0) AS INTEGER) AS longest_streak,
+       CAST(coalesce(max(isl.len) FILTER (WHERE isl.last_i = n.n_finished), 0) AS INTEGER) AS current_streak
+FROM n LEFT JOIN isl USING (_workspace_url, job_id) GROUP BY n._workspace_url, n.job_id, n.n_finished
+"""
+
+# One row per job-runs load applied in start order: records received and rejected, distinct
+# keys, keys new to the table, keys already stored, and the row count after the load.
+LOAD_AUDIT_SQL = f"""
+WITH lo AS (
+  SELECT load_id, row_number() OVER (ORDER BY started_at, load_id) AS ord FROM export_loads WHERE kind = 'job_runs'
+), rec AS (SELECT load_id, count(*) AS received FROM ({RUN_RECORDS_SQL}) GROUP BY 1),
+rej AS (SELECT load_id, count(*) AS rejected FROM ({REJECTED_RUN_RECORDS_SQL}) GROUP BY 1),
+k AS (SELECT DISTINCT t.load_id, lo.ord, t.job_id, t.run_id, t._workspace_url FROM ({TYPED_RUNS_SQL}) t JOIN lo USING (load_id)),
+f AS (SELECT *, min(ord) OVER (PARTITION BY job_id, run_id, _workspace_url) AS first_ord FROM k),
+pk AS (SELECT job_id, run_id, _workspace_url, count(*) AS m FROM prior_runs GROUP BY ALL),
+x AS (
+  SELECT f.*, pk.m FROM f LEFT JOIN pk ON pk.job_id IS NOT DISTINCT FROM f.job_id
+    AND pk.run_id IS NOT DISTINCT FROM f.run_id AND pk._workspace_url IS NOT DISTINCT FROM f._workspace_url
+), per AS (
+  SELECT load_id, count(*) AS distinct_keys, count(*) FILTER (WHERE ord = first_ord AND m IS NULL) AS inserted,
+         coalesce(sum(m - 1) FILTER (WHERE ord = first_ord AND m IS NOT NULL), 0) AS collapsed
+  FROM x GROUP BY 1
+), a AS (
+  SELECT lo.load_id, lo.ord, coalesce(received, 0) AS received, coalesce(rejected, 0) AS rejected,
+         coalesce(distinct_keys, 0) AS distinct_keys, coalesce(inserted, 0) AS inserted,
+         coalesce(collapsed, 0) AS collapsed
+  FROM lo LEFT JOIN rec USING (load_id) LEFT JOIN rej USING (load_id) LEFT JOIN per USING (load_id)
+)
+SELECT load_id, 'UPSERT' AS operation, received, rejected, distinct_keys, inserted, distinct_keys - inserted AS updated,
+       CAST((SELECT count(*) FROM prior_runs) + sum(inserted - collapsed) OVER (ORDER BY ord ROWS UNBOUNDED PRECEDING)
+            AS BIGINT) AS rows_after
+FROM a
+"""
+
 ORACLES: dict[str, str] = {
     "run_records": RUN_RECORDS_SQL,
     "typed_runs": TYPED_RUNS_SQL,
@@ -805,6 +851,8 @@ ORACLES: dict[str, str] = {
     "cluster_state_at_run_start": CLUSTER_STATE_AT_RUN_START_SQL,
     "events_during_runs": EVENTS_DURING_RUNS_SQL,
     "run_versions_history": RUN_VERSIONS_HISTORY_SQL,
+    "consecutive_failure_streaks": CONSECUTIVE_FAILURE_STREAKS_SQL,
+    "load_audit": LOAD_AUDIT_SQL,
 }
 
 
