@@ -856,5 +856,19 @@ ORACLES: dict[str, str] = {
 }
 
 
+# Distinct stored event keys per UTC hour and type.
+HOURLY_EVENT_COUNTS_SQL = f"""
+SELECT epoch_ms(CAST(floor("timestamp" / 3600000) AS BIGINT) * 3600000) AS window_start, type, count(*) AS n_events
+FROM ({EXPORT_ALL_CLUSTER_EVENTS_SQL}) WHERE "timestamp" IS NOT NULL GROUP BY ALL
+"""
+
+# The streams end in the same tables as the batch replays of all loads.
+STREAM_ORACLES: dict[str, str] = {
+    "stream_job_runs": EXPORT_ALL_JOB_RUNS_SQL,
+    "stream_cluster_events": EXPORT_ALL_CLUSTER_EVENTS_SQL,
+    "hourly_event_counts_stream": HOURLY_EVENT_COUNTS_SQL,
+}
+
+
 def oracle_sql() -> dict[str, str]:
-    return dict(ORACLES)
+    return {**ORACLES, **STREAM_ORACLES}
