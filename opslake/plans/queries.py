@@ -350,7 +350,9 @@ def top_clusters_by_events(spark, d):
 def approx_top_event_clusters(spark, d):
     t = _t(spark, d)
     recs = P.event_records_v(t.event_pages, t.loads)
-    own = recs.select(F.try_variant_get(F.col(P.REC), "$.cluster_id", "string").alias("cluster_id"))
+    # Records without a cluster id are not counted, so they do not raise the support threshold.
+    own = recs.select(F.try_variant_get(F.col(P.REC), "$.cluster_id", "string").alias("cluster_id")) \
+        .where(F.col("cluster_id").isNotNull())
     return heavy_hitters(own, "cluster_id").select(F.col("key").alias("cluster_id"),
                                                    F.col("approx_count").alias("approx_events"))
 
