@@ -38,11 +38,16 @@ class RecordSpec:
     time_column: str
     period_format: str = "yyyy-MM"
     extra: tuple[StructField, ...] = field(default_factory=tuple)
+    # Key columns that order rows inside each partition's files. A batch's key lookup then
+    # reads only the row groups whose min/max statistics overlap the batch's range of them.
+    sort_keys: tuple[str, ...] = ()
 
     def __post_init__(self) -> None:
         clash = [f.name for f in self.promoted.fields if f.name in RESERVED]
         if clash:
             raise ValueError(f"{self.name}: promoted fields may not use reserved names {clash}")
+        if not set(self.sort_keys) <= set(self.keys):
+            raise ValueError(f"{self.name}: sort keys must be key columns")
 
     @property
     def schema(self) -> StructType:
@@ -75,7 +80,7 @@ class RecordSpec:
         have = set(self.columns)
         add = tuple(StructField(n, StringType()) for n in names if n not in have)
         return RecordSpec(self.name, self.promoted, self.keys, self.time_column,
-                          self.period_format, self.extra + add)
+                          self.period_format, self.extra + add, self.sort_keys)
 
     def period(self, time_col: Column | None = None) -> Column:
         """Storage partition of a row: the UTC period of its time column."""
@@ -105,6 +110,7 @@ JOB_RUNS = RecordSpec(
     keys=("job_id", "run_id", WS_URL),
     time_column="start_time",
     period_format="yyyy-MM",
+    sort_keys=("run_id", "job_id"),
 )
 
 # Cluster events: keyed by time, type, cluster and workspace; partitioned by UTC day.
@@ -114,6 +120,7 @@ CLUSTER_EVENTS = RecordSpec(
     keys=("timestamp", "type", "cluster_id", WS_URL),
     time_column="timestamp",
     period_format="yyyy-MM-dd",
+    sort_keys=("timestamp", "cluster_id"),
 )
 
 # Source values that a jobs-only event export accepts, spelled as the service reports them.

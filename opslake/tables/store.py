@@ -12,6 +12,9 @@ Upsert of a batch of records:
    columns, semi-joined to the batch keys). A key that exists keeps the partition it was first
    written to, so a changed time never leaves a second copy behind. When the time column is
    part of the key (events), a key cannot move, and only the batch's own partitions are read.
+   Files are written sorted by the spec's sort keys (run id for runs, which grows with time),
+   and the scan carries the batch's range of each sort key as a pushed filter, so Parquet
+   skips row groups whose statistics lie outside it (old months for a recent batch).
 3. A batch row wins when its key is new or its arrival is later than the stored one. Replaying
    a batch therefore changes nothing, and the final table does not depend on batch order.
 4. Only partitions that receive a winner are rewritten: their stored rows minus the winning
@@ -123,8 +126,7 @@ class KeyedTable:
             return False
         src = initial if initial is not None else self.spark.createDataFrame([], self.spec.schema)
         (
-            self._to_stored(src, with_arrival=False)
-            .hint("rebalance", PART)
+            self._ordered(self._to_stored(src, with_arrival=False).hint("rebalance", PART))
             .write.mode("errorifexists")
             .partitionBy(PART)
             .parquet(self.path)
@@ -138,13 +140,23 @@ class KeyedTable:
     # ----------------------------------------------------------------- upsert
     def _write_partitions(self, df: DataFrame) -> None:
         (
-            df.hint("rebalance", PART)
+            self._ordered(df.hint("rebalance", PART))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(PART)
             .parquet(self.path)
         )
 
+    def _ordered(self, df: DataFrame) -> DataFrame:
+        """Rows of each written file in partition, then sort-key order (tight row-group stats)."""
+        return df.sortWithinPartitions(PART, *self.spec.sort_keys) if self.spec.sort_keys else df
+
+    def _key_range(self, stats) -> list:
+        """Filters a stored row must pass to match any batch key: within the batch's range of
+        each sort key, or NULL (keys compare NULL equal to NULL)."""
+        return [F.col(c).isNull() | F.col(c).between(F.lit(stats["__lo_" + c]), F.lit(stats["__hi_" + c]))
+                for c in self.spec.sort_keys if stats["__lo_" + c] is not None]
+
     def upsert(self, records: DataFrame) -> UpsertResult:
         """Merge records (spec columns plus fetched_at, request_no, pos) by key, last writer wins."""
         from pyspark.sql import Observation
@@ -157,7 +169,10 @@ class KeyedTable:
             F.col("request_no").cast("int").alias(ARRIVAL[1]),
             F.col("pos").cast("int").alias(ARRIVAL[2]),
         ).withColumn("__own_part", self.spec.period()).checkpoint()
-        n_keys = batch.count()
+        sk = list(self.spec.sort_keys)
+        stats = batch.agg(F.count(F.lit(1)).alias("__n"), *[F.min(c).alias("__lo_" + c) for c in sk],
+                          *[F.max(c).alias("__hi_" + c) for c in sk]).first()
+        n_keys = stats["__n"]
         if n_keys == 0:
             return UpsertResult()
         received = int(seen.get.get("n", 0) or 0)
@@ -170,6 +185,8 @@ class KeyedTable:
             # list is bounded by the number of periods and prunes the scan to those folders.
             own = [r[0] for r in batch.select("__own_part").distinct().collect()]
             lookup = stored.where(F.col(PART).isin(own))
+        for f in self._key_range(stats):
+            lookup = lookup.where(f)
         bkeys = key_frame(batch, keys)
         bkeys = F.broadcast(bkeys) if small else bkeys
         matched = (
@@ -244,7 +261,7 @@ class KeyedTable:
         if frag:
             df = self.read_stored().where(F.col(PART).isin(frag))
             (
-                df.hint("rebalance", PART)
+                self._ordered(df.hint("rebalance", PART))
                 .write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
                 .partitionBy(PART)
