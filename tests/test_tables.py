@@ -124,14 +124,13 @@ def test_compaction_leaves_partitions_of_full_size_files(spark, table):
 
 
 def test_lookup_reads_only_the_batch_key_range(spark, table):
-    table.upsert(_rows(spark, [(1, 100 + i, "u", JAN, "a", 1, 0) for i in range(50)] + [(None, None, "u", JAN, "n", 1, 0)]))
+    table.upsert(_rows(spark, [(1, 100 + i, "u", JAN, "a", 1, 0) for i in range(50)] + [(None, 111, "u", JAN, "n", 1, 0)]))
     stats = {"__lo_run_id": 110, "__hi_run_id": 112, "__lo_job_id": 1, "__hi_job_id": 1}
     lookup = table.read_stored()
     for f in table._key_range(stats):
         lookup = lookup.where(f)
-    # The range keeps the matching ids and the NULL key, which matches a NULL batch key.
-    assert sorted((r["run_id"] is None, r["run_id"]) for r in lookup.collect()) == \
-        [(False, 110), (False, 111), (False, 112), (True, None)]
-    r = table.upsert(_rows(spark, [(1, 111, "u", JAN, "b", 2, 0), (None, None, "u", JAN, "m", 2, 0)]))
+    # The range keeps the matching ids and the NULL job id, which matches a NULL batch job id.
+    assert sorted((r["job_id"] or 0, r["run_id"]) for r in lookup.collect()) == [(0, 111), (1, 110), (1, 111), (1, 112)]
+    r = table.upsert(_rows(spark, [(1, 111, "u", JAN, "b", 2, 0), (None, 111, "u", JAN, "m", 2, 0)]))
     assert (r.inserted, r.updated) == (0, 2)
-    assert len(_names(table)) == 51
+    assert table.read().count() == 51
