@@ -46,15 +46,21 @@ def _with_workspace(records: DataFrame, loads: DataFrame) -> DataFrame:
     return records.join(load_workspaces(loads), "load_id", "left")
 
 
-def run_records_v(run_pages: DataFrame, loads: DataFrame) -> DataFrame:
-    """Run records with the record kept as a VARIANT in ``_rec``."""
-    recs = _unnest(run_pages, "runs", [])
+def page_records_v(pages: DataFrame, loads: DataFrame, array_field: str) -> DataFrame:
+    """Records of any page table whose bodies hold them in ``array_field``, ready for
+    :func:`opslake.operators.typing.typed_records` with the record type's own spec."""
+    recs = _unnest(pages, array_field, [])
     return _with_workspace(recs, loads).select(
         "load_id", "fetched_at", "request_no", F.col("pos").cast("int").alias("pos"),
         F.to_json(F.col(REC)).alias("record"), "workspace_name", "workspace_url", REC,
     )
 
 
+def run_records_v(run_pages: DataFrame, loads: DataFrame) -> DataFrame:
+    """Run records with the record kept as a VARIANT in ``_rec``."""
+    return page_records_v(run_pages, loads, "runs")
+
+
 def run_records(run_pages: DataFrame, loads: DataFrame) -> DataFrame:
     """One row per run record of a usable run-list page, with its JSON and origin."""
     return run_records_v(run_pages, loads).drop(REC)
