@@ -71,7 +71,10 @@ def run_change_feed(loads: DataFrame, prior: DataFrame, accepted: DataFrame) ->
     prev = per_load.select("load_id", "ord", *KEY, *[F.col(c) for c in cols if c not in KEY],
                            *[F.lag(F.col(c)).over(w).alias("p_" + c) for c in cols if c not in KEY],
                            F.lag("ord").over(w).alias("p_ord"))
-    pr = prior.select(*KEY, *[F.col(c).alias("q_" + c) for c in cols if c not in KEY]).dropDuplicates(KEY)
+    # A key stored several times with different values is compared with its least row.
+    q = [c for c in cols if c not in KEY]
+    pr = prior.groupBy(*KEY).agg(F.min(F.struct(*q)).alias("__q")) \
+        .select(*KEY, *[F.col("__q")[c].alias("q_" + c) for c in q])
     pr = pr.withColumn("in_prior", F.lit(True))
     x = _nullsafe_join(prev, pr, KEY, "left")
     has_prev = F.col("p_ord").isNotNull()

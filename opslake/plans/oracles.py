@@ -793,6 +793,43 @@ SELECT load_id, 'UPSERT' AS operation, received, rejected, distinct_keys, insert
 FROM a
 """
 
+_CHANGE_COLUMNS = ["creator_user_name", "start_time", "setup_duration", "cleanup_duration", "end_time", "run_duration",
+                   "trigger", "run_name", "run_page_url", "attempt_number", "_workspace_name"]
+
+# Per load in start order and key among its records: insert, update or same against the row
+# before the load (the key's previous load, else its least stored row), with changed columns.
+RUN_CHANGE_FEED_SQL = f"""
+WITH lo AS (
+  SELECT load_id, row_number() OVER (ORDER BY started_at, load_id) AS ord FROM export_loads WHERE kind = 'job_runs'
+), pl AS (
+  SELECT t.*, lo.ord FROM ({TYPED_RUNS_SQL}) t JOIN lo USING (load_id)
+  QUALIFY row_number() OVER (PARTITION BY t.load_id, job_id, run_id, _workspace_url
+                             ORDER BY fetched_at DESC, request_no DESC, pos DESC) = 1
+), pv AS (
+  SELECT *, lag(ord) OVER w AS p_ord, {', '.join(f'lag({c}) OVER w AS p_{c}' for c in _CHANGE_COLUMNS)}
+  FROM pl WINDOW w AS (PARTITION BY job_id, run_id, _workspace_url ORDER BY ord)
+), pr AS (
+  SELECT job_id, run_id, _workspace_url, true AS in_prior, {', '.join(f'{c} AS q_{c}' for c in _CHANGE_COLUMNS)}
+  FROM prior_runs
+  QUALIFY row_number() OVER (PARTITION BY job_id, run_id, _workspace_url
+                             ORDER BY {', '.join(f'{c} NULLS FIRST' for c in _CHANGE_COLUMNS)}) = 1
+), x AS (
+  SELECT pv.*, pr.in_prior, {', '.join(f'pr.q_{c}' for c in _CHANGE_COLUMNS)}
+  FROM pv LEFT JOIN pr ON pr.job_id IS NOT DISTINCT FROM pv.job_id AND pr.run_id IS NOT DISTINCT FROM pv.run_id
+    AND pr._workspace_url IS NOT DISTINCT FROM pv._workspace_url
+), d AS (
+  SELECT load_id, job_id, run_id, _workspace_url, p_ord IS NOT NULL OR in_prior IS NOT NULL AS present,
+         list_sort(list_filter([{', '.join(
+             f"CASE WHEN {c} IS DISTINCT FROM (CASE WHEN p_ord IS NOT NULL THEN p_{c} ELSE q_{c} END) THEN '{c}' END"
+             for c in _CHANGE_COLUMNS)}], lambda c: c IS NOT NULL)) AS changed
+  FROM x
+)
+SELECT load_id, job_id, run_id, _workspace_url,
+       CASE WHEN NOT present THEN 'insert' WHEN len(changed) = 0 THEN 'same' ELSE 'update' END AS change,
+       CASE WHEN present AND len(changed) > 0 THEN changed ELSE CAST([] AS VARCHAR[]) END AS changed_columns
+FROM d
+"""
+
 ORACLES: dict[str, str] = {
     "run_records": RUN_RECORDS_SQL,
     "typed_runs": TYPED_RUNS_SQL,
@@ -853,6 +890,7 @@ ORACLES: dict[str, str] = {
     "run_versions_history": RUN_VERSIONS_HISTORY_SQL,
     "consecutive_failure_streaks": CONSECUTIVE_FAILURE_STREAKS_SQL,
     "load_audit": LOAD_AUDIT_SQL,
+    "run_change_feed": RUN_CHANGE_FEED_SQL,
 }
 
 
