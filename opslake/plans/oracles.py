@@ -830,6 +830,31 @@ SELECT load_id, job_id, run_id, _workspace_url,
 FROM d
 """
 
+# Longest dependency chain among each distinct run's keyed tasks, by walking dependency edges
+# at most once per task; a walk longer than the number of tasks means a cycle (NULL).
+TASK_DEPENDENCY_DEPTH_SQL = f"""
+WITH RECURSIVE b AS (
+  SELECT DISTINCT job_id, run_id, _workspace_url, CAST(json_extract(j, '$.tasks') AS VARCHAR) AS tasks FROM ({_RUNS})
+), r AS (SELECT row_number() OVER () AS rid, * FROM b WHERE json_type(tasks) = 'ARRAY'),
+tk AS (
+  SELECT rid, json_extract_string(e, '$.task_key') AS k, e FROM r, unnest(json_extract(tasks, '$[*]')) AS u(e)
+), keyed AS (SELECT * FROM tk WHERE k IS NOT NULL),
+n AS (SELECT rid, count(*) AS n_tasks, count(DISTINCT k) AS n_nodes FROM keyed GROUP BY rid),
+dep AS (
+  SELECT DISTINCT a.rid, a.k, v.d FROM keyed a, unnest(json_extract_string(a.e, '$.depends_on[*].task_key')) AS v(d)
+  WHERE EXISTS (SELECT 1 FROM keyed c WHERE c.rid = a.rid AND c.k = v.d)
+), walk(rid, k, len) AS (
+  SELECT DISTINCT rid, k, 1 FROM keyed
+  UNION
+  SELECT w.rid, dep.k, w.len + 1 FROM walk w JOIN dep ON dep.rid = w.rid AND dep.d = w.k JOIN n ON n.rid = w.rid
+  WHERE w.len <= n.n_nodes
+)
+SELECT r.job_id, r.run_id, r._workspace_url, CAST(n.n_tasks AS INTEGER) AS n_tasks,
+       CAST(CASE WHEN max(w.len) > n.n_nodes THEN NULL ELSE max(w.len) END AS INTEGER) AS depth
+FROM r JOIN n USING (rid) JOIN walk w USING (rid)
+GROUP BY r.rid, r.job_id, r.run_id, r._workspace_url, n.n_tasks, n.n_nodes
+"""
+
 ORACLES: dict[str, str] = {
     "run_records": RUN_RECORDS_SQL,
     "typed_runs": TYPED_RUNS_SQL,
@@ -891,6 +916,7 @@ ORACLES: dict[str, str] = {
     "consecutive_failure_streaks": CONSECUTIVE_FAILURE_STREAKS_SQL,
     "load_audit": LOAD_AUDIT_SQL,
     "run_change_feed": RUN_CHANGE_FEED_SQL,
+    "task_dependency_depth": TASK_DEPENDENCY_DEPTH_SQL,
 }
 
 
