@@ -18,6 +18,7 @@ from opslake.functions.jsonv import parse_object
 from opslake.operators.clusters import body_text, exists_status
 from opslake.operators.keys import latest_per_key, nullsafe_on
 from opslake.operators.sweep import day_bucket, last_at_or_before, row_numbers, running_count_at, with_previous
+from opslake.plans.runs import finished, with_states
 from opslake.specs import CLUSTER_EVENTS, JOB_CLUSTER_SOURCES, WS_URL
 
 CLUSTER = [WS_URL, "cluster_id"]
@@ -186,3 +187,26 @@ def events_during_runs(pairs: DataFrame, runs: DataFrame, events: DataFrame,
 
 def latest_events(admitted: DataFrame) -> DataFrame:
     return latest_per_key(admitted, EVENT_KEY).select(*CLUSTER_EVENTS.columns)
+
+
+def workspace_health_daily(runs: DataFrame, events: DataFrame,
+                           node_loss: str = "NODES_LOST", driver_down: str = "DRIVER_NOT_RESPONDING") -> DataFrame:
+    """Failed runs, node losses and unresponsive drivers per workspace and UTC day.
+
+    A failed run counts on the day it ended. Both sides are aggregated to (workspace, day)
+    before the outer join, so the join only sees one row per workspace and day. Only days with
+    at least one incident appear; ``incidents`` is the sum of the three counts.
+    """
+    r = with_states(runs).where(finished() & (F.col("result_state") == "FAILED")) \
+        .groupBy(WS_URL, utc_day("end_time").alias("day")).agg(F.count(F.lit(1)).alias("failed_runs"))
+    e = timed(events).where(F.col("type").isin(node_loss, driver_down)) \
+        .groupBy(WS_URL, utc_day("timestamp").alias("day")).agg(
+            F.count(F.when(F.col("type") == node_loss, 1)).alias("node_losses"),
+            F.count(F.when(F.col("type") == driver_down, 1)).alias("driver_unresponsive"),
+            F.countDistinct("cluster_id").alias("clusters_affected"))
+    j = r.join(e, [WS_URL, "day"], "full")
+    zero = F.lit(0).cast("long")
+    cols = {c: F.coalesce(F.col(c), zero) for c in ("failed_runs", "node_losses", "driver_unresponsive",
+                                                    "clusters_affected")}
+    return j.select(WS_URL, "day", *[v.alias(k) for k, v in cols.items()],
+                    (cols["failed_runs"] + cols["node_losses"] + cols["driver_unresponsive"]).alias("incidents"))

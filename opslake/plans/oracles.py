@@ -351,6 +351,29 @@ SELECT _workspace_url, CAST(epoch_ms("timestamp") AS DATE) AS day,
 FROM ({_EVENTS}) WHERE type = 'TERMINATED' AND "timestamp" IS NOT NULL GROUP BY ALL
 """
 
+# Per workspace and day: failed runs (by end day), node losses and unresponsive drivers.
+WORKSPACE_HEALTH_DAILY_SQL = f"""
+WITH r AS (
+  SELECT _workspace_url, CAST(epoch_ms(end_time) AS DATE) AS day, count(*) AS failed_runs
+  FROM ({_RUNS})
+  WHERE end_time > 0 AND start_time IS NOT NULL AND json_extract_string(j, '$.state.result_state') = 'FAILED'
+  GROUP BY ALL
+), e AS (
+  SELECT _workspace_url, CAST(epoch_ms("timestamp") AS DATE) AS day,
+         count(*) FILTER (WHERE type = 'NODES_LOST') AS node_losses,
+         count(*) FILTER (WHERE type = 'DRIVER_NOT_RESPONDING') AS driver_unresponsive,
+         count(DISTINCT cluster_id) AS clusters_affected
+  FROM ({_EVENTS})
+  WHERE "timestamp" IS NOT NULL AND type IN ('NODES_LOST', 'DRIVER_NOT_RESPONDING')
+  GROUP BY ALL
+)
+SELECT coalesce(r._workspace_url, e._workspace_url) AS _workspace_url, coalesce(r.day, e.day) AS day,
+       coalesce(failed_runs, 0) AS failed_runs, coalesce(node_losses, 0) AS node_losses,
+       coalesce(driver_unresponsive, 0) AS driver_unresponsive, coalesce(clusters_affected, 0) AS clusters_affected,
+       coalesce(failed_runs, 0) + coalesce(node_losses, 0) + coalesce(driver_unresponsive, 0) AS incidents
+FROM r FULL OUTER JOIN e ON r._workspace_url = e._workspace_url AND r.day = e.day
+"""
+
 # The ten clusters with most stored events, ties by cluster id then workspace url.
 TOP_CLUSTERS_BY_EVENTS_SQL = f"""
 WITH c AS (SELECT _workspace_url, cluster_id, count(*) AS n_events FROM ({EXPORT_ALL_CLUSTER_EVENTS_SQL}) GROUP BY ALL)
@@ -879,6 +902,7 @@ ORACLES: dict[str, str] = {
     "job_cluster_reuse": JOB_CLUSTER_REUSE_SQL,
     "event_type_counts_daily": EVENT_TYPE_COUNTS_DAILY_SQL,
     "termination_reasons": TERMINATION_REASONS_SQL,
+    "workspace_health_daily": WORKSPACE_HEALTH_DAILY_SQL,
     "top_clusters_by_events": TOP_CLUSTERS_BY_EVENTS_SQL,
     "cluster_dimension": CLUSTER_DIMENSION_SQL,
     "cluster_inventory": CLUSTER_INVENTORY_SQL,

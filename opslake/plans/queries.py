@@ -343,6 +343,10 @@ def termination_reasons(spark, d):
     return E.termination_reasons(_events(spark, d))
 
 
+def workspace_health_daily(spark, d):
+    return E.workspace_health_daily(_runs(spark, d), _events(spark, d))
+
+
 def top_clusters_by_events(spark, d):
     return E.top_clusters_by_events(_events(spark, d))
 
