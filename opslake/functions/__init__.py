@@ -2,7 +2,6 @@
 
 from opslake.functions.hosts import workspace_name, workspace_url
 from opslake.functions.jsonv import (
-    is_json_object,
     json_type,
     parse_object,
     typed_int,
@@ -13,7 +12,6 @@ from opslake.functions.epoch import epoch_ms, hour_start, lookback_cutoff, utc_d
 __all__ = [
     "workspace_name",
     "workspace_url",
-    "is_json_object",
     "json_type",
     "parse_object",
     "typed_int",

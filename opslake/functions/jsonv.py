@@ -5,7 +5,7 @@ projection tell the integer ``12`` from the string ``"12"`` and reject the recor
 silently converting it, all inside whole-stage codegen without a Python UDF.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # schema_of_variant names every JSON integer that fits 64 bits BIGINT and a JSON null VOID.
@@ -17,10 +17,13 @@ def _c(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def is_json_object(text: Column | str) -> Column:
-    """True when the text is valid JSON whose top-level value is an object."""
-    t = _c(text)
-    return F.try_parse_json(t).isNotNull() & t.rlike(r"^\s*\{")
+def allow_repeated_keys(df: DataFrame) -> DataFrame:
+    """Let the session parse objects that repeat a key, whose last value counts.
+
+    Otherwise one such object makes its whole page unreadable.
+    """
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return df
 
 
 def parse_object(text: Column | str) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from opslake.functions.hosts import workspace_name, workspace_url
-from opslake.functions.jsonv import parse_object
+from opslake.functions.jsonv import allow_repeated_keys, parse_object
 
 REC = "_rec"  # the record as a VARIANT, carried for typing and dropped from public outputs
 
@@ -35,7 +35,7 @@ def _unnest(pages: DataFrame, array_field: str, extra: list[str]) -> DataFrame:
     body = parse_object("body")
     items = F.try_variant_get(body, f"$.{array_field}", "array<variant>")
     exploded = (
-        pages.where(F.col("status_code").between(200, 299))
+        allow_repeated_keys(pages).where(F.col("status_code").between(200, 299))
         .select("load_id", "fetched_at", "request_no", *extra, F.posexplode(items).alias("pos", REC))
     )
     is_obj = F.schema_of_variant(F.col(REC)).startswith("OBJECT")
@@ -82,6 +82,7 @@ def event_records(event_pages: DataFrame, loads: DataFrame) -> DataFrame:
 
 def page_rejections(pages: DataFrame, source: str) -> DataFrame:
     """Unusable pages of one page table with the reason and body, one row per request."""
+    allow_repeated_keys(pages)
     reason = F.when(~F.col("status_code").between(200, 299), F.lit("status")).otherwise(F.lit("invalid_json"))
     return (
         pages.where(~usable())

@@ -167,7 +167,10 @@ def cluster_state_at_run_start(pairs: DataFrame, runs: DataFrame, events: DataFr
 
 def events_during_runs(pairs: DataFrame, runs: DataFrame, events: DataFrame,
                        failure_types=("NODES_LOST", "DRIVER_NOT_RESPONDING")) -> DataFrame:
-    """Events of the run's cluster within [start_time, end_time], as two prefix counts per pair."""
+    """Events of the run's cluster within [start_time, end_time], as two prefix counts per pair.
+
+    A run that ends before it starts has no events.
+    """
     p = _pair_starts(pairs, runs).where((F.col("end_time") > 0) & F.col("start_time").isNotNull()) \
         .select("job_id", "run_id", WS_URL, "cluster_id", "start_time", "end_time")
     q = p.select("job_id", "run_id", WS_URL, "cluster_id", F.col("start_time").alias("ts"), F.lit(0).alias("__qkind")) \
@@ -180,15 +183,11 @@ def events_during_runs(pairs: DataFrame, runs: DataFrame, events: DataFrame,
         "c_fail": F.col("type").isin(*failure_types).cast("int"),
     })
     return counted.groupBy("job_id", "run_id", WS_URL, "cluster_id").agg(
-        F.sum(F.col("sign") * F.col("c_all")).cast("long").alias("n_events"),
-        F.sum(F.col("sign") * F.col("c_fail")).cast("long").alias("n_failures"),
+        F.greatest(F.sum(F.col("sign") * F.col("c_all")), F.lit(0)).cast("long").alias("n_events"),
+        F.greatest(F.sum(F.col("sign") * F.col("c_fail")), F.lit(0)).cast("long").alias("n_failures"),
     )
 
 
-def latest_events(admitted: DataFrame) -> DataFrame:
-    return latest_per_key(admitted, EVENT_KEY).select(*CLUSTER_EVENTS.columns)
-
-
 def workspace_health_daily(runs: DataFrame, events: DataFrame,
                            node_loss: str = "NODES_LOST", driver_down: str = "DRIVER_NOT_RESPONDING") -> DataFrame:
     """Failed runs, node losses and unresponsive drivers per workspace and UTC day.

@@ -17,7 +17,7 @@ from opslake.operators.clusters import eligible_clusters, gate_events, missing_c
 from opslake.operators.pages import event_records_v, page_rejections, run_records_v
 from opslake.operators.typing import rejected_records, typed_events, typed_runs
 from opslake.plans.history import load_audit
-from opslake.specs import CLUSTER_EVENTS, JOB_RUNS, RecordSpec
+from opslake.specs import CLUSTER_EVENTS, JOB_RUNS, RAW, RecordSpec
 from opslake.tables.audit import AuditLog
 from opslake.tables.store import KeyedTable
 
@@ -105,11 +105,13 @@ def export_cluster_events(spark: SparkSession, paths: ExportPaths, event_pages:
     admitted = gate_events(typed_events(records), eligibility)
     if mark_missing:
         markers = missing_cluster_markers(eligibility, ce).select(
-            *CLUSTER_EVENTS.columns, F.lit(None).cast("timestamp").alias("fetched_at"),
-            F.lit(-1).alias("request_no"), F.lit(-1).alias("pos"))
-        admitted = admitted.select(*CLUSTER_EVENTS.columns, "fetched_at", "request_no", "pos").unionByName(markers)
-    per_load = admitted.groupBy("load_id").agg(F.count(F.lit(1)).alias("received")).collect() \
-        if "load_id" in admitted.columns else []
+            "*", F.to_json(F.struct("timestamp", "type", "cluster_id")).alias(RAW),
+            F.lit(None).cast("timestamp").alias("fetched_at"), F.lit(-1).alias("request_no"), F.lit(-1).alias("pos"))
+    received = admitted.groupBy("load_id").agg(F.count(F.lit(1)).alias("received"))
+    per_load = ce.select("load_id").join(received, "load_id", "left").na.fill(0, ["received"]).collect()
+    if mark_missing:
+        columns = [*CLUSTER_EVENTS.columns, "fetched_at", "request_no", "pos"]
+        admitted = admitted.select(*columns).unionByName(markers.select(*columns))
     result = table.upsert(admitted)
     if compact:
         f0, f1 = table.compact()

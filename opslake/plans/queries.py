@@ -126,10 +126,34 @@ def export_all_job_runs(spark, d):
     return _export_runs(spark, _paths(spark, "job_runs"), t.run_pages, t.loads, initial=t.prior_runs).read()
 
 
+ADDED_RUN_FIELDS = ("run_type", "format")
+
+
 def widen_runs_schema(spark, d):
+    """All loads exported into a table that is stored first and then widened."""
+    t = _t(spark, d)
+    paths = _paths(spark, "job_runs")
+    KeyedTable(spark, paths.table, JOB_RUNS).create_if_absent(t.prior_runs)
+    return _export_runs(spark, paths, t.run_pages, t.loads, widen=ADDED_RUN_FIELDS).read()
+
+
+def export_into_widened_table(spark, d):
+    """The last load exported plainly into a table that the other loads had widened."""
     t = _t(spark, d)
-    return _export_runs(spark, _paths(spark, "job_runs"), t.run_pages, t.loads, initial=t.prior_runs,
-                        widen=("run_type", "format")).read()
+    paths = _paths(spark, "job_runs")
+    *earlier, last = [r[0] for r in t.loads.where(F.col("kind") == "job_runs").orderBy("started_at", "load_id")
+                      .select("load_id").collect()]
+    _export_runs(spark, paths, t.run_pages, t.loads, load_ids=earlier, initial=t.prior_runs, widen=ADDED_RUN_FIELDS)
+    table = _export_runs(spark, paths, t.run_pages, t.loads, load_ids=[last])
+    added = [c for c in ADDED_RUN_FIELDS if c not in table.spec.columns]  # no landed row brought them
+    return table.widen(added).read()
+
+
+def export_events_marking_missing(spark, d):
+    """All cluster events, with a marker row for every requested cluster that does not exist."""
+    t = _t(spark, d)
+    return _export_events(spark, _paths(spark, "cluster_events"), t.event_pages, t.loads, t.cluster_lookups,
+                          mark_missing=True).read()
 
 
 def export_cluster_events(spark, d):

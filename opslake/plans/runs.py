@@ -236,7 +236,7 @@ def consecutive_failure_streaks(runs: DataFrame) -> DataFrame:
     """
     r = with_states(runs).where(F.col("job_id").isNotNull() & finished()) \
         .select(*KEY, "start_time", "result_state").distinct() \
-        .withColumn("f", (F.col("result_state") == "FAILED").cast("int")) \
+        .withColumn("f", F.col("result_state").eqNullSafe("FAILED").cast("int")) \
         .withColumn("m", F.date_trunc("month", F.timestamp_millis("start_time")))
     w = Window.partitionBy(*JOB, "m").orderBy("start_time", "run_id")
     x = r.withColumn("i", F.row_number().over(w)) \

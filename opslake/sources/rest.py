@@ -13,7 +13,7 @@ over tasks: one task per workspace load for runs, many clusters per task for eve
 ``partitions`` capping concurrent requests against a workspace. Throttling (429) and server
 errors (5xx) are retried with exponential backoff; every attempt is landed with its status,
 so the landing zone keeps the full request history. The bearer token is read on the executor
-from the environment variable named by ``token_env`` and never enters a column, a plan or a
+from the environment variable that ``token_env`` names for its workspace url, and never enters a column, a plan or a
 landed page. The HTTP client is pluggable: anything callable like :class:`HttpTransport`.
 """
 
@@ -24,7 +24,7 @@ import sys
 import json
 import os
 import time
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
@@ -43,6 +43,7 @@ register_pickle_by_value(sys.modules[__name__])
 
 RUNS_PAGE_SIZE = 25
 EVENTS_PAGE_SIZE = 50
+NO_RESPONSE = 0
 RETRY_STATUSES = (429, 500, 501, 502, 503, 504)
 
 RUN_PAGES_DDL = ("load_id string, request_no int, request_offset bigint, fetched_at timestamp, "
@@ -84,12 +85,16 @@ class RetryPolicy:
 
 
 def _now() -> datetime:
-    return datetime.now(timezone.utc).replace(tzinfo=None)
+    return datetime.now(timezone.utc)
 
 
-def _auth(token_env: str | None) -> dict:
+def _auth(token_env: Mapping[str, str] | None, url: str) -> dict:
+    """The header for one workspace url, with that workspace's own token."""
     if not token_env:
         return {}
+    if url not in token_env:
+        raise RuntimeError(f"no token variable is named for {url}")
+    token_env = token_env[url]
     token = os.environ.get(token_env)
     if token is None:
         raise RuntimeError(f"environment variable {token_env} is not set on this executor")
@@ -97,12 +102,18 @@ def _auth(token_env: str | None) -> dict:
 
 
 def _call(transport, policy: RetryPolicy, method, url, params, body, headers, context, land):
-    """Call with retries, landing every attempt; returns the final (status, text)."""
+    """Call with retries, landing every attempt; returns the final (status, text).
+
+    A connection error or timeout lands with status 0 and is retried like an error response.
+    """
     attempt = 0
     while True:
-        status, text = transport(method, url, params, body, headers, context)
+        try:
+            status, text = transport(method, url, params, body, headers, context)
+        except OSError as e:  # the HTTP client's errors are of this kind
+            status, text = NO_RESPONSE, str(e)
         land(status, text)
-        if status in policy.statuses and attempt < policy.retries:
+        if (status == NO_RESPONSE or status in policy.statuses) and attempt < policy.retries:
             policy.sleep(attempt)
             attempt += 1
             continue
@@ -118,12 +129,13 @@ def _json_object(text: str):
 
 
 # ------------------------------------------------------------------ job runs
-def _runs_fetcher(transport: Transport, policy: RetryPolicy, token_env: str | None):
+def _runs_fetcher(transport: Transport, policy: RetryPolicy, token_env: Mapping[str, str] | None):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        headers = _auth(token_env)
         for b in batches:
             for row in b.itertuples(index=False):
+                headers = _auth(token_env, row.url)
                 out: list[dict] = []
+                landed = 0
                 api = f"{row.url}/api/2.1/jobs/runs/list"
                 params = {"limit": RUNS_PAGE_SIZE, "expand_tasks": "true"}
                 if row.last_n_days is not None and not pd.isna(row.last_n_days) and row.last_n_days > 0:
@@ -134,22 +146,23 @@ def _runs_fetcher(transport: Transport, policy: RetryPolicy, token_env: str | No
 
                     def land(status, text, _o=offset):
                         t = _now()
-                        out.append({"load_id": row.load_id, "request_no": len(out), "request_offset": _o,
+                        out.append({"load_id": row.load_id, "request_no": landed + len(out), "request_offset": _o,
                                     "fetched_at": t, "landed_at": t, "status_code": status, "body": text})
 
                     status, text = _call(transport, policy, "GET", api, dict(params), None, headers,
                                          {"load_id": row.load_id, "offset": offset}, land)
+                    yield pd.DataFrame(out)
+                    landed += len(out)
+                    out.clear()
                     page = _json_object(text) if 200 <= status <= 299 else None
                     if page is None or not page.get("has_more", False):
                         break
                     offset += RUNS_PAGE_SIZE
-                if out:
-                    yield pd.DataFrame(out)
     return run
 
 
 def fetch_run_pages(loads: DataFrame, transport: Transport | None = None, policy: RetryPolicy = RetryPolicy(),
-                    token_env: str | None = None, partitions: int | None = None) -> DataFrame:
+                    token_env: Mapping[str, str] | None = None, partitions: int | None = None) -> DataFrame:
     """Run-list responses of every job_runs load in ``loads`` (columns of the run_pages table)."""
     jr = loads.where(F.col("kind") == "job_runs").select(
         "load_id", workspace_url("host").alias("url"), "last_n_days", epoch_ms("started_at").alias("started_ms"))
@@ -159,12 +172,12 @@ def fetch_run_pages(loads: DataFrame, transport: Transport | None = None, policy
 
 
 # ------------------------------------------------------------------ cluster lookups
-def _lookup_fetcher(transport: Transport, policy: RetryPolicy, token_env: str | None, retries_slot: int):
+def _lookup_fetcher(transport: Transport, policy: RetryPolicy, token_env: Mapping[str, str] | None, retries_slot: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        headers = _auth(token_env)
         for b in batches:
             out: list[dict] = []
             for row in b.itertuples(index=False):
+                headers = _auth(token_env, row.url)
                 first = len(out)
 
                 def land(status, text, _first=first, _row=row):
@@ -190,7 +203,7 @@ def requested_clusters(loads: DataFrame) -> DataFrame:
 
 
 def fetch_cluster_lookups(loads: DataFrame, transport: Transport | None = None,
-                          policy: RetryPolicy = RetryPolicy(), token_env: str | None = None,
+                          policy: RetryPolicy = RetryPolicy(), token_env: Mapping[str, str] | None = None,
                           partitions: int = 8) -> DataFrame:
     """One lookup per distinct requested id and load, every attempt landed (cluster_lookups columns)."""
     ids = requested_clusters(loads)
@@ -199,12 +212,13 @@ def fetch_cluster_lookups(loads: DataFrame, transport: Transport | None = None,
 
 
 # ------------------------------------------------------------------ cluster events
-def _events_fetcher(transport: Transport, policy: RetryPolicy, token_env: str | None, stride: int):
+def _events_fetcher(transport: Transport, policy: RetryPolicy, token_env: Mapping[str, str] | None):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        headers = _auth(token_env)
         for b in batches:
             for row in b.itertuples(index=False):
+                headers = _auth(token_env, row.url)
                 out: list[dict] = []
+                landed = 0
                 body = {"cluster_id": row.cluster_id, "limit": EVENTS_PAGE_SIZE, "order": "DESC"}
                 while body is not None:
                     sent = json.dumps(body, separators=(",", ":"))
@@ -212,33 +226,45 @@ def _events_fetcher(transport: Transport, policy: RetryPolicy, token_env: str |
                     def land(status, text, _sent=sent):
                         t = _now()
                         out.append({"load_id": row.load_id, "cluster_id": row.cluster_id,
-                                    "request_no": int(row.slot) * stride + len(out), "request": _sent,
+                                    "request_no": landed + len(out), "request": _sent,
                                     "fetched_at": t, "landed_at": t, "status_code": status, "body": text})
 
                     status, text = _call(transport, policy, "POST", f"{row.url}/api/2.0/clusters/events", None,
                                          body, headers, {"load_id": row.load_id, "cluster_id": row.cluster_id,
                                                          "request": sent}, land)
+                    yield pd.DataFrame(out)
+                    landed += len(out)
+                    out.clear()
                     page = _json_object(text) if 200 <= status <= 299 else None
                     nxt = page.get("next_page") if page else None
                     body = nxt if isinstance(nxt, dict) else None
-                if out:
-                    yield pd.DataFrame(out)
     return run
 
 
 def fetch_cluster_events(eligible: DataFrame, loads: DataFrame, transport: Transport | None = None,
-                         policy: RetryPolicy = RetryPolicy(), token_env: str | None = None,
-                         partitions: int = 8, stride: int = 1_000_000) -> DataFrame:
+                         policy: RetryPolicy = RetryPolicy(), token_env: Mapping[str, str] | None = None,
+                         partitions: int = 8) -> DataFrame:
     """Event pages of every eligible (load, cluster), cursors followed on executors (event_pages columns).
 
+    ``request_no`` counts the requests for one cluster in one load.
+
     ``eligible`` has ``load_id``, ``cluster_id`` and ``eligible``; ineligible ids are never fetched.
     """
     ids = requested_clusters(loads).join(
         eligible.where("eligible").select("load_id", "cluster_id"), ["load_id", "cluster_id"], "left_semi")
-    fn = _events_fetcher(transport or HttpTransport(), policy, token_env, stride)
+    fn = _events_fetcher(transport or HttpTransport(), policy, token_env)
     return ids.repartition(partitions, "load_id", "cluster_id").mapInPandas(fn, EVENT_PAGES_DDL)
 
 
+def incomplete_lists(pages: DataFrame, *keys: str) -> DataFrame:
+    """Lists that ended with an error: ``keys`` name one list, as load_id (and cluster_id).
+
+    Their landed pages are good but more records may exist, so the load should run again.
+    """
+    last = pages.groupBy(*keys).agg(F.max_by("status_code", "request_no").alias("status_code"))
+    return last.where(~F.col("status_code").between(200, 299))
+
+
 def land(pages: DataFrame, landing: str) -> None:
     """Append fetched pages to a landing folder as Parquet (the input of the page streams)."""
     pages.write.mode("append").parquet(landing)

@@ -123,7 +123,7 @@ def stream_cluster_events(spark: SparkSession, landing: str, loads: DataFrame, l
         r = table.upsert(admitted)
         if hourly_path is not None:
             days = [x[0] for x in admitted.where(F.col("timestamp").isNotNull())
-                    .select(utc_day("timestamp").alias("d")).distinct().collect()]
+                    .select(CLUSTER_EVENTS.period()).distinct().collect()]
             recount_hours(spark, table, hourly_path, days)
         audit.append_rows([{"table_name": CLUSTER_EVENTS.name, "batch_id": batch_id, "operation": "STREAM_UPSERT",
                             "received": r.received, "distinct_keys": r.distinct_keys,
@@ -140,12 +140,11 @@ HOURLY_SCHEMA = StructType([
 ])
 
 
-def recount_hours(spark: SparkSession, events: KeyedTable, hourly_path: str, days: list) -> None:
-    """Recount distinct event keys per (hour, type) for the given UTC days and overwrite them."""
+def recount_hours(spark: SparkSession, events: KeyedTable, hourly_path: str, days: list[str]) -> None:
+    """Recount distinct event keys per (hour, type) for the given storage periods and overwrite them."""
     if not days:
         return
-    parts = [d.strftime("%Y-%m-%d") for d in days]
-    e = events.read_stored().where(F.col(PART).isin(parts) & F.col("timestamp").isNotNull())
+    e = events.read_stored().where(F.col(PART).isin(days) & F.col("timestamp").isNotNull())
     counts = e.groupBy(hour_start("timestamp").alias("window_start"), "type", F.col(PART).alias("day")) \
         .agg(F.count(F.lit(1)).alias("n_events"))
     counts.repartition("day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \

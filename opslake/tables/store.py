@@ -81,6 +81,8 @@ class KeyedTable:
         self.path = path.rstrip("/")
         self.spec = spec
         fs.checkpoint_root(spark)
+        if self.exists():
+            self.spec = spec.widened(self._added_columns())
 
     # ----------------------------------------------------------------- schema and reads
     @property
@@ -92,6 +94,13 @@ class KeyedTable:
         from pyspark.sql.types import StringType
         return StringType()
 
+    def _added_columns(self) -> list[str]:
+        """Text columns that earlier writes added to the stored files; later writes keep them."""
+        if not fs.data_files(self.spark, self.path):
+            return []
+        stored = self.spark.read.option("mergeSchema", "true").parquet(self.path).columns
+        return [c for c in stored if c not in (*self.spec.columns, *ARRIVAL, PART)]
+
     def exists(self) -> bool:
         return fs.exists(self.spark, self.path)
 
@@ -162,6 +171,8 @@ class KeyedTable:
         from pyspark.sql import Observation
 
         keys = list(self.spec.keys)
+        records = records.withColumns(
+            {f.name: F.lit(None).cast(f.dataType) for f in self.spec.extra if f.name not in records.columns})
         seen = Observation("received")
         batch = latest_per_key(records.observe(seen, F.count(F.lit(1)).alias("n")), keys).select(
             *self.spec.columns,
@@ -193,24 +204,25 @@ class KeyedTable:
             lookup.select(*keys, *ARRIVAL, PART)
             .join(bkeys, nullsafe_on(keys), "left_semi")
             .groupBy(*keys)
-            .agg(F.min(PART).alias("__s_part"), F.max(arrival_key()).alias("__s_arr"))
+            .agg(F.sort_array(F.collect_set(PART)).alias("__s_parts"), F.max(arrival_key()).alias("__s_arr"))
         )
-        m = matched.select([F.col(k).alias("__k_" + k) for k in keys] + ["__s_part", "__s_arr"])
+        m = matched.select([F.col(k).alias("__k_" + k) for k in keys] + ["__s_parts", "__s_arr"])
         assigned = (
             batch.join(m, nullsafe_on(keys), "left")
             .withColumn("__new", F.col("__s_arr").isNull())
             .withColumn("__wins", F.col("__new") | (arrival_key() > F.col("__s_arr")))
-            .withColumn(PART, F.coalesce(F.col("__s_part"), F.col("__own_part")))
+            .withColumn(PART, F.coalesce(F.col("__s_parts")[0], F.col("__own_part")))
             .checkpoint()
         )
-        # One pass gives the counts and the partitions to rewrite; the partition list is bounded
-        # by the number of periods, not by the data.
+        # The partition lists are bounded by the number of periods, not by the data. A key may be
+        # stored in several partitions; all of them lose it when it is replaced.
         per_part = assigned.groupBy(PART).agg(
             F.count(F.when(F.col("__wins") & F.col("__new"), 1)).alias("ins"),
             F.count(F.when(F.col("__wins") & ~F.col("__new"), 1)).alias("upd"),
             F.count(F.when(~F.col("__wins"), 1)).alias("same"),
         ).collect()
-        touched = [r[PART] for r in per_part if r["ins"] + r["upd"] > 0]
+        holders = F.array_union(F.array(PART), F.coalesce("__s_parts", F.array().cast("array<string>")))
+        touched = [r[0] for r in assigned.where("__wins").select(F.explode(holders)).distinct().collect()]
         result = UpsertResult(received, n_keys, sum(r["ins"] for r in per_part), sum(r["upd"] for r in per_part),
                               sum(r["same"] for r in per_part), len(touched))
         if not touched:

@@ -134,3 +134,21 @@ def test_lookup_reads_only_the_batch_key_range(spark, table):
     r = table.upsert(_rows(spark, [(1, 111, "u", JAN, "b", 2, 0), (None, 111, "u", JAN, "m", 2, 0)]))
     assert (r.inserted, r.updated) == (0, 2)
     assert table.read().count() == 51
+
+
+def test_upsert_replaces_a_key_stored_in_two_months(spark):
+    """A key that an older export stored twice, in January and March, has one row after it arrives."""
+    path = fs.scratch_dir(spark, f"test-table-{uuid.uuid4().hex[:6]}")
+    t = KeyedTable(spark, path, JOB_RUNS)
+    stored = [(1, 10, "u", JAN, "january", 0, 0), (1, 10, "u", MAR, "march", 0, 0), (1, 11, "u", MAR, "other", 0, 0)]
+    t.create_if_absent(_rows(spark, stored).select(*JOB_RUNS.columns))
+    t.upsert(_rows(spark, [(1, 10, "u", MAR, "new", 1, 0)]))
+    assert _names(t) == [(1, 10, "new"), (1, 11, "other")]
+
+
+def test_a_plain_write_keeps_columns_that_an_earlier_one_added(spark, table):
+    wide = table.widen(["run_type"])
+    wide.upsert(_rows(spark, [(1, 10, "u", JAN, "a", 1, 0), (1, 11, "u", JAN, "b", 1, 0)]).withColumn("run_type", F.lit("JOB")))
+    again = KeyedTable(spark, table.path, JOB_RUNS)
+    again.upsert(_rows(spark, [(1, 10, "u", JAN, "new", 2, 0)]))
+    assert sorted((r.run_id, r.run_name, r.run_type) for r in again.read().collect()) == [(10, "new", None), (11, "b", "JOB")]
