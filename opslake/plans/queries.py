@@ -29,6 +29,7 @@ from opslake.plans.exports import export_job_runs as _export_runs, compact_table
 from opslake.sources.landed import LandedTables
 from opslake.specs import CLUSTER_EVENTS, JOB_RUNS, WS_URL
 from opslake.tables import fs
+from opslake.tables.audit import AuditLog
 from opslake.tables.store import KeyedTable
 
 # Instants the reports are anchored to (epoch milliseconds, UTC).
@@ -51,6 +52,13 @@ def _events(spark, d) -> DataFrame:
     return R.events_after_all_loads(_t(spark, d))
 
 
+def _stored(spark, df: DataFrame, name: str) -> DataFrame:
+    """The frame written as a new table of its own, and read back."""
+    path = fs.scratch_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 # ------------------------------------------------------------------ records and typing
 def run_records(spark, d):
     t = _t(spark, d)
@@ -63,8 +71,9 @@ def event_records(spark, d):
 
 
 def rejected_pages(spark, d):
+    """Unusable pages; their side table also keeps the bodies."""
     t = _t(spark, d)
-    return P.rejected_pages(t.run_pages, t.event_pages)
+    return _stored(spark, P.rejected_pages(t.run_pages, t.event_pages, with_body=True), "rejected_pages").drop("body")
 
 
 def typed_runs(spark, d):
@@ -73,7 +82,7 @@ def typed_runs(spark, d):
 
 def rejected_run_records(spark, d):
     t = _t(spark, d)
-    return rejected_records(P.run_records_v(t.run_pages, t.loads))
+    return _stored(spark, rejected_records(P.run_records_v(t.run_pages, t.loads)), "rejected_run_records")
 
 
 def typed_events(spark, d):
@@ -88,7 +97,7 @@ def latest_run_versions(spark, d):
 # ------------------------------------------------------------------ clusters
 def cluster_dimension(spark, d):
     t = _t(spark, d)
-    return C.cluster_dimension(t.cluster_lookups, t.loads)
+    return _stored(spark, C.cluster_dimension(t.cluster_lookups, t.loads), "cluster_dimension")
 
 
 def eligible_clusters(spark, d):
@@ -183,7 +192,10 @@ def runs_table_count(spark, d):
 def load_audit(spark, d):
     t = _t(spark, d)
     recs = P.run_records_v(t.run_pages, t.loads)
-    return H.load_audit(t.loads, t.prior_runs, recs, rejected_records(recs), _typed_runs(recs))
+    rows = H.load_audit(t.loads, t.prior_runs, recs, rejected_records(recs), _typed_runs(recs))
+    audit = AuditLog(spark, fs.scratch_dir(spark, "audit"))
+    audit.append_frame(rows.withColumn("table_name", F.lit(JOB_RUNS.name)))
+    return audit.read().select(rows.columns)
 
 
 def run_change_feed(spark, d):
@@ -424,4 +436,4 @@ def workspace_url_variants(spark, d):
 __all__ = [n for n in dir() if not n.startswith("_") and n not in {
     "annotations", "datetime", "timezone", "DataFrame", "SparkSession", "F", "C", "P", "E", "H", "L", "M", "R",
     "RU", "heavy_hitters", "rejected_records", "bipartite_components", "ExportPaths", "earliest_load",
-    "compact_table", "LandedTables", "CLUSTER_EVENTS", "JOB_RUNS", "WS_URL", "fs", "KeyedTable"}]
+    "compact_table", "LandedTables", "CLUSTER_EVENTS", "JOB_RUNS", "WS_URL", "fs", "KeyedTable", "AuditLog"}]
