@@ -12,7 +12,6 @@ what comes back is one bit for each. All steps read the same dealt-out texts.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
