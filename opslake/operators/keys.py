@@ -36,14 +36,6 @@ def without_keys_of(df: DataFrame, other: DataFrame, keys: Sequence[str], broadc
     return df.join(k, nullsafe_on(keys), "left_anti")
 
 
-def with_keys_of(df: DataFrame, other: DataFrame, keys: Sequence[str], broadcast: bool = False) -> DataFrame:
-    """Rows of ``df`` whose key occurs in ``other`` (NULL-safe semi-join)."""
-    k = key_frame(other, keys).distinct()
-    if broadcast:
-        k = F.broadcast(k)
-    return df.join(k, nullsafe_on(keys), "left_semi")
-
-
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str] = ARRIVAL_ORDER) -> DataFrame:
     """One row per key: the row greatest in ``order`` (the last arrival).
 

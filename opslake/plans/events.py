@@ -16,7 +16,7 @@ from opslake.functions.epoch import DAY_MS, utc_day
 from opslake.functions.hosts import workspace_url
 from opslake.functions.jsonv import parse_object
 from opslake.operators.clusters import body_text, exists_status
-from opslake.operators.keys import latest_per_key, nullsafe_on
+from opslake.operators.keys import nullsafe_on
 from opslake.operators.sweep import day_bucket, last_at_or_before, row_numbers, running_count_at, with_previous
 from opslake.plans.runs import finished, with_states
 from opslake.specs import CLUSTER_EVENTS, JOB_CLUSTER_SOURCES, WS_URL

@@ -21,7 +21,6 @@ from opslake.specs import JOB_RUNS, WS_URL
 
 KEY = list(JOB_RUNS.keys)
 JOB = [WS_URL, "job_id"]
-MONTH_MS = 31 * DAY_MS
 
 
 def finished() -> Column:
@@ -208,10 +207,6 @@ def retry_chains(runs: DataFrame) -> DataFrame:
 
 
 # ------------------------------------------------------------------ ordered per-job logic
-def _month(ms: str) -> Column:
-    return F.floor(F.col(ms) / F.lit(DAY_MS) / F.lit(31))
-
-
 def job_start_intervals(runs: DataFrame) -> DataFrame:
     """Gaps between consecutive starts per job: count, min, max and the lower median."""
     r = runs.where(F.col("job_id").isNotNull() & F.col("start_time").isNotNull()) \
