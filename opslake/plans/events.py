@@ -16,7 +16,6 @@ from opslake.functions.epoch import DAY_MS, utc_day
 from opslake.functions.hosts import workspace_url
 from opslake.functions.jsonv import parse_object
 from opslake.operators.clusters import body_text, exists_status
-from opslake.operators.keys import nullsafe_on
 from opslake.operators.sweep import day_bucket, last_at_or_before, row_numbers, running_count_at, with_previous
 from opslake.plans.runs import finished, with_states
 from opslake.specs import CLUSTER_EVENTS, JOB_CLUSTER_SOURCES, WS_URL
@@ -130,48 +129,43 @@ def clusters_without_events(eligibility: DataFrame, event_records: DataFrame, ev
 
 
 def latest_lookup_per_workspace(lookups: DataFrame, loads: DataFrame) -> DataFrame:
-    """The latest lookup (fetched_at, then request_no) of each (workspace url, cluster id)."""
+    """The latest lookup (fetched_at, request_no, load_id) of each (workspace url, cluster id)."""
     ws = loads.select("load_id", workspace_url("host").alias(WS_URL))
-    x = lookups.join(ws, "load_id")
-    w = Window.partitionBy(WS_URL, "cluster_id").orderBy(F.col("fetched_at").desc(), F.col("request_no").desc())
-    return x.withColumn("__rn", F.row_number().over(w)).where("__rn = 1").select(
-        WS_URL, "cluster_id", "status_code", body_text("cluster_source").alias("cluster_source"))
+    w = Window.partitionBy(*CLUSTER).orderBy(*[F.col(c).desc() for c in ("fetched_at", "request_no", "load_id")])
+    return lookups.join(ws, "load_id").withColumn("__rn", F.row_number().over(w)).where("__rn = 1").select(
+        *CLUSTER, "status_code", "body")
 
 
 def recent_cluster_events(events: DataFrame, recent_pairs: DataFrame, lookups: DataFrame, loads: DataFrame,
                           sources=JOB_CLUSTER_SOURCES) -> DataFrame:
-    """Stored events of eligible clusters that recent runs used, by (cluster, workspace)."""
-    last = latest_lookup_per_workspace(lookups, loads)
+    """Stored events of eligible clusters that recent runs used, by (cluster, workspace).
+
+    A throttled lookup is retried and decides nothing.
+    """
+    last = latest_lookup_per_workspace(lookups.where("status_code <> 429"), loads) \
+        .withColumn("cluster_source", body_text("cluster_source"))
     ok = last.where(exists_status() & F.coalesce(F.col("cluster_source").isin(*sources), F.lit(False)))
     pairs = recent_pairs.join(ok.select(WS_URL, "cluster_id"), [WS_URL, "cluster_id"], "left_semi")
     return events.join(pairs, [WS_URL, "cluster_id"], "left_semi").select(*CLUSTER_EVENTS.columns)
 
 
 # ------------------------------------------------------------------ runs against events
-def _pair_starts(pairs: DataFrame, runs: DataFrame) -> DataFrame:
-    """Run pairs with their run's start and end time (NULL-safe run key)."""
-    keys = ["job_id", "run_id", WS_URL]
-    r = runs.select(*keys, "start_time", "end_time").distinct()
-    rk = r.select(*[F.col(k).alias("__k_" + k) for k in keys], "start_time", "end_time")
-    return pairs.join(rk, nullsafe_on(keys), "inner").drop(*["__k_" + k for k in keys])
-
-
-def cluster_state_at_run_start(pairs: DataFrame, runs: DataFrame, events: DataFrame) -> DataFrame:
-    q = _pair_starts(pairs, runs).where(F.col("start_time").isNotNull()) \
-        .select("job_id", "run_id", WS_URL, "cluster_id", "start_time")
+def cluster_state_at_run_start(use: DataFrame, events: DataFrame) -> DataFrame:
+    """The last event of a run's cluster when the run started; ``use`` as of ``cluster_use``."""
+    q = use.where(F.col("start_time").isNotNull()).select("job_id", "run_id", WS_URL, "cluster_id", "start_time")
     ev = timed(events).select(*CLUSTER, F.col("timestamp").alias("start_time"), "type",
                               F.col("timestamp").alias("last_ts"), F.col("type").alias("last_type"))
     out = last_at_or_before(ev, q, CLUSTER, "start_time", "type", ["last_type", "last_ts"])
     return out.select("job_id", "run_id", WS_URL, "cluster_id", "start_time", "last_type", "last_ts")
 
 
-def events_during_runs(pairs: DataFrame, runs: DataFrame, events: DataFrame,
+def events_during_runs(use: DataFrame, events: DataFrame,
                        failure_types=("NODES_LOST", "DRIVER_NOT_RESPONDING")) -> DataFrame:
     """Events of the run's cluster within [start_time, end_time], as two prefix counts per pair.
 
     A run that ends before it starts has no events.
     """
-    p = _pair_starts(pairs, runs).where((F.col("end_time") > 0) & F.col("start_time").isNotNull()) \
+    p = use.where((F.col("end_time") > 0) & F.col("start_time").isNotNull()) \
         .select("job_id", "run_id", WS_URL, "cluster_id", "start_time", "end_time")
     q = p.select("job_id", "run_id", WS_URL, "cluster_id", F.col("start_time").alias("ts"), F.lit(0).alias("__qkind")) \
         .unionByName(p.select("job_id", "run_id", WS_URL, "cluster_id", F.col("end_time").alias("ts"),

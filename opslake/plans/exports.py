@@ -48,12 +48,13 @@ def _earliest_load(loads: DataFrame, kind: str) -> str | None:
 # ------------------------------------------------------------------ job runs
 def export_job_runs(spark: SparkSession, paths: ExportPaths, run_pages: DataFrame, loads: DataFrame,
                     load_ids: list[str] | None = None, initial: DataFrame | None = None,
-                    widen: tuple[str, ...] = (), compact: bool = True) -> KeyedTable:
+                    widen: tuple[str, ...] = (), compact: bool = True, replace: bool = False) -> KeyedTable:
     """Apply the landed pages of ``load_ids`` (all job_runs loads when None) to the job-runs table.
 
     ``initial`` seeds a table that does not exist yet (for example an older export). ``widen``
     adds undeclared top-level run fields as text columns after the standard ones; rows written
-    earlier read them as NULL.
+    earlier read them as NULL. With ``replace``, arriving runs replace stored ones even if those
+    were fetched later.
     """
     spec: RecordSpec = JOB_RUNS.widened(list(widen)) if widen else JOB_RUNS
     table = KeyedTable(spark, paths.table, spec)
@@ -72,7 +73,7 @@ def export_job_runs(spark: SparkSession, paths: ExportPaths, run_pages: DataFram
 
     before = table.read()
     audit_rows = load_audit(jr, before, records.drop("_rec"), rejected_records(records), accepted).collect()
-    table.upsert(accepted)
+    table.upsert(accepted, replace)
     if compact:
         f0, f1 = table.compact()
         audit.append_rows([{"table_name": spec.name, "operation": "COMPACT", "files_before": f0, "files_after": f1}])

@@ -574,8 +574,9 @@ pairs AS (
 ), lk AS (
   SELECT regexp_replace(l.host, '/+$', '') AS _workspace_url, k.cluster_id, k.status_code,
          {_body_text('cluster_source').replace(' AS cluster_source', '')} AS cluster_source
-  FROM cluster_lookups k JOIN export_loads l USING (load_id)
-  QUALIFY row_number() OVER (PARTITION BY _workspace_url, k.cluster_id ORDER BY k.fetched_at DESC, k.request_no DESC) = 1
+  FROM cluster_lookups k JOIN export_loads l USING (load_id) WHERE k.status_code <> 429
+  QUALIFY row_number() OVER (PARTITION BY _workspace_url, k.cluster_id
+                             ORDER BY k.fetched_at DESC, k.request_no DESC, k.load_id DESC) = 1
 ), ok AS (
   SELECT p.cluster_id, p._workspace_url FROM pairs p JOIN lk USING (cluster_id, _workspace_url)
   WHERE NOT lk.status_code BETWEEN 400 AND 420
@@ -878,7 +879,139 @@ FROM r JOIN n USING (rid) JOIN walk w USING (rid)
 GROUP BY r.rid, r.job_id, r.run_id, r._workspace_url, n.n_tasks, n.n_nodes
 """
 
+# Price an hour of each cluster, by its latest successful lookup.
+_PRICED_CLUSTERS = """
+WITH b AS (
+  SELECT regexp_replace(l.host, '/+$', '') AS w, k.cluster_id AS c, CAST(k.body AS JSON) AS b
+  FROM cluster_lookups k JOIN export_loads l USING (load_id) WHERE k.status_code = 200
+  QUALIFY row_number() OVER (PARTITION BY w, c ORDER BY k.fetched_at DESC, k.request_no DESC, k.load_id DESC) = 1
+), s AS (
+  SELECT w, c, b->>'$.node_type_id' AS node_type_id, b->>'$.driver_node_type_id' AS driver,
+         CAST(CASE WHEN json_type(b, '$.autoscale') = 'OBJECT' THEN b->>'$.autoscale.min_workers' ELSE b->>'$.num_workers' END AS INTEGER) AS lo,
+         CAST(CASE WHEN json_type(b, '$.autoscale') = 'OBJECT' THEN b->>'$.autoscale.max_workers' ELSE b->>'$.num_workers' END AS INTEGER) AS hi
+  FROM b
+)
+SELECT w, c, s.node_type_id, lo, hi, d.price_per_hour + lo * n.price_per_hour AS hourly_min,
+       d.price_per_hour + hi * n.price_per_hour AS hourly_max
+FROM s LEFT JOIN node_types n ON n.node_type_id = s.node_type_id LEFT JOIN node_types d ON d.node_type_id = s.driver
+"""
+
+# Up-time per cluster and day times the cluster's least and greatest price.
+CLUSTER_COST_DAILY_SQL = f"""
+SELECT u._workspace_url, u.cluster_id, u.day, u.uptime_ms, p.node_type_id, p.lo AS min_workers, p.hi AS max_workers,
+       u.uptime_ms / 3600000 * p.hourly_min AS cost_min, u.uptime_ms / 3600000 * p.hourly_max AS cost_max
+FROM ({CLUSTER_UPTIME_DAILY_SQL}) u LEFT JOIN ({_PRICED_CLUSTERS}) p ON p.w = u._workspace_url AND p.c = u.cluster_id
+"""
+
+# Up-time cut at every start, end and midnight; each piece is split over the runs that cover it.
+JOB_COST_DAILY_SQL = f"""
+WITH up AS MATERIALIZED (
+  SELECT _workspace_url AS w, cluster_id AS c, started AS s, coalesce(ended, 1780272000000) AS e FROM ({CLUSTER_SESSIONS_SQL})
+  WHERE coalesce(ended, 1780272000000) > started
+), use AS MATERIALIZED (
+  SELECT _workspace_url AS w, cluster_id AS c, job_id, run_id, start_time AS s, end_time AS e
+  FROM ({_PAIR_RUNS}) WHERE end_time > start_time
+), cuts AS (
+  SELECT w, c, s AS since FROM up UNION SELECT w, c, e FROM up UNION SELECT w, c, s FROM use UNION SELECT w, c, e FROM use
+  UNION SELECT w, c, unnest(range(s // 86400000 + 1, e // 86400000 + 1)) * 86400000 FROM up
+), pieces AS (
+  SELECT w, c, since, lead(since) OVER (PARTITION BY w, c ORDER BY since) AS til FROM cuts
+), live AS MATERIALIZED (
+  SELECT p.* FROM pieces p JOIN up ON up.w = p.w AND up.c = p.c AND up.s <= p.since AND p.til <= up.e
+), held AS (
+  SELECT DISTINCT l.w, l.c, l.since, l.til, u.job_id, u.run_id, u.w IS NULL AS idle
+  FROM live l LEFT JOIN use u ON u.w = l.w AND u.c = l.c AND u.s <= l.since AND l.til <= u.e
+), parts AS (
+  SELECT *, (til - since) / count(*) OVER (PARTITION BY w, c, since) AS ms FROM held
+)
+SELECT parts.w AS _workspace_url, CAST(epoch_ms(since // 86400000 * 86400000) AS DATE) AS day, job_id, idle, sum(ms) AS uptime_ms,
+       sum(ms / 3600000 * hourly_min) AS cost_min, sum(ms / 3600000 * hourly_max) AS cost_max
+FROM parts LEFT JOIN ({_PRICED_CLUSTERS}) p ON p.w = parts.w AND p.c = parts.c GROUP BY ALL
+"""
+
+# One stored row of each run key: the least in column order, NULL smallest.
+_ONE_ROW_PER_RUN = f"""
+SELECT * FROM ({_RUNS}) QUALIFY row_number() OVER (
+  PARTITION BY job_id, run_id, _workspace_url
+  ORDER BY {", ".join(c.strip() + " NULLS FIRST" for c in _RUN_COLUMNS.split(","))}) = 1
+"""
+
+# Failed runs with their first failed task and the events of its cluster while it ran.
+FAILED_RUN_TRIAGE_SQL = f"""
+WITH r AS MATERIALIZED (SELECT * FROM ({_ONE_ROW_PER_RUN}) WHERE j->>'$.state.result_state' = 'FAILED'),
+t AS (
+  SELECT job_id, run_id, _workspace_url, i, json_extract(j, '$.tasks[' || i || ']') AS t
+  FROM r, range(CAST(coalesce(json_array_length(j, '$.tasks'), 0) AS BIGINT)) x(i)
+), f AS (
+  SELECT *, t->>'$.task_key' AS task_key, CAST(t->>'$.end_time' AS BIGINT) AS fin,
+         count(*) OVER (PARTITION BY job_id, run_id, _workspace_url) AS n
+  FROM t WHERE t->>'$.state.result_state' = 'FAILED'
+  QUALIFY row_number() OVER (PARTITION BY job_id, run_id, _workspace_url ORDER BY fin NULLS LAST, task_key NULLS FIRST, i) = 1
+), q AS MATERIALIZED (
+  SELECT r.job_id, r.run_id, r._workspace_url, CAST(coalesce(f.n, 0) AS INTEGER) AS n_failed_tasks, f.task_key,
+         CASE WHEN f.n IS NULL THEN r.j->>'$.cluster_instance.cluster_id' ELSE f.t->>'$.cluster_instance.cluster_id' END AS cluster_id,
+         CASE WHEN f.n IS NULL THEN r.start_time ELSE CAST(f.t->>'$.start_time' AS BIGINT) END AS started,
+         CASE WHEN f.n IS NULL THEN r.end_time ELSE f.fin END AS failed_at
+  FROM r LEFT JOIN f ON f.job_id IS NOT DISTINCT FROM r.job_id AND f.run_id IS NOT DISTINCT FROM r.run_id
+    AND f._workspace_url IS NOT DISTINCT FROM r._workspace_url
+), e AS MATERIALIZED (
+  SELECT _workspace_url AS w, cluster_id AS c, "timestamp" AS ts, type, j->>'$.details.reason.code' AS code FROM ({_EVENTS})
+  WHERE type IN ('NODES_LOST', 'DRIVER_NOT_RESPONDING', 'TERMINATING', 'TERMINATED')
+)
+SELECT q.*, count(e.ts) FILTER (WHERE type IN ('NODES_LOST', 'DRIVER_NOT_RESPONDING')) AS n_node_failures,
+       min({{'ts': ts, 'type': type, 'code': code}}) FILTER (WHERE type IN ('TERMINATING', 'TERMINATED')).code AS stop_reason
+FROM q LEFT JOIN e ON e.w = q._workspace_url AND e.c = q.cluster_id AND e.ts BETWEEN q.started AND q.failed_at
+GROUP BY ALL
+"""
+
+# Runs in a load's look-back window whose id none of the load's records carries.
+RUNS_MISSED_BY_LOADS_SQL = f"""
+WITH got AS (
+  SELECT DISTINCT load_id, CAST(json_extract(record, '$.run_id') AS BIGINT) AS run_id FROM ({RUN_RECORDS_SQL})
+  WHERE json_type(record, '$.run_id') IN ('BIGINT', 'UBIGINT')
+)
+SELECT l.load_id, l.status, r.job_id, r.run_id, r._workspace_url, min(r.start_time) AS start_time
+FROM export_loads l JOIN ({EXPORT_ALL_JOB_RUNS_SQL}) r
+  ON r._workspace_url = regexp_replace(l.host, '/+$', '') AND r.start_time <= epoch_ms(l.started_at)
+  AND (coalesce(l.last_n_days, 0) <= 0 OR r.start_time >= epoch_ms(l.started_at) - l.last_n_days * 86400000)
+WHERE l.kind = 'job_runs' AND r.run_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM got WHERE got.load_id = l.load_id AND got.run_id = r.run_id)
+GROUP BY ALL
+"""
+
+_LAST_RUNS_LOAD = "(SELECT load_id FROM export_loads WHERE kind = 'job_runs' ORDER BY started_at DESC, load_id DESC LIMIT 1)"
+
+# The last load replaces its keys in the table that the other loads widened, without added columns.
+EXPORT_INTO_WIDENED_TABLE_SQL = f"""
+WITH wide AS ({_runs_after(f"load_id <> {_LAST_RUNS_LOAD}", ("run_type", "format"))}),
+batch AS (
+  SELECT {_RUN_COLUMNS} FROM ({TYPED_RUNS_SQL}) WHERE load_id = {_LAST_RUNS_LOAD}
+  QUALIFY row_number() OVER (PARTITION BY job_id, run_id, _workspace_url
+                             ORDER BY fetched_at DESC, request_no DESC, pos DESC) = 1
+)
+SELECT * FROM wide w
+WHERE NOT EXISTS (SELECT 1 FROM batch b WHERE b.job_id IS NOT DISTINCT FROM w.job_id
+                  AND b.run_id IS NOT DISTINCT FROM w.run_id AND b._workspace_url IS NOT DISTINCT FROM w._workspace_url)
+UNION ALL
+SELECT *, NULL, NULL FROM batch
+"""
+
+# All exported events, and a marker for every requested cluster that does not exist.
+EXPORT_EVENTS_MARKING_MISSING_SQL = f"""
+SELECT "timestamp", type, cluster_id, _raw_data, _workspace_name, _workspace_url FROM ({EXPORT_ALL_CLUSTER_EVENTS_SQL})
+UNION ALL
+SELECT "timestamp", type, cluster_id,
+       CAST(json_object('timestamp', "timestamp", 'type', type, 'cluster_id', cluster_id) AS VARCHAR), _workspace_name, _workspace_url
+FROM ({MISSING_CLUSTER_MARKERS_SQL})
+"""
+
 ORACLES: dict[str, str] = {
+    "cluster_cost_daily": CLUSTER_COST_DAILY_SQL,
+    "job_cost_daily": JOB_COST_DAILY_SQL,
+    "failed_run_triage": FAILED_RUN_TRIAGE_SQL,
+    "runs_missed_by_loads": RUNS_MISSED_BY_LOADS_SQL,
+    "export_into_widened_table": EXPORT_INTO_WIDENED_TABLE_SQL,
+    "export_events_marking_missing": EXPORT_EVENTS_MARKING_MISSING_SQL,
     "run_records": RUN_RECORDS_SQL,
     "typed_runs": TYPED_RUNS_SQL,
     "rejected_run_records": REJECTED_RUN_RECORDS_SQL,

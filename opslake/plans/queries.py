@@ -13,17 +13,20 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from opslake.functions.epoch import utc_day
 from opslake.operators import clusters as C
 from opslake.operators import pages as P
 from opslake.operators.sketches import heavy_hitters
 from opslake.operators.typing import rejected_records, typed_events as _typed_events, typed_runs as _typed_runs
 from opslake.operators.graph import bipartite_components
+from opslake.plans import costs as CO
 from opslake.plans import events as E
 from opslake.plans import history as H
 from opslake.plans import landing as L
 from opslake.plans import models as M
 from opslake.plans import replay as R
 from opslake.plans import runs as RU
+from opslake.plans import triage as TR
 from opslake.plans.exports import ExportPaths, earliest_load, export_cluster_events as _export_events
 from opslake.plans.exports import export_job_runs as _export_runs, compact_table
 from opslake.sources.landed import LandedTables
@@ -153,7 +156,7 @@ def export_into_widened_table(spark, d):
     *earlier, last = [r[0] for r in t.loads.where(F.col("kind") == "job_runs").orderBy("started_at", "load_id")
                       .select("load_id").collect()]
     _export_runs(spark, paths, t.run_pages, t.loads, load_ids=earlier, initial=t.prior_runs, widen=ADDED_RUN_FIELDS)
-    table = _export_runs(spark, paths, t.run_pages, t.loads, load_ids=[last])
+    table = _export_runs(spark, paths, t.run_pages, t.loads, load_ids=[last], replace=True)
     added = [c for c in ADDED_RUN_FIELDS if c not in table.spec.columns]  # no landed row brought them
     return table.widen(added).read()
 
@@ -256,26 +259,46 @@ def job_cluster_components(spark, d):
 def cluster_state_at_run_start(spark, d):
     t = _t(spark, d)
     runs = R.runs_after_all_loads(t)
-    return E.cluster_state_at_run_start(RU.run_cluster_pairs(runs), runs, R.events_after_all_loads(t))
+    return E.cluster_state_at_run_start(RU.cluster_use(runs), R.events_after_all_loads(t))
 
 
 def events_during_runs(spark, d):
     t = _t(spark, d)
     runs = R.runs_after_all_loads(t)
-    return E.events_during_runs(RU.run_cluster_pairs(runs), runs, R.events_after_all_loads(t))
+    return E.events_during_runs(RU.cluster_use(runs), R.events_after_all_loads(t))
 
 
 def approx_distinct_clusters_daily(spark, d):
-    runs = _runs(spark, d)
-    pairs = RU.run_cluster_pairs(runs)
-    starts = runs.select(*RU.KEY, "start_time").where(F.col("start_time").isNotNull()).distinct()
-    j = E._pair_starts(pairs, starts.withColumn("end_time", F.lit(None).cast("long")))
-    from opslake.functions.epoch import utc_day
-    sk = j.groupBy(WS_URL, utc_day("start_time").alias("day")).agg(
-        F.hll_sketch_agg("cluster_id", 12).alias("sketch"))
+    used = RU.cluster_use(_runs(spark, d)).where(F.col("start_time").isNotNull())
+    sk = used.groupBy(WS_URL, utc_day("start_time").alias("day")).agg(F.hll_sketch_agg("cluster_id", 12).alias("sketch"))
     return sk.select(WS_URL, "day", F.hll_sketch_estimate("sketch").alias("approx_clusters"))
 
 
+# ------------------------------------------------------------------ costs and triage
+def cluster_cost_daily(spark, d):
+    t = _t(spark, d)
+    return CO.cluster_cost_daily(cluster_uptime_daily(spark, d), CO.hourly_prices(t.cluster_lookups, t.loads, t.node_types))
+
+
+def job_cost_daily(spark, d):
+    t = _t(spark, d)
+    return CO.job_cost_daily(cluster_sessions(spark, d), RU.cluster_use(R.runs_after_all_loads(t)),
+                             CO.hourly_prices(t.cluster_lookups, t.loads, t.node_types), END_OF_MAY_2026)
+
+
+def failed_run_triage(spark, d):
+    return TR.failed_run_triage(_runs(spark, d), _events(spark, d))
+
+
+def job_critical_tasks(spark, d):
+    return TR.job_critical_tasks(_runs(spark, d))
+
+
+def runs_missed_by_loads(spark, d):
+    t = _t(spark, d)
+    return TR.runs_missed_by_loads(R.runs_after_all_loads(t), t.loads, P.run_records_v(t.run_pages, t.loads))
+
+
 # ------------------------------------------------------------------ run analytics
 def daily_runs_by_workspace(spark, d):
     return RU.daily_runs_by_workspace(_runs(spark, d))
@@ -432,8 +455,3 @@ def workspace_url_variants(spark, d):
     t = _t(spark, d)
     return L.workspace_url_variants(t.workspaces, t.loads)
 
-
-__all__ = [n for n in dir() if not n.startswith("_") and n not in {
-    "annotations", "datetime", "timezone", "DataFrame", "SparkSession", "F", "C", "P", "E", "H", "L", "M", "R",
-    "RU", "heavy_hitters", "rejected_records", "bipartite_components", "ExportPaths", "earliest_load",
-    "compact_table", "LandedTables", "CLUSTER_EVENTS", "JOB_RUNS", "WS_URL", "fs", "KeyedTable", "AuditLog"}]

@@ -66,6 +66,16 @@ def run_cluster_pairs(runs: DataFrame) -> DataFrame:
         .agg(F.max("n_tasks").cast("int").alias("n_tasks"))
 
 
+def cluster_use(runs: DataFrame) -> DataFrame:
+    """(run key, cluster_id, start_time, end_time): each cluster a run used with the run's times.
+
+    A key that is stored several times has the clusters and the distinct times of all its rows.
+    """
+    per_run = runs.select(*KEY, F.struct("start_time", "end_time").alias("times"), cluster_ids(run_json()).alias("ids")) \
+        .groupBy(*KEY).agg(F.collect_set("times").alias("times"), F.array_distinct(F.flatten(F.collect_set("ids"))).alias("ids"))
+    return per_run.select(*KEY, "times", F.explode("ids").alias("cluster_id")).select(*KEY, "cluster_id", F.inline("times"))
+
+
 def job_cluster_reuse(pairs: DataFrame) -> DataFrame:
     """Clusters used by at least two jobs: how many jobs and runs, and which jobs."""
     p = pairs.where(F.col("job_id").isNotNull())

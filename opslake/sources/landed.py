@@ -5,6 +5,7 @@
 * ``run_pages`` / ``event_pages`` / ``cluster_lookups`` -- one row per API request with the
   raw response body, unparsed.
 * ``prior_runs`` -- the stored job-runs table as it stood before the landed loads.
+* ``node_types`` -- price list of node types.
 
 Each table is a Parquet dataset ``<base>/<name>.parquet``. Reads are lazy, so Catalyst prunes
 columns and pushes filters into the scan.
@@ -16,7 +17,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-TABLES = ("workspaces", "export_loads", "run_pages", "event_pages", "cluster_lookups", "prior_runs")
+TABLES = ("workspaces", "export_loads", "run_pages", "event_pages", "cluster_lookups", "prior_runs", "node_types")
 
 
 @dataclass(frozen=True)
@@ -50,3 +51,7 @@ class LandedTables:
     @property
     def prior_runs(self) -> DataFrame:
         return self.table("prior_runs")
+
+    @property
+    def node_types(self) -> DataFrame:
+        return self.table("node_types")

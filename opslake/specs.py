@@ -24,6 +24,7 @@ RESERVED = (RAW, WS_NAME, WS_URL)
 # Hidden bookkeeping columns of a stored table: the arrival that wrote a row (NULL for rows
 # that came from before the exporter kept arrivals) and the storage partition.
 ARRIVAL = ("_fetched_at", "_request_no", "_pos")
+CONTENT = "_content"  # hash of a row's visible columns
 PART = "_part"
 NO_PERIOD = "none"
 
@@ -41,6 +42,9 @@ class RecordSpec:
     # Key columns that order rows inside each partition's files. A batch's key lookup then
     # reads only the row groups whose min/max statistics overlap the batch's range of them.
     sort_keys: tuple[str, ...] = ()
+    # Each period is split by workspace into so many buckets (0: not at all), so that writing one
+    # workspace's records leaves the files of most others alone.
+    buckets: int = 0
 
     def __post_init__(self) -> None:
         clash = [f.name for f in self.promoted.fields if f.name in RESERVED]
@@ -80,14 +84,17 @@ class RecordSpec:
         have = set(self.columns)
         add = tuple(StructField(n, StringType()) for n in names if n not in have)
         return RecordSpec(self.name, self.promoted, self.keys, self.time_column,
-                          self.period_format, self.extra + add, self.sort_keys)
+                          self.period_format, self.extra + add, self.sort_keys, self.buckets)
 
     def period(self, time_col: Column | None = None) -> Column:
-        """Storage partition of a row: the UTC period of its time column."""
+        """Storage partition of a row: the UTC period of its time column, and its workspace's bucket."""
         t = F.col(self.time_column) if time_col is None else time_col
-        return F.when(t.isNull() | (t < 0), F.lit(NO_PERIOD)).otherwise(
+        period = F.when(t.isNull() | (t < 0), F.lit(NO_PERIOD)).otherwise(
             F.date_format(utc_day(t), self.period_format)
         )
+        if not self.buckets:
+            return period
+        return F.concat_ws(".", period, F.pmod(F.xxhash64(WS_URL), F.lit(self.buckets)).cast("string"))
 
 
 def _longs(*names: str) -> list[StructField]:
@@ -111,6 +118,7 @@ JOB_RUNS = RecordSpec(
     time_column="start_time",
     period_format="yyyy-MM",
     sort_keys=("run_id", "job_id"),
+    buckets=32,
 )
 
 # Cluster events: keyed by time, type, cluster and workspace; partitioned by UTC day.

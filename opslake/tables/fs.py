@@ -30,7 +30,9 @@ def remove_own(spark: SparkSession, p: str) -> None:
 
 
 def data_files(spark: SparkSession, root: str) -> list[tuple[str, int]]:
-    """(path, bytes) of every data file under ``root``; names starting with '.' or '_' are skipped.
+    """(path, bytes) of every data file under ``root``, hidden files and folders left out.
+
+    Names starting with '.' or '_' are hidden, except for partition folders such as ``_part=1``.
 
     This is a metadata listing (what a file index does before any scan), not a read of data.
     """
@@ -38,11 +40,12 @@ def data_files(spark: SparkSession, root: str) -> list[tuple[str, int]]:
     if not fs.exists(path):
         return []
     out = []
+    above = len(fs.makeQualified(path).toString())
     it = fs.listFiles(path, True)
     while it.hasNext():
         st = it.next()
         p = st.getPath()
-        if not p.getName().startswith((".", "_")):
+        if not any(n.startswith((".", "_")) and "=" not in n for n in p.toString()[above:].split("/")):
             out.append((p.toString(), int(st.getLen())))
     return out
 

@@ -15,8 +15,11 @@ Upsert of a batch of records:
    Files are written sorted by the spec's sort keys (run id for runs, which grows with time),
    and the scan carries the batch's range of each sort key as a pushed filter, so Parquet
    skips row groups whose statistics lie outside it (old months for a recent batch).
-3. A batch row wins when its key is new or its arrival is later than the stored one. Replaying
-   a batch therefore changes nothing, and the final table does not depend on batch order.
+3. A batch row wins when its key is new, or when its arrival is later than the stored one and its
+   content differs. Replaying a batch therefore changes nothing, and the final table does not
+   depend on batch order. Of a row that arrives again unchanged, only key and arrival are added to
+   the hidden folder ``_refetched``, which the lookup in step 2 also reads, so an older version
+   that lands later still loses. Fetching a whole history again thus rewrites no stored file.
 4. Only partitions that receive a winner are rewritten: their stored rows minus the winning
    keys, plus the winners, written with dynamic partition overwrite. Other partitions keep
    their files. Writes use a rebalance on the partition column rather than a hash repartition,
@@ -34,10 +37,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType, TimestampType
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
 from opslake.operators.keys import key_frame, latest_per_key, nullsafe_on
-from opslake.specs import ARRIVAL, PART, RecordSpec
+from opslake.specs import ARRIVAL, CONTENT, PART, RecordSpec
 from opslake.tables import fs
 
 # Batches up to this many keys are broadcast to the stored-table scan; larger ones shuffle.
@@ -87,19 +90,15 @@ class KeyedTable:
     # ----------------------------------------------------------------- schema and reads
     @property
     def stored_schema(self) -> StructType:
-        return StructType(list(self.spec.schema.fields) + ARRIVAL_FIELDS + [StructField(PART, self._part_type())])
-
-    @staticmethod
-    def _part_type():
-        from pyspark.sql.types import StringType
-        return StringType()
+        hidden = [StructField(CONTENT, LongType()), StructField(PART, StringType())]
+        return StructType(list(self.spec.schema.fields) + ARRIVAL_FIELDS + hidden)
 
     def _added_columns(self) -> list[str]:
         """Text columns that earlier writes added to the stored files; later writes keep them."""
         if not fs.data_files(self.spark, self.path):
             return []
         stored = self.spark.read.option("mergeSchema", "true").parquet(self.path).columns
-        return [c for c in stored if c not in (*self.spec.columns, *ARRIVAL, PART)]
+        return [c for c in stored if c not in (*self.spec.columns, *ARRIVAL, CONTENT, PART)]
 
     def exists(self) -> bool:
         return fs.exists(self.spark, self.path)
@@ -116,6 +115,10 @@ class KeyedTable:
         """The table as users see it: the spec's columns only."""
         return self.read_stored().select(*self.spec.columns)
 
+    def _content(self):
+        """Hash of the visible columns; NULL in an added column leaves it as it was."""
+        return F.xxhash64(*self.spec.columns)
+
     # ----------------------------------------------------------------- create and import
     def _to_stored(self, df: DataFrame, with_arrival: bool) -> DataFrame:
         out = df
@@ -127,6 +130,7 @@ class KeyedTable:
                 out = out.withColumn(f.name, F.lit(None).cast(f.dataType))
         if PART not in out.columns:
             out = out.withColumn(PART, self.spec.period())
+        out = out.withColumn(CONTENT, self._content())
         return out.select(*[F.col(f.name).cast(f.dataType) for f in self.stored_schema.fields])
 
     def create_if_absent(self, initial: DataFrame | None = None) -> bool:
@@ -147,15 +151,26 @@ class KeyedTable:
         return KeyedTable(self.spark, self.path, self.spec.widened(list(names)))
 
     # ----------------------------------------------------------------- upsert
-    def _write_partitions(self, df: DataFrame) -> None:
+    def _write_partitions(self, df: DataFrame, path: str | None = None) -> None:
         (
             self._ordered(df.hint("rebalance", PART))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(PART)
-            .parquet(self.path)
+            .parquet(path or self.path)
         )
 
+    @property
+    def _refetched_path(self) -> str:
+        return f"{self.path}/_refetched"
+
+    def _refetched(self) -> DataFrame:
+        """Keys and arrivals of rows that came again unchanged."""
+        fields = [f for f in self.stored_schema.fields if f.name in (*self.spec.keys, *ARRIVAL, PART)]
+        if not fs.exists(self.spark, self._refetched_path):
+            return self.spark.createDataFrame([], StructType(fields))
+        return self.spark.read.schema(StructType(fields)).parquet(self._refetched_path)
+
     def _ordered(self, df: DataFrame) -> DataFrame:
         """Rows of each written file in partition, then sort-key order (tight row-group stats)."""
         return df.sortWithinPartitions(PART, *self.spec.sort_keys) if self.spec.sort_keys else df
@@ -166,8 +181,11 @@ class KeyedTable:
         return [F.col(c).isNull() | F.col(c).between(F.lit(stats["__lo_" + c]), F.lit(stats["__hi_" + c]))
                 for c in self.spec.sort_keys if stats["__lo_" + c] is not None]
 
-    def upsert(self, records: DataFrame) -> UpsertResult:
-        """Merge records (spec columns plus fetched_at, request_no, pos) by key, last writer wins."""
+    def upsert(self, records: DataFrame, replace: bool = False) -> UpsertResult:
+        """Merge records (spec columns plus fetched_at, request_no, pos) by key, last writer wins.
+
+        With ``replace``, arriving keys replace stored ones even if those were fetched later.
+        """
         from pyspark.sql import Observation
 
         keys = list(self.spec.keys)
@@ -179,10 +197,11 @@ class KeyedTable:
             F.col("fetched_at").alias(ARRIVAL[0]),
             F.col("request_no").cast("int").alias(ARRIVAL[1]),
             F.col("pos").cast("int").alias(ARRIVAL[2]),
+            self._content().alias(CONTENT),
         ).withColumn("__own_part", self.spec.period()).checkpoint()
         sk = list(self.spec.sort_keys)
-        stats = batch.agg(F.count(F.lit(1)).alias("__n"), *[F.min(c).alias("__lo_" + c) for c in sk],
-                          *[F.max(c).alias("__hi_" + c) for c in sk]).first()
+        stats = batch.agg(F.count(F.lit(1)).alias("__n"), F.collect_set("__own_part").alias("__parts"),
+                          *[F.min(c).alias("__lo_" + c) for c in sk], *[F.max(c).alias("__hi_" + c) for c in sk]).first()
         n_keys = stats["__n"]
         if n_keys == 0:
             return UpsertResult()
@@ -190,62 +209,75 @@ class KeyedTable:
         small = n_keys <= BROADCAST_KEYS
 
         stored = self.read_stored()
-        lookup = stored
-        if self.spec.partition_follows_key:
-            # A key fixes its partition, so only the batch's own partitions can hold it; the
-            # list is bounded by the number of periods and prunes the scan to those folders.
-            own = [r[0] for r in batch.select("__own_part").distinct().collect()]
-            lookup = stored.where(F.col(PART).isin(own))
-        for f in self._key_range(stats):
-            lookup = lookup.where(f)
         bkeys = key_frame(batch, keys)
         bkeys = F.broadcast(bkeys) if small else bkeys
-        matched = (
-            lookup.select(*keys, *ARRIVAL, PART)
-            .join(bkeys, nullsafe_on(keys), "left_semi")
-            .groupBy(*keys)
-            .agg(F.sort_array(F.collect_set(PART)).alias("__s_parts"), F.max(arrival_key()).alias("__s_arr"))
-        )
-        m = matched.select([F.col(k).alias("__k_" + k) for k in keys] + ["__s_parts", "__s_arr"])
+
+        def of_batch(rows: DataFrame) -> DataFrame:
+            for f in [*self._partitions_of(stats["__parts"]), *self._key_range(stats)]:
+                rows = rows.where(f)
+            return rows.join(bkeys, nullsafe_on(keys), "left_semi")
+
+        known = of_batch(stored.select(*keys, *ARRIVAL, PART, CONTENT)).withColumn("__copy", F.lit(1)).unionByName(
+            of_batch(self._refetched().drop(CONTENT)), allowMissingColumns=True)
+        matched = known.groupBy(*keys).agg(
+            F.sort_array(F.collect_set(F.when(F.col("__copy") == 1, F.col(PART)))).alias("__s_parts"),
+            F.max(arrival_key()).alias("__s_arr"),
+            F.when(F.sum("__copy") == 1, F.max(CONTENT)).alias("__s_content"))
+        m = matched.select([F.col(k).alias("__k_" + k) for k in keys] + ["__s_parts", "__s_arr", "__s_content"])
+        later = F.lit(True) if replace else arrival_key() > F.col("__s_arr")
+        same = F.col(CONTENT).eqNullSafe(F.col("__s_content"))
         assigned = (
             batch.join(m, nullsafe_on(keys), "left")
             .withColumn("__new", F.col("__s_arr").isNull())
-            .withColumn("__wins", F.col("__new") | (arrival_key() > F.col("__s_arr")))
-            .withColumn(PART, F.coalesce(F.col("__s_parts")[0], F.col("__own_part")))
+            .withColumn("__wins", F.col("__new") | (later & ~same))
+            .withColumn("__again", ~F.col("__new") & same & (arrival_key() > F.col("__s_arr")))
+            .withColumn(PART, F.coalesce(F.get("__s_parts", F.lit(0)), F.col("__own_part")))
             .checkpoint()
         )
-        # The partition lists are bounded by the number of periods, not by the data. A key may be
-        # stored in several partitions; all of them lose it when it is replaced.
-        per_part = assigned.groupBy(PART).agg(
-            F.count(F.when(F.col("__wins") & F.col("__new"), 1)).alias("ins"),
-            F.count(F.when(F.col("__wins") & ~F.col("__new"), 1)).alias("upd"),
-            F.count(F.when(~F.col("__wins"), 1)).alias("same"),
-        ).collect()
+        # The partition lists are bounded by the number of periods and buckets, not by the data. A
+        # key may be stored in several partitions; all of them lose it when it is replaced.
         holders = F.array_union(F.array(PART), F.coalesce("__s_parts", F.array().cast("array<string>")))
-        touched = [r[0] for r in assigned.where("__wins").select(F.explode(holders)).distinct().collect()]
-        result = UpsertResult(received, n_keys, sum(r["ins"] for r in per_part), sum(r["upd"] for r in per_part),
-                              sum(r["same"] for r in per_part), len(touched))
-        if not touched:
+        total = assigned.agg(
+            F.count_if(F.col("__wins") & F.col("__new")).alias("ins"), F.count_if(F.col("__wins") & ~F.col("__new")).alias("upd"),
+            F.count_if("__again").alias("again"),
+            F.array_distinct(F.flatten(F.collect_set(F.when(F.col("__wins"), holders)))).alias("touched")).first()
+        result = UpsertResult(received, n_keys, total["ins"], total["upd"], n_keys - total["ins"] - total["upd"], len(total["touched"]))
+        if total["again"]:
+            again = assigned.where("__again").select(*keys, *ARRIVAL, PART)
+            self._ordered(again.hint("rebalance", PART)).write.mode("append").partitionBy(PART).parquet(self._refetched_path)
+        if not total["touched"]:
             return result
         winners = assigned.where("__wins")
         wkeys = key_frame(winners, keys)
         wkeys = F.broadcast(wkeys) if small else wkeys
-        kept = stored.where(F.col(PART).isin(touched)).join(wkeys, nullsafe_on(keys), "left_anti")
+        kept = stored.where(F.col(PART).isin(total["touched"])).join(wkeys, nullsafe_on(keys), "left_anti")
         new_rows = winners.select(*[f.name for f in self.stored_schema.fields])
         self._write_partitions(kept.unionByName(new_rows))
         return result
 
+    def _partitions_of(self, parts: list[str]) -> list:
+        """Filters on the partitions that can hold keys of a batch whose own partitions are ``parts``."""
+        if self.spec.partition_follows_key:
+            return [F.col(PART).isin(parts)]
+        if self.spec.buckets:  # the period may have been another one, but the workspace never changes
+            return [F.substring_index(PART, ".", -1).isin(sorted({p.rsplit(".", 1)[-1] for p in parts}))]
+        return []
+
     # ----------------------------------------------------------------- compaction
-    def _file_sizes(self) -> dict[str, list[int]]:
+    def _file_sizes(self, path: str | None = None) -> dict[str, list[int]]:
         """Sizes of the data files of each partition, from a metadata listing."""
         from urllib.parse import unquote
         out: dict[str, list[int]] = {}
-        for f, size in fs.data_files(self.spark, self.path):
+        for f, size in fs.data_files(self.spark, path or self.path):
             seg = [s for s in f.split("/") if s.startswith(PART + "=")]
             key = unquote(seg[-1].split("=", 1)[1]) if seg else ""
             out.setdefault(key, []).append(size)
         return out
 
+    def _fragmented(self, sizes: dict[str, list[int]], min_files: int) -> list[str]:
+        half = self._target_file_bytes() // 2
+        return [p for p, v in sizes.items() if len(v) >= min_files and sum(v) / len(v) < half]
+
     def files_per_partition(self) -> dict[str, int]:
         """Data files of each partition."""
         return {k: len(v) for k, v in self._file_sizes().items()}
@@ -265,19 +297,16 @@ class KeyedTable:
 
         A partition is fragmented when it holds ``min_files`` or more files and their mean size
         is below half the advisory size. Its rows are rebalanced into advisory-size files, so a
-        small partition becomes one file. Returns the file counts before and after.
+        small partition becomes one file. The list of rows that came again unchanged keeps only
+        the last arrival of each key. Returns the table's file counts before and after.
         """
         sizes = self._file_sizes()
-        half = self._target_file_bytes() // 2
-        frag = [p for p, v in sizes.items() if len(v) >= min_files and sum(v) / len(v) < half]
+        frag = self._fragmented(sizes, min_files)
+        if frag:
+            self._write_partitions(self.read_stored().where(F.col(PART).isin(frag)))
+        frag = self._fragmented(self._file_sizes(self._refetched_path), min_files)
         if frag:
-            df = self.read_stored().where(F.col(PART).isin(frag))
-            (
-                self._ordered(df.hint("rebalance", PART))
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy(PART)
-                .parquet(self.path)
-            )
+            again = self._refetched().where(F.col(PART).isin(frag))
+            self._write_partitions(latest_per_key(again, [*self.spec.keys, PART], ARRIVAL), self._refetched_path)
         after = self.files_per_partition()
         return sum(len(v) for v in sizes.values()), sum(after.values())

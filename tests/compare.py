@@ -7,7 +7,7 @@ from collections import Counter
 import duckdb
 
 JSON_COLUMNS = {"record", "_raw_data"}
-TABLES = ("workspaces", "export_loads", "run_pages", "event_pages", "cluster_lookups", "prior_runs")
+TABLES = ("workspaces", "export_loads", "run_pages", "event_pages", "cluster_lookups", "prior_runs", "node_types")
 
 
 def _norm(name, v):

@@ -32,7 +32,7 @@ def test_a_missing_state_ends_a_failure_streak(runs):
 
 def test_a_run_that_ends_before_it_starts_has_no_events(spark, runs):
     table = runs([(1, 100, 50, "FAILED"), (2, 0, 200, "FAILED")])
-    pairs = table.select("job_id", "run_id", "_workspace_url", F.lit("c").alias("cluster_id"))
+    use = table.select("job_id", "run_id", "_workspace_url", F.lit("c").alias("cluster_id"), "start_time", "end_time")
     events = spark.createDataFrame([(START + 70, "NODES_LOST", "c", "{}", "w", "u")], CLUSTER_EVENTS.schema)
-    found = {r.run_id: (r.n_events, r.n_failures) for r in events_during_runs(pairs, table, events).collect()}
+    found = {r.run_id: (r.n_events, r.n_failures) for r in events_during_runs(use, events).collect()}
     assert found == {1: (0, 0), 2: (1, 1)}

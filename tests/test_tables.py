@@ -67,7 +67,7 @@ def test_moved_time_keeps_first_partition(spark, table):
     table.upsert(_rows(spark, [(1, 10, "u", JAN, "a", 1, 0)]))
     table.upsert(_rows(spark, [(1, 10, "u", MAR, "b", 2, 0)]))
     rows = table.read_stored().select("run_name", "start_time", "_part").collect()
-    assert [(r["run_name"], r["start_time"], r["_part"]) for r in rows] == [("b", MAR, "2026-01")]
+    assert [(r["run_name"], r["start_time"], r["_part"].split(".")[0]) for r in rows] == [("b", MAR, "2026-01")]
 
 
 def test_untouched_partitions_keep_their_files(spark, table):
@@ -93,6 +93,10 @@ def test_compaction_keeps_every_row(spark, table):
     assert f1 <= f0 and sorted(map(tuple, table.read().collect())) == before
 
 
+def _files_of(table, month):
+    return [n for part, n in table.files_per_partition().items() if part.startswith(month)]
+
+
 def _append_files(table, df, n):
     """Add ``n`` extra files to the partitions of ``df`` the way an unbalanced writer would."""
     from opslake.specs import PART
@@ -105,9 +109,9 @@ def test_compaction_rewrites_only_fragmented_partitions(spark, table):
     mar = sorted(f for f in table.read_stored().inputFiles() if "_part=2026-03" in f)
     _append_files(table, _rows(spark, [(i, 200 + i, "u", JAN, "j", 1, 0) for i in range(8)]), 4)
     before = sorted(map(tuple, table.read().collect()))
-    assert table.files_per_partition()["2026-01"] == 4
+    assert _files_of(table, "2026-01") == [4]
     table.compact()
-    assert table.files_per_partition()["2026-01"] == 1
+    assert _files_of(table, "2026-01") == [1]
     assert sorted(f for f in table.read_stored().inputFiles() if "_part=2026-03" in f) == mar
     assert sorted(map(tuple, table.read().collect())) == before
 
@@ -152,3 +156,29 @@ def test_a_plain_write_keeps_columns_that_an_earlier_one_added(spark, table):
     again = KeyedTable(spark, table.path, JOB_RUNS)
     again.upsert(_rows(spark, [(1, 10, "u", JAN, "new", 2, 0)]))
     assert sorted((r.run_id, r.run_name, r.run_type) for r in again.read().collect()) == [(10, "new", None), (11, "b", "JOB")]
+
+
+def test_refetching_unchanged_rows_rewrites_no_file(spark, table):
+    """Rows fetched again unchanged leave all files alone, yet an older version still loses to them."""
+    rows = [(i, 10 + i, "u", JAN if i % 2 else MAR, "a", 1, 0) for i in range(6)]
+    table.upsert(_rows(spark, rows))
+    before = sorted(table.read_stored().inputFiles())
+    for second in (9, 11):
+        r = table.upsert(_rows(spark, [(*row[:5], second, 0) for row in rows]))
+        assert (r.inserted, r.updated, r.unchanged) == (0, 0, 6)
+    assert sorted(table.read_stored().inputFiles()) == before
+    late = _rows(spark, [(0, 10, "u", MAR, "older", 5, 0)])
+    assert table.upsert(late).updated == 0
+    table.compact()
+    assert table._refetched().count() == 6
+    assert table.upsert(late).updated == 0
+    assert table.upsert(_rows(spark, [(0, 10, "u", MAR, "newer", 12, 0)])).updated == 1
+    assert table.upsert(late, replace=True).updated == 1
+    assert (0, 10, "older") in _names(table) and len(_names(table)) == 6
+
+
+def test_a_load_leaves_files_of_other_workspaces_alone(spark, table):
+    table.upsert(_rows(spark, [(i, i, f"https://w{i}", JAN, "a", 1, 0) for i in range(8)]))
+    before = set(table.read_stored().inputFiles())
+    table.upsert(_rows(spark, [(3, 3, "https://w3", JAN, "b", 2, 0)]))
+    assert len(before - set(table.read_stored().inputFiles())) == 1 < len(before)
