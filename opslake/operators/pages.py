@@ -46,12 +46,13 @@ def _with_workspace(records: DataFrame, loads: DataFrame) -> DataFrame:
     return records.join(load_workspaces(loads), "load_id", "left")
 
 
-def page_records_v(pages: DataFrame, loads: DataFrame, array_field: str) -> DataFrame:
+def page_records_v(pages: DataFrame, loads: DataFrame, array_field: str, keep: tuple[str, ...] = ()) -> DataFrame:
     """Records of any page table whose bodies hold them in ``array_field``, ready for
-    :func:`opslake.operators.typing.typed_records` with the record type's own spec."""
-    recs = _unnest(pages, array_field, [])
+    :func:`opslake.operators.typing.typed_records` with the record type's own spec.
+    ``keep`` names further page columns to carry along."""
+    recs = _unnest(pages, array_field, list(keep))
     return _with_workspace(recs, loads).select(
-        "load_id", "fetched_at", "request_no", F.col("pos").cast("int").alias("pos"),
+        "load_id", "fetched_at", "request_no", F.col("pos").cast("int").alias("pos"), *keep,
         F.to_json(F.col(REC)).alias("record"), "workspace_name", "workspace_url", REC,
     )
 

@@ -921,12 +921,13 @@ WITH up AS MATERIALIZED (
 ), held AS (
   SELECT DISTINCT l.w, l.c, l.since, l.til, u.job_id, u.run_id, u.w IS NULL AS idle
   FROM live l LEFT JOIN use u ON u.w = l.w AND u.c = l.c AND u.s <= l.since AND l.til <= u.e
-), parts AS (
+), priced AS MATERIALIZED ({_PRICED_CLUSTERS}),
+parts AS (
   SELECT *, (til - since) / count(*) OVER (PARTITION BY w, c, since) AS ms FROM held
 )
 SELECT parts.w AS _workspace_url, CAST(epoch_ms(since // 86400000 * 86400000) AS DATE) AS day, job_id, idle, sum(ms) AS uptime_ms,
        sum(ms / 3600000 * hourly_min) AS cost_min, sum(ms / 3600000 * hourly_max) AS cost_max
-FROM parts LEFT JOIN ({_PRICED_CLUSTERS}) p ON p.w = parts.w AND p.c = parts.c GROUP BY ALL
+FROM parts LEFT JOIN priced p ON p.w = parts.w AND p.c = parts.c GROUP BY ALL
 """
 
 # One stored row of each run key: the least in column order, NULL smallest.
@@ -1083,11 +1084,22 @@ SELECT epoch_ms(CAST(floor("timestamp" / 3600000) AS BIGINT) * 3600000) AS windo
 FROM ({EXPORT_ALL_CLUSTER_EVENTS_SQL}) WHERE "timestamp" IS NOT NULL GROUP BY ALL
 """
 
+# One alert for each run that any record reports as failed, by the first such record to land.
+FAILURE_ALERTS_SQL = f"""
+SELECT t.job_id, t.run_id, t._workspace_url, t.run_name, t.end_time, p.landed_at AS alerted_at
+FROM ({TYPED_RUNS_SQL}) t JOIN run_pages p
+  ON p.load_id = t.load_id AND p.request_no = t.request_no AND p.fetched_at = t.fetched_at AND p.status_code BETWEEN 200 AND 299
+WHERE t._raw_data->>'$.state.result_state' = 'FAILED'
+QUALIFY row_number() OVER (PARTITION BY t.job_id, t.run_id, t._workspace_url
+                           ORDER BY p.landed_at, t.fetched_at, t.request_no, t.pos, t.load_id) = 1
+"""
+
 # The streams end in the same tables as the batch replays of all loads.
 STREAM_ORACLES: dict[str, str] = {
     "stream_job_runs": EXPORT_ALL_JOB_RUNS_SQL,
     "stream_cluster_events": EXPORT_ALL_CLUSTER_EVENTS_SQL,
     "hourly_event_counts_stream": HOURLY_EVENT_COUNTS_SQL,
+    "stream_failure_alerts": FAILURE_ALERTS_SQL,
 }
 
 

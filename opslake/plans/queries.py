@@ -248,9 +248,11 @@ def job_cluster_reuse(spark, d):
 
 
 def job_cluster_components(spark, d):
-    pairs = run_cluster_pairs(spark, d).where(F.col("job_id").isNotNull())
+    pairs = run_cluster_pairs(spark, d).where(F.col("job_id").isNotNull()).select(WS_URL, "job_id", "cluster_id").distinct()
+    fs.checkpoint_root(spark)
+    pairs = pairs.checkpoint()  # read by every round and again for the sizes
     labels = bipartite_components(pairs, [WS_URL], "job_id", "cluster_id")
-    edges = pairs.select(WS_URL, "job_id", "cluster_id").distinct().join(labels, [WS_URL, "job_id"])
+    edges = pairs.join(labels, [WS_URL, "job_id"])
     sizes = edges.groupBy(WS_URL, "component").agg(F.countDistinct("job_id").alias("n_jobs"),
                                                    F.countDistinct("cluster_id").alias("n_clusters"))
     return labels.join(sizes, [WS_URL, "component"]).select(WS_URL, "job_id", "component", "n_jobs", "n_clusters")

@@ -21,6 +21,7 @@ from opslake.specs import JOB_RUNS, WS_URL
 
 KEY = list(JOB_RUNS.keys)
 JOB = [WS_URL, "job_id"]
+GAP_CLASS_MS = 60_000
 
 
 def finished() -> Column:
@@ -224,36 +225,45 @@ def job_start_intervals(runs: DataFrame) -> DataFrame:
     p = with_previous(r, JOB, ["start_time", "run_id"], ["start_time"],
                       bucket=F.date_trunc("month", F.timestamp_millis("start_time")))
     gaps = p.where(F.col("prev_start_time").isNotNull()).withColumn("gap", F.col("start_time") - F.col("prev_start_time"))
-    return gaps.groupBy(*JOB).agg(
-        F.count(F.lit(1)).alias("n_gaps"),
-        F.min("gap").alias("min_gap_ms"),
-        F.max("gap").alias("max_gap_ms"),
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY gap)").cast("long").alias("median_gap_ms"),
-    )
+    # The median comes from counts: first the minute-long class that holds it, then the gap in that
+    # class. Neither window covers more than a job's classes or one class of it.
+    counts = gaps.groupBy(*JOB, F.floor(F.col("gap") / F.lit(GAP_CLASS_MS)).alias("class"), "gap").agg(F.count("*").alias("n"))
+    classes = counts.groupBy(*JOB, "class").agg(F.sum("n").alias("of_class"), F.min("gap").alias("lo"), F.max("gap").alias("hi"))
+    job = Window.partitionBy(*JOB)
+    classes = classes.select(
+        *JOB, "class", F.sum("of_class").over(job).alias("n_gaps"), F.min("lo").over(job).alias("min_gap_ms"),
+        F.max("hi").over(job).alias("max_gap_ms"), "of_class", F.sum("of_class").over(job.orderBy("class")).alias("upto"))
+    middle = F.floor((F.col("n_gaps") + 1) / 2)
+    holding = classes.where((F.col("upto") >= middle) & (F.col("upto") - F.col("of_class") < middle)) \
+        .withColumn("nth", middle - F.col("upto") + F.col("of_class"))
+    upto = F.sum("n").over(Window.partitionBy(*JOB, "class").orderBy("gap"))
+    return counts.withColumn("seen", upto).join(holding, [*JOB, "class"]).where("seen >= nth").groupBy(*JOB).agg(
+        F.first("n_gaps").alias("n_gaps"), F.first("min_gap_ms").alias("min_gap_ms"), F.first("max_gap_ms").alias("max_gap_ms"),
+        F.min("gap").alias("median_gap_ms"))
 
 
 def consecutive_failure_streaks(runs: DataFrame) -> DataFrame:
     """Longest and current streak of consecutive FAILED finished runs per job.
 
-    Streaks are computed per (job, month) as a summary (length, all failed, leading and trailing
-    failures, longest inside) and folded in month order, an associative combine that keeps a hot
+    Streaks are computed per (job, day) as a summary (length, all failed, leading and trailing
+    failures, longest inside) and folded in day order, an associative combine that keeps a hot
     job spread over many tasks.
     """
     r = with_states(runs).where(F.col("job_id").isNotNull() & finished()) \
         .select(*KEY, "start_time", "result_state").distinct() \
         .withColumn("f", F.col("result_state").eqNullSafe("FAILED").cast("int")) \
-        .withColumn("m", F.date_trunc("month", F.timestamp_millis("start_time")))
+        .withColumn("m", utc_day("start_time"))
     w = Window.partitionBy(*JOB, "m").orderBy("start_time", "run_id")
     x = r.withColumn("i", F.row_number().over(w)) \
         .withColumn("nf_before", F.sum(1 - F.col("f")).over(w.rowsBetween(Window.unboundedPreceding, 0)))
     # Failures between the same two successes share nf_before; their count is an island length.
-    isl = x.where(F.col("f") == 1).groupBy(*JOB, "m", "nf_before").agg(
-        F.count(F.lit(1)).alias("len"), F.min("i").alias("first_i"), F.max("i").alias("last_i"))
-    sizes = x.groupBy(*JOB, "m").agg(F.count(F.lit(1)).alias("n"))
-    summ = sizes.join(isl.groupBy(*JOB, "m").agg(
-        F.max("len").alias("longest"),
+    isl = x.groupBy(*JOB, "m", "nf_before").agg(
+        F.count(F.lit(1)).alias("rows"), F.sum("f").alias("len"),
+        F.min(F.when(F.col("f") == 1, F.col("i"))).alias("first_i"), F.max(F.when(F.col("f") == 1, F.col("i"))).alias("last_i"))
+    summ = isl.groupBy(*JOB, "m").agg(
+        F.sum("rows").alias("n"), F.max("len").alias("longest"),
         F.max(F.when(F.col("first_i") == 1, F.col("len"))).alias("prefix"),
-        F.max_by("len", "last_i").alias("tail_len"), F.max("last_i").alias("tail_i")), JOB + ["m"], "left")
+        F.max_by("len", "last_i").alias("tail_len"), F.max("last_i").alias("tail_i"))
     summ = summ.select(
         *JOB, "m", "n",
         F.coalesce("longest", F.lit(0)).alias("longest"),

@@ -12,7 +12,9 @@ from opslake.streaming.pages import (
     RUN_PAGE_SCHEMA,
     StreamResult,
     stream_cluster_events,
+    stream_failure_alerts,
     stream_job_runs,
 )
 
-__all__ = ["EVENT_PAGE_SCHEMA", "RUN_PAGE_SCHEMA", "StreamResult", "stream_cluster_events", "stream_job_runs"]
+__all__ = ["EVENT_PAGE_SCHEMA", "RUN_PAGE_SCHEMA", "StreamResult", "stream_cluster_events", "stream_failure_alerts",
+           "stream_job_runs"]

@@ -18,9 +18,12 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 
 from opslake.functions.epoch import hour_start
 from opslake.operators.clusters import eligible_clusters, gate_events
-from opslake.operators.pages import event_records_v, run_records_v
-from opslake.operators.typing import rejected_records, typed_events, typed_runs
+from opslake.operators.keys import without_keys_of
+from opslake.operators.pages import event_records_v, page_records_v, run_records_v
+from opslake.operators.runjson import result_state, run_json
+from opslake.operators.typing import ORIGIN, rejected_records, typed_events, typed_records, typed_runs
 from opslake.specs import CLUSTER_EVENTS, JOB_RUNS, PART
+from opslake.tables import fs
 from opslake.tables.audit import AuditLog
 from opslake.tables.store import KeyedTable
 
@@ -46,6 +49,13 @@ EVENT_PAGE_SCHEMA = StructType([
 ])
 
 
+ALERTS_SCHEMA = StructType([
+    *[JOB_RUNS.schema[k] for k in (*JOB_RUNS.keys, "run_name", "end_time")],
+    StructField("alerted_at", TimestampType()),
+    StructField("batch_id", LongType()),
+])
+
+
 @dataclass
 class StreamResult:
     batches: list[int] = field(default_factory=list)
@@ -97,13 +107,42 @@ def stream_job_runs(spark: SparkSession, landing: str, loads: DataFrame, table_p
     def apply(batch: DataFrame, batch_id: int) -> None:
         records = run_records_v(batch, loads).checkpoint()
         r = table.upsert(typed_runs(records))
-        audit.append_rows([{"table_name": JOB_RUNS.name, "batch_id": batch_id, "operation": "STREAM_UPSERT",
+        audit.append_batch({"table_name": JOB_RUNS.name, "stream": checkpoint, "batch_id": batch_id, "operation": "STREAM_UPSERT",
                             "received": records.count(), "rejected": rejected_records(records).count(),
-                            "distinct_keys": r.distinct_keys, "inserted": r.inserted, "updated": r.updated}])
+                            "distinct_keys": r.distinct_keys, "inserted": r.inserted, "updated": r.updated})
 
     return _run(_page_stream(spark, landing, RUN_PAGE_SCHEMA, files_per_batch), apply, checkpoint, max_batches)
 
 
+def stream_failure_alerts(spark: SparkSession, landing: str, loads: DataFrame, alerts_path: str, checkpoint: str,
+                          files_per_batch: int = 1, max_batches: int | None = None) -> StreamResult:
+    """Write one alert for each failed run, by the first record that reports the failure to land.
+
+    Each batch looks its failed runs up among the alerts of earlier batches, however old, and
+    writes the rest to a partition of its own. A replayed batch overwrites its partition with the
+    same alerts. Pages must land in the order of ``landed_at``.
+    """
+    keys = list(JOB_RUNS.keys)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        records = typed_records(page_records_v(batch, loads, "runs", ("landed_at",)), keep=[*ORIGIN, "landed_at"])
+        failed = records.where(result_state(run_json()) == "FAILED")
+        first = failed.groupBy(*keys).agg(F.min_by(
+            F.struct("run_name", "end_time", F.col("landed_at").alias("alerted_at")),
+            F.struct("landed_at", "fetched_at", "request_no", "pos", "load_id")).alias("a")).select(*keys, "a.*")
+        if fs.exists(spark, alerts_path):
+            earlier = spark.read.schema(ALERTS_SCHEMA).parquet(alerts_path).where(F.col("batch_id") < batch_id)
+            first = without_keys_of(first, earlier, keys)
+        first.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite") \
+            .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(alerts_path)
+
+    return _run(_page_stream(spark, landing, RUN_PAGE_SCHEMA, files_per_batch), apply, checkpoint, max_batches)
+
+
+def read_alerts(spark: SparkSession, alerts_path: str) -> DataFrame:
+    return spark.read.schema(ALERTS_SCHEMA).parquet(alerts_path).drop("batch_id")
+
+
 def stream_cluster_events(spark: SparkSession, landing: str, loads: DataFrame, lookups: DataFrame,
                           table_path: str, checkpoint: str, audit_path: str, files_per_batch: int = 1,
                           hourly_path: str | None = None, max_batches: int | None = None) -> StreamResult:
@@ -125,9 +164,9 @@ def stream_cluster_events(spark: SparkSession, landing: str, loads: DataFrame, l
             days = [x[0] for x in admitted.where(F.col("timestamp").isNotNull())
                     .select(CLUSTER_EVENTS.period()).distinct().collect()]
             recount_hours(spark, table, hourly_path, days)
-        audit.append_rows([{"table_name": CLUSTER_EVENTS.name, "batch_id": batch_id, "operation": "STREAM_UPSERT",
-                            "received": r.received, "distinct_keys": r.distinct_keys,
-                            "inserted": r.inserted, "updated": r.updated}])
+        audit.append_batch({"table_name": CLUSTER_EVENTS.name, "stream": checkpoint, "batch_id": batch_id,
+                            "operation": "STREAM_UPSERT", "received": r.received, "distinct_keys": r.distinct_keys,
+                            "inserted": r.inserted, "updated": r.updated})
 
     return _run(_page_stream(spark, landing, EVENT_PAGE_SCHEMA, files_per_batch), apply, checkpoint, max_batches)
 

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from opslake.tables import fs
+
 AUDIT_SCHEMA = StructType([
     StructField("table_name", StringType()),
     StructField("load_id", StringType()),
@@ -25,6 +27,7 @@ AUDIT_SCHEMA = StructType([
     StructField("files_before", LongType()),
     StructField("files_after", LongType()),
     StructField("finished_at_ms", LongType()),
+    StructField("stream", StringType()),
 ])
 
 
@@ -41,6 +44,17 @@ class AuditLog:
         if data:
             self.spark.createDataFrame(data, AUDIT_SCHEMA).coalesce(1).write.mode("append").parquet(self.path)
 
+    def append_batch(self, row: dict) -> None:
+        """Append the row of a micro-batch, unless the batch had one before it was replayed.
+
+        ``stream`` (the query's checkpoint) and ``batch_id`` name the batch.
+        """
+        if fs.exists(self.spark, self.path):
+            same = (F.col("stream") == row["stream"]) & (F.col("batch_id") == row["batch_id"])
+            if self.read().where(same).limit(1).count():
+                return
+        self.append_rows([row])
+
     def append_frame(self, df: DataFrame) -> None:
         """Append audit rows computed by Spark (for example one per replayed load)."""
         out = df
