@@ -1045,7 +1045,6 @@ ORACLES: dict[str, str] = {
     "export_job_runs": EXPORT_JOB_RUNS_SQL,
     "runs_table_as_of": RUNS_TABLE_AS_OF_SQL,
     "widen_runs_schema": WIDEN_RUNS_SCHEMA_SQL,
-    "compact_runs_table": COMPACT_RUNS_TABLE_SQL,
     "latest_run_versions": LATEST_RUN_VERSIONS_SQL,
     "event_records": EVENT_RECORDS_SQL,
     "typed_events": TYPED_EVENTS_SQL,
@@ -1094,8 +1093,9 @@ QUALIFY row_number() OVER (PARTITION BY t.job_id, t.run_id, t._workspace_url
                            ORDER BY p.landed_at, t.fetched_at, t.request_no, t.pos, t.load_id) = 1
 """
 
-# The streams end in the same tables as the batch replays of all loads.
-STREAM_ORACLES: dict[str, str] = {
+# Compaction keeps every row; the streams end in the same tables as the batch replays of all loads.
+STORED_ORACLES: dict[str, str] = {
+    "compact_runs_table": COMPACT_RUNS_TABLE_SQL,
     "stream_job_runs": EXPORT_ALL_JOB_RUNS_SQL,
     "stream_cluster_events": EXPORT_ALL_CLUSTER_EVENTS_SQL,
     "hourly_event_counts_stream": HOURLY_EVENT_COUNTS_SQL,
@@ -1104,4 +1104,4 @@ STREAM_ORACLES: dict[str, str] = {
 
 
 def oracle_sql() -> dict[str, str]:
-    return {**ORACLES, **STREAM_ORACLES}
+    return {**ORACLES, **STORED_ORACLES}

@@ -28,7 +28,7 @@ from opslake.plans import replay as R
 from opslake.plans import runs as RU
 from opslake.plans import triage as TR
 from opslake.plans.exports import ExportPaths, earliest_load, export_cluster_events as _export_events
-from opslake.plans.exports import export_job_runs as _export_runs, compact_table
+from opslake.plans.exports import export_job_runs as _export_runs
 from opslake.sources.landed import LandedTables
 from opslake.specs import CLUSTER_EVENTS, JOB_RUNS, WS_URL
 from opslake.tables import fs
@@ -180,14 +180,6 @@ def export_all_cluster_events(spark, d):
     return _export_events(spark, _paths(spark, "cluster_events"), t.event_pages, t.loads, t.cluster_lookups).read()
 
 
-def compact_runs_table(spark, d):
-    t = _t(spark, d)
-    paths = _paths(spark, "job_runs")
-    table = KeyedTable(spark, paths.table, JOB_RUNS)
-    table.create_if_absent(t.prior_runs)
-    return compact_table(spark, paths, JOB_RUNS).read()
-
-
 def runs_table_count(spark, d):
     return _runs(spark, d).agg(F.count(F.lit(1)).alias("row_count"))
 
