@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from opslake.functions.epoch import DAY_MS, HOUR_MS, epoch_ms, utc_day
 from opslake.functions.hosts import workspace_url
-from opslake.operators.pages import REC, event_records_v, run_records_v, usable
+from opslake.operators.pages import event_records_v, run_records_v, usable
 from opslake.specs import JOB_RUNS
 
 
