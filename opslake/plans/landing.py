@@ -87,5 +87,5 @@ def usable_event_pages(event_pages: DataFrame) -> DataFrame:
 
 __all__ = [
     "page_fetch_stats", "landing_lag", "out_of_window_records", "undeclared_run_fields",
-    "workspace_url_variants", "repeated_key_rows", "usable_event_pages", "REC",
+    "workspace_url_variants", "repeated_key_rows", "usable_event_pages",
 ]
