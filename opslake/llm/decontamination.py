@@ -19,8 +19,8 @@ from pyspark.sql.pandas.types import to_arrow_type
 
 from opslake.llm.text import mixed, plain_words, text_bytes, word_hashes
 
-#: With these, any twelve words in common of which two were changed give a hit.
-MASKS = ((0, 1, 4, 5, 7), (0, 2, 4, 5, 6), (0, 1, 2, 5, 8), (0, 1, 3, 5, 7))
+#: With these, any stretch with ten equal words and four fifths of its words equal gives a hit.
+MASKS = ((0, 1, 4, 5, 7), (0, 2, 4, 5, 6), (0, 1, 2, 5, 8), (0, 1, 3, 5, 7), (0, 1, 2, 6, 8))
 SPAN = 9
 #: A benchmark beyond so many words is searched for in several passes over the documents.
 WORDS_AT_ONCE = 4_000_000
@@ -67,12 +67,21 @@ class BenchmarkIndex:
         return np.concatenate(found)
 
 
-def _best_overlap(same: np.ndarray) -> tuple[int, int]:
-    """(start, end) of the stretch with the most equal words, where a changed one costs two."""
-    sums = np.r_[0, np.cumsum(np.where(same, 1, -2))]
-    low = np.minimum.accumulate(sums)
-    end = int(np.argmax(sums - low))
-    return int(np.argmin(sums[: end + 1])), end
+def longest_overlap(same: np.ndarray, least_equal: int, least_share: float) -> tuple[int, int, int] | None:
+    """(start, end, equal words) of the longest stretch with so many equal words and such a share of them."""
+    places = np.flatnonzero(same)
+    if len(places) < least_equal:
+        return None
+    # From place i to place j the share is reached if surplus[i] is at most surplus[j] + 1 - least_share.
+    surplus = np.arange(len(places)) - least_share * places
+    lowest = np.minimum.accumulate(surplus)
+    first = np.searchsorted(-lowest, -(surplus + 1 - least_share + 1e-6))
+    equal = np.arange(1, len(places) + 1) - first
+    sizes = np.where(equal >= least_equal, places + 1 - places[first], 0)
+    last = int(np.argmax(sizes))
+    if not sizes[last]:
+        return None
+    return int(places[first[last]]), int(places[last]) + 1, int(equal[last])
 
 
 def _slices(benchmark: DataFrame, words_at_once: int) -> Iterator[tuple[list, list[bytes], list[int]]]:
@@ -131,10 +140,10 @@ def _overlaps(
             start, end = int(index.starts[i]), int(index.starts[i + 1]) - SPAN
             low, high = max(start, int(at[t]) + shift), min(end, int(at[t + 1]) - SPAN + shift)
             same = own[low - shift : high - shift] == index.words[low:high]
-            a, b = _best_overlap(same)
-            equal = int(same[a:b].sum())
-            if equal >= min(least_equal, end - start) and equal >= least_share * (b - a) and equal > best.get((t, i), (0,))[-1]:
-                best[t, i] = (low - shift + a - int(at[t]), low - start + a, b - a, equal)
+            if found := longest_overlap(same, max(1, min(least_equal, end - start)), least_share):
+                a, b, equal = found
+                if (b - a, equal) > best.get((t, i), (0, 0))[-2:]:
+                    best[t, i] = (low - shift + a - int(at[t]), low - start + a, b - a, equal)
         yield from ((*k, *v) for k, v in best.items())
 
     def per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -2,7 +2,9 @@
 
 import random
 
-from opslake.llm.decontamination import benchmark_overlaps, without_benchmark
+import numpy as np
+
+from opslake.llm.decontamination import benchmark_overlaps, longest_overlap, without_benchmark
 
 
 def planted():
@@ -42,3 +44,25 @@ def test_odd_rows(spark, documents, odd_rows):
     assert {r.doc_id for r in benchmark_overlaps(documents(odd_rows), benchmark).collect()} == {8}
     assert without_benchmark(documents(odd_rows), benchmark.where("false")).count() == len(odd_rows)
     assert benchmark_overlaps(documents(odd_rows).where("false"), benchmark).collect() == []
+
+
+def test_runs_apart_by_changed_words(spark, documents):
+    """Verbatim runs (+) with changed words (-) between them; each has a stretch that is equal enough."""
+    cases = ["+" * 10 + "----" + "+" * 10 + "----" + "+" * 10, ("+" * 50 + "-" * 24) * 3 + "+" * 50, "++++++---++++++", "+" * 9 + "---" + "+" * 3]
+    items = [(k, " ".join(f"i{k}w{n}" for n in range(len(case)))) for k, case in enumerate(cases)]
+    docs = [(k, " ".join(w if c == "+" else "changed" for w, c in zip(text.split(), cases[k]))) for k, text in items]
+    found = benchmark_overlaps(documents(docs), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id, r.n_words, r.n_equal) for r in found.collect()} == {(0, 0, 24, 20), (1, 1, 124, 100), (2, 2, 15, 12), (3, 3, 15, 12)}
+
+
+def test_longest_overlap_equals_trying_every_stretch():
+    dice = random.Random(5)
+    for _ in range(400):
+        same = np.array([dice.random() < 0.75 for _ in range(dice.randrange(50))], bool)
+        sizes = [
+            b - a for a in range(len(same)) for b in range(a + 1, len(same) + 1)
+            if same[a] and same[b - 1] and same[a:b].sum() >= max(10, 0.8 * (b - a))
+        ]
+        found = longest_overlap(same, 10, 0.8)
+        assert (found[1] - found[0] if found else 0) == max(sizes, default=0)
+        assert not found or same[found[0] : found[1]].sum() == found[2]
