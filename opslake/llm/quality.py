@@ -1,12 +1,14 @@
 """Quality rules that clean a document line by line and then judge what is left of it.
 
-A line fails if it is navigation (short entries parted by bars), mostly symbols, shouting, one
-word over and over, or a copy of an earlier line. A document that loses too large a share of its
-words with such lines is rejected.
+A line fails if it is navigation (short entries side by side), boilerplate (notices on cookies,
+copyright, terms or sign-up), mostly symbols, shouting, one word over and over, no finished
+sentence, or a copy of an earlier line. A document that loses too large a share of its words with
+such lines is rejected.
 """
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -21,6 +23,19 @@ _MARKS = bytes(b for b in range(0x21, 0x7F) if not chr(b).isalnum())
 #: UTF-8 bytes that don't begin a character.
 _CONTINUATION = bytes(range(0x80, 0xC0))
 WINDOW = 5
+#: What a sentence ends with, closing quotes and brackets included.
+SENTENCE_ENDS = tuple(c.encode() for c in ".!?…。！？؟۔।\"”»)")
+#: What parts the entries of a menu; marks that prose has inside words count only between spaces.
+_PARTS = re.compile(r"[\t|]|»|›|·|•|→| {3}|\s(?:[->/~\\*:]+|–|—)(?=\s)".encode())
+#: Phrases of page notices, in the languages of the corpus.
+BOILERPLATE = re.compile("|".join((
+    "(?:use|uses|using|accept|accept all|manage) (?:of )?cookies", "cookie (?:policy|settings|preferences|notice)", "all rights reserved",
+    r"copyright (?:©|\(c\)|[12][0-9]{3})", "© ?[12][0-9]{3}", "terms (?:of (?:use|service)|and conditions|& conditions)", "privacy (?:policy|notice)",
+    "sign up (?:for|to|now|today|here)", "subscribe (?:to|now|today)", "(?:our|free|weekly) newsletter", "enable javascript", "create an account",
+    "(?:utilise|utilisons|accepter|acceptez) (?:des |les )?cookies", "tous droits réservés", "conditions (?:générales|d'utilisation)", "politique de confidentialité", "inscrivez-vous",
+    "(?:verwendet|verwenden|nutzt|nutzen|akzeptieren) cookies", "cookies (?:akzeptieren|zulassen)", "alle rechte vorbehalten", "nutzungsbedingungen", "datenschutzerklärung", "newsletter (?:abonnieren|anmelden)",
+    "(?:utiliza|utilizamos|usamos|aceptar) (?:las )?cookies", "todos los derechos reservados", "(?:términos|condiciones) de uso", "política de (?:privacidad|cookies)", "suscríbete",
+)))
 
 
 @dataclass(frozen=True)
@@ -30,6 +45,14 @@ class QualityRules:
     min_words: int = 10
     max_repeated: float = 0.2
     navigation_bars: float = 0.2
+    #: A menu has three entries or more, none with more words than this.
+    entry_words: int = 3
+    #: A line is a notice if it has a phrase of one for every so many words; longer ones only mention it.
+    notice_words: int = 25
+    #: Share of a line that may follow its last finished sentence.
+    unfinished: float = 0.5
+    #: Lines of so many words may be wrapped text, of which the sentence goes on in the next line.
+    wrapped_words: int = 8
     symbol_words: float = 0.5
     shouted_words: float = 0.7
     same_word: float = 0.5
@@ -39,16 +62,36 @@ class QualityRules:
     max_lost: float = 0.5
 
 
-def line_failure(line: bytes, words: list[bytes], rules: QualityRules) -> str | None:
-    """The rule that a line breaks, if any; ``words`` are the line's, one at least."""
+def _is_menu(line: bytes, most: int) -> bool:
+    entries = [len(e.split()) for e in _PARTS.split(line)]
+    return sum(map(bool, entries)) >= 3 and max(entries) <= most
+
+
+def _is_unfinished(words: list[bytes], following: bytes, rules: QualityRules) -> bool:
+    n = len(words)
+    tail = next((i for i, w in enumerate(reversed(words)) if w.endswith(SENTENCE_ENDS)), n)
+    if tail <= rules.unfinished * n:
+        return False
+    goes_on = following.strip() and (n >= rules.wrapped_words or n >= rules.min_line_words and following.decode(errors="replace").lstrip()[:1].islower())
+    return not goes_on
+
+
+def line_failure(line: bytes, words: list[bytes], rules: QualityRules, following: bytes = b"") -> str | None:
+    """The rule that a line breaks, if any; ``words`` are the line's, one at least, ``following`` is the next line."""
     n = len(words)
-    if words.count(b"|") >= max(2, rules.navigation_bars * n):
+    if words.count(b"|") >= max(2, rules.navigation_bars * n) or _is_menu(line, rules.entry_words):
         return "navigation"
+    text = line.decode(errors="replace")
+    notices = len(BOILERPLATE.findall(text.lower()))
+    if notices and n <= rules.notice_words * notices:
+        return "boilerplate"
+    if _is_unfinished(words, following, rules):
+        return "unfinished"
     if n < rules.min_line_words:
         return None
     if sum(len(w.rstrip(_MARKS)) + 2 < len(w) or not w.strip(_MARKS) for w in words) >= rules.symbol_words * n:
         return "symbols"
-    if sum(w.isupper() and w.endswith(b"!") for w in words) >= rules.shouted_words * n:
+    if sum(w.isupper() for w in text.split()) >= rules.shouted_words * n:
         return "shouting"
     if Counter(words).most_common(1)[0][1] > max(3, rules.same_word * n):
         return "one word"
@@ -76,12 +119,13 @@ def judged(text: bytes | None, rules: QualityRules) -> dict:
     """Counts, verdict and cleaned text of one document."""
     words = spaced_words(text)
     seen, kept, lost, copies = set(), [], 0, 0
-    for line in text.split(b"\n") if text else []:
+    lines = text.split(b"\n") if text else []
+    for line, following in zip(lines, [*lines[1:], b""]):
         own = line.split()
         if own and line in seen:
             copies += 1
             lost += len(own)
-        elif own and line_failure(line, own, rules):
+        elif own and line_failure(line, own, rules, following):
             lost += len(own)
         else:
             kept.append(line)
