@@ -226,10 +226,15 @@ def _fitted(counts: np.ndarray, toxic: np.ndarray, steps: int = 40, ridge: float
 
 
 def fit_toxicity(texts: list[bytes], toxic: list[int]) -> ToxicityModel:
-    """Learn lexicon, stem weights and slopes from labelled texts."""
+    """Learn lexicon, stem weights and slopes from labelled texts.
+
+    If no stem tells toxic texts from clean ones, as without texts, every text scores almost 0.
+    """
     labels = np.array(toxic, np.int64)
     stems = _lexicon(texts, labels)
-    model = ToxicityModel(stems, np.zeros((2, len(stems))), np.zeros(FEATURES), np.ones(FEATURES), np.zeros(FEATURES + 1))
+    model = ToxicityModel(stems, np.zeros((2, len(stems))), np.zeros(FEATURES), np.ones(FEATURES), np.r_[np.zeros(FEATURES), -30.0])
+    if not stems:
+        return model
     seen = np.zeros((2, 2, len(stems)))  # by label, edits and stem
     n_words = np.full(2, 1.0)
     for text, label in zip(texts, labels):
@@ -250,16 +255,22 @@ def fit_toxicity(texts: list[bytes], toxic: list[int]) -> ToxicityModel:
 def learn_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> ToxicityModel:
     """A model from the labelled documents: ``docs`` (doc_id, text), ``labels`` (doc_id, toxic).
 
-    At most ``sample`` of them are taken, those with the least hashes of doc_id, and no more than
-    ``SAMPLE_BYTES`` of text. Documents without text or label teach nothing.
+    At most ``sample`` of them are taken, those with the least hashes of doc_id, and of these, in
+    that order, each whose text still fits into ``SAMPLE_BYTES``. Documents without text or label
+    teach nothing.
     """
     known = labels.where("toxic in (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
-    known = known.orderBy(F.xxhash64("doc_id")).limit(sample)
-    texts, toxic, size = [], [], 0
-    for row in docs.where("text is not null").select("doc_id", "text").join(F.broadcast(known), "doc_id").select("text", "toxic").toLocalIterator(prefetchPartitions=True):
-        size += len(row.text)
-        if size > SAMPLE_BYTES:
-            break
+    known = known.orderBy(F.xxhash64("doc_id")).limit(sample).distinct()
+    with_text = docs.where("text is not null").select("doc_id", "text")
+    sizes = with_text.join(F.broadcast(known), "doc_id").groupBy("doc_id", "toxic").agg(F.sum(F.octet_length("text")).alias("size"))
+    chosen, left = [], SAMPLE_BYTES
+    for row in sizes.orderBy(F.xxhash64("doc_id"), "toxic").collect():
+        if row.size <= left:
+            chosen.append((row.doc_id, row.toxic))
+            left -= row.size
+    taken = F.broadcast(docs.sparkSession.createDataFrame(chosen, known.schema))
+    texts, toxic = [], []
+    for row in with_text.join(taken, "doc_id").select("text", "toxic").toLocalIterator(prefetchPartitions=True):
         texts.append(row.text.encode())
         toxic.append(row.toxic)
     return fit_toxicity(texts, toxic)

@@ -6,6 +6,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
+from opslake.llm import toxicity
 from opslake.llm.toxicity import StemAutomaton, learn_toxicity, toxicity_scores
 
 
@@ -51,3 +52,22 @@ def test_misspelled_and_quoted_terms_and_odd_rows(spark, documents, odd_rows):
     scores = {r.doc_id: r.score for r in toxicity_scores(documents(new + odd_rows), model).collect()}
     assert scores[1000] > 0.5 > scores[1001]
     assert all(0 <= s <= 1 for s in scores.values()) and scores[0] == scores[1] == scores[2]
+
+
+def test_sample_is_spread_over_all_rows_and_skips_long_texts(spark, monkeypatch):
+    """Made-up labelled texts; the last rows have an insult of their own, and the first text is too long."""
+    rows = [(i, f"you {('moron' if i < 200 else 'cretin') if i % 2 else 'friend'} of the house {i}") for i in range(400)]
+    docs = spark.createDataFrame([(-1, "long " * 10_000), *rows], "doc_id long, text string").coalesce(1)
+    labels = spark.createDataFrame([(-1, 0), *((i, i % 2) for i, _ in rows)], "doc_id long, toxic int")
+    monkeypatch.setattr(toxicity, "SAMPLE_BYTES", 6000)
+    model = learn_toxicity(docs, labels)
+    new = spark.createDataFrame([(0, "you moron of the house"), (1, "you cretin of the house"), (2, "you friend of the house")], "doc_id long, text string")
+    scores = {r.doc_id: r.score for r in toxicity_scores(new, model).collect()}
+    assert min(scores[0], scores[1]) > 0.5 > scores[2]
+
+
+def test_nothing_learned_scores_low(spark, documents, odd_rows):
+    docs = documents(odd_rows)
+    for labels in ([], [(3, 1)], [(3, 0)], [(3, None)]):
+        model = learn_toxicity(docs, spark.createDataFrame(labels, "doc_id long, toxic int"))
+        assert all(0 <= r.score < 0.01 for r in toxicity_scores(docs, model).collect())
