@@ -36,6 +36,10 @@ HELD_WORDS = 500_000
 FEATURES = 6
 
 _LETTERS = re.compile(r"[^\W_]+")
+#: Letters of scripts that put no spaces between words: Thai to Burmese, Khmer, Japanese and Chinese.
+_UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff]")
+#: As many letters as a match can take.
+_REACH = STEM_LETTERS[-1] + 1
 _QUOTES = frozenset("\"“”„«»")
 _REPORTING = frozenset(
     "said says say wrote writes quote quoted quotes called calling word term slur insult "
@@ -111,6 +115,11 @@ class StemAutomaton:
         return best
 
 
+def _word_starts(run: str) -> list[str]:
+    """A run of letters from each place where a word may begin: its start, or any letter in scripts without spaces."""
+    return [run[i : i + _REACH] for i in range(len(run))] if _UNSPACED.search(run) else [run]
+
+
 def _quoted(words: list[str], at: int) -> bool:
     """Whether the words around a match quote it."""
     around = words[max(0, at - CONTEXT_WORDS) : at + CONTEXT_WORDS + 1]
@@ -140,16 +149,28 @@ class ToxicityModel:
         self.__post_init__()
 
     def matches(self, words: list[str]) -> list[tuple[int, int, int]]:
-        """(position, edits, stem) of every word that begins with a stem."""
+        """(position, edits, stem) of every stem that begins a run of letters in a word.
+
+        Runs parted by symbols are also read as one, so a term with a symbol inside is found.
+        """
         if len(self.held) > HELD_WORDS:
             self.held = {}
         held = self.held
         for word in set(words).difference(held):
-            found = (9, -1)
-            if m := _LETTERS.search(word):
-                found = self.automaton.match(m[0])
-            held[word] = found if found[1] >= 0 else None
-        return [(i, *m) for i, m in enumerate(map(held.__getitem__, words)) if m]
+            held[word] = self._matches_in(word)
+        return [(i, *m) for i, found in enumerate(map(held.__getitem__, words)) if found for m in found]
+
+    def _matches_in(self, word: str) -> list[tuple[int, int]] | None:
+        """(edits, stem) of all matches in a word."""
+        runs, match = _LETTERS.findall(word), self.automaton.match
+        found = [m for run in runs for start in _word_starts(run) if (m := match(start))[1] >= 0]
+        if len(runs) > 1:
+            letters, at, plain = "".join(runs), 0, {stem for _, stem in found}
+            for run in runs[:-1]:
+                if len(run) < _REACH and match(run)[1] < 0 and (m := match(letters[at : at + _REACH]))[1] >= 0 and m[1] not in plain:
+                    found.append(m)
+                at += len(run)
+        return found or None
 
     def counts(self, text: bytes | None) -> list[float]:
         """What the logistic model sees of a text."""
@@ -177,10 +198,12 @@ class ToxicityModel:
 def _stem_counts(text: bytes, among: Counter | None = None) -> Counter:
     """How many words of a text begin with each stem, or with each of ``among``."""
     found: Counter = Counter()
-    for word, n in Counter(_LETTERS.findall(text.decode().lower())).items():
-        for letters in STEM_LETTERS:
-            if len(word) >= letters and (among is None or word[:letters] in among):
-                found[word[:letters]] += n
+    for run, n in Counter(_LETTERS.findall(text.decode().lower())).items():
+        for word in _word_starts(run):
+            # Two letters make a word in scripts without spaces.
+            for letters in STEM_LETTERS if word is run else range(2, STEM_LETTERS.stop):
+                if len(word) >= letters and (among is None or word[:letters] in among):
+                    found[word[:letters]] += n
     return found
 
 

@@ -71,3 +71,23 @@ def test_nothing_learned_scores_low(spark, documents, odd_rows):
     for labels in ([], [(3, 1)], [(3, 0)], [(3, None)]):
         model = learn_toxicity(docs, spark.createDataFrame(labels, "doc_id long, toxic int"))
         assert all(0 <= r.score < 0.01 for r in toxicity_scores(docs, model).collect())
+
+
+def test_terms_inside_words(spark, documents):
+    """Made-up labelled texts with one insult, which new texts hold after or around symbols."""
+    rows = [(i, f"you {'moron' if i % 2 else 'friend'} of the house {i}") for i in range(200)]
+    labels = spark.createDataFrame([(i, i % 2) for i, _ in rows], "doc_id long, toxic int")
+    model = learn_toxicity(documents(rows), labels)
+    new = ["you l'moron of the house", "you/moron of the house", "hey,moron of the house", "you m*ron of the house", "hey,mor-on of the house"]
+    scores = {r.doc_id: r.score for r in toxicity_scores(documents([*enumerate(new), (99, "you/friend of the house")]), model).collect()}
+    assert min(scores[i] for i in range(len(new))) > 0.5 > scores[99]
+
+
+def test_text_without_spaces(spark, documents):
+    """Made-up Chinese texts of random letters, half of them with one insult somewhere inside."""
+    dice = random.Random(4)
+    plain = lambda: "".join(dice.choice("天气很好我们去公园吃饭看书明白") for _ in range(12))
+    rows = [(i, plain() + ("笨蛋" if i % 2 else "") + plain()) for i in range(300)]
+    labels = spark.createDataFrame([(i, i % 2) for i in range(200)], "doc_id long, toxic int")
+    scores = {r.doc_id: r.score for r in toxicity_scores(documents(rows), learn_toxicity(documents(rows), labels)).collect()}
+    assert all((scores[i] > 0.5) == bool(i % 2) for i in range(200, 300))
