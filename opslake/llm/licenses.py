@@ -134,18 +134,26 @@ class LicenseAutomaton:
         return places, matches
 
     def spans(self, matches: list[tuple[int, int, int, int]], gap: int) -> list[tuple[int, int, int, int]]:
-        """(start, end, template, covered words): matches chained where both sides go on within ``gap``."""
-        open_: dict[int, list[int]] = {}
+        """(start, end, template, covered words): matches chained where both sides go on within ``gap``.
+
+        Matches may overlap in the text or the template, as where words were put in before one that
+        the template has at that place too; such words count once.
+        """
+        open_: dict[int, list[list[int]]] = {}
         closed = []
         for start, end, template, at in sorted(matches):
-            chain = open_.get(template)
-            if chain and 0 <= start - chain[1] <= gap and 0 <= at - (end - start) - chain[3] <= gap:
-                chain[1], chain[2], chain[3] = end, chain[2] + end - start, at
+            first = at - (end - start)
+            chains = open_.setdefault(template, [])
+            closed += [(c[0], c[1], template, c[2]) for c in chains if start - c[1] > gap]
+            chains[:] = [c for c in chains if start - c[1] <= gap]
+            fitting = [c for c in chains if end > c[1] and at > c[3] and first > c[4] and first - c[3] <= gap]
+            if fitting:
+                chain = max(fitting, key=lambda c: c[2])
+                new = end - start - max(0, chain[1] - start, chain[3] - first)
+                chain[1:] = end, chain[2] + max(0, new), at, first
             else:
-                if chain:
-                    closed.append((chain[0], chain[1], template, chain[2]))
-                open_[template] = [start, end, end - start, at]
-        return closed + [(c[0], c[1], t, c[2]) for t, c in open_.items()]
+                chains.append([start, end, end - start, at, first])
+        return closed + [(c[0], c[1], t, c[2]) for t, chains in open_.items() for c in chains]
 
 
 def license_scan(
