@@ -15,6 +15,7 @@ from opslake.llm.sharding import write_shards
 from opslake.llm.simhash import near_duplicate_groups
 from opslake.llm.substrings import without_repeated_passages
 from opslake.llm.token_counts import token_counts
+from opslake.llm.token_ids import read_token_ids, write_token_ids
 from opslake.llm.toxicity import learn_toxicity, toxicity_scores
 from opslake.tables.fs import scratch_dir
 
@@ -22,7 +23,9 @@ SHINGLE_WORDS, MAX_BITS = 3, 2
 SHARDS = 40
 SOURCE_WEIGHTS, MIX_BUDGET, MOST_REPEATS = (3.0, 1.0, 2.0), 1.5, 2.0
 TOXIC_FROM = 0.3
+TOKENIZER = "word_bpe_49k.json"
 TOKEN_LIMIT = 2048
+END_ID = 2
 REPEATED_WORDS = 35
 
 
@@ -81,7 +84,7 @@ def quality(spark: SparkSession, folder: str) -> DataFrame:
 
 def tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's number of tokens, and whether it exceeds a context window."""
-    file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    file = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
     return token_counts(_table(spark, folder, "documents"), file).withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
 
 
@@ -94,3 +97,11 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without passages that stand elsewhere too."""
     left = without_repeated_passages(_table(spark, folder, "documents"), REPEATED_WORDS)
     return left.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept_text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's place in the token files, with a checksum of its ids as the files give them."""
+    path = scratch_dir(spark, "token-ids")
+    write_token_ids(_table(spark, folder, "documents"), path, os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER), END_ID)
+    ids = read_token_ids(spark, path)
+    return ids.select("doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
