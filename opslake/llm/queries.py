@@ -13,6 +13,7 @@ from opslake.llm.mixing import mixing_plan
 from opslake.llm.quality import quality_report
 from opslake.llm.sharding import write_shards
 from opslake.llm.simhash import near_duplicate_groups
+from opslake.llm.source_audit import source_divergence
 from opslake.llm.substrings import without_repeated_passages
 from opslake.llm.token_counts import token_counts
 from opslake.llm.token_ids import read_token_ids, write_token_ids
@@ -105,3 +106,8 @@ def token_files(spark: SparkSession, folder: str) -> DataFrame:
     write_token_ids(_table(spark, folder, "documents"), path, os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER), END_ID)
     ids = read_token_ids(spark, path)
     return ids.select("doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def source_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the words of each source are from those of the other sources of its language."""
+    return source_divergence(_table(spark, folder, "documents"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -72,6 +73,36 @@ def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     return mixed((sums[width:] - sums[:-width]) * back)
 
 
+@dataclass
+class CodedWords:
+    """Words of several texts as numbers into a list of the distinct ones."""
+
+    distinct: pa.Array  # large strings
+    codes: np.ndarray
+    ends: np.ndarray  # of each text's words in ``codes``
+
+    @classmethod
+    def of(cls, texts: pa.Array, table: bytes | None = None) -> CodedWords:
+        """Words between ASCII white space, after each byte was replaced by ``table``."""
+        texts = pc.fill_null(texts.cast(pa.large_string()), "")
+        if table:
+            bounds = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
+            data = (texts.buffers()[2] or pa.py_buffer(b"")).slice(bounds[0], bounds[-1] - bounds[0]).to_pybytes().translate(table)
+            texts = pa.LargeStringArray.from_buffers(len(texts), pa.py_buffer(bounds - bounds[0]), pa.py_buffer(data))
+        split = pc.ascii_split_whitespace(texts)
+        coded = split.flatten().dictionary_encode()
+        codes, sizes = coded.indices.to_numpy(), pc.list_value_length(split).to_numpy(zero_copy_only=False)
+        ends = np.cumsum(sizes, dtype=np.int64)
+        if len(blank := np.flatnonzero(pc.binary_length(coded.dictionary).to_numpy() == 0)):  # white space at a text's start or end
+            word = codes != blank[0]
+            codes, ends = codes[word], np.r_[0, np.cumsum(word)][ends]
+        return cls(coded.dictionary, codes, ends)
+
+    def text_numbers(self) -> np.ndarray:
+        """The number of the text that each word stands in."""
+        return np.repeat(np.arange(len(self.ends)), np.diff(self.ends, prepend=0))
+
+
 def text_size(text: Column) -> Column:
     """UTF-8 bytes of a text, 0 for NULL."""
     return F.coalesce(F.octet_length(text), F.lit(0)).cast("long")

@@ -19,14 +19,13 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from opslake.llm.text import bounded_slices, total_bytes
+from opslake.llm.text import CodedWords, bounded_slices, total_bytes
 
 MAGIC = b"PACKIDS1"
 #: A multiple of 64, so that blocks start at whole bytes whatever the width.
@@ -89,18 +88,16 @@ class WordIds:
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids, with ``end_id`` after each text, and the number of ids of each text."""
-        split = pc.ascii_split_whitespace(pc.fill_null(texts.cast(pa.large_string()), ""))
-        coded = split.flatten().dictionary_encode()
-        words = coded.dictionary.to_pylist()
+        split = CodedWords.of(texts)
+        words = split.distinct.to_pylist()
         self._learn(words)
         found = [self.held[w] for w in words] + [np.uint32(end_id).tobytes()]
         pool, sizes = np.frombuffer(b"".join(found), np.uint32), np.fromiter(map(len, found), np.int64, len(found)) // 4
-        ends = np.cumsum(pc.list_value_length(split).to_numpy(zero_copy_only=False), dtype=np.int64)
-        codes = np.insert(coded.indices.to_numpy(), ends, len(words))
+        codes = np.insert(split.codes, split.ends, len(words))
         each = sizes[codes]
         upto = np.cumsum(each)
         ids = pool[np.repeat(np.cumsum(sizes)[codes] - upto, each) + np.arange(each.sum())]
-        return ids, np.diff(upto[ends + np.arange(len(ends))], prepend=0)
+        return ids, np.diff(upto[split.ends + np.arange(len(texts))], prepend=0)
 
 
 @lru_cache(maxsize=1)
