@@ -11,6 +11,7 @@ from opslake.llm.decontamination import benchmark_overlaps
 from opslake.llm.licenses import license_scan
 from opslake.llm.mixing import mixing_plan
 from opslake.llm.quality import quality_report
+from opslake.llm.resampling import resampling_scores
 from opslake.llm.sharding import write_shards
 from opslake.llm.simhash import near_duplicate_groups
 from opslake.llm.source_audit import source_divergence
@@ -27,6 +28,7 @@ TOXIC_FROM = 0.3
 TOKENIZER = "word_bpe_49k.json"
 TOKEN_LIMIT = 2048
 END_ID = 2
+DRAWN_PERCENT, DRAW_SEED = 25, 7
 REPEATED_WORDS = 35
 
 
@@ -111,3 +113,8 @@ def token_files(spark: SparkSession, folder: str) -> DataFrame:
 def source_audit(spark: SparkSession, folder: str) -> DataFrame:
     """How far the words of each source are from those of the other sources of its language."""
     return source_divergence(_table(spark, folder, "documents"))
+
+
+def target_resampling(spark: SparkSession, folder: str) -> DataFrame:
+    """Which quarter of the documents to take for a corpus that resembles the benchmark."""
+    return resampling_scores(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), DRAWN_PERCENT, seed=DRAW_SEED)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: ASCII letters in lower case, digits and all non-ASCII bytes stay; every other byte parts words.
-_PLAIN = bytes(
+PLAIN_BYTES = bytes(
     b + 32 if 0x41 <= b <= 0x5A else b if 0x30 <= b <= 0x39 or 0x61 <= b <= 0x7A or b >= 0x80 else 0x20
     for b in range(256)
 )
@@ -48,7 +48,7 @@ def spaced_words(text: bytes | None) -> list[bytes]:
 
 def plain_words(text: bytes | None) -> list[bytes]:
     """Maximal runs of digits, ASCII letters (lower-cased) and non-ASCII characters."""
-    return text.translate(_PLAIN).split() if text else []
+    return text.translate(PLAIN_BYTES).split() if text else []
 
 
 def word_hashes(words: list[bytes]) -> np.ndarray:
