@@ -16,6 +16,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -31,8 +32,9 @@ MAGIC = b"PACKIDS1"
 #: A multiple of 64, so that blocks start at whole bytes whatever the width.
 BLOCK_IDS = 1 << 16
 FILE_BYTES = 128 << 20
-#: Bytes that the ids of known words may take in a Python worker, about, before the table starts anew.
-HELD_BYTES = 96 << 20
+SLICE_BYTES = 8 << 20
+#: Bytes that known words and their ids may take in a Python worker, about.
+HELD_BYTES = 112 << 20
 _ENTRY_BYTES = 170
 
 
@@ -74,26 +76,39 @@ class WordIds:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.held: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         self.size = 0
 
-    def _learn(self, words: list[str]) -> None:
-        if self.size > HELD_BYTES:
-            self.held, self.size = {}, 0
-        new = [w for w in words if w not in self.held] if self.held else words
-        for i in range(0, len(new), 10_000):
-            some = new[i : i + 10_000]
-            for word, found in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
-                self.held[word] = np.array(found.ids, np.uint32).tobytes()
-                self.size += len(word) + len(self.held[word]) + _ENTRY_BYTES
+    def _add(self, words: list[str], ids: list[bytes]) -> None:
+        self.held.update(zip(words, ids))
+        self.size += sum(map(len, words)) + sum(map(len, ids)) + _ENTRY_BYTES * len(words)
+
+    def _tokenized(self, words: list[str]) -> Iterator[bytes]:
+        """Ids of each word; words are handed over many at a time and told apart by the places of their tokens."""
+        groups = [words[i : i + 500] for i in range(0, len(words), 500)]
+        for group, found in zip(groups, self.tokenizer.encode_batch([" ".join(g) for g in groups], add_special_tokens=False)):
+            ends = np.cumsum(np.fromiter(map(len, group), np.int64, len(group)) + 1)
+            starts = np.fromiter(chain.from_iterable(found.offsets), np.int64)[::2]
+            bounds, ids = [0, *(4 * np.searchsorted(starts, ends)).tolist()], np.array(found.ids, np.uint32).tobytes()
+            yield from (ids[a:b] for a, b in zip(bounds, bounds[1:]))
+
+    def of_words(self, words: list[str]) -> list[bytes]:
+        """Ids of each word. Words that were not met for long are forgotten."""
+        if self.size > HELD_BYTES // 2:
+            self.older, self.held, self.size = self.held, {}, 0
+        missing = [w for w in words if w not in self.held]
+        known = [w for w in missing if w in self.older]
+        self._add(known, [self.older[w] for w in known])
+        new = [w for w in missing if w not in self.older]
+        self._add(new, list(self._tokenized(new)))
+        return [self.held[w] for w in words]
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids, with ``end_id`` after each text, and the number of ids of each text."""
         split = CodedWords.of(texts)
-        words = split.distinct.to_pylist()
-        self._learn(words)
-        found = [self.held[w] for w in words] + [np.uint32(end_id).tobytes()]
+        found = [*self.of_words(split.distinct.to_pylist()), np.uint32(end_id).tobytes()]
         pool, sizes = np.frombuffer(b"".join(found), np.uint32), np.fromiter(map(len, found), np.int64, len(found)) // 4
-        codes = np.insert(split.codes, split.ends, len(words))
+        codes = np.insert(split.codes, split.ends, len(found) - 1)
         each = sizes[codes]
         upto = np.cumsum(each)
         ids = pool[np.repeat(np.cumsum(sizes)[codes] - upto, each) + np.arange(each.sum())]
@@ -196,7 +211,7 @@ def write_token_ids(docs: DataFrame, path: str, tokenizer_file: str, end_id: int
     def written(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, words, to = TaskContext.get().partitionId(), _word_ids(definition.value), None
         name = f"ids-{part:06}-{uuid.uuid4().hex[:8]}.bin"
-        for batch in bounded_slices(batches):
+        for batch in bounded_slices(batches, SLICE_BYTES):
             to = to or PackedWriter(f"{path}/{name}", bits)
             to.add(batch["doc_id"], *words.encode(batch["text"], end_id))
         if to:
