@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from opslake.operators.clusters import eligible_clusters, gate_events, missing_cluster_markers
 from opslake.operators.pages import event_records_v, page_rejections, run_records_v
 from opslake.operators.typing import rejected_records, typed_events, typed_runs
-from opslake.plans.history import load_audit
+from opslake.plans.history import applied_loads
 from opslake.specs import CLUSTER_EVENTS, JOB_RUNS, RAW, RecordSpec
 from opslake.tables.audit import AuditLog
 from opslake.tables.store import KeyedTable
@@ -60,7 +60,7 @@ def export_job_runs(spark: SparkSession, paths: ExportPaths, run_pages: DataFram
     table = KeyedTable(spark, paths.table, spec)
     audit = AuditLog(spark, paths.audit)
     if table.create_if_absent(initial):
-        audit.append_rows([{"table_name": spec.name, "operation": "CREATE", "rows_after": table.read().count()}])
+        audit.append_rows([{"table_name": spec.name, "operation": "CREATE", "rows_after": table.row_count()}])
 
     jr = loads.where(F.col("kind") == "job_runs")
     if load_ids is not None:
@@ -71,11 +71,12 @@ def export_job_runs(spark: SparkSession, paths: ExportPaths, run_pages: DataFram
     rejected_records(records).write.mode("append").parquet(f"{paths.quarantine}/records")
     accepted = typed_runs(records, extra_text=widen)
 
-    before = table.read()
-    audit_rows = load_audit(jr, before, records.drop("_rec"), rejected_records(records), accepted).collect()
-    table.upsert(accepted, replace)
+    n_prior = spark.createDataFrame([(table.row_count(),)], "n_prior long")
+    result = table.upsert(accepted, replace)
+    stored = spark.createDataFrame([], "job_id long, run_id long, _workspace_url string, m long") if result.stored_keys is None else result.stored_keys
+    audit_rows = applied_loads(jr, stored, n_prior, records.drop("_rec"), rejected_records(records), accepted).collect()
     if compact:
-        f0, f1 = table.compact()
+        f0, f1 = table.compact(partitions=result.partitions)
         audit.append_rows([{"table_name": spec.name, "operation": "COMPACT", "files_before": f0, "files_after": f1}])
     audit.append_rows([dict(r.asDict(), table_name=spec.name) for r in audit_rows])
     return table
@@ -115,14 +116,14 @@ def export_cluster_events(spark: SparkSession, paths: ExportPaths, event_pages:
         admitted = admitted.select(*columns).unionByName(markers.select(*columns))
     result = table.upsert(admitted)
     if compact:
-        f0, f1 = table.compact()
+        f0, f1 = table.compact(partitions=result.partitions)
         audit.append_rows([{"table_name": CLUSTER_EVENTS.name, "operation": "COMPACT",
                             "files_before": f0, "files_after": f1}])
     rows = [{"table_name": CLUSTER_EVENTS.name, "load_id": r["load_id"], "operation": "UPSERT",
              "received": r["received"]} for r in per_load]
     rows.append({"table_name": CLUSTER_EVENTS.name, "operation": "UPSERT_TOTAL", "received": result.received,
                  "distinct_keys": result.distinct_keys, "inserted": result.inserted, "updated": result.updated,
-                 "rows_after": table.read().count()})
+                 "rows_after": table.row_count()})
     audit.append_rows(rows)
     return table
 

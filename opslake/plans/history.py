@@ -35,14 +35,24 @@ def _zero(c: str):
 
 def load_audit(loads: DataFrame, prior: DataFrame, records: DataFrame, rejected: DataFrame,
                accepted: DataFrame) -> DataFrame:
-    """One row per job_runs load: received, rejected, distinct keys, inserted, updated, rows after."""
+    """One row per job_runs load: received, rejected, distinct keys, inserted, updated, rows after.
+
+    ``prior`` is the table before the loads.
+    """
+    stored = prior.groupBy(*KEY).agg(F.count(F.lit(1)).alias("m"))
+    return applied_loads(loads, stored, prior.agg(F.count(F.lit(1)).alias("n_prior")), records, rejected, accepted)
+
+
+def applied_loads(loads: DataFrame, stored: DataFrame, n_prior: DataFrame, records: DataFrame, rejected: DataFrame,
+                  accepted: DataFrame) -> DataFrame:
+    """The rows of ``load_audit`` from the number of stored rows and, for the keys that arrived, how
+    many rows each had (``stored``: the key columns and ``m``)."""
     order = load_order(loads)
     received = records.groupBy("load_id").agg(F.count(F.lit(1)).alias("received"))
     rej = rejected.groupBy("load_id").agg(F.count(F.lit(1)).alias("rejected"))
     lk = accepted.select("load_id", *KEY).distinct().join(order.select("load_id", "ord"), "load_id")
     first = lk.groupBy(*KEY).agg(F.min("ord").alias("first_ord"))
-    pk = prior.groupBy(*KEY).agg(F.count(F.lit(1)).alias("m"))
-    x = _nullsafe_join(_nullsafe_join(lk, first, KEY, "left"), pk, KEY, "left")
+    x = _nullsafe_join(_nullsafe_join(lk, first, KEY, "left"), stored, KEY, "left")
     is_first = F.col("ord") == F.col("first_ord")
     per = x.groupBy("load_id").agg(
         F.count(F.lit(1)).alias("distinct_keys"),
@@ -50,7 +60,6 @@ def load_audit(loads: DataFrame, prior: DataFrame, records: DataFrame, rejected:
         # Rows removed when a key stored several times collapses to one.
         F.coalesce(F.sum(F.when(is_first & F.col("m").isNotNull(), F.col("m") - 1)), F.lit(0)).alias("collapsed"),
     )
-    n_prior = prior.agg(F.count(F.lit(1)).alias("n_prior"))
     a = order.join(received, "load_id", "left").join(rej, "load_id", "left").join(per, "load_id", "left") \
         .transform(lambda d: with_totals(d, n_prior))
     a = a.select("load_id", "ord", "n_prior", *[_zero(c).alias(c) for c in ("received", "rejected", "distinct_keys",
@@ -104,7 +113,7 @@ def finish_detection_lag(accepted: DataFrame) -> DataFrame:
     earlier = F.struct(*order) < F.struct(*[F.col("f")[c] for c in order])
     g = x.groupBy(*KEY).agg(
         F.first("f").alias("f"),
-        F.max(earlier & ~F.coalesce(fin, F.lit(False))).alias("seen_unfinished"),
+        F.max(earlier & (F.coalesce("end_time", F.lit(0)) == 0)).alias("seen_unfinished"),
     )
     return g.select(*KEY, F.col("f.end_time").alias("end_time"), F.col("f.fetched_at").alias("first_seen"),
                     (F.unix_millis(F.col("f.fetched_at")) - F.col("f.end_time")).alias("lag_ms"),

@@ -1,7 +1,8 @@
 """Small file-system helpers over the Hadoop FileSystem the session is configured with.
 
 They work on any URI scheme Spark can write (local, HDFS, object stores) and are used only
-for existence checks, listing and removing scratch folders this library created itself.
+for existence checks, names of folders, small text files and removing scratch folders that this
+library created itself.
 """
 
 from __future__ import annotations
@@ -29,25 +30,36 @@ def remove_own(spark: SparkSession, p: str) -> None:
         fs.delete(path, True)
 
 
-def data_files(spark: SparkSession, root: str) -> list[tuple[str, int]]:
-    """(path, bytes) of every data file under ``root``, hidden files and folders left out.
+def names_in(spark: SparkSession, root: str, pattern: str = "*") -> list[str]:
+    """Names of what lies directly under ``root`` in one call however many there are."""
+    path, fs = _path(spark, f"{root}/{pattern}")
+    jvm = spark.sparkContext._jvm
+    found = fs.globStatus(path)
+    if not found:
+        return []
+    text = jvm.scala.runtime.ScalaRunTime.stringOf(jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(found))  # Array(path, path)
+    return [n.rsplit("/", 1)[-1] for n in text[len("Array(") : -1].split(", ")]
 
-    Names starting with '.' or '_' are hidden, except for partition folders such as ``_part=1``.
 
-    This is a metadata listing (what a file index does before any scan), not a read of data.
-    """
-    path, fs = _path(spark, root)
+def read_text(spark: SparkSession, p: str) -> str | None:
+    """The text of a small file; None if there is none."""
+    path, fs = _path(spark, p)
     if not fs.exists(path):
-        return []
-    out = []
-    above = len(fs.makeQualified(path).toString())
-    it = fs.listFiles(path, True)
-    while it.hasNext():
-        st = it.next()
-        p = st.getPath()
-        if not any(n.startswith((".", "_")) and "=" not in n for n in p.toString()[above:].split("/")):
-            out.append((p.toString(), int(st.getLen())))
-    return out
+        return None
+    stream = fs.open(path)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def write_text(spark: SparkSession, p: str, text: str) -> None:
+    path, fs = _path(spark, p)
+    stream = fs.create(path, True)
+    try:
+        stream.write(bytearray(text.encode()))
+    finally:
+        stream.close()
 
 
 def checkpoint_root(spark: SparkSession) -> str:

@@ -26,16 +26,21 @@ Upsert of a batch of records:
    so adaptive execution splits a hot period over several tasks (and files) and packs small
    periods together instead of sending each period to exactly one task.
 
+Beside the data lies the small file ``_table``: the columns that were added to the standard ones
+and the number of rows. Opening a table reads that file alone, and an upsert lists only the
+partitions that can hold its keys, so neither gets slower with the number of stored files.
+
 The rewrite is not atomic across partitions and allows one writer at a time. Landed pages
 are kept, so a table can always be rebuilt by replaying them.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import json
+from dataclasses import dataclass, field
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
@@ -75,7 +80,10 @@ class UpsertResult:
     inserted: int = 0
     updated: int = 0
     unchanged: int = 0
-    partitions: int = 0
+    #: Partitions that were written.
+    partitions: list[str] = field(default_factory=list)
+    #: Keys of the batch that were stored before, with how many rows each of them had.
+    stored_keys: DataFrame | None = None
 
 
 class KeyedTable:
@@ -84,8 +92,8 @@ class KeyedTable:
         self.path = path.rstrip("/")
         self.spec = spec
         fs.checkpoint_root(spark)
-        if self.exists():
-            self.spec = spec.widened(self._added_columns())
+        self._record = self._read_record() if self.exists() else {"added": [], "rows": 0}
+        self.spec = spec.widened(self._record["added"])
 
     # ----------------------------------------------------------------- schema and reads
     @property
@@ -93,23 +101,43 @@ class KeyedTable:
         hidden = [StructField(CONTENT, LongType()), StructField(PART, StringType())]
         return StructType(list(self.spec.schema.fields) + ARRIVAL_FIELDS + hidden)
 
-    def _added_columns(self) -> list[str]:
-        """Text columns that earlier writes added to the stored files; later writes keep them."""
-        if not fs.data_files(self.spark, self.path):
-            return []
-        stored = self.spark.read.option("mergeSchema", "true").parquet(self.path).columns
-        return [c for c in stored if c not in (*self.spec.columns, *ARRIVAL, CONTENT, PART)]
+    def _read_record(self) -> dict:
+        """What ``_table`` says: text columns that writes added, and the number of rows if it is known.
+
+        A table without that file, from before there was one, is looked through once.
+        """
+        text = fs.read_text(self.spark, f"{self.path}/_table")
+        if text:
+            return json.loads(text)
+        stored = self.spark.read.schema(self.stored_schema).parquet(self.path)
+        found = [] if stored.isEmpty() else self.spark.read.option("mergeSchema", "true").parquet(self.path).columns
+        self._record = {"added": [c for c in found if c not in (*self.spec.columns, *ARRIVAL, CONTENT, PART)], "rows": None}
+        self._write_record(None)
+        return self._record
+
+    def _write_record(self, rows: int | None) -> None:
+        added = [f.name for f in self.spec.extra]
+        self._record = {"added": [*self._record["added"], *[n for n in added if n not in self._record["added"]]], "rows": rows}
+        fs.write_text(self.spark, f"{self.path}/_table", json.dumps(self._record))
+
+    def row_count(self) -> int:
+        """Number of rows; they are counted only if an earlier write broke off."""
+        if self._record["rows"] is None:
+            self._write_record(self.read().count())
+        return self._record["rows"]
 
     def exists(self) -> bool:
         return fs.exists(self.spark, self.path)
 
-    def read_stored(self) -> DataFrame:
-        """All stored columns, hidden ones included."""
-        return (
-            self.spark.read.schema(self.stored_schema)
-            .option("basePath", self.path)
-            .parquet(self.path)
-        )
+    def read_stored(self, partitions: Sequence[str] | None = None) -> DataFrame:
+        """All stored columns, hidden ones included, of all or some partitions; no others are listed."""
+        return self._read_partitions(self.path, self.stored_schema, partitions)
+
+    def _read_partitions(self, path: str, schema: StructType, partitions: Sequence[str] | None) -> DataFrame:
+        if partitions is not None and not partitions:
+            return self.spark.createDataFrame([], schema)
+        folders = [path] if partitions is None else [f"{path}/{PART}={p}" for p in partitions]
+        return self.spark.read.schema(schema).option("basePath", path).parquet(*folders)
 
     def read(self) -> DataFrame:
         """The table as users see it: the spec's columns only."""
@@ -144,6 +172,7 @@ class KeyedTable:
             .partitionBy(PART)
             .parquet(self.path)
         )
+        self._write_record(0 if initial is None else None)
         return True
 
     def widen(self, names: Sequence[str]) -> "KeyedTable":
@@ -164,12 +193,12 @@ class KeyedTable:
     def _refetched_path(self) -> str:
         return f"{self.path}/_refetched"
 
-    def _refetched(self) -> DataFrame:
+    def _refetched(self, partitions: Sequence[str] | None = None) -> DataFrame:
         """Keys and arrivals of rows that came again unchanged."""
         fields = [f for f in self.stored_schema.fields if f.name in (*self.spec.keys, *ARRIVAL, PART)]
-        if not fs.exists(self.spark, self._refetched_path):
-            return self.spark.createDataFrame([], StructType(fields))
-        return self.spark.read.schema(StructType(fields)).parquet(self._refetched_path)
+        if partitions is None and not fs.exists(self.spark, self._refetched_path):
+            partitions = []
+        return self._read_partitions(self._refetched_path, StructType(fields), partitions)
 
     def _ordered(self, df: DataFrame) -> DataFrame:
         """Rows of each written file in partition, then sort-key order (tight row-group stats)."""
@@ -186,8 +215,6 @@ class KeyedTable:
 
         With ``replace``, arriving keys replace stored ones even if those were fetched later.
         """
-        from pyspark.sql import Observation
-
         keys = list(self.spec.keys)
         records = records.withColumns(
             {f.name: F.lit(None).cast(f.dataType) for f in self.spec.extra if f.name not in records.columns})
@@ -208,22 +235,22 @@ class KeyedTable:
         received = int(seen.get.get("n", 0) or 0)
         small = n_keys <= BROADCAST_KEYS
 
-        stored = self.read_stored()
+        stored = self.read_stored(self._partitions_of(stats["__parts"]))
         bkeys = key_frame(batch, keys)
         bkeys = F.broadcast(bkeys) if small else bkeys
 
         def of_batch(rows: DataFrame) -> DataFrame:
-            for f in [*self._partitions_of(stats["__parts"]), *self._key_range(stats)]:
+            for f in self._key_range(stats):
                 rows = rows.where(f)
             return rows.join(bkeys, nullsafe_on(keys), "left_semi")
 
         known = of_batch(stored.select(*keys, *ARRIVAL, PART, CONTENT)).withColumn("__copy", F.lit(1)).unionByName(
-            of_batch(self._refetched().drop(CONTENT)), allowMissingColumns=True)
+            of_batch(self._refetched(self._partitions_of(stats["__parts"], self._refetched_path))), allowMissingColumns=True)
         matched = known.groupBy(*keys).agg(
             F.sort_array(F.collect_set(F.when(F.col("__copy") == 1, F.col(PART)))).alias("__s_parts"),
             F.max(arrival_key()).alias("__s_arr"),
-            F.when(F.sum("__copy") == 1, F.max(CONTENT)).alias("__s_content"))
-        m = matched.select([F.col(k).alias("__k_" + k) for k in keys] + ["__s_parts", "__s_arr", "__s_content"])
+            F.sum("__copy").alias("__s_copies"), F.when(F.sum("__copy") == 1, F.max(CONTENT)).alias("__s_content"))
+        m = matched.select([F.col(k).alias("__k_" + k) for k in keys] + ["__s_parts", "__s_arr", "__s_copies", "__s_content"])
         later = F.lit(True) if replace else arrival_key() > F.col("__s_arr")
         same = F.col(CONTENT).eqNullSafe(F.col("__s_content"))
         assigned = (
@@ -239,9 +266,10 @@ class KeyedTable:
         holders = F.array_union(F.array(PART), F.coalesce("__s_parts", F.array().cast("array<string>")))
         total = assigned.agg(
             F.count_if(F.col("__wins") & F.col("__new")).alias("ins"), F.count_if(F.col("__wins") & ~F.col("__new")).alias("upd"),
-            F.count_if("__again").alias("again"),
+            F.count_if("__again").alias("again"), F.sum(F.when(F.col("__wins"), 1 - F.coalesce("__s_copies", F.lit(0)))).alias("more"),
             F.array_distinct(F.flatten(F.collect_set(F.when(F.col("__wins"), holders)))).alias("touched")).first()
-        result = UpsertResult(received, n_keys, total["ins"], total["upd"], n_keys - total["ins"] - total["upd"], len(total["touched"]))
+        result = UpsertResult(received, n_keys, total["ins"], total["upd"], n_keys - total["ins"] - total["upd"], total["touched"],
+                              assigned.where(~F.col("__new")).select(*keys, F.when(F.col("__wins"), F.col("__s_copies")).otherwise(1).alias("m")))
         if total["again"]:
             again = assigned.where("__again").select(*keys, *ARRIVAL, PART)
             self._ordered(again.hint("rebalance", PART)).write.mode("append").partitionBy(PART).parquet(self._refetched_path)
@@ -250,37 +278,47 @@ class KeyedTable:
         winners = assigned.where("__wins")
         wkeys = key_frame(winners, keys)
         wkeys = F.broadcast(wkeys) if small else wkeys
-        kept = stored.where(F.col(PART).isin(total["touched"])).join(wkeys, nullsafe_on(keys), "left_anti")
+        rows = self.row_count()
+        present = set(self._partitions())
+        kept = self.read_stored([p for p in total["touched"] if p in present]).join(wkeys, nullsafe_on(keys), "left_anti")
         new_rows = winners.select(*[f.name for f in self.stored_schema.fields])
+        self._write_record(None)  # until the write has ended
         self._write_partitions(kept.unionByName(new_rows))
+        self._write_record(rows + total["more"])
         return result
 
-    def _partitions_of(self, parts: list[str]) -> list:
-        """Filters on the partitions that can hold keys of a batch whose own partitions are ``parts``."""
+    def _partitions(self, path: str | None = None) -> list[str]:
+        return [n.split("=", 1)[1] for n in fs.names_in(self.spark, path or self.path, f"{PART}=*")]
+
+    def _partitions_of(self, parts: list[str], path: str | None = None) -> list[str]:
+        """Stored partitions that can hold keys of a batch whose own partitions are ``parts``."""
+        stored = self._partitions(path)
         if self.spec.partition_follows_key:
-            return [F.col(PART).isin(parts)]
+            return [p for p in stored if p in set(parts)]
         if self.spec.buckets:  # the period may have been another one, but the workspace never changes
-            return [F.substring_index(PART, ".", -1).isin(sorted({p.rsplit(".", 1)[-1] for p in parts}))]
-        return []
+            buckets = {p.rsplit(".", 1)[-1] for p in parts}
+            return [p for p in stored if p.rsplit(".", 1)[-1] in buckets]
+        return stored
 
     # ----------------------------------------------------------------- compaction
-    def _file_sizes(self, path: str | None = None) -> dict[str, list[int]]:
-        """Sizes of the data files of each partition, from a metadata listing."""
-        from urllib.parse import unquote
-        out: dict[str, list[int]] = {}
-        for f, size in fs.data_files(self.spark, path or self.path):
-            seg = [s for s in f.split("/") if s.startswith(PART + "=")]
-            key = unquote(seg[-1].split("=", 1)[1]) if seg else ""
-            out.setdefault(key, []).append(size)
-        return out
-
-    def _fragmented(self, sizes: dict[str, list[int]], min_files: int) -> list[str]:
+    def _files(self, partitions: Sequence[str] | None, path: str | None = None) -> dict[str, tuple[int, int]]:
+        """Number and bytes of the data files of partitions, from their metadata alone, listed by Spark."""
+        path = path or self.path
+        stored = self._partitions(path)
+        wanted = stored if partitions is None else [p for p in stored if p in set(partitions)]
+        if not wanted:
+            return {}
+        found = self.spark.read.format("binaryFile").option("basePath", path).load([f"{path}/{PART}={p}" for p in wanted])
+        part = F.regexp_extract("path", f"/{PART}=([^/]*)/[^/]*$", 1)
+        return {r[0]: (r[1], r[2]) for r in found.groupBy(part).agg(F.count("*"), F.sum("length")).collect()}
+
+    def _fragmented(self, files: dict[str, tuple[int, int]], min_files: int) -> list[str]:
         half = self._target_file_bytes() // 2
-        return [p for p, v in sizes.items() if len(v) >= min_files and sum(v) / len(v) < half]
+        return [p for p, (n, size) in files.items() if n >= min_files and size / n < half]
 
     def files_per_partition(self) -> dict[str, int]:
         """Data files of each partition."""
-        return {k: len(v) for k, v in self._file_sizes().items()}
+        return {k: n for k, (n, _) in self._files(None).items()}
 
     def _target_file_bytes(self) -> int:
         """The session's advisory partition size ("64MB", "67108864", ...) in bytes."""
@@ -292,21 +330,20 @@ class KeyedTable:
         except (KeyError, ValueError):
             return DEFAULT_TARGET_FILE_BYTES
 
-    def compact(self, min_files: int = COMPACT_MIN_FILES) -> tuple[int, int]:
-        """Rewrite fragmented partitions; rows are unchanged.
+    def compact(self, min_files: int = COMPACT_MIN_FILES, partitions: Sequence[str] | None = None) -> tuple[int, int]:
+        """Rewrite fragmented partitions, of all or of those given; rows are unchanged.
 
         A partition is fragmented when it holds ``min_files`` or more files and their mean size
         is below half the advisory size. Its rows are rebalanced into advisory-size files, so a
         small partition becomes one file. The list of rows that came again unchanged keeps only
-        the last arrival of each key. Returns the table's file counts before and after.
+        the last arrival of each key. Returns how many files the partitions had before and have after.
         """
-        sizes = self._file_sizes()
-        frag = self._fragmented(sizes, min_files)
-        if frag:
-            self._write_partitions(self.read_stored().where(F.col(PART).isin(frag)))
-        frag = self._fragmented(self._file_sizes(self._refetched_path), min_files)
+        before = self._files(partitions)
+        frag = self._fragmented(before, min_files)
         if frag:
-            again = self._refetched().where(F.col(PART).isin(frag))
-            self._write_partitions(latest_per_key(again, [*self.spec.keys, PART], ARRIVAL), self._refetched_path)
-        after = self.files_per_partition()
-        return sum(len(v) for v in sizes.values()), sum(after.values())
+            self._write_partitions(self.read_stored(frag))
+        again = self._fragmented(self._files(partitions, self._refetched_path), min_files)
+        if again:
+            self._write_partitions(latest_per_key(self._refetched(again), [*self.spec.keys, PART], ARRIVAL), self._refetched_path)
+        after = before | (self._files(frag) if frag else {})
+        return sum(n for n, _ in before.values()), sum(n for n, _ in after.values())

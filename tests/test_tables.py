@@ -1,12 +1,17 @@
 """Keyed-table upserts on hand-made rows: NULL keys, replays, late arrivals, moved times, empty batches."""
 
 import datetime as dt
+import os
 import uuid
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from opslake.specs import JOB_RUNS
+from opslake.plans import queries
+from opslake.plans.exports import ExportPaths, export_job_runs
+from opslake.sources.landed import LandedTables
+from opslake.specs import CLUSTER_EVENTS, JOB_RUNS
 from opslake.tables import fs
 from opslake.tables.store import KeyedTable
 
@@ -182,3 +187,38 @@ def test_a_load_leaves_files_of_other_workspaces_alone(spark, table):
     before = set(table.read_stored().inputFiles())
     table.upsert(_rows(spark, [(3, 3, "https://w3", JAN, "b", 2, 0)]))
     assert len(before - set(table.read_stored().inputFiles())) == 1 < len(before)
+
+
+def test_broken_files_elsewhere_do_not_matter(spark):
+    """Opening, writing and compacting touch only the partitions of the batch: another day holds 3,000 files that are no Parquet."""
+    path = fs.scratch_dir(spark, "test-table").removeprefix("file:")
+    rows = [(JAN, "RUNNING", "c", '{"a": 1}', "w", "u", dt.datetime(2026, 5, 1), 0, i) for i in range(3)]
+    schema = CLUSTER_EVENTS.schema.add("fetched_at", "timestamp").add("request_no", "integer").add("pos", "integer")
+    KeyedTable(spark, path, CLUSTER_EVENTS).create_if_absent()
+    os.makedirs(f"{path}/_part=2025-12-31")
+    for i in range(3000):
+        with open(f"{path}/_part=2025-12-31/part-{i}.parquet", "w") as file:
+            file.write("made up for the test")
+    table = KeyedTable(spark, path, CLUSTER_EVENTS)
+    result = table.upsert(spark.createDataFrame(rows, schema))
+    assert (result.inserted, result.partitions, table.row_count()) == (1, ["2026-01-01"], 1)
+    assert table.compact(partitions=result.partitions) == (1, 1)
+    assert table.files_per_partition() == {"2025-12-31": 3000, "2026-01-01": 1}
+
+
+def test_row_count_after_an_interrupted_write(spark, table):
+    table.upsert(_rows(spark, [(i, i, "u", JAN, "a", 1, 0) for i in range(5)]))
+    assert KeyedTable(spark, table.path, JOB_RUNS).row_count() == 5
+    table._write_record(None)  # as a write that never ended leaves it
+    assert KeyedTable(spark, table.path, JOB_RUNS).row_count() == 5
+
+
+def test_export_audit_equals_the_loads_history(spark, odd):
+    """What the upsert reports about a batch's keys gives the audit that the whole stored table would."""
+    t = LandedTables(spark, odd)
+    paths = ExportPaths.under(fs.scratch_dir(spark, "test-export"), "job_runs")
+    table = export_job_runs(spark, paths, t.run_pages, t.loads, initial=t.prior_runs)
+    columns = ["load_id", "received", "rejected", "distinct_keys", "inserted", "updated"]
+    found = spark.read.parquet(paths.audit).where("operation = 'UPSERT'")
+    assert Counter(map(tuple, found.select(columns).collect())) == Counter(map(tuple, queries.load_audit(spark, odd).select(columns).collect()))
+    assert table.row_count() == table.read().count() == found.agg(F.max_by("rows_after", "rows_after")).first()[0] or found.count() == 0
