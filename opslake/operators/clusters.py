@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from opslake.functions.hosts import workspace_name, workspace_url
-from opslake.functions.jsonv import parse_object, typed_text
+from opslake.functions.jsonv import allow_repeated_keys, parse_object, typed_text
 from opslake.specs import JOB_CLUSTER_SOURCES, WS_NAME, WS_URL
 
 
@@ -36,7 +36,7 @@ def cluster_dimension(lookups: DataFrame, loads: DataFrame) -> DataFrame:
         F.col("fetched_at").desc(), F.col("request_no").desc()
     )
     latest = (
-        lookups.where(F.col("status_code") != 429)
+        allow_repeated_keys(lookups).where(F.col("status_code") != 429)
         .join(ws, "load_id", "left")
         .withColumn("__rn", F.row_number().over(w))
         .where("__rn = 1")
@@ -66,7 +66,7 @@ def eligible_clusters(loads: DataFrame, lookups: DataFrame,
     """Per cluster-events load and requested id: lookup status, source, exists and eligible."""
     w = Window.partitionBy("load_id", "cluster_id").orderBy(F.col("request_no").desc())
     last = (
-        lookups.select("load_id", "cluster_id", "request_no", "status_code", "body")
+        allow_repeated_keys(lookups).select("load_id", "cluster_id", "request_no", "status_code", "body")
         .withColumn("__rn", F.row_number().over(w))
         .where("__rn = 1")
         .select("load_id", "cluster_id", "status_code",
