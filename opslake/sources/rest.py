@@ -11,7 +11,8 @@
 Paging within one list is serial (offsets and cursors are sequential) but lists are spread
 over tasks: one task per workspace load for runs, many clusters per task for events, with
 ``partitions`` capping concurrent requests against a workspace. Throttling (429) and server
-errors (5xx) are retried with exponential backoff; every attempt is landed with its status,
+errors (5xx) are retried after the time that the service asks for in ``Retry-After``, or else with
+exponential backoff; every attempt is landed with its status,
 so the landing zone keeps the full request history. The bearer token is read on the executor
 from the environment variable that ``token_env`` names for its workspace url, and never enters a column, a plan or a
 landed page. The HTTP client is pluggable: anything callable like :class:`HttpTransport`.
@@ -27,6 +28,7 @@ import time
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from datetime import datetime, timezone
+from email.utils import parsedate_to_datetime
 
 import pandas as pd
 from pyspark.cloudpickle import register_pickle_by_value
@@ -52,8 +54,9 @@ EVENT_PAGES_DDL = ("load_id string, cluster_id string, request_no int, request s
                    "landed_at timestamp, status_code int, body string")
 LOOKUPS_DDL = "load_id string, cluster_id string, request_no int, fetched_at timestamp, status_code int, body string"
 
-# (method, url, query params, json body, headers, context) -> (status, body text)
-Transport = Callable[[str, str, dict | None, dict | None, dict, dict], tuple[int, str]]
+# (method, url, query params, json body, headers, context) -> (status, body text), and the
+# Retry-After header or None if the client has it
+Transport = Callable[[str, str, dict | None, dict | None, dict, dict], tuple[int, str] | tuple[int, str, str | None]]
 
 
 class HttpTransport:
@@ -70,7 +73,7 @@ class HttpTransport:
             HttpTransport._session = requests.Session()
         r = HttpTransport._session.request(method, url, params=params, json=body, headers=headers,
                                            timeout=self.timeout_s)
-        return r.status_code, r.text
+        return r.status_code, r.text, r.headers.get("Retry-After")
 
 
 @dataclass(frozen=True)
@@ -79,9 +82,21 @@ class RetryPolicy:
     backoff_s: float = 1.0
     statuses: tuple[int, ...] = RETRY_STATUSES
 
-    def sleep(self, attempt: int) -> None:
-        if self.backoff_s > 0:
-            time.sleep(min(self.backoff_s * (2 ** attempt), 120.0))
+    def wait_s(self, attempt: int, retry_after: str | None = None) -> float:
+        """Seconds before the next attempt: what the service asks for, or else a growing backoff."""
+        asked = seconds_asked(retry_after)
+        return min(self.backoff_s * (2 ** attempt), 120.0) if asked is None else asked
+
+
+def seconds_asked(retry_after: str | None) -> float | None:
+    """Seconds from now that a ``Retry-After`` header names as a number or a date; None if neither."""
+    text = (retry_after or "").strip()
+    if text.isdecimal():
+        return float(text)
+    try:
+        return max(0.0, (parsedate_to_datetime(text) - _now()).total_seconds())
+    except (TypeError, ValueError):  # no date, or one without a time zone
+        return None
 
 
 def _now() -> datetime:
@@ -109,12 +124,12 @@ def _call(transport, policy: RetryPolicy, method, url, params, body, headers, co
     attempt = 0
     while True:
         try:
-            status, text = transport(method, url, params, body, headers, context)
+            status, text, *rest = transport(method, url, params, body, headers, context)
         except OSError as e:  # the HTTP client's errors are of this kind
-            status, text = NO_RESPONSE, str(e)
+            status, text, rest = NO_RESPONSE, str(e), []
         land(status, text)
         if (status == NO_RESPONSE or status in policy.statuses) and attempt < policy.retries:
-            policy.sleep(attempt)
+            time.sleep(policy.wait_s(attempt, *rest))
             attempt += 1
             continue
         return status, text

@@ -66,3 +66,11 @@ def test_events_of_many_clusters(loads, api):
     eligible = loads.where("kind = 'cluster_events'").select("load_id", F.explode("cluster_ids").alias("cluster_id"), F.lit(True).alias("eligible"))
     pages = fetch_cluster_events(eligible, loads, api, QUICK, TOKENS)
     assert {tuple(r) for r in pages.groupBy("request_no", "status_code").count().collect()} == {(0, 200, 3000), (1, 200, 3000)}
+
+
+def test_waits_as_long_as_the_service_asks():
+    policy = RetryPolicy(backoff_s=1)
+    assert [policy.wait_s(2, h) for h in ("7", " 0 ", None, "soon", "")] == [7, 0, 4, 4, 4]
+    later = dt.datetime.now(dt.timezone.utc) + dt.timedelta(seconds=90)
+    assert 80 < policy.wait_s(0, later.strftime("%a, %d %b %Y %H:%M:%S GMT")) <= 90
+    assert policy.wait_s(0, "Thu, 01 Jan 2026 00:00:00 GMT") == 0

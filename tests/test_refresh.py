@@ -2,7 +2,7 @@
 
 import json
 
-from opslake.plans.refresh import refresh_cluster_events, refresh_job_runs
+from opslake.plans.refresh import refresh_cluster_events, refresh_job_runs, refresh_workspaces
 from opslake.sources.rest import RetryPolicy
 from opslake.tables import fs
 
@@ -46,3 +46,26 @@ def test_refresh_cluster_events(spark, monkeypatch):
                                    token_env={"https://w": "MADE_UP_TOKEN"}, policy=QUICK, mark_missing=True)
     assert sorted((r.cluster_id, r.type) for r in table.read().collect()) == [("a", "RUNNING"), ("c", "MISSING_DATA")]
     assert [r.status for r in spark.read.parquet(f"{root}/export_loads").collect()] == ["SUCCEEDED"]
+
+
+def test_events_of_clusters_from_a_table(spark, monkeypatch):
+    root = fs.scratch_dir(spark, "test-refresh")
+    clusters = spark.createDataFrame([("a", "https://w"), ("a", "https://w"), ("b", "https://other")], "cluster_id string, _workspace_url string")
+    args = dict(transport=_api(spark, monkeypatch, "SUCCESS"), token_env={"https://w": "MADE_UP_TOKEN"}, policy=QUICK)
+    table = refresh_cluster_events(spark, root, "https://w/", clusters, **args)
+    assert [r.cluster_id for r in table.read().collect()] == ["a"]
+    assert spark.read.parquet(f"{root}/export_loads").first().cluster_ids == ["a"]
+
+
+def test_refresh_of_several_workspaces(spark, monkeypatch):
+    """Made-up workspaces: one works, one has no token. Runs that used cluster 'a' lead to its events."""
+    root, api = fs.scratch_dir(spark, "test-refresh"), _api(spark, monkeypatch, "SUCCESS")
+
+    def answer(method, url, params, body, headers, context):
+        status, text = api(method, url, params, body, headers, context)
+        return status, text.replace('"run_id"', '"cluster_instance": {"cluster_id": "a"}, "run_id"')
+
+    workspaces = spark.createDataFrame([("https://w/", "w"), ("https://v", None)], "host string, workspace_name string")
+    outcome = refresh_workspaces(spark, root, workspaces, 0, {"https://w": "MADE_UP_TOKEN"}, answer, QUICK)
+    assert outcome["https://w/"] == "" and "no token" in outcome["https://v"]
+    assert [r.cluster_id for r in spark.read.parquet(f"{root}/cluster_events").collect()] == ["a"]
