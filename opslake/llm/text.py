@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from sys import getsizeof
 
 import numpy as np
 import pyarrow as pa
@@ -73,6 +74,32 @@ def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     return mixed((sums[width:] - sums[:-width]) * back)
 
 
+class WordTable:
+    """What ``find`` gives for each word, found once and held while the word keeps coming.
+
+    Words not met for long are forgotten, so that the table takes some ``most_bytes`` at most.
+    """
+
+    def __init__(self, find: Callable[[list], Iterable], most_bytes: int = 112 << 20) -> None:
+        self.find, self.most_bytes = find, most_bytes
+        self.held, self.older, self.size = {}, {}, 0
+
+    def _add(self, words: list, found: list) -> None:
+        self.held.update(zip(words, found))
+        self.size += 100 * len(words) + sum(map(getsizeof, words)) + sum(map(getsizeof, found))
+
+    def of(self, words: list) -> list:
+        """The finding for each of ``words``, which may repeat."""
+        if self.size > self.most_bytes // 2:
+            self.held, self.older, self.size = {}, self.held, 0
+        missing = [w for w in dict.fromkeys(words) if w not in self.held]
+        known = [w for w in missing if w in self.older]
+        self._add(known, [self.older[w] for w in known])
+        new = [w for w in missing if w not in self.older]
+        self._add(new, list(self.find(new)))
+        return [self.held[w] for w in words]
+
+
 @dataclass
 class CodedWords:
     """Words of several texts as numbers into a list of the distinct ones."""

@@ -10,43 +10,29 @@ from __future__ import annotations
 from collections.abc import Iterator
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from opslake.llm.text import spaced_words, text_bytes
+from opslake.llm.text import CodedWords, WordTable, bounded_slices
 
-#: Counts of so many distinct words are held at a time; then the table starts anew.
-HELD_WORDS = 400_000
-
-
-@lru_cache(maxsize=2)
-def _tokenizer(definition: str) -> Tokenizer:
+@lru_cache(maxsize=1)
+def _pieces(definition: str) -> WordTable:
+    """Number of pieces of each word; kept by a Python worker from task to task."""
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    return tokenizer
-
-
-class PieceCounts:
-    """Pieces of each distinct word, counted when a batch first brings it."""
 
-    def __init__(self, tokenizer: Tokenizer) -> None:
-        self.tokenizer, self.pieces = tokenizer, {}
+    def counted(words: list[str]) -> Iterator[int]:
+        for i in range(0, len(words), 10_000):
+            yield from map(len, tokenizer.encode_batch_fast(words[i : i + 10_000], add_special_tokens=False))
 
-    def totals(self, texts: list[list[bytes]]) -> list[int]:
-        """Number of tokens of each document, given as words."""
-        if len(self.pieces) > HELD_WORDS:
-            self.pieces = {}
-        new = list(set().union(*texts).difference(self.pieces))
-        for i in range(0, len(new), 10_000):
-            some = new[i : i + 10_000]
-            found = self.tokenizer.encode_batch_fast([w.decode() for w in some], add_special_tokens=False)
-            self.pieces.update(zip(some, map(len, found)))
-        return [sum(map(self.pieces.__getitem__, words)) for words in texts]
+    return WordTable(counted)
 
 
-def token_counts(docs: DataFrame, tokenizer_file: str, documents_at_once: int = 500) -> DataFrame:
+def token_counts(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """(doc_id, n_bytes, n_tokens) for every row of ``docs`` (doc_id, text).
 
     ``tokenizer_file`` is a ``tokenizers`` JSON file that the submitting process can read and
@@ -57,14 +43,14 @@ def token_counts(docs: DataFrame, tokenizer_file: str, documents_at_once: int =
     with open(tokenizer_file, encoding="utf-8") as file:
         definition = docs.sparkSession.sparkContext.broadcast(file.read())
 
-    def per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = PieceCounts(_tokenizer(definition.value))
-        for whole in batches:
-            for start in range(0, whole.num_rows, documents_at_once):
-                batch = whole.slice(start, documents_at_once)
-                texts = text_bytes(batch["text"])
-                columns = [[len(t or b"") for t in texts], counts.totals([spaced_words(t) for t in texts])]
-                yield pa.RecordBatch.from_arrays([batch["doc_id"], *[pa.array(c, pa.int64()) for c in columns]], ["doc_id", "n_bytes", "n_tokens"])
+    def per_slice(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces = _pieces(definition.value)
+        for batch in bounded_slices(batches):
+            words = CodedWords.of(batch["text"])
+            each = np.array(pieces.of(words.distinct.to_pylist()), np.int64)[words.codes]
+            tokens = np.diff(np.r_[0, np.cumsum(each)][words.ends], prepend=0)
+            sizes = pc.fill_null(pc.binary_length(batch["text"]), 0).cast(pa.int64())
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], sizes, pa.array(tokens)], ["doc_id", "n_bytes", "n_tokens"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(per_batch, f"doc_id {id_type}, n_bytes long, n_tokens long")
+    return docs.select("doc_id", "text").mapInArrow(per_slice, f"doc_id {id_type}, n_bytes long, n_tokens long")

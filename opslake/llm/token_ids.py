@@ -26,16 +26,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from opslake.llm.text import CodedWords, bounded_slices, total_bytes
+from opslake.llm.text import CodedWords, WordTable, bounded_slices, total_bytes
 
 MAGIC = b"PACKIDS1"
 #: A multiple of 64, so that blocks start at whole bytes whatever the width.
 BLOCK_IDS = 1 << 16
 FILE_BYTES = 128 << 20
 SLICE_BYTES = 8 << 20
-#: Bytes that known words and their ids may take in a Python worker, about.
-HELD_BYTES = 112 << 20
-_ENTRY_BYTES = 170
 
 
 def pack(ids: np.ndarray, bits: int) -> bytes:
@@ -75,13 +72,7 @@ class WordIds:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.held: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
-        self.size = 0
-
-    def _add(self, words: list[str], ids: list[bytes]) -> None:
-        self.held.update(zip(words, ids))
-        self.size += sum(map(len, words)) + sum(map(len, ids)) + _ENTRY_BYTES * len(words)
+        self.known = WordTable(self._tokenized)
 
     def _tokenized(self, words: list[str]) -> Iterator[bytes]:
         """Ids of each word; words are handed over many at a time and told apart by the places of their tokens."""
@@ -92,21 +83,10 @@ class WordIds:
             bounds, ids = [0, *(4 * np.searchsorted(starts, ends)).tolist()], np.array(found.ids, np.uint32).tobytes()
             yield from (ids[a:b] for a, b in zip(bounds, bounds[1:]))
 
-    def of_words(self, words: list[str]) -> list[bytes]:
-        """Ids of each word. Words that were not met for long are forgotten."""
-        if self.size > HELD_BYTES // 2:
-            self.older, self.held, self.size = self.held, {}, 0
-        missing = [w for w in words if w not in self.held]
-        known = [w for w in missing if w in self.older]
-        self._add(known, [self.older[w] for w in known])
-        new = [w for w in missing if w not in self.older]
-        self._add(new, list(self._tokenized(new)))
-        return [self.held[w] for w in words]
-
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids, with ``end_id`` after each text, and the number of ids of each text."""
         split = CodedWords.of(texts)
-        found = [*self.of_words(split.distinct.to_pylist()), np.uint32(end_id).tobytes()]
+        found = [*self.known.of(split.distinct.to_pylist()), np.uint32(end_id).tobytes()]
         pool, sizes = np.frombuffer(b"".join(found), np.uint32), np.fromiter(map(len, found), np.int64, len(found)) // 4
         codes = np.insert(split.codes, split.ends, len(found) - 1)
         each = sizes[codes]

@@ -3,8 +3,8 @@
 The lexicon is learned: word stems that toxic documents hold far more often than clean ones.
 Words are matched by Levenshtein automata run over the lexicon's trie, so a stem is also found
 with a letter wrong, missing, added or swapped for a digit. Words around a match tell abuse from
-quotation: matches in quotes or after a word of reporting count apart. A logistic model turns
-these counts into a score.
+quotation: a match inside quotation marks, or right after a word such as "slur" that announces a
+quoted one, counts for less. A logistic model turns the weights of all matches into a score.
 """
 
 from __future__ import annotations
@@ -20,31 +20,32 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from opslake.llm.text import text_bytes
+from opslake.llm.text import WordTable, text_bytes
 
 #: At most so many labelled documents, and bytes of text, are taken to learn from.
 SAMPLE_DOCUMENTS = 12_000
 SAMPLE_BYTES = 96 << 20
 STEM_LETTERS = range(3, 11)
+#: At most so many stems are learned; a corpus in many languages may need more.
 LEXICON_STEMS = 400
 #: Share of the toxic documents that must hold a stem.
 LEAST_SHARE = 0.02
-#: Words to either side of a match that are searched for signs of quotation.
-CONTEXT_WORDS = 4
-HELD_WORDS = 500_000
+#: Words to either side of a match that are searched for quotation marks.
+CONTEXT_WORDS = 8
+#: What a quoted match weighs of one that isn't.
+QUOTED_SHARE = 0.25
 #: Length of what ``counts`` returns.
-FEATURES = 6
+FEATURES = 5
 
 _LETTERS = re.compile(r"[^\W_]+")
 #: Letters of scripts that put no spaces between words: Thai to Burmese, Khmer, Japanese and Chinese.
 _UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff]")
 #: As many letters as a match can take.
 _REACH = STEM_LETTERS[-1] + 1
-_QUOTES = frozenset("\"“”„«»")
-_REPORTING = frozenset(
-    "said says say wrote writes quote quoted quotes called calling word term slur insult "
-    "dit écrit cité mot insulte sagte schrieb zitat wort nannte dijo escribió cita palabra insulto".split()
-)
+_QUOTES = tuple("\"“”„«»")
+_STOPS = ".,;:!?()"
+#: Words that announce a quoted one in English, French, German and Spanish.
+_MENTIONS = frozenset("word term slur insult mot terme insulte wort ausdruck schimpfwort palabra término insulto".split())
 
 
 class StemAutomaton:
@@ -120,12 +121,21 @@ def _word_starts(run: str) -> list[str]:
     return [run[i : i + _REACH] for i in range(len(run))] if _UNSPACED.search(run) else [run]
 
 
+def _opens(word: str) -> bool:
+    return word.lstrip(_STOPS)[:1] in _QUOTES
+
+
+def _closes(word: str) -> bool:
+    return word.rstrip(_STOPS)[-1:] in _QUOTES
+
+
 def _quoted(words: list[str], at: int) -> bool:
-    """Whether the words around a match quote it."""
-    around = words[max(0, at - CONTEXT_WORDS) : at + CONTEXT_WORDS + 1]
-    before, after = " ".join(around[: min(at, CONTEXT_WORDS)]), " ".join(words[at : at + CONTEXT_WORDS + 1])
-    opened = any(q in before or words[at].startswith(q) for q in _QUOTES)
-    return opened and any(q in after for q in _QUOTES) or any(w.strip(",.:;") in _REPORTING for w in around)
+    """Whether the word at ``at`` stands inside quotation marks or right after a word that announces a quoted one."""
+    if at and words[at - 1].strip(_STOPS) in _MENTIONS:
+        return True
+    before = reversed(words[max(0, at - CONTEXT_WORDS) : at])
+    opened = _opens(words[at]) or next((not _closes(w) for w in before if _opens(w) or _closes(w)), False)
+    return opened and any(map(_closes, words[at : at + CONTEXT_WORDS + 1]))
 
 
 @dataclass
@@ -139,10 +149,11 @@ class ToxicityModel:
     slopes: np.ndarray
 
     def __post_init__(self) -> None:
-        self.automaton, self.held = StemAutomaton(self.stems), {}
+        self.automaton = StemAutomaton(self.stems)
+        self.known = WordTable(lambda words: map(self._matches_in, words))
 
     def __getstate__(self) -> dict:
-        return {k: v for k, v in self.__dict__.items() if k not in ("automaton", "held")}
+        return {k: v for k, v in self.__dict__.items() if k not in ("automaton", "known")}
 
     def __setstate__(self, state: dict) -> None:
         self.__dict__.update(state)
@@ -153,12 +164,7 @@ class ToxicityModel:
 
         Runs parted by symbols are also read as one, so a term with a symbol inside is found.
         """
-        if len(self.held) > HELD_WORDS:
-            self.held = {}
-        held = self.held
-        for word in set(words).difference(held):
-            held[word] = self._matches_in(word)
-        return [(i, *m) for i, found in enumerate(map(held.__getitem__, words)) if found for m in found]
+        return [(i, *m) for i, found in enumerate(self.known.of(words)) if found for m in found]
 
     def _matches_in(self, word: str) -> list[tuple[int, int]] | None:
         """(edits, stem) of all matches in a word."""
@@ -176,19 +182,17 @@ class ToxicityModel:
         """What the logistic model sees of a text."""
         words = text.decode().lower().split() if text else []
         found = self.matches(words)
-        direct = quoted = best = 0.0
+        total = best = 0.0
         stems = set()
         for at, edits, stem in found:
             weight = float(self.weights[edits, stem])
             if weight > 0 and _quoted(words, at):
-                quoted += weight
-            else:
-                direct += weight
-                best = max(best, weight)
-                if weight > 1:
-                    stems.add(stem)
-        size = math.sqrt(len(words) + 10)
-        return [best, math.log1p(max(0.0, direct)), direct / size, math.log1p(len(stems)), quoted / size, math.log(len(words) + 1)]
+                weight *= QUOTED_SHARE
+            total += weight
+            best = max(best, weight)
+            if weight > 1:
+                stems.add(stem)
+        return [best, math.log1p(max(0.0, total)), total / math.sqrt(len(words) + 10), math.log1p(len(stems)), math.log(len(words) + 1)]
 
     def scores(self, counts: np.ndarray) -> np.ndarray:
         x = np.c_[(counts - self.centre) / self.scale, np.ones(len(counts))]
@@ -217,7 +221,7 @@ def _holders(texts: list[bytes], among: Counter | None = None) -> tuple[Counter,
     return once, often
 
 
-def _lexicon(texts: list[bytes], toxic: np.ndarray) -> list[str]:
+def _lexicon(texts: list[bytes], toxic: np.ndarray, most_stems: int) -> list[str]:
     """Stems that tell toxic documents by how many hold them; none that begins with another."""
     bad, good = ([t for t, label in zip(texts, toxic) if label == k] for k in (1, 0))
     once, often = _holders(bad)
@@ -232,7 +236,7 @@ def _lexicon(texts: list[bytes], toxic: np.ndarray) -> list[str]:
     for _, _, stem in sorted(gains, reverse=True):
         if not any(stem.startswith(c) or c.startswith(stem) for c in chosen):
             chosen.append(stem)
-        if len(chosen) == LEXICON_STEMS:
+        if len(chosen) == most_stems:
             break
     return chosen
 
@@ -248,13 +252,13 @@ def _fitted(counts: np.ndarray, toxic: np.ndarray, steps: int = 40, ridge: float
     return centre, scale, slopes
 
 
-def fit_toxicity(texts: list[bytes], toxic: list[int]) -> ToxicityModel:
+def fit_toxicity(texts: list[bytes], toxic: list[int], most_stems: int = LEXICON_STEMS) -> ToxicityModel:
     """Learn lexicon, stem weights and slopes from labelled texts.
 
     If no stem tells toxic texts from clean ones, as without texts, every text scores almost 0.
     """
     labels = np.array(toxic, np.int64)
-    stems = _lexicon(texts, labels)
+    stems = _lexicon(texts, labels, most_stems)
     model = ToxicityModel(stems, np.zeros((2, len(stems))), np.zeros(FEATURES), np.ones(FEATURES), np.r_[np.zeros(FEATURES), -30.0])
     if not stems:
         return model
@@ -275,12 +279,12 @@ def fit_toxicity(texts: list[bytes], toxic: list[int]) -> ToxicityModel:
     return model
 
 
-def learn_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> ToxicityModel:
+def learn_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_DOCUMENTS, most_stems: int = LEXICON_STEMS) -> ToxicityModel:
     """A model from the labelled documents: ``docs`` (doc_id, text), ``labels`` (doc_id, toxic).
 
     At most ``sample`` of them are taken, those with the least hashes of doc_id, and of these, in
     that order, each whose text still fits into ``SAMPLE_BYTES``. Documents without text or label
-    teach nothing.
+    teach nothing. The lexicon takes the ``most_stems`` most telling stems.
     """
     known = labels.where("toxic in (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
     known = known.orderBy(F.xxhash64("doc_id")).limit(sample).distinct()
@@ -296,7 +300,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_DOCU
     for row in with_text.join(taken, "doc_id").select("text", "toxic").toLocalIterator(prefetchPartitions=True):
         texts.append(row.text.encode())
         toxic.append(row.toxic)
-    return fit_toxicity(texts, toxic)
+    return fit_toxicity(texts, toxic, most_stems)
 
 
 def toxicity_scores(docs: DataFrame, model: ToxicityModel) -> DataFrame:

@@ -42,15 +42,32 @@ def test_held_out_documents(spark, data_root):
     assert np.mean(toxic[0].to_numpy()[:, None] > toxic[1].to_numpy()[None, :]) > 0.95
     assert (toxic[0] >= 0.3).mean() > 0.9 and (toxic[1] >= 0.3).mean() < 0.02
 
+    # Ordinary words put into the toxic texts change nothing; quotation marks around every word do.
+    texts = docs.join(labels.where(held_out & (F.col("toxic") == 1)), "doc_id").select("doc_id", "text")
+    found_in = lambda pattern, new: (toxicity_scores(texts.withColumn("text", F.regexp_replace("text", pattern, new)), model).toPandas().score >= 0.3).mean()
+    plain = found_in(" ", " ")
+    for word in ("say", "then", "call", "wrote"):
+        assert found_in(r"((?:\S+\s+){4})", f"$1{word} ") > plain - 0.05
+    assert found_in(r"(\S+)", '"$1"') < plain
+
+
+def test_quotation():
+    quoted = lambda text, term: toxicity._quoted(text.split(), text.split().index(term))
+    for text, term in [('the word moron is old', "moron"), ('she wrote "what a moron, really" in anger', "moron,"), ('a «moron», he said', "«moron»,"), ("„du moron“ stand da", "moron“"),
+                       ('"moron"', '"moron"')]:
+        assert quoted(text, term), text
+    for text in ["i say you moron and i call you that", 'i "like" you moron "so" much', 'a "word of a moron without an end', 'you moron" is no quotation', "moron"]:
+        assert not quoted(text, next(w for w in text.split() if "moron" in w)), text
+
 
 def test_misspelled_and_quoted_terms_and_odd_rows(spark, documents, odd_rows):
     """Made-up labelled texts with one insult."""
     rows = [(i, f"you {'mo' if i % 2 else 'ki'}ron{i} dear friend of the house {i}") for i in range(100, 300)]
     labels = spark.createDataFrame([(i, i % 2) for i, _ in rows], "doc_id long, toxic int")
     model = learn_toxicity(documents(rows), labels)
-    new = [(1000, "you morron of the house"), (1001, "you kind friend of the house")]
+    new = [(1000, "you morron of the house"), (1001, "you kind friend of the house"), (1002, 'you "moron" of the house'), (1003, "you moron of the house")]
     scores = {r.doc_id: r.score for r in toxicity_scores(documents(new + odd_rows), model).collect()}
-    assert scores[1000] > 0.5 > scores[1001]
+    assert scores[1000] > 0.5 > scores[1001] and scores[1002] < scores[1003]
     assert all(0 <= s <= 1 for s in scores.values()) and scores[0] == scores[1] == scores[2]
 
 
