@@ -24,6 +24,9 @@ MASKS = ((0, 1, 4, 5, 7), (0, 2, 4, 5, 6), (0, 1, 2, 5, 8), (0, 1, 3, 5, 7), (0,
 SPAN = 9
 #: A benchmark beyond so many words is searched for in several passes over the documents.
 WORDS_AT_ONCE = 4_000_000
+#: Seed hits that are looked at together, and words that are compared together.
+HITS_AT_ONCE = 200_000
+COMPARED_AT_ONCE = 4_000_000
 
 _MULTIPLIERS = mixed(np.arange(1, SPAN + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -36,6 +39,18 @@ def _seeds(words: np.ndarray, mask: tuple[int, ...]) -> tuple[np.ndarray, np.nda
     return at, mixed(sum(words[at + o] * _MULTIPLIERS[o] for o in mask))
 
 
+def _runs(sizes: np.ndarray, most: int) -> Iterator[slice]:
+    """Neighbours whose sizes add up to ``most``, or to one more's size."""
+    ends = np.cumsum(sizes)
+    cuts = np.unique(np.searchsorted(ends, np.arange(0, ends[-1] if len(ends) else 0, most), "right"))
+    yield from (slice(a, b) for a, b in zip(cuts, [*cuts[1:], len(sizes)]))
+
+
+def _each(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers from each start on, ``sizes`` of them, one after the other."""
+    return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+
+
 @dataclass
 class BenchmarkIndex:
     """Benchmark words and, for each mask, the sorted hashes of its seeds."""
@@ -45,26 +60,28 @@ class BenchmarkIndex:
     starts: np.ndarray
 
     def __post_init__(self) -> None:
-        self.seeds = []
+        self.seeds, places, before = [], [], 0
         for mask in MASKS:
             at, hashes = _seeds(self.words, mask)
             order = np.argsort(hashes, kind="stable")
-            self.seeds.append((hashes[order], at[order]))
+            self.seeds.append((hashes[order], before))
+            places.append(at[order])
+            before += len(at)
+        self.places = np.concatenate(places)
 
-    def hits(self, words: np.ndarray) -> np.ndarray:
-        """Distinct (benchmark place minus text place, text place of the first hit there)."""
+    def hits(self, words: np.ndarray) -> Iterator[np.ndarray]:
+        """(benchmark place, text place) of equal seeds, a bounded number at a time, by text place."""
         found = []
-        for mask, (hashes, places) in zip(MASKS, self.seeds):
+        for mask, (hashes, before) in zip(MASKS, self.seeds):
             at, own = _seeds(words, mask)
-            low = np.searchsorted(hashes, own)
-            hit = low < len(hashes)
-            hit[hit] = hashes[low[hit]] == own[hit]
-            at, low = at[hit], low[hit]
-            n = np.searchsorted(hashes, own[hit], "right") - low
-            each = np.repeat(np.arange(len(at)), n)
-            theirs = places[np.repeat(low, n) + np.arange(len(each)) - np.repeat(np.cumsum(n) - n, n)]
-            found.append(np.stack([theirs, at[each]], axis=1))
-        return np.concatenate(found)
+            first = np.searchsorted(hashes, own)
+            n = np.searchsorted(hashes, own, "right") - first
+            found.append(np.stack([at, first + before, n])[:, n > 0])
+        at, first, n = np.concatenate(found, axis=1)
+        order = np.argsort(at, kind="stable")
+        for run in _runs(n[order], HITS_AT_ONCE):
+            some = order[run]
+            yield np.stack([self.places[_each(first[some], n[some])], np.repeat(at[some], n[some])])
 
 
 def longest_overlap(same: np.ndarray, least_equal: int, least_share: float) -> tuple[int, int, int] | None:
@@ -102,12 +119,14 @@ def benchmark_overlaps(
 ) -> DataFrame:
     """(doc_id, item_id, doc_word, item_word, n_words, n_equal): passages of ``benchmark`` in ``docs``.
 
-    One row for each document and item (item_id, text) that share a stretch in which at least
-    ``least_share`` of the words are equal and ``least_equal`` are; of an item with fewer words than
-    that, all must be. The longest such stretch is given. Words are runs of letters and digits,
+    A document and an item (item_id, text) share a passage if at least ``least_share`` of its words
+    are equal and ``least_equal`` are; of an item with fewer words than that, all must be. Each
+    passage of a document gives a row with one item that holds it, so the opening words that
+    thousands of items share are reported once; items that share more than those have their own
+    rows. For each document and item the longest passage is given. Words are runs of letters and digits,
     ASCII ones lower-cased. Items with fewer words than a seed spans are too short to tell from
-    ordinary speech and give nothing, as do NULL and empty texts. Repeated documents or items each
-    give their rows; other columns are ignored.
+    ordinary speech and give nothing, as do NULL and empty texts. Repeated documents each
+    give their rows; of equal items one is named. Other columns are ignored.
     """
     parts = [_overlaps(docs, benchmark, *part, least_equal, least_share) for part in _slices(benchmark, words_at_once)]
     return reduce(DataFrame.unionAll, parts)
@@ -129,21 +148,35 @@ def _overlaps(
         own = np.zeros(at[-1], np.uint64)
         for start, found in zip(at.tolist(), split):
             own[start : start + len(found)] = np.fromiter(map(vocabulary.get, found, repeat(0)), np.uint64, len(found))
-        hits = index.hits(own)
-        if not len(hits):
-            return
-        text = np.searchsorted(at, hits[:, 1], "right") - 1
-        item = np.searchsorted(index.starts, hits[:, 0], "right") - 1
-        lines = np.unique(np.stack([text, item, hits[:, 0] - hits[:, 1]], axis=1), axis=0)
         best: dict[tuple[int, int], tuple[int, ...]] = {}
-        for t, i, shift in lines.tolist():
-            start, end = int(index.starts[i]), int(index.starts[i + 1]) - SPAN
-            low, high = max(start, int(at[t]) + shift), min(end, int(at[t + 1]) - SPAN + shift)
-            same = own[low - shift : high - shift] == index.words[low:high]
-            if found := longest_overlap(same, max(1, min(least_equal, end - start)), least_share):
-                a, b, equal = found
-                if (b - a, equal) > best.get((t, i), (0, 0))[-2:]:
-                    best[t, i] = (low - shift + a - int(at[t]), low - start + a, b - a, equal)
+        covered = np.zeros(len(own), bool)
+        for theirs, places in index.hits(own):
+            text, item = np.searchsorted(at, places, "right") - 1, np.searchsorted(index.starts, theirs, "right") - 1
+            order = np.lexsort((places, theirs - places, item, text))
+            lines = np.stack([text, item, theirs - places])[:, order]
+            new = np.flatnonzero(np.r_[True, (lines[:, 1:] != lines[:, :-1]).any(axis=0)])
+            first, last = places[order][new], places[order][np.r_[new[1:], len(order)] - 1]
+            text, item, shift = lines[:, new]
+            start, end = index.starts[item], index.starts[item + 1] - SPAN
+            low, high = np.maximum(start, at[text] + shift), np.minimum(end, at[text + 1] - SPAN + shift)
+            equal, sizes, need = np.empty(len(new), np.int64), high - low, np.clip(end - start, 1, least_equal)
+            for run in _runs(sizes, COMPARED_AT_ONCE):
+                whole = _each(low[run], sizes[run])
+                same = own[whole - np.repeat(shift[run], sizes[run])] == index.words[whole]
+                equal[run] = np.add.reduceat(same, np.cumsum(sizes[run]) - sizes[run], dtype=np.int64)
+            kept = np.flatnonzero(equal >= need)
+            # Lines with most equal words come first; one whose seeds all lie in passages already found adds nothing.
+            for k in kept[np.argsort(-equal[kept], kind="stable")].tolist():
+                t, i = int(text[k]), int(item[k])
+                if covered[first[k] : last[k] + 1].all():
+                    continue
+                same = own[low[k] - shift[k] : high[k] - shift[k]] == index.words[low[k] : high[k]]
+                if found := longest_overlap(same, int(need[k]), least_share):
+                    a, b, n = found
+                    begin = int(low[k] - shift[k])
+                    covered[begin + a : begin + b] = True
+                    if (b - a, n) > best.get((t, i), (0, 0))[-2:]:
+                        best[t, i] = (begin + a - int(at[t]), int(low[k] - start[k]) + a, b - a, n)
         yield from ((*k, *v) for k, v in best.items())
 
     def per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

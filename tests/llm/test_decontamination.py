@@ -66,3 +66,26 @@ def test_longest_overlap_equals_trying_every_stretch():
         found = longest_overlap(same, 10, 0.8)
         assert (found[1] - found[0] if found else 0) == max(sizes, default=0)
         assert not found or same[found[0] : found[1]].sum() == found[2]
+
+
+def test_items_that_share_their_opening_words(spark, documents):
+    """Made-up items with one common stem: documents with it are found once, and leaks of single items by name."""
+    dice = random.Random(7)
+    word = lambda: f"w{dice.randrange(5000)}"
+    stem = " ".join(f"stem{k}" for k in range(13))
+    items = [(k, f"{stem} " + " ".join(word() for _ in range(12))) for k in range(3000)]
+    docs = []
+    for i in range(400):
+        passage = (stem, items[i][1], " ".join(items[i][1].split()[13:]), " ".join(stem.split()[:9]))[i % 4]
+        docs.append((i, " ".join([*(word() for _ in range(40)), passage, *(word() for _ in range(40))])))
+
+    def overlap(text, item):
+        a, b = text.split(), item.split()
+        lines = (np.array([a[i + s] == b[i] for i in range(len(b)) if 0 <= i + s < len(a)]) for s in range(-len(b), len(a)))
+        return any(longest_overlap(same, 10, 0.8) for same in lines if same.sum() >= 10)
+
+    found = benchmark_overlaps(documents(docs), spark.createDataFrame(items, "item_id long, text string")).collect()
+    pairs = {(r.doc_id, r.item_id) for r in found}
+    assert len(found) < 3 * len(docs) and {i for i, _ in pairs} == {i for i in range(400) if i % 4 < 3}
+    assert all((i, i) in pairs for i in range(400) if i % 4 in (1, 2))
+    assert all(overlap(docs[i][1], items[k][1]) for i, k in dice.sample(sorted(pairs), 60))
