@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_type
 
-from opslake.llm.text import mixed, plain_words, text_bytes, word_hashes
+from opslake.llm.text import keyed, mixed, plain_words, text_bytes, without_keys, word_hashes
 
 #: With these, any stretch with ten equal words and four fifths of its words equal gives a hit.
 MASKS = ((0, 1, 4, 5, 7), (0, 2, 4, 5, 6), (0, 1, 2, 5, 8), (0, 1, 3, 5, 7), (0, 1, 2, 6, 8))
@@ -197,6 +197,8 @@ def _overlaps(
 
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame, **limits: float) -> DataFrame:
-    """The rows of ``docs``, with all columns, whose doc_id shares no passage with ``benchmark``."""
-    hit = benchmark_overlaps(docs, benchmark, **limits).select("doc_id").distinct()
-    return docs.join(hit, "doc_id", "left_anti").select(docs.columns)
+    """The rows of ``docs``, with all columns, whose text shares no passage with ``benchmark``.
+
+    Each row is judged by its own text, also if it has no doc_id or one that other rows have too.
+    """
+    return without_keys(docs, benchmark_overlaps(keyed(docs), benchmark, **limits))

@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from opslake.llm.text import total_bytes
 
@@ -35,7 +36,7 @@ def _scattered(docs: DataFrame, n_shards: int, seed: int, buckets: int) -> DataF
     return docs.select(
         row,
         F.xxhash64("doc_id", "text").alias("tie_break"),
-        F.pmod(F.xxhash64(F.lit(~seed), key), F.lit(buckets)).cast("int").alias("bucket"),
+        F.pmod(F.xxhash64(F.lit(~seed), key, "text"), F.lit(buckets)).cast("int").alias("bucket"),
         _winner(key, n_shards, seed).alias("won"),
         new_draw.alias("new_draw"),
     ).select(
@@ -51,8 +52,8 @@ def shuffle_into_shards(docs: DataFrame, n_shards: int, seed: int = 0, bucket_by
     where the row would be with one shard more; it differs only for rows that move into that new
     shard, so a growing corpus is never dealt anew. ``slot`` runs from 0 without gaps in each
     shard, in an order that the seed fixes. Columns of these names are replaced. NULL and empty
-    texts are rows like others. Rows with equal or NULL doc_id share a shard and a bucket. An
-    empty table gives an empty result.
+    texts are rows like others. Rows with equal or NULL doc_id share a shard. An empty table gives
+    an empty result.
     """
     docs = docs.drop("shard", "slot", "grown_shard")
     buckets = max(1, math.ceil(total_bytes(docs) / n_shards / bucket_bytes))
@@ -68,10 +69,8 @@ def shuffle_into_shards(docs: DataFrame, n_shards: int, seed: int = 0, bucket_by
         slots = pa.array(first + np.arange(len(order)))
         return bucket.select(["row", "shard", "grown_shard"]).take(order).append_column("slot", slots)
 
-    row_type = rows.schema["row"].dataType.simpleString()
-    dealt = rows.groupBy("shard", "bucket").cogroup(starts.groupBy("shard", "bucket")).applyInArrow(
-        shuffled, f"row {row_type}, shard int, grown_shard int, slot long"
-    )
+    schema = StructType([rows.schema["row"]]).add("shard", "integer").add("grown_shard", "integer").add("slot", "long")
+    dealt = rows.groupBy("shard", "bucket").cogroup(starts.groupBy("shard", "bucket")).applyInArrow(shuffled, schema)
     return dealt.select("row.*", "shard", "slot", "grown_shard")
 
 

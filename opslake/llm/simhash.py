@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from opslake.llm.components import component_labels
-from opslake.llm.text import spaced_words, text_bytes
+from opslake.llm.text import keyed, spaced_words, text_bytes, without_keys
 from opslake.tables.fs import checkpoint_root
 
 SEED = 42
@@ -182,11 +182,10 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int, max_distance: int
 
 
 def one_of_each_group(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
-    """The rows of ``docs`` whose doc_id stands for its group of near duplicates.
+    """The rows of ``docs``, with all columns, that stand for their group of near duplicates.
 
-    All columns stay. Rows that repeat a doc_id count as one document and stay or go together;
-    rows with a NULL doc_id stay, as nothing tells them apart.
+    Of each group the row with the least doc_id stays. Rows with different texts are told apart
+    also if they share a doc_id or have none; rows equal in both stay or go together.
     """
-    groups = near_duplicate_groups(docs, shingle_words, max_distance)
-    gone = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
+    groups = near_duplicate_groups(keyed(docs), shingle_words, max_distance)
+    return without_keys(docs, groups.where(~F.col("doc_id").eqNullSafe(F.col("component_id"))))

@@ -144,7 +144,7 @@ def without_repeated_passages(docs: DataFrame, window: int = 35, group_bytes: in
     """
     size = total_bytes(docs)
     groups, ranges = -(-size // group_bytes) or 1, -(-size // range_bytes) or 1
-    dealt = docs.select(F.pmod(F.xxhash64("doc_id"), F.lit(groups)).cast("int").alias("group"), "doc_id", "text")
+    dealt = docs.select(F.pmod(F.xxhash64("doc_id", "text"), F.lit(groups)).cast("int").alias("group"), "doc_id", "text")
     by_group = dealt.groupBy("group")
     message = "range int, group int, hashes binary"
     answer = "group int, kind int, range int, n long, bits binary"

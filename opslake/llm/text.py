@@ -130,6 +130,19 @@ class CodedWords:
         return np.repeat(np.arange(len(self.ends)), np.diff(self.ends, prepend=0))
 
 
+def keyed(docs: DataFrame) -> DataFrame:
+    """(doc_id, text) whose doc_id also holds a hash of the text, so that rows without an id, or with equal ones, differ. Those without an id come last."""
+    key = F.struct(F.isnull("doc_id").alias("no_id"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("text_hash"))
+    return docs.select(key.alias("doc_id"), "text")
+
+
+def without_keys(docs: DataFrame, gone: DataFrame) -> DataFrame:
+    """The rows of ``docs``, with all columns, but for those that ``keyed`` gives a doc_id of ``gone``."""
+    gone = gone.select(F.col("doc_id.id").alias("__id"), F.col("doc_id.text_hash").alias("__text_hash")).distinct()
+    same = docs["doc_id"].eqNullSafe(F.col("__id")) & (F.xxhash64(docs["text"]) == F.col("__text_hash"))
+    return docs.join(gone, same, "left_anti")
+
+
 def text_size(text: Column) -> Column:
     """UTF-8 bytes of a text, 0 for NULL."""
     return F.coalesce(F.octet_length(text), F.lit(0)).cast("long")

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from opslake.llm.text import WordTable, text_bytes
+from opslake.llm.text import WordTable, keyed, text_bytes, without_keys
 
 #: At most so many labelled documents, and bytes of text, are taken to learn from.
 SAMPLE_DOCUMENTS = 12_000
@@ -318,3 +318,11 @@ def toxicity_scores(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(per_batch, f"doc_id {id_type}, score double")
+
+
+def without_toxic(docs: DataFrame, model: ToxicityModel, toxic_from: float) -> DataFrame:
+    """The rows of ``docs``, with all columns, whose text scores below ``toxic_from``.
+
+    Each row is judged by its own text, also if it has no doc_id or one that other rows have too.
+    """
+    return without_keys(docs, toxicity_scores(keyed(docs), model).where(F.col("score") >= toxic_from))

@@ -11,15 +11,22 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def _rule(rule: Column) -> Column:
+    """A rule as ``url_rules`` writes it: the host in lower case, no slash at the end."""
+    host = F.substring_index(rule, "/", 1)
+    return F.concat(F.lower(host), F.rtrim(F.substring(rule, F.length(host) + 1, F.length(rule)), F.lit("/")))
+
+
 def validity_intervals(entries: DataFrame) -> DataFrame:
     """(list_name, rule, valid_from, valid_to): when each rule held; an open end is NULL.
 
     ``entries`` has (list_name, rule, action, dated); ``action`` is ``add`` or ``remove``. Of
     entries with equal dates a removal counts last. Entries with a NULL rule or date and empty
-    intervals are left out; repeated entries change nothing.
+    intervals are left out; repeated entries change nothing. A rule is a host or a host with
+    folders; the host's case and slashes at the end don't matter, the folders' case does.
     """
     known = entries.where("rule is not null and dated is not null and action in ('add', 'remove')")
-    steps = known.groupBy("list_name", F.lower("rule").alias("rule"), "dated").agg(F.min(F.col("action") == "add").alias("added"))
+    steps = known.groupBy("list_name", _rule(F.col("rule")).alias("rule"), "dated").agg(F.min(F.col("action") == "add").alias("added"))
     following = F.lead("dated").over(Window.partitionBy("list_name", "rule").orderBy("dated"))
     return steps.withColumn("valid_to", following).where("added").select("list_name", "rule", F.col("dated").alias("valid_from"), "valid_to")
 
@@ -47,11 +54,11 @@ def filter_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     """
     captures = captures.drop("lists", "blocked")
     rules = validity_intervals(entries)
-    asked = captures.where("fetched_at is not null").select(F.col("url").alias("of_url"), F.col("fetched_at").alias("at")).distinct()
-    hits = asked.select("of_url", "at", F.explode(url_rules(F.col("of_url"))).alias("rule")).join(rules, "rule").where(
-        "valid_from <= at and (valid_to is null or at < valid_to)"
+    asked = captures.where("fetched_at is not null").select(F.col("url").alias("__url"), F.col("fetched_at").alias("__at")).distinct()
+    hits = asked.select("__url", "__at", F.explode(url_rules(F.col("__url"))).alias("rule")).join(rules, "rule").where(
+        "valid_from <= __at and (valid_to is null or __at < valid_to)"
     )
-    lists = hits.groupBy("of_url", "at").agg(F.sort_array(F.collect_set("list_name")).alias("lists"))
-    joined = captures.join(lists, (F.col("url") == F.col("of_url")) & (F.col("fetched_at") == F.col("at")), "left")
+    lists = hits.groupBy("__url", "__at").agg(F.sort_array(F.collect_set("list_name")).alias("lists"))
+    joined = captures.join(lists, (F.col("url") == F.col("__url")) & (F.col("fetched_at") == F.col("__at")), "left")
     found = F.coalesce("lists", F.array().cast("array<string>"))
-    return joined.withColumns({"lists": found, "blocked": F.size(found) > 0}).drop("of_url", "at")
+    return joined.withColumns({"lists": found, "blocked": F.size(found) > 0}).drop("__url", "__at")

@@ -74,7 +74,7 @@ def test_one_document_of_each_group_stays(documents, odd_rows):
     docs = documents(odd_rows)
     kept = one_of_each_group(docs, 3, 2)
     assert kept.columns == docs.columns
-    assert sorted((r.doc_id for r in kept.collect()), key=str) == sorted([0, 3, 4, 5, 7, 8, 9, 9, 10, None, None], key=str)
+    assert sorted((r.doc_id for r in kept.collect()), key=str) == sorted([0, 3, 4, 5, 7, 8, 9, 9, 10, None], key=str)
 
 
 def test_components_of_a_long_chain_and_a_star(spark):
