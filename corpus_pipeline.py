@@ -3,6 +3,11 @@ the sources to their target weights and deal the rest into shuffled shards.
 
 ``run(spark, folder)`` applies the stages to the folder's ``documents``. Each stage's result is
 written as Parquet under the shared checkpoint folder and read again as the next one's input.
+
+Every stage judges rows by their own texts. Rows with a NULL doc_id, or with one that other rows have
+too, are documents like others; NULL and empty texts are neither toxic nor leaks and count as near
+duplicates of each other. Rows equal in doc_id and text stay or go together. An empty table gives an
+empty result, and further columns are carried along whatever their names.
 """
 
 from __future__ import annotations
@@ -14,16 +19,14 @@ from opslake.llm.decontamination import without_benchmark
 from opslake.llm.mixing import mix_sources
 from opslake.llm.sharding import shuffle_into_shards
 from opslake.llm.simhash import one_of_each_group
-from opslake.llm.toxicity import learn_toxicity, toxicity_scores
+from opslake.llm.toxicity import learn_toxicity, without_toxic
 from opslake.tables.fs import scratch_dir
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that a model learned from the folder's ``labels`` doesn't take for toxic."""
     labels = spark.read.parquet(f"{folder}/labels.parquet")
-    scores = toxicity_scores(docs, learn_toxicity(docs, labels.where(~settings.held_out())))
-    toxic = scores.where(scores.score >= settings.TOXIC_FROM).select("doc_id").distinct()
-    return docs.join(toxic, "doc_id", "left_anti").select(docs.columns)
+    return without_toxic(docs, learn_toxicity(docs, labels.where(~settings.held_out())), settings.TOXIC_FROM)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
