@@ -268,6 +268,10 @@ def approx_distinct_clusters_daily(spark, d):
     return sk.select(WS_URL, "day", F.hll_sketch_estimate("sketch").alias("approx_clusters"))
 
 
+def approx_cluster_turnover_weekly(spark, d):
+    return RU.cluster_turnover(RU.cluster_use(_runs(spark, d)))
+
+
 # ------------------------------------------------------------------ costs and triage
 def cluster_cost_daily(spark, d):
     t = _t(spark, d)

@@ -53,6 +53,26 @@ def recent_cluster_pairs(runs: DataFrame, as_of_ms: int, days: int = 7) -> DataF
     return kept.select(F.explode(cluster_ids(run_json())).alias("cluster_id"), WS_URL).distinct()
 
 
+def cluster_turnover(used: DataFrame, log2_entries: int = 12) -> DataFrame:
+    """Per workspace and ISO week (Monday, UTC): clusters in use, those not used the week before, and those used only then.
+
+    ``used`` is a :func:`cluster_use`; rows without a start time are left out, and
+    weeks without clusters have no row. Each week is kept as a
+    theta sketch of ``2 ** log2_entries`` hashes, so weeks are compared without joining their ids.
+    Numbers are exact while both weeks together have fewer clusters than that; beyond, their standard
+    error is ``1 / sqrt(2 ** log2_entries)`` of the clusters of both weeks, 1.6 % by default.
+    """
+    weeks = used.where("start_time is not null").groupBy(WS_URL, week_monday("start_time").alias("week")).agg(F.theta_sketch_agg("cluster_id", log2_entries).alias("now"))
+    before = F.lag(F.struct("week", "now")).over(Window.partitionBy(WS_URL).orderBy("week"))
+    follows = F.col("before").isNotNull()
+    return weeks.withColumn("before", F.when(before["week"] == F.date_sub("week", 7), before)).select(
+        WS_URL, "week",
+        F.theta_sketch_estimate("now").alias("approx_clusters"),
+        F.when(follows, F.theta_sketch_estimate(F.theta_difference("now", "before.now"))).otherwise(F.theta_sketch_estimate("now")).alias("approx_new"),
+        F.when(follows, F.theta_sketch_estimate(F.theta_difference("before.now", "now"))).otherwise(F.lit(0)).cast("long").alias("approx_gone"),
+    )
+
+
 def run_cluster_pairs(runs: DataFrame) -> DataFrame:
     """One row per distinct (run key, cluster): tasks of the run on that cluster (0 if only run-level)."""
     j = run_json()

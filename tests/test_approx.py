@@ -7,6 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from opslake.plans import queries
+from opslake.plans.replay import runs_after_all_loads
+from opslake.plans.runs import cluster_turnover, cluster_use
+from opslake.sources.landed import LandedTables
 
 
 @pytest.fixture(params=["sf001", "odd"])
@@ -67,6 +70,29 @@ def test_distinct_clusters_per_day(spark, base):
     assert bad <= 0.05 * len(got)
 
 
+def test_weekly_cluster_turnover(spark, base):
+    exact = defaultdict(set)
+    for r in cluster_use(runs_after_all_loads(LandedTables(spark, base))).where("start_time is not null").collect():
+        day = r["start_time"] // 86_400_000
+        exact[(r["_workspace_url"], day - (day + 3) % 7)].add(r["cluster_id"])
+    got = {(r[0], r["week"].toordinal() - 719163): tuple(r[2:]) for r in queries.approx_cluster_turnover_weekly(spark, base).collect()}
+    assert got == {
+        (w, week): (len(ids), len(ids - exact.get((w, week - 7), set())), len(exact.get((w, week - 7), set()) - ids))
+        for (w, week), ids in list(exact.items())
+    }
+
+
+def test_turnover_of_many_clusters(spark):
+    """40,000 made-up clusters a week, a quarter of them new each week, then a week without any."""
+    week = 7 * 86_400_000
+    used = spark.range(3).selectExpr("id as n", "if(id = 2, 3, id) as w").selectExpr(
+        "'x' as _workspace_url", f"{4 * 86_400_000} + w * {week} as start_time", "explode(sequence(n * 10000, n * 10000 + 39999)) as c"
+    ).selectExpr("_workspace_url", "start_time", "concat('c', c) as cluster_id")
+    got = [tuple(r[2:]) for r in cluster_turnover(used).orderBy("week").collect()]
+    for found, true in zip(got, [(40_000, 40_000, 0), (40_000, 10_000, 10_000), (40_000, 40_000, 0)], strict=True):
+        assert all(abs(a - b) <= 4 * 50_000 / 64 for a, b in zip(found, true))
+
+
 def test_duplicate_event_keys(spark, base):
     admitted = queries.typed_events(spark, base)
     ok = queries.eligible_clusters(spark, base).where("eligible").select("load_id", F.col("cluster_id").alias("requested_id"))
