@@ -2,8 +2,8 @@
 
 ``stream_job_runs`` and ``stream_cluster_events`` read a landing folder as a file stream and
 upsert every micro-batch into a keyed table. ``stream_cluster_events`` can also maintain an
-hourly table of distinct event keys per type: after each batch the hours of the days it
-touched are recounted from the events table itself and overwritten, so late pages (even
+hourly table of distinct event keys per type: after each batch with new events the hours of the
+days it touched are recounted from the events table itself and overwritten, so late pages (even
 months late), repeated pages and replayed batches all leave the counts exact. A watermark
 would instead drop late events, which is why none is used.
 """
@@ -12,18 +12,17 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StatefulProcessor
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
 from opslake.functions.epoch import hour_start
 from opslake.operators.clusters import eligible_clusters, gate_events
-from opslake.operators.keys import without_keys_of
 from opslake.operators.pages import event_records_v, page_records_v, run_records_v
 from opslake.operators.runjson import result_state, run_json
 from opslake.operators.typing import ORIGIN, rejected_records, typed_events, typed_records, typed_runs
 from opslake.specs import CLUSTER_EVENTS, JOB_RUNS, PART
-from opslake.tables import fs
 from opslake.tables.audit import AuditLog
 from opslake.tables.store import KeyedTable
 
@@ -55,6 +54,9 @@ ALERTS_SCHEMA = StructType([
     StructField("batch_id", LongType()),
 ])
 
+#: Setting that names the keeper of a stream's state.
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+
 
 @dataclass
 class StreamResult:
@@ -114,29 +116,53 @@ def stream_job_runs(spark: SparkSession, landing: str, loads: DataFrame, table_p
     return _run(_page_stream(spark, landing, RUN_PAGE_SCHEMA, files_per_batch), apply, checkpoint, max_batches)
 
 
+def _first_alerts(failed: DataFrame) -> DataFrame:
+    """The first record to land of each run in a stream of failed ones.
+
+    The stream's keyed state holds which runs had one, so later batches look up no written alerts.
+    """
+    place = ("landed_at", "fetched_at", "request_no", "pos", "load_id")
+    columns = [f.name for f in ALERTS_SCHEMA.fields if f.name not in ("alerted_at", "batch_id")]
+
+    class FirstAlert(StatefulProcessor):
+        def init(self, handle):
+            self.alerted = handle.getValueState("alerted", "alerted_at timestamp")
+
+        def handleInputRows(self, key, rows, timerValues):
+            if not self.alerted.exists():
+                first = min(rows, key=lambda r: [(r[c] is not None, r[c]) for c in place])
+                self.alerted.update((first["landed_at"],))
+                yield Row(**{c: first[c] for c in columns}, alerted_at=first["landed_at"])
+
+        def close(self):
+            pass
+
+    by_run = failed.select(*columns, *place).groupBy(*JOB_RUNS.keys)
+    return by_run.transformWithState(FirstAlert(), StructType([f for f in ALERTS_SCHEMA.fields if f.name != "batch_id"]), "Append", "None")
+
+
 def stream_failure_alerts(spark: SparkSession, landing: str, loads: DataFrame, alerts_path: str, checkpoint: str,
                           files_per_batch: int = 1, max_batches: int | None = None) -> StreamResult:
     """Write one alert for each failed run, by the first record that reports the failure to land.
 
-    Each batch looks its failed runs up among the alerts of earlier batches, however old, and
-    writes the rest to a partition of its own. A replayed batch overwrites its partition with the
-    same alerts. Pages must land in the order of ``landed_at``.
+    Which runs were alerted is kept in the stream's state under ``checkpoint``, however old they
+    are. Each batch writes a partition of its own; a replayed batch overwrites it with the same
+    alerts. Pages must land in the order of ``landed_at``.
     """
-    keys = list(JOB_RUNS.keys)
+    pages = _page_stream(spark, landing, RUN_PAGE_SCHEMA, files_per_batch)
+    records = typed_records(page_records_v(pages, loads, "runs", ("landed_at",)), keep=[*ORIGIN, "landed_at"])
+    first = _first_alerts(records.where(result_state(run_json()) == "FAILED"))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        records = typed_records(page_records_v(batch, loads, "runs", ("landed_at",)), keep=[*ORIGIN, "landed_at"])
-        failed = records.where(result_state(run_json()) == "FAILED")
-        first = failed.groupBy(*keys).agg(F.min_by(
-            F.struct("run_name", "end_time", F.col("landed_at").alias("alerted_at")),
-            F.struct("landed_at", "fetched_at", "request_no", "pos", "load_id")).alias("a")).select(*keys, "a.*")
-        if fs.exists(spark, alerts_path):
-            earlier = spark.read.schema(ALERTS_SCHEMA).parquet(alerts_path).where(F.col("batch_id") < batch_id)
-            first = without_keys_of(first, earlier, keys)
-        first.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite") \
+        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite") \
             .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(alerts_path)
 
-    return _run(_page_stream(spark, landing, RUN_PAGE_SCHEMA, files_per_batch), apply, checkpoint, max_batches)
+    before = spark.conf.get(STATE_STORE, None)
+    spark.conf.set(STATE_STORE, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        return _run(first, apply, checkpoint, max_batches)
+    finally:
+        spark.conf.set(STATE_STORE, before) if before else spark.conf.unset(STATE_STORE)
 
 
 def read_alerts(spark: SparkSession, alerts_path: str) -> DataFrame:
@@ -153,6 +179,7 @@ def stream_cluster_events(spark: SparkSession, landing: str, loads: DataFrame, l
     table = KeyedTable(spark, table_path, CLUSTER_EVENTS)
     table.create_if_absent()
     audit = AuditLog(spark, audit_path)
+    recounted: list[int] = []
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         b = batch.checkpoint()
@@ -160,7 +187,9 @@ def stream_cluster_events(spark: SparkSession, landing: str, loads: DataFrame, l
         eligibility = eligible_clusters(loads.join(ids, "load_id", "left_semi"), lookups)
         admitted = gate_events(typed_events(event_records_v(b, loads)), eligibility)
         r = table.upsert(admitted)
-        if hourly_path is not None:
+        # The first batch of a run may be one that broke off between its upsert and its recount.
+        if hourly_path is not None and (r.inserted or not recounted):
+            recounted.append(batch_id)
             days = [x[0] for x in admitted.where(F.col("timestamp").isNotNull())
                     .select(CLUSTER_EVENTS.period()).distinct().collect()]
             recount_hours(spark, table, hourly_path, days)
