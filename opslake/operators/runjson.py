@@ -1,31 +1,34 @@
-"""Read nested fields of a stored run's ``_raw_data`` with one narrow ``from_json``.
+"""Read nested fields of a stored run.
 
-Numbers are read as text and converted with ``try_cast`` so a stray string never nulls a
-whole record; Catalyst prunes the schema to the fields a query actually uses.
+A stored table read with ``parsed=True`` has every record as a VARIANT whose fields are Parquet
+columns, so only the fields that a query names are read. Other frames have the JSON text alone,
+which one narrow ``from_json`` parses. Numbers are read as text and converted with ``try_cast``, so a
+stray string never nulls a whole record.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from opslake.specs import RAW
+from opslake.specs import JSON, RAW
 
-RUN_JSON = (
-    "struct<"
-    "tasks:array<struct<run_id:string,task_key:string,depends_on:array<struct<task_key:string>>,"
-    "cluster_instance:struct<cluster_id:string>,start_time:string,end_time:string,"
-    "setup_duration:string,execution_duration:string,"
-    "state:struct<life_cycle_state:string,result_state:string>>>,"
-    "cluster_instance:struct<cluster_id:string>,"
-    "state:struct<life_cycle_state:string,result_state:string>,"
-    "original_attempt_run_id:string,run_type:string,format:string>"
-)
+STATE = "struct<life_cycle_state:string,result_state:string>"
+CLUSTER = "struct<cluster_id:string>"
+TASK_FIELDS = {
+    "run_id": "string", "task_key": "string", "depends_on": "array<struct<task_key:string>>", "cluster_instance": CLUSTER,
+    "start_time": "string", "end_time": "string", "setup_duration": "string", "execution_duration": "string", "state": STATE,
+}
+RUN_FIELDS = {"cluster_instance": CLUSTER, "state": STATE, "original_attempt_run_id": "string", "run_type": "string", "format": "string"}
 
 
-def run_json(raw: Column | str = RAW) -> Column:
-    """The parsed nested part of a run record."""
-    return F.from_json(F.col(raw) if isinstance(raw, str) else raw, RUN_JSON)
+def run_json(runs: DataFrame, *task_fields: str) -> Column:
+    """The parsed nested part of each run in ``runs``; of its tasks, the given fields or all."""
+    tasks = ",".join(f"{n}:{TASK_FIELDS[n]}" for n in task_fields or TASK_FIELDS)
+    fields = {"tasks": f"array<struct<{tasks}>>", **RUN_FIELDS}
+    if JSON in runs.columns:
+        return F.struct(*[F.try_variant_get(JSON, f"$.{n}", kind).alias(n) for n, kind in fields.items()])
+    return F.from_json(RAW, f"struct<{','.join(f'{n}:{kind}' for n, kind in fields.items())}>")
 
 
 def as_long(c: Column) -> Column:

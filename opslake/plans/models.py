@@ -27,7 +27,7 @@ FAILED_STATES = ("FAILED", "TIMEDOUT")
 
 def finished_runs(runs: DataFrame) -> DataFrame:
     """Distinct finished runs of known jobs with start-time features and outcomes."""
-    j = run_json()
+    j = run_json(runs)
     r = runs.where((F.col("end_time") > 0) & F.col("start_time").isNotNull() & F.col("job_id").isNotNull())
     return r.select(
         *KEY, "start_time", "end_time", "trigger",

@@ -107,7 +107,7 @@ def refresh_workspaces(spark: SparkSession, root: str, workspaces: DataFrame, la
     for host, name in workspaces.select("host", "workspace_name").distinct().orderBy("host").collect():
         settings = {"token_env": token_env, "transport": transport, "policy": policy}
         try:
-            runs = refresh_job_runs(spark, root, host, name, last_n_days, **settings).read()
+            runs = refresh_job_runs(spark, root, host, name, last_n_days, **settings).read(parsed=True)
             now_ms = spark.range(1).select(epoch_ms(F.current_timestamp())).first()[0]
             refresh_cluster_events(spark, root, host, recent_cluster_pairs(runs, now_ms, last_n_days), name, **settings)
             outcome[host] = ""

@@ -33,7 +33,7 @@ def duration() -> Column:
 
 
 def with_states(runs: DataFrame) -> DataFrame:
-    j = run_json()
+    j = run_json(runs)
     return runs.withColumn("result_state", result_state(j)).withColumn("life_cycle_state", life_cycle_state(j))
 
 
@@ -44,13 +44,15 @@ def recent_job_clusters(runs: DataFrame, as_of_ms: int, days: int = 7) -> DataFr
     Keeps ``start_time > as_of - days`` (strict); ``days <= 0`` keeps every row, NULL times too.
     """
     kept = runs if days <= 0 else runs.where(F.col("start_time") > F.lit(lookback_cutoff(as_of_ms, days)))
-    return kept.select(F.explode(cluster_ids(run_json())).alias("distinct_cluster_id")).distinct()
+    ids = kept.select(cluster_ids(run_json(kept, "cluster_instance")).alias("ids"))
+    return ids.select(F.explode("ids").alias("distinct_cluster_id")).distinct()
 
 
 def recent_cluster_pairs(runs: DataFrame, as_of_ms: int, days: int = 7) -> DataFrame:
     """(cluster_id, _workspace_url) pairs behind :func:`recent_job_clusters`, keeping the run's workspace."""
     kept = runs if days <= 0 else runs.where(F.col("start_time") > F.lit(lookback_cutoff(as_of_ms, days)))
-    return kept.select(F.explode(cluster_ids(run_json())).alias("cluster_id"), WS_URL).distinct()
+    ids = kept.select(cluster_ids(run_json(kept, "cluster_instance")).alias("ids"), WS_URL)
+    return ids.select(F.explode("ids").alias("cluster_id"), WS_URL).distinct()
 
 
 def cluster_turnover(used: DataFrame, log2_entries: int = 12) -> DataFrame:
@@ -75,16 +77,11 @@ def cluster_turnover(used: DataFrame, log2_entries: int = 12) -> DataFrame:
 
 def run_cluster_pairs(runs: DataFrame) -> DataFrame:
     """One row per distinct (run key, cluster): tasks of the run on that cluster (0 if only run-level)."""
-    j = run_json()
-    base = runs.select(*KEY, j.alias("_j")).distinct()
-    tasks = base.select(*KEY, F.explode(F.coalesce(F.col("_j.tasks"), F.array())).alias("t")) \
-        .select(*KEY, F.col("t.cluster_instance.cluster_id").alias("cluster_id")) \
-        .where(F.col("cluster_id").isNotNull()) \
-        .groupBy(*KEY, "cluster_id").agg(F.count(F.lit(1)).cast("int").alias("n_tasks"))
-    run_level = base.select(*KEY, F.col("_j.cluster_instance.cluster_id").alias("cluster_id"),
-                            F.lit(0).alias("n_tasks")).where(F.col("cluster_id").isNotNull())
-    return tasks.unionByName(run_level).groupBy(*KEY, "cluster_id") \
-        .agg(F.max("n_tasks").cast("int").alias("n_tasks"))
+    j = run_json(runs, "cluster_instance")
+    of_tasks = F.transform(F.coalesce(j["tasks"], F.array()), lambda t: t["cluster_instance"]["cluster_id"])
+    each = runs.select(*KEY, of_tasks.alias("of_tasks"), cluster_ids(j).alias("ids")).select(*KEY, "of_tasks", F.explode("ids").alias("cluster_id"))
+    n_tasks = F.size(F.filter("of_tasks", lambda c: c == F.col("cluster_id")))
+    return each.groupBy(*KEY, "cluster_id").agg(F.max(n_tasks).alias("n_tasks"))
 
 
 def cluster_use(runs: DataFrame) -> DataFrame:
@@ -92,7 +89,7 @@ def cluster_use(runs: DataFrame) -> DataFrame:
 
     A key that is stored several times has the clusters and the distinct times of all its rows.
     """
-    per_run = runs.select(*KEY, F.struct("start_time", "end_time").alias("times"), cluster_ids(run_json()).alias("ids")) \
+    per_run = runs.select(*KEY, F.struct("start_time", "end_time").alias("times"), cluster_ids(run_json(runs, "cluster_instance")).alias("ids")) \
         .groupBy(*KEY).agg(F.collect_set("times").alias("times"), F.array_distinct(F.flatten(F.collect_set("ids"))).alias("ids"))
     return per_run.select(*KEY, "times", F.explode("ids").alias("cluster_id")).select(*KEY, "cluster_id", F.inline("times"))
 
@@ -206,7 +203,7 @@ def run_duration_anomalies(runs: DataFrame, min_runs: int = 10, sigmas: float =
 
 
 def setup_overhead_by_job(runs: DataFrame) -> DataFrame:
-    j = run_json()
+    j = run_json(runs, "setup_duration")
     task_setup = F.aggregate(
         F.coalesce(j["tasks"], F.array()), F.lit(0).cast("long"),
         lambda acc, t: acc + F.coalesce(as_long(t["setup_duration"]), F.lit(0).cast("long")),
@@ -224,7 +221,7 @@ def setup_overhead_by_job(runs: DataFrame) -> DataFrame:
 
 
 def retry_chains(runs: DataFrame) -> DataFrame:
-    j = run_json()
+    j = run_json(runs)
     r = runs.select(*KEY, "start_time", "end_time",
                     F.coalesce(as_long(j["original_attempt_run_id"]), F.col("run_id")).alias("origin"),
                     result_state(j).alias("result_state")).distinct()
@@ -318,7 +315,7 @@ def consecutive_failure_streaks(runs: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------------ tasks
 def task_runs(runs: DataFrame) -> DataFrame:
-    j = run_json()
+    j = run_json(runs)
     base = runs.select(*KEY, j["tasks"].alias("tasks")).distinct()
     t = base.select(*KEY, F.posexplode("tasks").alias("task_index", "t"))
     return t.select(
@@ -341,7 +338,7 @@ def task_dependency_depth(runs: DataFrame) -> DataFrame:
     Depths are resolved inside each run's task list by repeated propagation (at most one round
     per task), with higher-order array functions, so no run crosses a shuffle or Python.
     """
-    j = run_json()
+    j = run_json(runs)
     base = runs.select(*KEY, j["tasks"].alias("tasks")).distinct() \
         .withColumn("tasks", F.filter(F.coalesce("tasks", F.array()), lambda t: t["task_key"].isNotNull())) \
         .where(F.size("tasks") > 0)

@@ -33,7 +33,8 @@ def failed_run_triage(runs: DataFrame, events: DataFrame) -> DataFrame:
     axis, so neither multiplies a busy cluster's events by its runs.
     """
     j = F.col("j")
-    failed = one_row_per_run(runs).withColumn("j", run_json()).where(result_state(j) == "FAILED")
+    single = one_row_per_run(runs)
+    failed = single.withColumn("j", run_json(single)).where(result_state(j) == "FAILED")
     tasks = F.filter(F.coalesce(j["tasks"], F.array()), lambda t: t["state"]["result_state"] == "FAILED")
     ranked = F.transform(tasks, lambda t, i: F.struct(
         as_long(t["end_time"]).isNull().alias("open"), as_long(t["end_time"]).alias("failed_at"), t["task_key"].alias("task_key"),
@@ -70,7 +71,7 @@ def job_critical_tasks(runs: DataFrame) -> DataFrame:
     """
     kept = one_row_per_run(runs.where(F.col("job_id").isNotNull())).where("start_time IS NOT NULL AND end_time > 0")
     # Tasks in order of their end, last first; of tasks that share a key, only the first counts.
-    tasks = F.transform(F.coalesce(run_json()["tasks"], F.array()), lambda t: F.struct(
+    tasks = F.transform(F.coalesce(run_json(kept)["tasks"], F.array()), lambda t: F.struct(
         (-as_long(t["end_time"])).alias("back"), t["task_key"].alias("k"), as_long(t["start_time"]).alias("start"),
         F.coalesce(F.transform(t["depends_on"], lambda d: d["task_key"]), F.array()).alias("needs")))
     usable = F.filter(tasks, lambda t: t["k"].isNotNull() & t["start"].isNotNull() & (t["back"] < 0))

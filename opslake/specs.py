@@ -26,6 +26,7 @@ RESERVED = (RAW, WS_NAME, WS_URL)
 ARRIVAL = ("_fetched_at", "_request_no", "_pos")
 CONTENT = "_content"  # hash of a row's visible columns
 PART = "_part"
+JSON = "_json"  # the raw record once more, as a VARIANT that Parquet splits into a column for each field
 NO_PERIOD = "none"
 
 

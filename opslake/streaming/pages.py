@@ -151,7 +151,7 @@ def stream_failure_alerts(spark: SparkSession, landing: str, loads: DataFrame, a
     """
     pages = _page_stream(spark, landing, RUN_PAGE_SCHEMA, files_per_batch)
     records = typed_records(page_records_v(pages, loads, "runs", ("landed_at",)), keep=[*ORIGIN, "landed_at"])
-    first = _first_alerts(records.where(result_state(run_json()) == "FAILED"))
+    first = _first_alerts(records.where(result_state(run_json(records)) == "FAILED"))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite") \

@@ -26,6 +26,10 @@ Upsert of a batch of records:
    so adaptive execution splits a hot period over several tasks (and files) and packs small
    periods together instead of sending each period to exactly one task.
 
+Every file also has the raw record as a VARIANT, which Parquet splits into a column for each field.
+``read(parsed=True)`` shows it, and queries that name some fields of it read nothing else. It is made
+from the text as files are written, so no shuffle carries it.
+
 Beside the data lies the small file ``_table``: the columns that were added to the standard ones
 and the number of rows. Opening a table reads that file alone, and an upsert lists only the
 partitions that can hold its keys, so neither gets slower with the number of stored files.
@@ -42,10 +46,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType, VariantType
 
+from opslake.functions.jsonv import allow_repeated_keys, parse_object
 from opslake.operators.keys import key_frame, latest_per_key, nullsafe_on
-from opslake.specs import ARRIVAL, CONTENT, PART, RecordSpec
+from opslake.specs import ARRIVAL, CONTENT, JSON, PART, RAW, RecordSpec
 from opslake.tables import fs
 
 # Batches up to this many keys are broadcast to the stored-table scan; larger ones shuffle.
@@ -92,7 +97,7 @@ class KeyedTable:
         self.path = path.rstrip("/")
         self.spec = spec
         fs.checkpoint_root(spark)
-        self._record = self._read_record() if self.exists() else {"added": [], "rows": 0}
+        self._record = self._read_record() if self.exists() else {"added": [], "rows": 0, "parsed": True}
         self.spec = spec.widened(self._record["added"])
 
     # ----------------------------------------------------------------- schema and reads
@@ -111,13 +116,13 @@ class KeyedTable:
             return json.loads(text)
         stored = self.spark.read.schema(self.stored_schema).parquet(self.path)
         found = [] if stored.isEmpty() else self.spark.read.option("mergeSchema", "true").parquet(self.path).columns
-        self._record = {"added": [c for c in found if c not in (*self.spec.columns, *ARRIVAL, CONTENT, PART)], "rows": None}
+        self._record = {"added": [c for c in found if c not in (*self.spec.columns, *ARRIVAL, CONTENT, PART, JSON)], "rows": None}
         self._write_record(None)
         return self._record
 
     def _write_record(self, rows: int | None) -> None:
         added = [f.name for f in self.spec.extra]
-        self._record = {"added": [*self._record["added"], *[n for n in added if n not in self._record["added"]]], "rows": rows}
+        self._record |= {"added": [*self._record["added"], *[n for n in added if n not in self._record["added"]]], "rows": rows}
         fs.write_text(self.spark, f"{self.path}/_table", json.dumps(self._record))
 
     def row_count(self) -> int:
@@ -139,9 +144,21 @@ class KeyedTable:
         folders = [path] if partitions is None else [f"{path}/{PART}={p}" for p in partitions]
         return self.spark.read.schema(schema).option("basePath", path).parquet(*folders)
 
-    def read(self) -> DataFrame:
-        """The table as users see it: the spec's columns only."""
-        return self.read_stored().select(*self.spec.columns)
+    def read(self, parsed: bool = False) -> DataFrame:
+        """The table as users see it: the spec's columns only.
+
+        With ``parsed``, ``_json`` follows, the raw record as a VARIANT. In a table from before
+        that column was stored, it is parsed from the text.
+        """
+        if not parsed:
+            return self.read_stored().select(*self.spec.columns)
+        if not self._record.get("parsed"):
+            return self._with_json(self.read())
+        stored = StructType([*self.stored_schema.fields, StructField(JSON, VariantType())])
+        return self._read_partitions(self.path, stored, None).select(*self.spec.columns, JSON)
+
+    def _with_json(self, rows: DataFrame) -> DataFrame:
+        return allow_repeated_keys(rows).withColumn(JSON, parse_object(RAW)) if RAW in rows.columns else rows
 
     def _content(self):
         """Hash of the visible columns; NULL in an added column leaves it as it was."""
@@ -167,7 +184,7 @@ class KeyedTable:
             return False
         src = initial if initial is not None else self.spark.createDataFrame([], self.spec.schema)
         (
-            self._ordered(self._to_stored(src, with_arrival=False).hint("rebalance", PART))
+            self._with_json(self._ordered(self._to_stored(src, with_arrival=False).hint("rebalance", PART)))
             .write.mode("errorifexists")
             .partitionBy(PART)
             .parquet(self.path)
@@ -182,7 +199,7 @@ class KeyedTable:
     # ----------------------------------------------------------------- upsert
     def _write_partitions(self, df: DataFrame, path: str | None = None) -> None:
         (
-            self._ordered(df.hint("rebalance", PART))
+            self._with_json(self._ordered(df.hint("rebalance", PART)))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(PART)
