@@ -45,6 +45,7 @@ class LicenseAutomaton:
         self.labels = [label for label, _ in templates]
         self.sizes = [len(words.split()) for _, words in templates]
         self.phrase_labels = list(phrases.values())
+        self.shortest = min((len(p.split()) for p in phrases), default=max(self.sizes, default=1))
         self.words = {w: i for i, w in enumerate(sorted({w.encode() for _, t in (*templates, *((0, p) for p in phrases)) for w in t.split()}), 1)}
         self.next: list[dict[int, int]] = [{}]
         self.link, self.length = [-1], [0]
@@ -102,11 +103,11 @@ class LicenseAutomaton:
             if template is not None:
                 self.ends[last][template] = at
 
-    def _runs(self, words: list[bytes]) -> Iterator[tuple[int, list[int]]]:
-        """(start, word numbers) of each run of three or more known words."""
+    def _runs(self, words: list[bytes], shortest: int) -> Iterator[tuple[int, list[int]]]:
+        """(start, word numbers) of each run of known words that can hold a phrase or a match."""
         numbers = np.fromiter(map(self.words.get, words, repeat(0)), np.int32, len(words))
         edges = np.flatnonzero(np.diff(np.r_[False, numbers > 0, False]))
-        for start, end in edges.reshape(-1, 2)[np.diff(edges)[::2] >= 3].tolist():
+        for start, end in edges.reshape(-1, 2)[np.diff(edges)[::2] >= shortest].tolist():
             yield start, numbers[start:end].tolist()
 
     def scan(self, words: list[bytes], least: int) -> tuple[list[tuple[int, int]], list[tuple[int, int, int, int]]]:
@@ -116,7 +117,7 @@ class LicenseAutomaton:
         """
         places, matches = [], []
         following, link, length, phrases = self.next, self.link, self.length, self.phrases
-        for start, numbers in self._runs(words):
+        for start, numbers in self._runs(words, min(least, self.shortest)):
             state = size = 0
             for at, word in enumerate((*numbers, 0), start):
                 if word not in following[state]:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -53,6 +53,8 @@ class QualityRules:
     unfinished: float = 0.5
     #: Lines of so many words may be wrapped text, of which the sentence goes on in the next line.
     wrapped_words: int = 8
+    #: The sentence of wrapped text ends within so many further lines.
+    wrapped_lines: int = 8
     symbol_words: float = 0.5
     shouted_words: float = 0.7
     same_word: float = 0.5
@@ -67,17 +69,19 @@ def _is_menu(line: bytes, most: int) -> bool:
     return sum(map(bool, entries)) >= 3 and max(entries) <= most
 
 
-def _is_unfinished(words: list[bytes], following: bytes, rules: QualityRules) -> bool:
+def _is_unfinished(words: list[bytes], following: Sequence[bytes], rules: QualityRules) -> bool:
     n = len(words)
     tail = next((i for i, w in enumerate(reversed(words)) if w.endswith(SENTENCE_ENDS)), n)
     if tail <= rules.unfinished * n:
         return False
-    goes_on = following.strip() and (n >= rules.wrapped_words or n >= rules.min_line_words and following.decode(errors="replace").lstrip()[:1].islower())
-    return not goes_on
+    if not following or not following[0].strip():
+        return True
+    wrapped = n >= rules.wrapped_words or n >= rules.min_line_words and following[0].decode(errors="replace").lstrip()[:1].islower()
+    return not wrapped or not any(w.endswith(SENTENCE_ENDS) for line in following for w in line.split())
 
 
-def line_failure(line: bytes, words: list[bytes], rules: QualityRules, following: bytes = b"") -> str | None:
-    """The rule that a line breaks, if any; ``words`` are the line's, one at least, ``following`` is the next line."""
+def line_failure(line: bytes, words: list[bytes], rules: QualityRules, following: Sequence[bytes] = ()) -> str | None:
+    """The rule that a line breaks, if any; ``words`` are the line's, one at least, ``following`` are the next lines."""
     n = len(words)
     if words.count(b"|") >= max(2, rules.navigation_bars * n) or _is_menu(line, rules.entry_words):
         return "navigation"
@@ -120,12 +124,12 @@ def judged(text: bytes | None, rules: QualityRules) -> dict:
     words = spaced_words(text)
     seen, kept, lost, copies = set(), [], 0, 0
     lines = text.split(b"\n") if text else []
-    for line, following in zip(lines, [*lines[1:], b""]):
+    for at, line in enumerate(lines, 1):
         own = line.split()
         if own and line in seen:
             copies += 1
             lost += len(own)
-        elif own and line_failure(line, own, rules, following):
+        elif own and line_failure(line, own, rules, lines[at : at + rules.wrapped_lines]):
             lost += len(own)
         else:
             kept.append(line)

@@ -24,3 +24,8 @@ def test_word_inserted_at_every_place(spark, documents):
     rows = license_scan(documents(list(enumerate(texts)))).collect()
     assert all(label in r.labels.split(",") for r in rows) and len(rows) == len(texts)
     assert all(s.share * len(words) <= s.end - s.start for r in rows for s in r.spans if s.end - s.start > 20)
+
+
+def test_phrases_of_one_word(spark, documents):
+    rows = license_scan(documents([(1, "It is zlib code, says the zlib page"), (2, "no such word")]), phrases={"zlib": "zlib"}).orderBy("doc_id").collect()
+    assert [(r.n_phrases, r.first_word, r.last_word, r.labels) for r in rows] == [(2, 2, 6, "zlib"), (0, None, None, "")]

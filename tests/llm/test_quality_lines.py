@@ -36,3 +36,10 @@ def test_pages():
     wrapped = "The old house stood at the end of the road, where\nPeter had lived for many years before he moved to\nthe town and forgot about the garden."
     assert [judged(t.encode(), QualityRules())["kept"] for t in (menu, notice, wrapped)] == [False, False, True]
     assert judged(wrapped.encode(), QualityRules())["clean_text"] == wrapped.encode()
+
+
+def test_page_without_sentences():
+    """Long lines of words that no sentence ever ends are not wrapped text."""
+    page = "\n".join(" ".join(f"word{i * 9 + k}" for k in range(9)) for i in range(30))
+    assert not judged(page.encode(), QualityRules())["kept"]
+    assert judged((page[:400] + ".").encode(), QualityRules())["kept"]
