@@ -27,6 +27,7 @@ from opslake.plans import models as M
 from opslake.plans import replay as R
 from opslake.plans import runs as RU
 from opslake.plans import triage as TR
+from opslake.plans import upkeep as U
 from opslake.plans.exports import ExportPaths, earliest_load, export_cluster_events as _export_events
 from opslake.plans.exports import export_job_runs as _export_runs
 from opslake.sources.landed import LandedTables
@@ -141,12 +142,29 @@ def export_all_job_runs(spark, d):
 ADDED_RUN_FIELDS = ("run_type", "format")
 
 
-def widen_runs_schema(spark, d):
-    """All loads exported into a table that is stored first and then widened."""
+def _widened_runs(spark, d) -> KeyedTable:
     t = _t(spark, d)
     paths = _paths(spark, "job_runs")
     KeyedTable(spark, paths.table, JOB_RUNS).create_if_absent(t.prior_runs)
-    return _export_runs(spark, paths, t.run_pages, t.loads, widen=ADDED_RUN_FIELDS).read()
+    return _export_runs(spark, paths, t.run_pages, t.loads, widen=ADDED_RUN_FIELDS)
+
+
+def widen_runs_schema(spark, d):
+    """All loads exported into a table that is stored first and then widened."""
+    return _widened_runs(spark, d).read()
+
+
+def repair_runs_table(spark, d):
+    """That table with its added columns filled for old rows too, and one row for each run."""
+    table = _widened_runs(spark, d)
+    U.repair_runs(table, ADDED_RUN_FIELDS)
+    return table.read()
+
+
+def export_backfill_plan(spark, d):
+    """How far each workspace's next export has to look back."""
+    t = _t(spark, d)
+    return U.backfill_plan(t.workspaces, t.loads, R.runs_after_all_loads(t), START_OF_MARCH_2026, END_OF_MAY_2026)
 
 
 def export_into_widened_table(spark, d):

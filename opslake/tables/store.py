@@ -42,7 +42,7 @@ from __future__ import annotations
 
 import json
 from dataclasses import dataclass, field
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -153,11 +153,12 @@ class KeyedTable:
         if not parsed:
             return self.read_stored().select(*self.spec.columns)
         if not self._record.get("parsed"):
-            return self._with_json(self.read())
+            return self.with_json(self.read())
         stored = StructType([*self.stored_schema.fields, StructField(JSON, VariantType())])
         return self._read_partitions(self.path, stored, None).select(*self.spec.columns, JSON)
 
-    def _with_json(self, rows: DataFrame) -> DataFrame:
+    def with_json(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with their raw record as the VARIANT ``_json``, if they have it as text."""
         return allow_repeated_keys(rows).withColumn(JSON, parse_object(RAW)) if RAW in rows.columns else rows
 
     def _content(self):
@@ -184,7 +185,7 @@ class KeyedTable:
             return False
         src = initial if initial is not None else self.spark.createDataFrame([], self.spec.schema)
         (
-            self._with_json(self._ordered(self._to_stored(src, with_arrival=False).hint("rebalance", PART)))
+            self.with_json(self._ordered(self._to_stored(src, with_arrival=False).hint("rebalance", PART)))
             .write.mode("errorifexists")
             .partitionBy(PART)
             .parquet(self.path)
@@ -199,7 +200,7 @@ class KeyedTable:
     # ----------------------------------------------------------------- upsert
     def _write_partitions(self, df: DataFrame, path: str | None = None) -> None:
         (
-            self._with_json(self._ordered(df.hint("rebalance", PART)))
+            self.with_json(self._ordered(df.hint("rebalance", PART)))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(PART)
@@ -284,6 +285,8 @@ class KeyedTable:
         total = assigned.agg(
             F.count_if(F.col("__wins") & F.col("__new")).alias("ins"), F.count_if(F.col("__wins") & ~F.col("__new")).alias("upd"),
             F.count_if("__again").alias("again"), F.sum(F.when(F.col("__wins"), 1 - F.coalesce("__s_copies", F.lit(0)))).alias("more"),
+            F.array_distinct(F.flatten(F.collect_set(F.when(F.col("__wins"), F.slice("__s_parts", 2, 1 << 30))))).alias("left"),
+            F.collect_set(F.when(F.col("__wins"), F.col(PART))).alias("own"),
             F.array_distinct(F.flatten(F.collect_set(F.when(F.col("__wins"), holders)))).alias("touched")).first()
         result = UpsertResult(received, n_keys, total["ins"], total["upd"], n_keys - total["ins"] - total["upd"], total["touched"],
                               assigned.where(~F.col("__new")).select(*keys, F.when(F.col("__wins"), F.col("__s_copies")).otherwise(1).alias("m")))
@@ -300,7 +303,11 @@ class KeyedTable:
         kept = self.read_stored([p for p in total["touched"] if p in present]).join(wkeys, nullsafe_on(keys), "left_anti")
         new_rows = winners.select(*[f.name for f in self.stored_schema.fields])
         self._write_record(None)  # until the write has ended
+        # Of a key stored in several partitions, all but the first lose it, perhaps as their last row.
+        left = [p for p in total["left"] if p not in total["own"]]
+        emptied = set(left) - {r[0] for r in kept.where(F.col(PART).isin(left)).select(PART).distinct().collect()} if left else ()
         self._write_partitions(kept.unionByName(new_rows))
+        self._empty(emptied)
         self._write_record(rows + total["more"])
         return result
 
@@ -317,6 +324,20 @@ class KeyedTable:
             return [p for p in stored if p.rsplit(".", 1)[-1] in buckets]
         return stored
 
+    def rewrite(self, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace all rows by what ``change`` makes of them, hidden columns included."""
+        rows = change(self.read_stored()).withColumn(CONTENT, self._content()).select(*self.stored_schema.names).checkpoint()
+        counts = {r[0]: r[1] for r in rows.groupBy(PART).count().collect()}
+        self._write_record(None)  # until the write has ended
+        self._write_partitions(rows)
+        self._empty(p for p in self._partitions() if p not in counts)
+        self._write_record(sum(counts.values()))
+
+    def _empty(self, partitions: Iterable[str]) -> None:
+        """Leave no rows in partitions; writing by partition passes over those that get none."""
+        for p in partitions:
+            self.with_json(self.spark.createDataFrame([], self.stored_schema)).drop(PART).write.mode("overwrite").parquet(f"{self.path}/{PART}={p}")
+
     # ----------------------------------------------------------------- compaction
     def _files(self, partitions: Sequence[str] | None, path: str | None = None) -> dict[str, tuple[int, int]]:
         """Number and bytes of the data files of partitions, from their metadata alone, listed by Spark."""
