@@ -76,8 +76,10 @@ class WordIds:
 
     def _tokenized(self, words: list[str]) -> Iterator[bytes]:
         """Ids of each word; words are handed over many at a time and told apart by the places of their tokens."""
-        groups = [words[i : i + 500] for i in range(0, len(words), 500)]
-        for group, found in zip(groups, self.tokenizer.encode_batch([" ".join(g) for g in groups], add_special_tokens=False)):
+        # One group at a time, as the tokenizer's own record of a token takes a hundred bytes or more.
+        for start in range(0, len(words), 500):
+            group = words[start : start + 500]
+            found = self.tokenizer.encode(" ".join(group), add_special_tokens=False)
             ends = np.cumsum(np.fromiter(map(len, group), np.int64, len(group)) + 1)
             starts = np.fromiter(chain.from_iterable(found.offsets), np.int64)[::2]
             bounds, ids = [0, *(4 * np.searchsorted(starts, ends)).tolist()], np.array(found.ids, np.uint32).tobytes()
