@@ -14,7 +14,9 @@ Upsert of a batch of records:
    part of the key (events), a key cannot move, and only the batch's own partitions are read.
    Files are written sorted by the spec's sort keys (run id for runs, which grows with time),
    and the scan carries the batch's range of each sort key as a pushed filter, so Parquet
-   skips row groups whose statistics lie outside it (old months for a recent batch).
+   skips row groups whose statistics lie outside it (old months for a recent batch). A small
+   batch gives the values themselves, which each row group's Bloom filter is asked for, so old and
+   new runs in one batch don't make it read all runs between them.
 3. A batch row wins when its key is new, or when its arrival is later than the stored one and its
    content differs. Replaying a batch therefore changes nothing, and the final table does not
    depend on batch order. Of a row that arrives again unchanged, only key and arrival are added to
@@ -57,6 +59,8 @@ from opslake.tables import fs
 # A key is two longs and a workspace url (well under 100 bytes), so the broadcast stays below
 # about 50 MB.
 BROADCAST_KEYS = 500_000
+# Batches up to this many keys are looked up by value; longer lists would slow down planning.
+LISTED_KEYS = 1000
 # compact() rewrites a partition holding at least this many files whose mean file size is below
 # half the advisory size, so a large partition already split into full-size files is left alone.
 COMPACT_MIN_FILES = 2
@@ -187,6 +191,7 @@ class KeyedTable:
         (
             self.with_json(self._ordered(self._to_stored(src, with_arrival=False).hint("rebalance", PART)))
             .write.mode("errorifexists")
+            .options(**self._bloom_filters)
             .partitionBy(PART)
             .parquet(self.path)
         )
@@ -203,6 +208,7 @@ class KeyedTable:
             self.with_json(self._ordered(df.hint("rebalance", PART)))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
+            .options(**self._bloom_filters)
             .partitionBy(PART)
             .parquet(path or self.path)
         )
@@ -222,12 +228,28 @@ class KeyedTable:
         """Rows of each written file in partition, then sort-key order (tight row-group stats)."""
         return df.sortWithinPartitions(PART, *self.spec.sort_keys) if self.spec.sort_keys else df
 
+    @property
+    def _bloom_filters(self) -> dict[str, str]:
+        """Writer options: each row group says which sort keys it may hold, in a few bytes a key.
+
+        So few wrong guesses are allowed that a list of ``LISTED_KEYS`` still skips nine groups in ten.
+        """
+        settings = {"parquet.bloom.filter.adaptive.enabled": "true"}
+        for c in self.spec.sort_keys:
+            settings |= {f"parquet.bloom.filter.enabled#{c}": "true", f"parquet.bloom.filter.fpp#{c}": "0.0001"}
+        return settings
+
     def _key_range(self, stats) -> list:
         """Filters a stored row must pass to match any batch key: within the batch's range of
         each sort key, or NULL (keys compare NULL equal to NULL)."""
         return [F.col(c).isNull() | F.col(c).between(F.lit(stats["__lo_" + c]), F.lit(stats["__hi_" + c]))
                 for c in self.spec.sort_keys if stats["__lo_" + c] is not None]
 
+    def _key_values(self, batch: DataFrame) -> list:
+        """The same for a small batch, by the values themselves, which the Bloom filters are asked for."""
+        found = batch.agg(*[F.collect_set(c).alias(c) for c in self.spec.sort_keys]).first() if self.spec.sort_keys else {}
+        return [F.col(c).isNull() | F.col(c).isin(found[c]) for c in self.spec.sort_keys if found[c]]
+
     def upsert(self, records: DataFrame, replace: bool = False) -> UpsertResult:
         """Merge records (spec columns plus fetched_at, request_no, pos) by key, last writer wins.
 
@@ -257,8 +279,10 @@ class KeyedTable:
         bkeys = key_frame(batch, keys)
         bkeys = F.broadcast(bkeys) if small else bkeys
 
+        filters = self._key_values(batch) if n_keys <= LISTED_KEYS else self._key_range(stats)
+
         def of_batch(rows: DataFrame) -> DataFrame:
-            for f in self._key_range(stats):
+            for f in filters:
                 rows = rows.where(f)
             return rows.join(bkeys, nullsafe_on(keys), "left_semi")
 
