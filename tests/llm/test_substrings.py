@@ -3,9 +3,10 @@
 import random
 import re
 
+import numpy as np
 import pytest
 
-from opslake.llm.substrings import without_repeated_passages
+from opslake.llm.substrings import WINDOWS, Hashes, steps_to, without_repeated_passages
 
 
 def brute_force(rows, window):
@@ -42,6 +43,31 @@ def test_equals_brute_force(documents, window, group_bytes):
     assert sorted(map(tuple, found), key=str) == brute_force(rows, window)
 
 
+@pytest.mark.parametrize("fan_out, steps", [(6, 2), (4, 3)])
+def test_hashes_that_travel_in_steps(documents, fan_out, steps):
+    rows = made_up(5)
+    size = sum(len(t) for _, t in rows)
+    assert steps_to(-(-size // 700), fan_out)[0] == steps
+    found = without_repeated_passages(documents(rows), 8, 1500, 700, fan_out).collect()
+    assert sorted(map(tuple, found), key=str) == brute_force(rows, 8)
+
+
+def test_messages_grow_with_the_corpus():
+    """Each group sends to no more ranges when there are more of them, and few steps reach them all."""
+    for ranges in (1, 1999, 2001, 10**5, 10**7):
+        steps, width = steps_to(ranges, 2000)
+        assert width <= 2000 and width**steps >= ranges and steps <= 3
+
+
+def test_equal_hashes_with_other_checks_differ():
+    """Made-up hashes: two places share the first hash only, two share both."""
+    values, checks = np.array([9, 9, 5, 5], np.uint64) << np.uint64(2) | np.uint64(1), np.array([1, 2, 3, 3], np.uint32)
+    hashes = Hashes.of(values, checks)
+    assert hashes.repeated()[hashes.which].tolist() == [False, False, True, True]
+    received = Hashes.received(hashes.messages(0, WINDOWS, 0, 1, 1))
+    assert received.repeated()[received.which].tolist() == [True, False, False]
+
+
 def test_odd_rows(documents, odd_rows):
     found = without_repeated_passages(documents(odd_rows), 4, 20_000).collect()
     assert sorted(map(tuple, found), key=str) == brute_force(odd_rows, 4)
