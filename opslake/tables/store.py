@@ -65,6 +65,8 @@ LISTED_KEYS = 1000
 # half the advisory size, so a large partition already split into full-size files is left alone.
 COMPACT_MIN_FILES = 2
 DEFAULT_TARGET_FILE_BYTES = 64 * 1024 * 1024
+#: Ranges of time that compaction makes up strips from.
+TIME_CUTS = 64
 
 ARRIVAL_FIELDS = [
     StructField(ARRIVAL[0], TimestampType()),
@@ -204,8 +206,12 @@ class KeyedTable:
 
     # ----------------------------------------------------------------- upsert
     def _write_partitions(self, df: DataFrame, path: str | None = None) -> None:
+        self._write_files(self._ordered(df.hint("rebalance", PART)), path)
+
+    def _write_files(self, df: DataFrame, path: str | None = None) -> None:
+        """Replace the partitions that ``df`` has rows of; each Spark partition and its order become files."""
         (
-            self.with_json(self._ordered(df.hint("rebalance", PART)))
+            self.with_json(df)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .options(**self._bloom_filters)
@@ -239,6 +245,23 @@ class KeyedTable:
             settings |= {f"parquet.bloom.filter.enabled#{c}": "true", f"parquet.bloom.filter.fpp#{c}": "0.0001"}
         return settings
 
+    def _on_curve(self, rows: DataFrame, files: dict[str, int]) -> DataFrame:
+        """``rows`` with ``__strip`` and ``__along``, their place on a curve that fills the plane of time and key.
+
+        The curve runs through strips of time, up the keys in one and down in the next, so a stretch of
+        it is narrow in both. A partition of n ``files`` has about the square root of n strips of equally
+        many rows. The key is the first sort key beside the time; text goes by its hash, as Bloom
+        filters find a value in whatever order it is stored.
+        """
+        time = self.spec.time_column
+        key = next(c for c in (*self.spec.sort_keys, *self.spec.keys) if c != time)
+        number = F.col(key) if isinstance(self.spec.schema[key].dataType, LongType) else F.xxhash64(key)
+        strips = self.spark.createDataFrame([(p, round(n**0.5)) for p, n in files.items()], f"{PART} string, __strips int")
+        cuts = rows.groupBy(PART).agg(F.percentile_approx(time, [i / TIME_CUTS for i in range(1, TIME_CUTS)]).alias("__cuts")).join(strips, PART)
+        cell = F.greatest(F.size(F.filter("__cuts", lambda cut: cut < F.col(time))), F.lit(0))
+        placed = rows.join(cuts, PART).withColumn("__strip", F.floor(cell * F.col("__strips") / TIME_CUTS))
+        return placed.withColumn("__along", F.when(F.col("__strip") % 2 == 0, number).otherwise(F.bitwise_not(number))).drop("__cuts", "__strips")
+
     def _key_range(self, stats) -> list:
         """Filters a stored row must pass to match any batch key: within the batch's range of
         each sort key, or NULL (keys compare NULL equal to NULL)."""
@@ -396,14 +419,20 @@ class KeyedTable:
         """Rewrite fragmented partitions, of all or of those given; rows are unchanged.
 
         A partition is fragmented when it holds ``min_files`` or more files and their mean size
-        is below half the advisory size. Its rows are rebalanced into advisory-size files, so a
-        small partition becomes one file. The list of rows that came again unchanged keeps only
+        is below half the advisory size. A small partition becomes one file. The rows of a larger one are
+        laid along a curve through time and key and cut into advisory-size files, so that a look-up by
+        either skips most of them. The list of rows that came again unchanged keeps only
         the last arrival of each key. Returns how many files the partitions had before and have after.
         """
         before = self._files(partitions)
         frag = self._fragmented(before, min_files)
-        if frag:
-            self._write_partitions(self.read_stored(frag))
+        files = {p: round(before[p][1] / self._target_file_bytes()) for p in frag}
+        if small := [p for p in frag if files[p] < 2]:
+            self._write_partitions(self.read_stored(small))
+        if large := {p: n for p, n in files.items() if n >= 2}:
+            curve = [PART, "__strip", "__along"]
+            placed = self._on_curve(self.read_stored(list(large)), large).repartitionByRange(sum(large.values()), *curve)
+            self._write_files(placed.sortWithinPartitions(*curve).drop(*curve[1:]))
         again = self._fragmented(self._files(partitions, self._refetched_path), min_files)
         if again:
             self._write_partitions(latest_per_key(self._refetched(again), [*self.spec.keys, PART], ARRIVAL), self._refetched_path)

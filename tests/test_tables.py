@@ -4,7 +4,9 @@ import datetime as dt
 import os
 import uuid
 from collections import Counter
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -132,6 +134,37 @@ def test_compaction_leaves_partitions_of_full_size_files(spark, table):
     assert f0 == f1 == 3 and sorted(table.read_stored().inputFiles()) == files
 
 
+def _holding(table, column, value):
+    """Share of the table's files whose statistics allow ``value``."""
+    found = []
+    for f in table.read_stored().inputFiles():
+        groups = pq.ParquetFile(urlparse(f).path)
+        at = next(i for i in range(groups.metadata.num_columns) if groups.metadata.schema.column(i).path == column)
+        stats = [groups.metadata.row_group(g).column(at).statistics for g in range(groups.num_row_groups)]
+        found.append(any(s.min <= value <= s.max for s in stats))
+    return sum(found) / len(found), len(found)
+
+
+def test_compacted_files_are_skipped_by_id_and_by_time(spark, table):
+    """Made-up runs whose ids say nothing about their times."""
+    n = 40_000
+    runs = spark.range(n).select(
+        (F.col("id") % 50).alias("job_id"), (F.col("id") * 7919 % n).alias("run_id"), (JAN + F.col("id") * 60_000).alias("start_time"),
+        F.sha2(F.col("id").cast("string"), 256).alias("run_name"), F.lit("{}").alias("_raw_data"), F.lit("u").alias("_workspace_url"))
+    _append_files(table, runs.select("*", *[F.lit(None).alias(c) for c in JOB_RUNS.columns if c not in runs.columns]), 40)
+    before = table.read().groupBy().agg(F.count("*"), F.sum(F.xxhash64(*JOB_RUNS.columns).cast("decimal(38,0)"))).first()
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "250k")
+    try:
+        after = table.compact()[1]
+        assert table.compact() == (after, after)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    assert table.read().groupBy().agg(F.count("*"), F.sum(F.xxhash64(*JOB_RUNS.columns).cast("decimal(38,0)"))).first() == before
+    by_id, files = _holding(table, "run_id", 12_345)
+    by_time, _ = _holding(table, "start_time", JAN + 20_001 * 60_000)
+    assert files >= 8 and by_id < 0.5 and by_time < 0.5
+
+
 def test_lookup_reads_only_the_batch_key_range(spark, table):
     table.upsert(_rows(spark, [(1, 100 + i, "u", JAN, "a", 1, 0) for i in range(50)] + [(None, 111, "u", JAN, "n", 1, 0)]))
     stats = {"__lo_run_id": 110, "__hi_run_id": 112, "__lo_job_id": 1, "__hi_job_id": 1}
