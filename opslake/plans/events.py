@@ -78,7 +78,7 @@ def cluster_event_gaps(events: DataFrame, min_gap_ms: int = DAY_MS) -> DataFrame
         F.col("prev_type").alias("prev_type"), "gap_ms")
 
 
-def _details_int(name: str):
+def details_int(name: str):
     v = F.variant_get(parse_object("_raw_data"), f"$.details.{name}", "variant")
     ok = F.schema_of_variant(v) == "BIGINT"
     return F.when(ok, F.try_variant_get(v, "$", "int"))
@@ -86,8 +86,8 @@ def _details_int(name: str):
 
 def autoscale_changes(events: DataFrame) -> DataFrame:
     e = events.where(F.col("type").isin("RESIZING", "UPSIZE_COMPLETED"))
-    e = e.select(*EVENT_KEY, _details_int("current_num_workers").alias("current_workers"),
-                 _details_int("target_num_workers").alias("target_workers"))
+    e = e.select(*EVENT_KEY, details_int("current_num_workers").alias("current_workers"),
+                 details_int("target_num_workers").alias("target_workers"))
     return e.withColumn("delta", F.col("target_workers") - F.col("current_workers")) \
         .select("timestamp", "type", WS_URL, "cluster_id", "current_workers", "target_workers", "delta")
 

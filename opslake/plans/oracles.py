@@ -880,20 +880,22 @@ GROUP BY r.rid, r.job_id, r.run_id, r._workspace_url, n.n_tasks, n.n_nodes
 """
 
 # Price an hour of each cluster, by its latest successful lookup.
-_PRICED_CLUSTERS = """
+_SIZED_CLUSTERS = """
 WITH b AS (
   SELECT regexp_replace(l.host, '/+$', '') AS w, k.cluster_id AS c, CAST(k.body AS JSON) AS b
   FROM cluster_lookups k JOIN export_loads l USING (load_id) WHERE k.status_code = 200
   QUALIFY row_number() OVER (PARTITION BY w, c ORDER BY k.fetched_at DESC, k.request_no DESC, k.load_id DESC) = 1
-), s AS (
-  SELECT w, c, b->>'$.node_type_id' AS node_type_id, b->>'$.driver_node_type_id' AS driver,
-         CAST(CASE WHEN json_type(b, '$.autoscale') = 'OBJECT' THEN b->>'$.autoscale.min_workers' ELSE b->>'$.num_workers' END AS INTEGER) AS lo,
-         CAST(CASE WHEN json_type(b, '$.autoscale') = 'OBJECT' THEN b->>'$.autoscale.max_workers' ELSE b->>'$.num_workers' END AS INTEGER) AS hi
-  FROM b
 )
+SELECT w, c, b->>'$.node_type_id' AS node_type_id, b->>'$.driver_node_type_id' AS driver,
+       CAST(CASE WHEN json_type(b, '$.autoscale') = 'OBJECT' THEN b->>'$.autoscale.min_workers' ELSE b->>'$.num_workers' END AS INTEGER) AS lo,
+       CAST(CASE WHEN json_type(b, '$.autoscale') = 'OBJECT' THEN b->>'$.autoscale.max_workers' ELSE b->>'$.num_workers' END AS INTEGER) AS hi
+FROM b
+"""
+
+_PRICED_CLUSTERS = f"""
 SELECT w, c, s.node_type_id, lo, hi, d.price_per_hour + lo * n.price_per_hour AS hourly_min,
        d.price_per_hour + hi * n.price_per_hour AS hourly_max
-FROM s LEFT JOIN node_types n ON n.node_type_id = s.node_type_id LEFT JOIN node_types d ON d.node_type_id = s.driver
+FROM ({_SIZED_CLUSTERS}) s LEFT JOIN node_types n ON n.node_type_id = s.node_type_id LEFT JOIN node_types d ON d.node_type_id = s.driver
 """
 
 # Up-time per cluster and day times the cluster's least and greatest price.
@@ -930,6 +932,40 @@ SELECT parts.w AS _workspace_url, CAST(epoch_ms(since // 86400000 * 86400000) AS
 FROM parts LEFT JOIN priced p ON p.w = parts.w AND p.c = parts.c GROUP BY ALL
 """
 
+# Time at each number of nodes per region and type: every stretch between two changes, with all nodes that cover it.
+NODE_DEMAND_LEVELS_SQL = f"""
+WITH up AS MATERIALIZED (
+  SELECT row_number() OVER () AS id, _workspace_url AS w, cluster_id AS c, started AS s, coalesce(ended, 1780272000000) AS e
+  FROM ({CLUSTER_SESSIONS_SQL}) WHERE coalesce(ended, 1780272000000) > started
+), ev AS MATERIALIZED (
+  SELECT _workspace_url AS w, cluster_id AS c, "timestamp" AS t, type, {_details_int('current_num_workers')} AS n FROM ({_EVENTS})
+), size AS MATERIALIZED ({_SIZED_CLUSTERS}),
+told AS (
+  SELECT id, t, n, type FROM up JOIN ev ON ev.w = up.w AND ev.c = up.c AND t >= s AND t < e AND n >= 0
+  UNION ALL SELECT id, s, greatest(coalesce(lo, 0), 0), NULL FROM up JOIN size ON size.w = up.w AND size.c = up.c
+), last AS (
+  SELECT id, t, n FROM told QUALIFY row_number() OVER (PARTITION BY id, t ORDER BY type DESC NULLS LAST) = 1
+), held AS (
+  SELECT id, t AS since, lead(t) OVER (PARTITION BY id ORDER BY t) AS til, n, false AS drives FROM last
+  UNION ALL SELECT id, s, e, 1, true FROM up
+), place AS (
+  SELECT regexp_replace(host, '/+$', '') AS w, arg_min(struct_pack(cloud := cloud, region := region), workspace_id) AS p FROM workspaces GROUP BY 1
+), nodes AS MATERIALIZED (
+  SELECT p.cloud AS cloud, p.region AS region, CASE WHEN drives THEN driver ELSE node_type_id END AS kind, since, coalesce(til, e) AS til, n
+  FROM held JOIN up USING (id) JOIN size ON size.w = up.w AND size.c = up.c LEFT JOIN place ON place.w = up.w
+), g AS MATERIALIZED (
+  SELECT *, concat_ws('|', coalesce(cloud, '?'), coalesce(region, '?'), kind) AS g FROM nodes WHERE kind IS NOT NULL AND n > 0
+), cuts AS (SELECT g, since AS a FROM g UNION SELECT g, til FROM g),
+stretches AS (SELECT g, a, lead(a) OVER (PARTITION BY g ORDER BY a) AS b FROM cuts),
+counted AS (
+  SELECT g.cloud, g.region, g.kind, a, b, sum(n) AS n_nodes
+  FROM stretches x JOIN g ON g.g = x.g AND g.since <= x.a AND g.til >= x.b GROUP BY ALL
+), levels AS (SELECT cloud, region, kind, n_nodes, sum(b - a) AS exact_ms FROM counted GROUP BY ALL)
+SELECT cloud, region, kind AS node_type_id, CAST(n_nodes AS BIGINT) AS n_nodes, CAST(exact_ms AS BIGINT) AS exact_ms,
+       CAST(sum(exact_ms) OVER (PARTITION BY cloud, region, kind ORDER BY n_nodes DESC) AS BIGINT) AS at_least_ms
+FROM levels
+"""
+
 # One stored row of each run key: the least in column order, NULL smallest.
 _ONE_ROW_PER_RUN = f"""
 SELECT * FROM ({_RUNS}) QUALIFY row_number() OVER (
@@ -1009,6 +1045,7 @@ FROM ({MISSING_CLUSTER_MARKERS_SQL})
 ORACLES: dict[str, str] = {
     "cluster_cost_daily": CLUSTER_COST_DAILY_SQL,
     "job_cost_daily": JOB_COST_DAILY_SQL,
+    "node_demand_levels": NODE_DEMAND_LEVELS_SQL,
     "failed_run_triage": FAILED_RUN_TRIAGE_SQL,
     "runs_missed_by_loads": RUNS_MISSED_BY_LOADS_SQL,
     "export_into_widened_table": EXPORT_INTO_WIDENED_TABLE_SQL,

@@ -302,6 +302,12 @@ def job_cost_daily(spark, d):
                              CO.hourly_prices(t.cluster_lookups, t.loads, t.node_types), END_OF_MAY_2026)
 
 
+def node_demand_levels(spark, d):
+    t = _t(spark, d)
+    return CO.node_demand_levels(cluster_sessions(spark, d), _events(spark, d), CO.cluster_sizes(t.cluster_lookups, t.loads),
+                                 t.workspaces, END_OF_MAY_2026)
+
+
 def failed_run_triage(spark, d):
     return TR.failed_run_triage(_runs(spark, d), _events(spark, d))
 
