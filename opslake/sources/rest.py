@@ -10,7 +10,8 @@
 
 Paging within one list is serial (offsets and cursors are sequential) but lists are spread
 over tasks: one task per workspace load for runs, many clusters per task for events, with
-``partitions`` capping concurrent requests against a workspace. Throttling (429) and server
+``partitions`` capping concurrent requests against a workspace. A task takes its lists in order, so the
+pages of one list land together. Throttling (429) and server
 errors (5xx) are retried after the time that the service asks for in ``Retry-After``, or else with
 exponential backoff; every attempt is landed with its status,
 so the landing zone keeps the full request history. The bearer token is read on the executor
@@ -29,6 +30,7 @@ from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from datetime import datetime, timezone
 from email.utils import parsedate_to_datetime
+from itertools import count
 
 import pandas as pd
 from pyspark.cloudpickle import register_pickle_by_value
@@ -46,6 +48,9 @@ register_pickle_by_value(sys.modules[__name__])
 RUNS_PAGE_SIZE = 25
 EVENTS_PAGE_SIZE = 50
 NO_RESPONSE = 0
+# A task hands over the responses it got once they have this many characters or rows.
+BATCH_CHARS = 4_000_000
+BATCH_ROWS = 5_000
 RETRY_STATUSES = (429, 500, 501, 502, 503, 504)
 
 RUN_PAGES_DDL = ("load_id string, request_no int, request_offset bigint, fetched_at timestamp, "
@@ -135,6 +140,26 @@ def _call(transport, policy: RetryPolicy, method, url, params, body, headers, co
         return status, text
 
 
+class _Landed:
+    """Responses on their way out of a task: many small ones leave together, large ones soon."""
+
+    def __init__(self):
+        self.rows: list[dict] = []
+        self.chars = 0
+
+    def add(self, **row) -> None:
+        self.rows.append(row)
+        self.chars += len(row["body"] or "")
+
+    def full(self) -> bool:
+        return self.chars >= BATCH_CHARS or len(self.rows) >= BATCH_ROWS
+
+    def take(self) -> Iterator[pd.DataFrame]:
+        if self.rows:
+            yield pd.DataFrame(self.rows)
+        self.rows, self.chars = [], 0
+
+
 def _json_object(text: str):
     try:
         v = json.loads(text)
@@ -223,36 +248,35 @@ def fetch_cluster_lookups(loads: DataFrame, transport: Transport | None = None,
     """One lookup per distinct requested id and load, every attempt landed (cluster_lookups columns)."""
     ids = requested_clusters(loads)
     fn = _lookup_fetcher(transport or HttpTransport(), policy, token_env, policy.retries + 1)
-    return ids.repartition(partitions, "load_id", "cluster_id").mapInPandas(fn, LOOKUPS_DDL)
+    return ids.repartition(partitions, "load_id", "cluster_id").sortWithinPartitions("load_id", "cluster_id").mapInPandas(fn, LOOKUPS_DDL)
 
 
 # ------------------------------------------------------------------ cluster events
 def _events_fetcher(transport: Transport, policy: RetryPolicy, token_env: Mapping[str, str] | None):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        out = _Landed()
         for b in batches:
             for row in b.itertuples(index=False):
                 headers = _auth(token_env, row.url)
-                out: list[dict] = []
-                landed = 0
+                numbers = count()
                 body = {"cluster_id": row.cluster_id, "limit": EVENTS_PAGE_SIZE, "order": "DESC"}
                 while body is not None:
                     sent = json.dumps(body, separators=(",", ":"))
 
                     def land(status, text, _sent=sent):
                         t = _now()
-                        out.append({"load_id": row.load_id, "cluster_id": row.cluster_id,
-                                    "request_no": landed + len(out), "request": _sent,
-                                    "fetched_at": t, "landed_at": t, "status_code": status, "body": text})
+                        out.add(load_id=row.load_id, cluster_id=row.cluster_id, request_no=next(numbers), request=_sent,
+                                fetched_at=t, landed_at=t, status_code=status, body=text)
 
                     status, text = _call(transport, policy, "POST", f"{row.url}/api/2.0/clusters/events", None,
                                          body, headers, {"load_id": row.load_id, "cluster_id": row.cluster_id,
                                                          "request": sent}, land)
-                    yield pd.DataFrame(out)
-                    landed += len(out)
-                    out.clear()
+                    if out.full():
+                        yield from out.take()
                     page = _json_object(text) if 200 <= status <= 299 else None
                     nxt = page.get("next_page") if page else None
                     body = nxt if isinstance(nxt, dict) else None
+        yield from out.take()
     return run
 
 
@@ -268,7 +292,7 @@ def fetch_cluster_events(eligible: DataFrame, loads: DataFrame, transport: Trans
     ids = requested_clusters(loads).join(
         eligible.where("eligible").select("load_id", "cluster_id"), ["load_id", "cluster_id"], "left_semi")
     fn = _events_fetcher(transport or HttpTransport(), policy, token_env)
-    return ids.repartition(partitions, "load_id", "cluster_id").mapInPandas(fn, EVENT_PAGES_DDL)
+    return ids.repartition(partitions, "load_id", "cluster_id").sortWithinPartitions("load_id", "cluster_id").mapInPandas(fn, EVENT_PAGES_DDL)
 
 
 def incomplete_lists(pages: DataFrame, *keys: str) -> DataFrame:

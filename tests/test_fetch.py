@@ -2,10 +2,12 @@
 
 import datetime as dt
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from opslake.operators.pages import run_records_v
+from opslake.sources import rest
 from opslake.sources.rest import RetryPolicy, fetch_cluster_events, fetch_run_pages, incomplete_lists
 
 QUICK = RetryPolicy(retries=2, backoff_s=0)
@@ -74,3 +76,9 @@ def test_waits_as_long_as_the_service_asks():
     later = dt.datetime.now(dt.timezone.utc) + dt.timedelta(seconds=90)
     assert 80 < policy.wait_s(0, later.strftime("%a, %d %b %Y %H:%M:%S GMT")) <= 90
     assert policy.wait_s(0, "Thu, 01 Jan 2026 00:00:00 GMT") == 0
+
+
+def test_small_event_pages_leave_a_task_together():
+    clusters = pd.DataFrame({"load_id": "l", "url": "https://a", "cluster_id": [f"c{i}" for i in range(2000)]})
+    fetch = rest._events_fetcher(lambda *request: (200, '{"events":[]}'), QUICK, None)
+    assert [len(pages) for pages in fetch(iter([clusters]))] == [2000]
