@@ -171,11 +171,11 @@ def _json_object(text: str):
 # ------------------------------------------------------------------ job runs
 def _runs_fetcher(transport: Transport, policy: RetryPolicy, token_env: Mapping[str, str] | None):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        out = _Landed()
         for b in batches:
             for row in b.itertuples(index=False):
                 headers = _auth(token_env, row.url)
-                out: list[dict] = []
-                landed = 0
+                numbers = count()
                 api = f"{row.url}/api/2.1/jobs/runs/list"
                 params = {"limit": RUNS_PAGE_SIZE, "expand_tasks": "true"}
                 if row.last_n_days is not None and not pd.isna(row.last_n_days) and row.last_n_days > 0:
@@ -186,18 +186,18 @@ def _runs_fetcher(transport: Transport, policy: RetryPolicy, token_env: Mapping[
 
                     def land(status, text, _o=offset):
                         t = _now()
-                        out.append({"load_id": row.load_id, "request_no": landed + len(out), "request_offset": _o,
-                                    "fetched_at": t, "landed_at": t, "status_code": status, "body": text})
+                        out.add(load_id=row.load_id, request_no=next(numbers), request_offset=_o,
+                                fetched_at=t, landed_at=t, status_code=status, body=text)
 
                     status, text = _call(transport, policy, "GET", api, dict(params), None, headers,
                                          {"load_id": row.load_id, "offset": offset}, land)
-                    yield pd.DataFrame(out)
-                    landed += len(out)
-                    out.clear()
+                    if out.full():
+                        yield from out.take()
                     page = _json_object(text) if 200 <= status <= 299 else None
                     if page is None or not page.get("has_more", False):
                         break
                     offset += RUNS_PAGE_SIZE
+        yield from out.take()
     return run
 
 
@@ -208,7 +208,7 @@ def fetch_run_pages(loads: DataFrame, transport: Transport | None = None, policy
         "load_id", workspace_url("host").alias("url"), "last_n_days", epoch_ms("started_at").alias("started_ms"))
     n = partitions or 8
     fn = _runs_fetcher(transport or HttpTransport(), policy, token_env)
-    return jr.repartition(n, "load_id").mapInPandas(fn, RUN_PAGES_DDL)
+    return jr.repartition(n, "load_id").sortWithinPartitions("load_id").mapInPandas(fn, RUN_PAGES_DDL)
 
 
 # ------------------------------------------------------------------ cluster lookups

@@ -82,3 +82,13 @@ def test_small_event_pages_leave_a_task_together():
     clusters = pd.DataFrame({"load_id": "l", "url": "https://a", "cluster_id": [f"c{i}" for i in range(2000)]})
     fetch = rest._events_fetcher(lambda *request: (200, '{"events":[]}'), QUICK, None)
     assert [len(pages) for pages in fetch(iter([clusters]))] == [2000]
+
+
+def test_run_pages_leave_a_task_in_bounded_batches():
+    def answer(method, url, params, body, headers, context):
+        return 200, '{"has_more":%s,"runs":[]%s}' % ("true" if params["offset"] < 975 else "false", " " * 1_000_000)
+
+    load = pd.DataFrame({"load_id": ["l"], "url": "https://a", "last_n_days": 7, "started_ms": 0})
+    pages = list(rest._runs_fetcher(answer, QUICK, None)(iter([load])))
+    assert [len(p) for p in pages] == [4] * 10
+    assert pd.concat(pages)["request_no"].tolist() == list(range(40))
