@@ -214,22 +214,22 @@ def fetch_run_pages(loads: DataFrame, transport: Transport | None = None, policy
 # ------------------------------------------------------------------ cluster lookups
 def _lookup_fetcher(transport: Transport, policy: RetryPolicy, token_env: Mapping[str, str] | None, retries_slot: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        out = _Landed()
         for b in batches:
-            out: list[dict] = []
             for row in b.itertuples(index=False):
                 headers = _auth(token_env, row.url)
-                first = len(out)
+                numbers = count(int(row.slot) * retries_slot)
 
-                def land(status, text, _first=first, _row=row):
-                    out.append({"load_id": _row.load_id, "cluster_id": _row.cluster_id,
-                                "request_no": int(_row.slot) * retries_slot + (len(out) - _first),
-                                "fetched_at": _now(), "status_code": status, "body": text})
+                def land(status, text, _numbers=numbers, _row=row):
+                    out.add(load_id=_row.load_id, cluster_id=_row.cluster_id, request_no=next(_numbers),
+                            fetched_at=_now(), status_code=status, body=text)
 
                 _call(transport, policy, "GET", f"{row.url}/api/2.0/clusters/get", None,
                       {"cluster_id": row.cluster_id}, headers, {"load_id": row.load_id, "cluster_id": row.cluster_id},
                       land)
-            if out:
-                yield pd.DataFrame(out)
+                if out.full():
+                    yield from out.take()
+        yield from out.take()
     return run
 
 

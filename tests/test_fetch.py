@@ -92,3 +92,10 @@ def test_run_pages_leave_a_task_in_bounded_batches():
     pages = list(rest._runs_fetcher(answer, QUICK, None)(iter([load])))
     assert [len(p) for p in pages] == [4] * 10
     assert pd.concat(pages)["request_no"].tolist() == list(range(40))
+
+
+def test_lookups_leave_a_task_in_bounded_batches():
+    clusters = pd.DataFrame({"load_id": "l", "url": "https://a", "cluster_id": [f"c{i}" for i in range(1000)], "slot": range(1000)})
+    found = list(rest._lookup_fetcher(lambda *request: (200, "x" * 10_000), QUICK, None, 3)(iter([clusters])))
+    assert [len(f) for f in found] == [400, 400, 200]
+    assert pd.concat(found)["request_no"].tolist() == list(range(0, 3000, 3))
