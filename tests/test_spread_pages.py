@@ -52,3 +52,10 @@ def test_events_stream(spark, loads, lookups, tmp_path, monkeypatch):
     seen = watch(monkeypatch, streams, "event_records_v")
     streams.stream_cluster_events(spark, str(tmp_path / "in"), loads, lookups, str(tmp_path / "t"), str(tmp_path / "c"), str(tmp_path / "a"))
     assert busy(seen[0].select("request_no")) > 4
+
+
+def test_runs_stream(spark, loads, run_pages, tmp_path, monkeypatch):
+    run_pages.write.parquet(str(tmp_path / "in"))
+    seen = watch(monkeypatch, streams, "typed_runs")
+    streams.stream_job_runs(spark, str(tmp_path / "in"), loads, str(tmp_path / "t"), str(tmp_path / "c"), str(tmp_path / "a"))
+    assert busy(seen[0].select("request_no")) > 4
