@@ -59,3 +59,16 @@ def test_runs_stream(spark, loads, run_pages, tmp_path, monkeypatch):
     seen = watch(monkeypatch, streams, "typed_runs")
     streams.stream_job_runs(spark, str(tmp_path / "in"), loads, str(tmp_path / "t"), str(tmp_path / "c"), str(tmp_path / "a"))
     assert busy(seen[0].select("request_no")) > 4
+
+
+def test_only_days_with_new_events_are_recounted(spark, loads, lookups, tmp_path, monkeypatch):
+    counted, real = [], streams.recount_hours
+    monkeypatch.setattr(streams, "recount_hours", lambda *a: counted.append(sorted(a[3])) or real(*a))
+    for days in ((1, 2), (1, 2, 3)):
+        event_pages(spark, *days).write.mode("append").parquet(str(tmp_path / "in"))
+    for i, f in enumerate(sorted((tmp_path / "in").glob("*.parquet"), key=lambda f: f.stat().st_mtime_ns)):
+        os.utime(f, (1_700_000_000 + 10 * i,) * 2)
+    streams.stream_cluster_events(spark, str(tmp_path / "in"), loads, lookups, str(tmp_path / "t"), str(tmp_path / "c"), str(tmp_path / "a"),
+                                  hourly_path=str(tmp_path / "h"))
+    assert [len(days) for days in counted] == [2, 1]
+    assert streams.read_hourly(spark, str(tmp_path / "h")).count() == 3
