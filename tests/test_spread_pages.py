@@ -72,3 +72,11 @@ def test_only_days_with_new_events_are_recounted(spark, loads, lookups, tmp_path
                                   hourly_path=str(tmp_path / "h"))
     assert [len(days) for days in counted] == [2, 1]
     assert streams.read_hourly(spark, str(tmp_path / "h")).count() == 3
+
+
+def test_alerts_stream(spark, loads, run_pages, tmp_path, monkeypatch):
+    run_pages.write.parquet(str(tmp_path / "in"))
+    seen = watch(monkeypatch, streams, "page_records_v")
+    streams.stream_failure_alerts(spark, str(tmp_path / "in"), loads, str(tmp_path / "t"), str(tmp_path / "c"))
+    assert "RepartitionByExpression" in seen[0]._jdf.queryExecution().logical().toString()
+    assert streams.read_alerts(spark, str(tmp_path / "t")).count() == 100
