@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opslake.operators.clusters import eligible_clusters, gate_events, missing_cluster_markers
-from opslake.operators.pages import event_records_v, page_rejections, run_records_v
+from opslake.operators.pages import event_records_v, page_rejections, run_records_v, spread_pages
 from opslake.operators.typing import rejected_records, typed_events, typed_runs
 from opslake.plans.history import applied_loads
 from opslake.specs import CLUSTER_EVENTS, JOB_RUNS, RAW, RecordSpec
@@ -65,7 +65,7 @@ def export_job_runs(spark: SparkSession, paths: ExportPaths, run_pages: DataFram
     jr = loads.where(F.col("kind") == "job_runs")
     if load_ids is not None:
         jr = jr.where(F.col("load_id").isin(list(load_ids)))
-    pages = run_pages.join(jr.select("load_id"), "load_id", "left_semi")
+    pages = spread_pages(run_pages.join(F.broadcast(jr.select("load_id")), "load_id", "left_semi"))
     _quarantine(pages, "run_pages", paths.quarantine)
     records = run_records_v(pages, jr).checkpoint()
     rejected_records(records).write.mode("append").parquet(f"{paths.quarantine}/records")
@@ -100,7 +100,7 @@ def export_cluster_events(spark: SparkSession, paths: ExportPaths, event_pages:
     ce = loads.where(F.col("kind") == "cluster_events")
     if load_ids is not None:
         ce = ce.where(F.col("load_id").isin(list(load_ids)))
-    pages = event_pages.join(ce.select("load_id"), "load_id", "left_semi")
+    pages = spread_pages(event_pages.join(F.broadcast(ce.select("load_id")), "load_id", "left_semi"))
     _quarantine(pages, "event_pages", paths.quarantine)
     eligibility = eligible_clusters(ce, lookups).checkpoint()
     records = event_records_v(pages, ce)

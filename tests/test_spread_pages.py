@@ -80,3 +80,9 @@ def test_alerts_stream(spark, loads, run_pages, tmp_path, monkeypatch):
     streams.stream_failure_alerts(spark, str(tmp_path / "in"), loads, str(tmp_path / "t"), str(tmp_path / "c"))
     assert "RepartitionByExpression" in seen[0]._jdf.queryExecution().logical().toString()
     assert streams.read_alerts(spark, str(tmp_path / "t")).count() == 100
+
+
+def test_export_of_one_load(spark, loads, run_pages, tmp_path, monkeypatch):
+    seen = watch(monkeypatch, exports, "typed_runs")
+    exports.export_job_runs(spark, exports.ExportPaths.under(str(tmp_path), "runs"), run_pages, loads)
+    assert busy(seen[0].select("request_no")) > 4
