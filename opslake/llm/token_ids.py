@@ -32,7 +32,6 @@ MAGIC = b"PACKIDS1"
 #: A multiple of 64, so that blocks start at whole bytes whatever the width.
 BLOCK_IDS = 1 << 16
 FILE_BYTES = 128 << 20
-SLICE_BYTES = 8 << 20
 
 
 def pack(ids: np.ndarray, bits: int) -> bytes:
@@ -88,13 +87,11 @@ class WordIds:
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids, with ``end_id`` after each text, and the number of ids of each text."""
         split = CodedWords.of(texts)
-        found = [*self.known.of(split.distinct.to_pylist()), np.uint32(end_id).tobytes()]
-        pool, sizes = np.frombuffer(b"".join(found), np.uint32), np.fromiter(map(len, found), np.int64, len(found)) // 4
-        codes = np.insert(split.codes, split.ends, len(found) - 1)
-        each = sizes[codes]
-        upto = np.cumsum(each)
-        ids = pool[np.repeat(np.cumsum(sizes)[codes] - upto, each) + np.arange(each.sum())]
-        return ids, np.diff(upto[split.ends + np.arange(len(texts))], prepend=0)
+        found = pa.array([*self.known.of(split.distinct.to_pylist()), np.uint32(end_id).tobytes()], pa.large_binary())
+        taken = found.take(pa.array(np.insert(split.codes, split.ends, len(found) - 1)))
+        upto = np.frombuffer(taken.buffers()[1], np.int64)[: len(taken) + 1] // 4
+        ids = np.frombuffer(taken.buffers()[2], np.uint32, upto[-1])
+        return ids, np.diff(upto[split.ends + np.arange(1, len(texts) + 1)], prepend=0)
 
 
 @lru_cache(maxsize=1)
@@ -193,7 +190,7 @@ def write_token_ids(docs: DataFrame, path: str, tokenizer_file: str, end_id: int
     def written(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, words, to = TaskContext.get().partitionId(), _word_ids(definition.value), None
         name = f"ids-{part:06}-{uuid.uuid4().hex[:8]}.bin"
-        for batch in bounded_slices(batches, SLICE_BYTES):
+        for batch in bounded_slices(batches):
             to = to or PackedWriter(f"{path}/{name}", bits)
             to.add(batch["doc_id"], *words.encode(batch["text"], end_id))
         if to:

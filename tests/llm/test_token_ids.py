@@ -1,14 +1,16 @@
 """Token files against the tokenizer on whole texts, and packing against an exact round trip."""
 
 import os
+import tracemalloc
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from opslake.llm import queries
-from opslake.llm.token_ids import BLOCK_IDS, PackedFile, pack, read_token_ids, unpack, write_token_ids
+from opslake.llm.token_ids import BLOCK_IDS, PackedFile, WordIds, pack, read_token_ids, unpack, write_token_ids
 from opslake.tables.fs import scratch_dir
 
 FILE = os.path.join(os.environ["TOKENIZER_DIR"], queries.TOKENIZER)
@@ -80,3 +82,17 @@ def test_checksums(spark, data_root):
     rows = [tuple(r) for r in spark.read.parquet(f"{data_root}/sf0.001/documents.parquet").select("doc_id", "text").collect()]
     for doc_id, start, ids in expected(rows):
         assert tuple(found[doc_id]) == (doc_id, start, len(ids), zlib.crc32(np.array(ids, "<u4").tobytes()))
+
+
+def test_encoding_takes_little_memory_beside_the_ids():
+    with open(FILE, encoding="utf-8") as file:
+        words = WordIds(file.read())
+    texts = pa.array(["one two three four " * 50_000] * 2)
+    tracemalloc.start()
+    try:
+        ids, sizes = words.encode(texts, END)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert sizes.tolist() == [200_001] * 2 and len(ids) == 400_002
+    assert peak < 30 * len(ids)
