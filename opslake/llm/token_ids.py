@@ -32,6 +32,8 @@ MAGIC = b"PACKIDS1"
 #: A multiple of 64, so that blocks start at whole bytes whatever the width.
 BLOCK_IDS = 1 << 16
 FILE_BYTES = 128 << 20
+#: For the ids of known words in each Python worker; words forgotten too early are tokenized again.
+WORD_BYTES = 288 << 20
 
 
 def pack(ids: np.ndarray, bits: int) -> bytes:
@@ -71,7 +73,7 @@ class WordIds:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.known = WordTable(self._tokenized)
+        self.known = WordTable(self._tokenized, WORD_BYTES)
 
     def _tokenized(self, words: list[str]) -> Iterator[bytes]:
         """Ids of each word; words are handed over many at a time and told apart by the places of their tokens."""
