@@ -20,20 +20,21 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from opslake.llm.text import CodedWords, WordTable, bounded_slices, total_bytes
+from opslake.llm.text import CodedWords, bounded_slices, total_bytes
 
 MAGIC = b"PACKIDS1"
 #: A multiple of 64, so that blocks start at whole bytes whatever the width.
 BLOCK_IDS = 1 << 16
 FILE_BYTES = 128 << 20
-#: For the ids of known words in each Python worker; words forgotten too early are tokenized again.
-WORD_BYTES = 288 << 20
+#: For known words and their ids in each Python worker, some 45 bytes a word; words forgotten too early are tokenized again.
+WORD_BYTES = 32 << 20
 
 
 def pack(ids: np.ndarray, bits: int) -> bytes:
@@ -64,32 +65,58 @@ def unpack(data: bytes, bits: int, count: int) -> np.ndarray:
 
 
 class WordIds:
-    """Token ids of texts, each distinct word tokenized once.
+    """Token ids of texts, each distinct word tokenized once and held while it keeps coming.
 
-    This needs a tokenizer that parts texts at white space and drops it.
+    This needs a tokenizer that parts texts at white space and drops it. Words and ids are Arrow
+    columns, which take less time and memory than a Python object for each word.
     """
 
-    def __init__(self, definition: str) -> None:
+    def __init__(self, definition: str, most_bytes: int = WORD_BYTES) -> None:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.known = WordTable(self._tokenized, WORD_BYTES)
+        self.words, self.ids = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
+        self.most_bytes, self.met, self.calls = most_bytes, np.empty(0, np.int64), 0
 
-    def _tokenized(self, words: list[str]) -> Iterator[bytes]:
+    def _tokenized(self, words: list[str]) -> pa.Array:
         """Ids of each word; words are handed over many at a time and told apart by the places of their tokens."""
+        ids, bounds = [np.empty(0, np.uint32)], [np.zeros(1, np.int64)]
         # One group at a time, as the tokenizer's own record of a token takes a hundred bytes or more.
         for start in range(0, len(words), 500):
             group = words[start : start + 500]
             found = self.tokenizer.encode(" ".join(group), add_special_tokens=False)
             ends = np.cumsum(np.fromiter(map(len, group), np.int64, len(group)) + 1)
             starts = np.fromiter(chain.from_iterable(found.offsets), np.int64)[::2]
-            bounds, ids = [0, *(4 * np.searchsorted(starts, ends)).tolist()], np.array(found.ids, np.uint32).tobytes()
-            yield from (ids[a:b] for a, b in zip(bounds, bounds[1:]))
+            bounds.append(bounds[-1][-1] + 4 * np.searchsorted(starts, ends))
+            ids.append(np.array(found.ids, np.uint32))
+        buffers = [None, pa.py_buffer(np.concatenate(bounds)), pa.py_buffer(np.concatenate(ids))]
+        return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(words), buffers)
+
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        """Ids of each of the distinct ``words``."""
+        # Only the given words are hashed, as a hash table of all known ones would take far more memory.
+        found = pc.fill_null(pc.index_in(self.words, value_set=words), -1).to_numpy()
+        known = np.flatnonzero(found >= 0)
+        places = np.full(len(words), -1)
+        places[found[known]] = known
+        new = np.flatnonzero(places < 0)
+        places[new] = np.arange(len(self.words), len(self.words) + len(new))
+        added = words.take(pa.array(new))
+        self.words = pa.concat_arrays([self.words, added])
+        self.ids = pa.concat_arrays([self.ids, self._tokenized(added.to_numpy(zero_copy_only=False).tolist())])
+        self.calls += 1
+        self.met = np.r_[self.met, np.zeros(len(new), np.int64)]
+        self.met[places] = self.calls
+        ids = self.ids.take(pa.array(places))
+        while self.words.nbytes + self.ids.nbytes > self.most_bytes:
+            kept = np.argsort(self.met, kind="stable")[-(-len(self.met) // 2) :]
+            self.words, self.ids, self.met = self.words.take(pa.array(kept)), self.ids.take(pa.array(kept)), self.met[kept]
+        return ids
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids, with ``end_id`` after each text, and the number of ids of each text."""
         split = CodedWords.of(texts)
-        found = pa.array([*self.known.of(split.distinct.to_pylist()), np.uint32(end_id).tobytes()], pa.large_binary())
+        found = pa.concat_arrays([self._ids_of(split.distinct), pa.array([np.uint32(end_id).tobytes()], pa.large_binary())])
         taken = found.take(pa.array(np.insert(split.codes, split.ends, len(found) - 1)))
         upto = np.frombuffer(taken.buffers()[1], np.int64)[: len(taken) + 1] // 4
         ids = np.frombuffer(taken.buffers()[2], np.uint32, upto[-1])

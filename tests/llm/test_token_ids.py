@@ -96,3 +96,37 @@ def test_encoding_takes_little_memory_beside_the_ids():
         tracemalloc.stop()
     assert sizes.tolist() == [200_001] * 2 and len(ids) == 400_002
     assert peak < 30 * len(ids)
+
+
+@pytest.fixture
+def word_ids():
+    with open(FILE, encoding="utf-8") as file:
+        return WordIds(file.read())
+
+
+def test_known_words_take_little_memory(word_ids):
+    texts = pa.array([" ".join(f"made{i}up" for i in range(50_000))])
+    tracemalloc.start()
+    try:
+        before = pa.total_allocated_bytes()
+        word_ids.encode(texts, END)
+        held = tracemalloc.get_traced_memory()[0] + pa.total_allocated_bytes() - before
+    finally:
+        tracemalloc.stop()
+    assert held < 100 * 50_000
+
+
+def test_words_are_tokenized_once_until_forgotten(word_ids):
+    tokenized, tokenize = [], word_ids._tokenized
+    word_ids._tokenized = lambda words: tokenized.extend(words) or tokenize(words)
+    texts = [f"often <|endoftext|> it's{i} NEW{i}\n\u00e9{i} often" for i in range(60)] + [None, " ", "often"]
+    whole = Tokenizer.from_file(FILE)
+    for most_bytes, again in ((1 << 20, False), (500, True), (0, True)):
+        word_ids.most_bytes = most_bytes
+        for text in texts + texts:
+            ids, sizes = word_ids.encode(pa.array([text], pa.string()), END)
+            assert ids.tolist() == [*whole.encode(text or "", add_special_tokens=False).ids, END] and sizes.tolist() == [len(ids)]
+            assert word_ids.words.nbytes + word_ids.ids.nbytes <= most_bytes
+        assert (len(tokenized) > len(set(tokenized))) == again
+        if most_bytes:
+            assert tokenized.count("often") == 1
